@@ -1,0 +1,87 @@
+"""Patterns in event time, found with Spark's own stateful operators.
+
+By default no row is too late, and the state keeps every distinct event. Pass `max_lateness` to bound the state
+with a watermark, at the price of ignoring rows that come later than that.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paystrata.functions.logic import present
+from paystrata.functions.times import micros
+from paystrata.sources.table import Partitioning, Table
+from paystrata.sources.warehouse import GOLD, Warehouse
+from paystrata.streaming.batches import Batch, drain, state_on_disk
+
+
+def maintain_velocity_alerts(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    min_events: int = 5,
+    window: timedelta = timedelta(minutes=10),
+    max_lateness: timedelta | None = None,
+) -> Table:
+    """Keep one alert per account and time window with at least `min_events` payments. Windows overlap by half."""
+    alerts = warehouse.table(GOLD, "velocity_alerts", Partitioning.by_month("window_start"))
+    busy_windows = (
+        _distinct_events(stream.select("transaction_id", "account_id", "timestamp"), max_lateness)
+        .groupBy("account_id", F.window("timestamp", _interval(window), _interval(window / 2)))
+        .agg(F.count("*").alias("event_count"))
+        .where(F.col("event_count") >= min_events)
+        .selectExpr("account_id", "window.start AS window_start", "window.end AS window_end", "event_count")
+    )
+
+    def apply(batch: Batch) -> None:
+        updated = batch.store("updated", batch.rows)
+        alerts.upsert(updated, ["account_id", "window_start"], within=alerts.partitioning.values_of(updated))
+
+    with state_on_disk(warehouse.spark):
+        drain(busy_windows, checkpoint, apply, output_mode="update")
+    return alerts
+
+
+def maintain_decline_retries(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    within: timedelta = timedelta(minutes=10),
+    max_lateness: timedelta | None = None,
+) -> Table:
+    """Append each pair of a decline and a quick approval of the same account, merchant and amount, exactly once."""
+    same_payment = ["account_id", "merchant_id", "amount"]
+
+    def events(status: str, slots_ahead: list[int]) -> DataFrame:
+        rows = stream.where(F.col("status") == status).select("transaction_id", *same_payment, "timestamp")
+        slot = F.floor(F.unix_micros("timestamp") / micros(within))
+        return _distinct_events(rows, max_lateness).select(
+            *same_payment,
+            F.explode(F.array(*[slot + ahead for ahead in slots_ahead])).alias("slot"),
+            F.col("transaction_id").alias(f"{status}_id"),
+            F.col("timestamp").alias(f"{status}_at"),
+        )
+
+    # The time slot is part of the key, so a payment that is repeated for months never piles up under one key.
+    declined_at, approved_at = F.col("declined_at"), F.col("approved_at")
+    pairs = (
+        events("declined", slots_ahead=[0, 1])
+        .join(events("approved", slots_ahead=[0]), [*same_payment, "slot"])
+        .where((approved_at > declined_at) & (approved_at <= declined_at + within))
+        .where("declined_id != approved_id")
+        .select("declined_id", "approved_id", *same_payment, declined_at, approved_at)
+    )
+    with state_on_disk(warehouse.spark):
+        return warehouse.table(GOLD, "decline_retries").append_stream(pairs, checkpoint)
+
+
+def _distinct_events(rows: DataFrame, max_lateness: timedelta | None) -> DataFrame:
+    complete = rows.where(present(*rows.columns))
+    if max_lateness is not None:
+        complete = complete.withWatermark("timestamp", _interval(max_lateness))
+    return complete.dropDuplicates()
+
+
+def _interval(duration: timedelta) -> str:
+    return f"{micros(duration)} microseconds"
