@@ -9,6 +9,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its scheme."""
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, resolved = hadoop_path(spark, path)

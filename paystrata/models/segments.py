@@ -3,10 +3,11 @@
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import or_zero, present, share_where
+from paystrata.functions.logic import present, share_where
 from paystrata.risk.scoring import DEFAULT_RULE
 from paystrata.scratch import materialize
 
@@ -33,7 +34,7 @@ def behaviour_segments(payments: DataFrame, segments: int = 5, seed: int = 42) -
     coordinates = _standardized(behaviour.drop("account_id"))
     if not coordinates:
         return behaviour.withColumn("segment", F.lit(0))
-    points = behaviour.withColumn("features", F.array(*map(or_zero, coordinates)))
+    points = behaviour.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = _cluster(materialize(points.groupBy("features").count()), segments, seed)
     return model.transform(points).drop("features")
 

@@ -11,11 +11,12 @@ from paystrata.entities import ACCOUNTS, CUSTOMERS, ENTITIES, MERCHANTS, TRANSAC
 from paystrata.functions.logic import present
 from paystrata.operators.stacking import stack_labelled
 from paystrata.plans.account_history import ACCOUNT_VERSIONING, history_table, merge_accounts, replay_account_snapshots
+from paystrata.plans.backfill import backfill_summary
 from paystrata.plans.fact import extend_fact, fact_table, past_high_water
 from paystrata.plans.gold import describe_models, run_gold
 from paystrata.plans.silver import publish_trusted, read_silver, run_silver
 from paystrata.plans.star import STAGED_ACCOUNTS, STAGED_CUSTOMERS, STAGED_MERCHANTS, Star, dimension
-from paystrata.plans.summary import backfill_summary, fraud_summary, summary_table
+from paystrata.plans.summary import fraud_summary, summary_table
 from paystrata.session import run_together
 from paystrata.sources.raw import RawTables
 from paystrata.sources.warehouse import BRONZE, GOLD, Warehouse

@@ -25,9 +25,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "4g", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured single-machine session, for development and tests."""
     defaults = {
+        "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

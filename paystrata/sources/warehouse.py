@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystrata.files import qualified
 from paystrata.scratch import new_folder
 from paystrata.session import configure
 from paystrata.sources.table import Partitioning, Table
@@ -36,13 +37,13 @@ class Warehouse:
         layer = _identifier(layer)
         name = f"{self.catalog}_{layer}"
         if not self.spark.catalog.databaseExists(name):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.folder(layer)}'")
         return name
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         """A handle on a table or view, which need not exist yet."""
         layer, name = _identifier(layer), _identifier(name)
-        return Table(self.spark, f"{self.database(layer)}.{name}", f"{self.root}/{layer}/{name}", partitioning)
+        return Table(self.spark, f"{self.database(layer)}.{name}", self.folder(layer, name), partitioning)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The rows of an unpartitioned table or a view."""
@@ -57,8 +58,8 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(layer, name).name} AS {query}")
 
     def folder(self, *parts: str) -> str:
-        """A place under the root for things that are not tables, such as checkpoints and saved models."""
-        return "/".join([self.root, *parts])
+        """The absolute path of a place under the root, such as a table, a checkpoint or a saved model."""
+        return qualified(self.spark, "/".join([self.root, *parts]))
 
 
 def _identifier(text: str) -> str:

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in Python."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -41,6 +42,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows_of(expected))
 
 
+def area_under_curve(scored: list[tuple[bool, float]]) -> float:
+    """The ROC AUC of (label, score) pairs, with ties counting half."""
+    others = sorted(score for label, score in scored if not label)
+    wins = [(bisect_left(others, score) + bisect_right(others, score)) / 2 for label, score in scored if label]
+    return sum(wins) / len(wins) / len(others)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].removeprefix("large_")) for field in table.schema]
 
