@@ -13,6 +13,7 @@ from paystrata.plans.bronze import run_bronze
 from paystrata.plans.end_to_end import run_all_layers
 from paystrata.plans.gold import run_gold
 from paystrata.plans.silver import run_silver
+from paystrata.plans.star import CALENDAR_END
 from paystrata.sources.csv_files import Landing, Lineage
 from paystrata.sources.warehouse import Warehouse
 
@@ -57,20 +58,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "silver":
             return run_silver(warehouse, options.run_date)
         case "gold":
-            return run_gold(warehouse, timedelta(days=options.lookback_days), options.full_refresh)
+            return run_gold(warehouse, options.lookback, options.full_refresh, options.calendar_end)
         case "backfill":
             return backfill_from_bronze(warehouse, options.start, options.end)
         case _:
-            lookback = timedelta(days=options.lookback_days)
-            return run_all_layers(warehouse, _landing(options), options.checkpoints, lookback)
+            landing = _landing(options)
+            return run_all_layers(warehouse, landing, options.checkpoints, options.lookback, options.calendar_end)
 
 
 def _landing(options: argparse.Namespace) -> Landing:
     return Landing(options.landing, Lineage(options.lineage), options.multiline, options.files_per_batch)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
-    result, warehouse, landing, fact = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result, warehouse, landing, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     result.add_argument("--output", help="a new folder for the result as Parquet, instead of showing its first rows")
     warehouse.add_argument("--catalog", required=True, help="the prefix of the layers' databases")
     warehouse.add_argument("--root", required=True, help="the folder of the warehouse's files")
@@ -79,15 +84,16 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--lineage", choices=[kind.value for kind in Lineage], default=Lineage.LOAD_TIME.value)
     landing.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     landing.add_argument("--files-per-batch", type=int, help="load at most this many transaction files at a time")
-    fact.add_argument("--lookback-days", type=float, default=0, help="also load rows this far behind the fact's newest")
+    model.add_argument("--lookback", type=_days, default="0", help="also load rows this many days behind the newest")
+    model.add_argument("--calendar-end", type=date.fromisoformat, default=CALENDAR_END, help="where dim_date stops")
 
     parser = argparse.ArgumentParser(prog="paystrata", description=__doc__)
     add = parser.add_subparsers(dest="command", required=True).add_parser
-    add("run", parents=[warehouse, landing, fact, result], help="run bronze, silver and gold in order")
+    add("run", parents=[warehouse, landing, model, result], help="run bronze, silver and gold in order")
     add("bronze", parents=[warehouse, landing, result], help="load landed CSV files")
     silver = add("silver", parents=[warehouse, result], help="deduplicate, clean and version")
     silver.add_argument("--run-date", type=date.fromisoformat, help="the day on which account versions change")
-    gold = add("gold", parents=[warehouse, fact, result], help="publish the dimensional model")
+    gold = add("gold", parents=[warehouse, model, result], help="publish the dimensional model")
     gold.add_argument("--full-refresh", action="store_true", help="rebuild the fact from all of silver")
     backfill = add("backfill", parents=[warehouse, result], help="derive a range of the summary again from bronze")
     backfill.add_argument("start", type=date.fromisoformat, help="the first day")

@@ -15,14 +15,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether a file or folder exists."""
-    file_system, resolved = hadoop_path(spark, path)
-    return file_system.exists(resolved)
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, resolved = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(resolved) or ()]
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether a glob pattern matches anything."""
+    """Tell whether a glob pattern matches anything, without fetching the matches."""
     file_system, resolved = hadoop_path(spark, pattern)
     return bool(file_system.globStatus(resolved))
 

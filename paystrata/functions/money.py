@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_EXACT_AMOUNT = 1e16
+# Beyond this, a double no longer tells one cent from the next.
+_LARGEST_EXACT_AMOUNT = 2**53 / 100
 
 
 def cent_rounded(amount: Column) -> Column:
@@ -19,12 +20,11 @@ def whole_cents(amount: Column) -> Column:
 def total(amount: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, or null if there are none.
 
-    Amounts are added as decimals, since the last digits of a floating-point sum vary from run to run. A group
-    with an amount too large for that is added in floating point, so that no amount is ever left out.
+    The last digits of a plain floating-point sum vary from run to run, but whole cents add up exactly. Whatever an
+    amount has beyond its cents, normally nothing, is summed separately, so no part of any amount is left out.
     """
-    fits = F.abs(amount) < _LARGEST_EXACT_AMOUNT
-    exact = F.sum(F.when(fits, amount).cast("decimal(38,10)")).cast("double")
-    return F.when(F.bool_and(fits), exact).otherwise(F.sum(amount))
+    cents = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, F.rint(amount * 100)).otherwise(0.0)
+    return F.sum(cents) / 100 + F.sum(amount - cents / 100)
 
 
 def total_or_zero(amount: Column) -> Column:

@@ -9,7 +9,7 @@ everyone into one community.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.graph.nodes import by_node, described, node_type, payment_links
+from paystrata.graph.nodes import described, node_totals, node_type, payment_links
 from paystrata.operators.joins import lookup
 from paystrata.operators.running import numbered
 from paystrata.scratch import Iterations, materialize
@@ -22,8 +22,7 @@ def ranked_communities(payments: DataFrame, max_sweeps: int = 8, min_gain: float
     most fraud. Sweeps stop when one raises the modularity by less than `min_gain`.
     """
     links = materialize(payment_links(payments))
-    activity = by_node(links).groupBy("node").agg(F.sum("payments").alias("degree"), F.sum("frauds").alias("frauds"))
-    nodes = materialize(activity)
+    nodes = materialize(node_totals(links))
     members = _assign(links, nodes, max_sweeps, min_gain).join(nodes, "node")
     is_account = node_type("node") == "account"
     communities = (

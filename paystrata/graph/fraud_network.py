@@ -1,17 +1,13 @@
-"""Structure in the network of accounts and the merchants they pay."""
+"""Structure in the network of accounts and merchants that share fraudulent payments."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import or_zero
 from paystrata.graph.components import connected_components
-from paystrata.graph.nodes import by_node, described, node_id, node_type, payment_links
+from paystrata.graph.nodes import by_node, described, node_id, node_totals, node_type, payment_links
 from paystrata.operators.joins import lookup
 from paystrata.scratch import Iterations, materialize
 
-# Iterations chained in one plan share a single shuffle of the links. Longer chains take too long to plan.
-_ITERATIONS_PER_PLAN = 5
-
 
 def fraud_rings(payments: DataFrame, min_frauds: int = 2, min_accounts: int = 2) -> DataFrame:
     """The nodes of each group that is tied together by links with repeated fraud, with the group's size and frauds.
@@ -20,9 +16,7 @@ def fraud_rings(payments: DataFrame, min_frauds: int = 2, min_accounts: int = 2)
     """
     links = materialize(payment_links(payments.where("is_fraud")).where(F.col("frauds") >= min_frauds))
     members = (
-        by_node(links)
-        .groupBy("node")
-        .agg(F.sum("frauds").alias("frauds"))
+        node_totals(links)
         .join(connected_components(links.select("account", "merchant")), "node", "left")
         .withColumn("ring", F.coalesce("component", "node"))
     )
@@ -56,30 +50,3 @@ def dense_core(payments: DataFrame, min_degree: int = 3) -> DataFrame:
 
     both = degrees(core, "core_degree").join(degrees(links, "full_degree"), "node")
     return both.select(*described(), "core_degree", "full_degree")
-
-
-def propagate_risk(payments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank all nodes by association with known fraud, as a personalised PageRank.
-
-    An account starts with its share of all fraud. In each iteration every node divides its score among its
-    neighbours by number of payments, then keeps `damping` of what it receives and the rest of its starting score.
-    """
-    seen_from = by_node(materialize(payment_links(payments)))
-    own_frauds = F.when(node_type("node") == "account", F.col("frauds")).otherwise(0)
-    totals = seen_from.groupBy("node").agg(F.sum("payments").alias("degree"), F.sum(own_frauds).alias("own_frauds"))
-    prior = or_zero(F.try_divide("own_frauds", seen_from.agg(F.sum(own_frauds)).scalar()))
-    nodes = materialize(totals.select("node", "degree", prior.alias("prior")))
-    arcs = materialize(
-        lookup(seen_from, nodes, ["node"]).select(
-            "node", "neighbour", (damping * F.col("payments") / F.col("degree")).alias("passed_on")
-        )
-    )
-    restart = nodes.select("node", ((1 - damping) * F.col("prior")).alias("score"))
-    scores = nodes.select("node", F.col("prior").alias("score"))
-    states = Iterations(payments.sparkSession)
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            scores = states.store(scores)
-        received = lookup(arcs, scores, ["node"]).selectExpr("neighbour AS node", "score * passed_on AS score")
-        scores = received.unionByName(restart).groupBy("node").agg(F.sum("score").alias("score"))
-    return scores.select(*described(), "score")

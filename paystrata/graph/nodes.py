@@ -39,3 +39,8 @@ def by_node(links: DataFrame) -> DataFrame:
     """Each link twice, as seen from either `node` towards its `neighbour`."""
     ends = F.expr("stack(2, account, merchant, merchant, account) AS (node, neighbour)")
     return links.select("*", ends).drop("account", "merchant")
+
+
+def node_totals(links: DataFrame) -> DataFrame:
+    """Each `node` with the payments on its links as `degree`, and their `frauds`."""
+    return by_node(links).groupBy("node").agg(F.sum("payments").alias("degree"), F.sum("frauds").alias("frauds"))

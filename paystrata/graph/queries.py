@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.graph.communities import ranked_communities
-from paystrata.graph.fraud_network import dense_core, fraud_rings, propagate_risk
+from paystrata.graph.fraud_network import dense_core, fraud_rings
 from paystrata.graph.identity import hops_to_sources, identity_clusters, repeat_fraud_customers
+from paystrata.graph.propagation import propagate_risk
 from paystrata.plans.star import Star
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.ranking import top_per_group
+
 
 def latest(
     rows: DataFrame,
@@ -15,7 +17,8 @@ def latest(
     """Keep each key's row with the greatest `order_by`. Null is a key like any other.
 
     Ties go to the greatest values in the other columns, compared in table order with nulls least, so the choice
-    never depends on partitioning. As an aggregate, it reduces a hot key to one row per task before the shuffle.
+    never depends on partitioning. Each task picks its own winners before the shuffle, which reduces a hot key to
+    one row per task.
 
     `columns` narrows the result. Columns after the last wanted one cannot affect it, and are not even read.
     """
@@ -23,8 +26,5 @@ def latest(
     others = [name for name in rows.columns if name not in (*keys, order_by)]
     while others and others[-1] not in wanted:
         others.pop()
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max(F.struct(order_by, *others)).alias("_winner"))
-        .select(*[name if name in keys else F.col("_winner")[name].alias(name) for name in wanted])
-    )
+    precedence = [F.desc(name) for name in (order_by, *others)]
+    return top_per_group(rows, keys, precedence, 1, "_rank").select(*wanted)

@@ -1,8 +1,8 @@
 """Exact medians and percentiles per key, without gathering a key's values in one task.
 
 Spark's exact `median` holds all of a group's distinct values in memory. Here the values are first counted in
-narrow logarithmic bands. The band counts show which band holds a wanted rank, and only that band is sorted. A
-band is about 1% wide, so it holds a few dozen distinct amounts around 50.00, however many rows have them.
+narrow logarithmic bands. The band counts show which band holds a wanted rank, and only that band's distinct
+values are sorted. A band is 9% wide, so around 50.00 it holds some 450 amounts, however many rows have them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import any_of
+from paystrata.operators.joins import lookup
 
-_BANDS_PER_DOUBLING = 64
+_BANDS_PER_DOUBLING = 8
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -29,39 +30,34 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: Column, perce
     return _values_at_ranks(rows, keys, value, ranks)
 
 
-def _band(value: Column) -> Column:
+def _band(value: str) -> Column:
     """A number that never decreases as the value grows, and takes a bounded set of values."""
     return F.signum(value) * F.rint(F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
 
 
 def _values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Column]) -> DataFrame:
     """Pick each key's values at the given ranks, which count from 1 and are expressions of `value_count`."""
-    counts = (
-        rows.where(value.isNotNull())
-        .groupBy(*keys, value.alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .select(F.struct(*keys).alias("_key"), _band(F.col("_value")).alias("_band"), "_value", "_rows")
-    )
-    by_band = Window.partitionBy("_key").orderBy("_band")
+    values = rows.where(value.isNotNull()).select(*keys, value.alias("_value")).withColumn("_band", _band("_value"))
+    below, rows_here = F.col("_below"), F.col("count")
+    by_band = Window.partitionBy("_digest", *keys).orderBy("_band")
     whole_key = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    below = F.col("_below")
+    place_of_band = {"_below": F.sum("count").over(by_band) - rows_here, "value_count": F.sum("count").over(whole_key)}
     wanted_bands = (
-        counts.groupBy("_key", "_band")
-        .agg(F.sum("_rows").alias("_band_rows"))
-        .withColumns(
-            {
-                "_below": F.sum("_band_rows").over(by_band) - F.col("_band_rows"),
-                "value_count": F.sum("_band_rows").over(whole_key),
-            }
-        )
-        .where(any_of(rank.between(below + 1, below + F.col("_band_rows")) for rank in ranks.values()))
+        values.groupBy(*keys, "_band")
+        .count()
+        .withColumn("_digest", F.xxhash64(*keys))
+        .withColumns(place_of_band)
+        .where(any_of(rank.between(below + 1, below + rows_here) for rank in ranks.values()))
+        .drop("count", "_digest")
     )
-    at_or_below = below + F.sum("_rows").over(Window.partitionBy("_key", "_band").orderBy("_value"))
+    reached = below + F.sum(rows_here).over(Window.partitionBy(*keys, "_band").orderBy("_value"))
     picks = [F.min(F.when(F.col("_reached") >= rank, F.col("_value"))).alias(name) for name, rank in ranks.items()]
     return (
-        counts.join(wanted_bands, ["_key", "_band"])
-        .withColumn("_reached", at_or_below)
-        .groupBy("_key", "value_count")
+        lookup(values, wanted_bands, [*keys, "_band"], "inner", match_nulls=True)
+        .groupBy(*keys, "value_count", "_band", "_below", "_value")
+        .count()
+        .repartition(*keys)
+        .withColumn("_reached", reached)
+        .groupBy(*keys, "value_count")
         .agg(*picks)
-        .select("_key.*", "value_count", *ranks)
     )

@@ -96,6 +96,16 @@ def gold_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_models(warehouse)
 
 
+def stg_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account versions as the model sees them, with the status named `account_status`."""
+    return STAGED_ACCOUNTS.apply(RawTables(spark, data_dir).account_history())
+
+
+def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted transactions as the model sees them: renamed, and without lineage and flags."""
+    return Star.over(spark, data_dir).payments()
+
+
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: trusted customers without lineage."""
     staged = STAGED_CUSTOMERS.apply(Star.over(spark, data_dir).customers())

@@ -138,6 +138,12 @@ UNION ALL SELECT 'fact_transactions', 'gold', 'table', 12, count(*) FROM payment
 UNION ALL SELECT 'fct_fraud_summary', 'gold', 'table', 8, count(*) FROM ({summary_of("fact")})
 """
 
+STG_ACCOUNTS = f"{WITH_TABLES} SELECT * RENAME (status AS account_status) FROM history_rows"
+
+STG_TRANSACTIONS = f"""{WITH_TABLES}
+SELECT * EXCLUDE (merchant_category, merchant_risk_score, merchant_is_foreign) FROM fact
+"""
+
 GOLD_DIM_CUSTOMERS = f"{WITH_TABLES} SELECT * EXCLUDE (source_file, ingested_at) FROM ({_CLEAN_CUSTOMERS})"
 
 GOLD_DIM_ACCOUNTS = f"""{WITH_TABLES}

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
-from paystrata.functions.logic import or_zero, present
+from paystrata.functions.logic import holds, or_zero, present
 from paystrata.functions.text import names_where
 from paystrata.functions.times import each_day, seconds_between
 from paystrata.operators.joins import lookup
 from paystrata.operators.quantiles import exact_percentiles
 from paystrata.operators.running import max_before
+from paystrata.quality.keys import repeated_keys
 
 _PAYLOAD = [name for name in TRANSACTIONS.fields if name != TRANSACTIONS.key]
 
@@ -19,28 +20,23 @@ def redeliveries(delivered: DataFrame) -> DataFrame:
 
     `latest_is_tied` marks those whose last load holds conflicting rows, where only the tie-break picks a winner.
     """
+    repeated = repeated_keys(delivered, TRANSACTIONS.key).select(F.col("key_value").alias(TRANSACTIONS.key))
     versions = (
-        delivered.where(present(TRANSACTIONS.key))
+        lookup(delivered, repeated, [TRANSACTIONS.key], "left_semi")
         .groupBy(TRANSACTIONS.key, *_PAYLOAD)
         .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
     )
-    varies = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in _PAYLOAD
-    }
+    varies = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in _PAYLOAD}
     # Among the versions of the last load, the greatest and the least payload differ exactly if there are several.
     tick, payload = F.unix_micros("last"), F.struct(*_PAYLOAD).alias("payload")
     tied = F.max(F.struct(tick, payload))["payload"] != F.min(F.struct(-tick, payload))["payload"]
-    return (
-        versions.groupBy(TRANSACTIONS.key)
-        .agg(
-            F.sum("copies").alias("delivery_count"),
-            F.count("*").alias("version_count"),
-            names_where(varies).alias("changed_columns"),
-            F.min("first").alias("first_ingested_at"),
-            F.max("last").alias("last_ingested_at"),
-            tied.alias("latest_is_tied"),
-        )
-        .where("delivery_count > 1")
+    return versions.groupBy(TRANSACTIONS.key).agg(
+        F.sum("copies").alias("delivery_count"),
+        F.count("*").alias("version_count"),
+        names_where(varies).alias("changed_columns"),
+        F.min("first").alias("first_ingested_at"),
+        F.max("last").alias("last_ingested_at"),
+        tied.alias("latest_is_tied"),
     )
 
 
@@ -74,6 +70,32 @@ def lateness(delivered: DataFrame) -> DataFrame:
     )
 
 
+def label_changes(delivered: DataFrame) -> DataFrame:
+    """How many fraud labels were added and withdrawn, by whole days between a payment's first and last delivery.
+
+    It shows how long labels take to settle, and so how old a payment should be before a model trains on it. A load
+    counts as calling a payment fraudulent if any of its rows for that payment does.
+    """
+    tick, fraudulent = F.unix_micros("ingested_at"), holds(F.col("is_fraud")).alias("fraudulent")
+    at_first, at_last = F.col("at_first"), F.col("at_last")
+    return (
+        delivered.where(present(TRANSACTIONS.key))
+        .groupBy(TRANSACTIONS.key)
+        .agg(
+            F.timestamp_diff("DAY", F.min("ingested_at"), F.max("ingested_at")).alias("days_to_settle"),
+            F.max(F.struct(-tick, fraudulent))["fraudulent"].alias("at_first"),
+            F.max(F.struct(tick, fraudulent))["fraudulent"].alias("at_last"),
+        )
+        .groupBy("days_to_settle")
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_if(at_last).alias("fraudulent_transactions"),
+            F.count_if(at_last & ~at_first).alias("labels_added"),
+            F.count_if(at_first & ~at_last).alias("labels_withdrawn"),
+        )
+    )
+
+
 def volume_alerts(payments: DataFrame, tolerance: float = 2.0) -> DataFrame:
     """One row per calendar day, flagged `missing`, or `low` or `high` if off by more than a factor of `tolerance`.
 

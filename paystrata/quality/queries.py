@@ -11,7 +11,7 @@ from paystrata.operators.stacking import stack_labelled
 from paystrata.plans.queries import LAST_PUBLICATION
 from paystrata.plans.star import Star
 from paystrata.quality.changes import reconcile, restatement, snapshot_changes
-from paystrata.quality.deliveries import lateness, redeliveries, volume_alerts
+from paystrata.quality.deliveries import label_changes, lateness, redeliveries, volume_alerts
 from paystrata.quality.drift import feature_drift
 from paystrata.quality.keys import dangling_ids, repeated_keys
 from paystrata.quality.profile import headline_totals, null_counts
@@ -103,6 +103,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(RawTables(spark, data_dir).rows(TRANSACTIONS))
 
 
+def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their first delivery payments gain or lose their fraud label."""
+    return label_changes(RawTables(spark, data_dir).rows(TRANSACTIONS))
+
+
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's transaction count, flagged if the feed was missing, thin or unusually heavy."""
     return volume_alerts(Star.over(spark, data_dir).payments("transaction_timestamp"))

@@ -154,6 +154,21 @@ SELECT transaction_date, count(*) AS transaction_count, count(*) FILTER (behind)
 FROM ranked GROUP BY 1
 """
 
+FRAUD_LABEL_MATURITY = f"""{WITH_TABLES},
+loads AS (
+    SELECT transaction_id, ingested_at, count(*) FILTER (is_fraud) > 0 AS fraudulent
+    FROM transaction_rows WHERE transaction_id IS NOT NULL GROUP BY 1, 2
+),
+lives AS (
+    SELECT (epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) // 86400000000 AS days_to_settle,
+        arg_min(fraudulent, ingested_at) AS at_first, arg_max(fraudulent, ingested_at) AS at_last
+    FROM loads GROUP BY transaction_id
+)
+SELECT days_to_settle, count(*) AS transaction_count, count(*) FILTER (at_last) AS fraudulent_transactions,
+    count(*) FILTER (at_last > at_first) AS labels_added, count(*) FILTER (at_last < at_first) AS labels_withdrawn
+FROM lives GROUP BY 1
+"""
+
 DAILY_VOLUME_ALERTS = f"""{WITH_TABLES},
 dates AS (
     SELECT unnest(generate_series(min(timestamp::DATE), max(timestamp::DATE), INTERVAL 1 DAY))::DATE AS transaction_date

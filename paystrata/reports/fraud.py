@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import or_zero, present, share_where
-from paystrata.functions.money import total_or_zero
+from paystrata.functions.money import total, total_or_zero
 from paystrata.functions.times import each_day, month_of
 from paystrata.operators.joins import lookup
 from paystrata.scratch import materialize
@@ -40,22 +40,42 @@ def fraud_by_segment(payments: DataFrame, accounts: DataFrame, customers: DataFr
     )
 
 
+def fraud_by_weekday(payments: DataFrame, dates: DataFrame) -> DataFrame:
+    """Fraud by the month and weekday of the date dimension. Payments on no day of it count under nulls."""
+    return (
+        lookup(payments.withColumn("date_day", F.to_date("transaction_timestamp")), dates, ["date_day"])
+        .groupBy("year", "quarter", "month", "monthname", "dayofweek")
+        .agg(F.count("*").alias("transaction_count"), *fraud_measures())
+    )
+
+
 def dashboard_totals(fact: DataFrame) -> DataFrame:
     """Fraud measures and exact account counts for every subtotal of month, category and channel.
 
     `rolled_up` tells an omitted dimension from a real null: it adds 4 for month, 2 for category and 1 for channel.
     """
-    totals = (
-        fact.withColumn("transaction_month", month_of("transaction_timestamp"))
-        .cube("transaction_month", "merchant_category", "channel")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_distinct("account_id").alias("account_count"),
-            *fraud_measures(),
-            F.grouping_id().cast("int").alias("rolled_up"),
-        )
+    dimensions = ["transaction_month", "merchant_category", "channel"]
+    monthly = fact.withColumn("transaction_month", month_of("transaction_timestamp"))
+    level = F.grouping_id().cast("int").alias("rolled_up")
+    # A cube copies each input row eight times, so both cubes start from the least input that gives their answer.
+    cells = monthly.groupBy(*dimensions).agg(F.count("*").alias("transaction_count"), *fraud_measures())
+    measures = cells.cube(*dimensions).agg(
+        level,
+        *[F.sum(name).alias(name) for name in ("transaction_count", "fraudulent_transactions")],
+        *[total(F.col(name)).alias(name) for name in ("transaction_volume", "fraud_exposure")],
+    )
+    presences = monthly.select(*dimensions, "account_id").distinct()
+    accounts = presences.cube(*dimensions).agg(level, F.count_distinct("account_id").alias("account_count"))
+    return lookup(measures, accounts, ["rolled_up", *dimensions], match_nulls=True).selectExpr(
+        "rolled_up",
+        *dimensions,
+        "transaction_count",
+        "account_count",
+        "transaction_volume",
+        "fraudulent_transactions",
+        "fraud_exposure",
+        "fraudulent_transactions / transaction_count AS fraud_rate",
     )
-    return totals.select("rolled_up", *totals.columns[:-1])
 
 
 def rate_trend(fact: DataFrame) -> DataFrame:

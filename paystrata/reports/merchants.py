@@ -1,6 +1,6 @@
 """Reports on individual merchants."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import or_zero, present
@@ -60,3 +60,22 @@ def scorecards(payments: DataFrame, merchants: DataFrame) -> DataFrame:
         "try_divide(frauds, transaction_count) AS fraud_rate",
         "try_divide(category_frauds - frauds, category_count - transaction_count) AS peer_fraud_rate",
     )
+
+
+def fraud_spikes(payments: DataFrame, min_frauds: int = 5, factor: int = 4, past_weeks: int = 4) -> DataFrame:
+    """The weeks, from Monday, in which a merchant has at least `factor` times the frauds that its past suggests.
+
+    The past rate is that of the weeks before, with one fraud and a hundred payments added, so that a merchant
+    without a past is held to 1% and one with a clean past is not flagged for a single slip.
+    """
+    week = F.trunc(F.to_date("transaction_timestamp"), "week").alias("week_start")
+    before = Window.partitionBy("merchant_id").orderBy(F.unix_date("week_start")).rangeBetween(-7 * past_weeks, -1)
+    count, frauds = F.col("transaction_count"), F.col("fraudulent_transactions")
+    past_rate = (or_zero(F.sum(frauds).over(before)) + 1) / (or_zero(F.sum(count).over(before)) + 100)
+    return (
+        payments.where(present("merchant_id", "transaction_timestamp"))
+        .groupBy("merchant_id", week)
+        .agg(F.count("*").alias("transaction_count"), F.count_if("is_fraud").alias("fraudulent_transactions"))
+        .withColumn("expected_frauds", count * past_rate)
+        .where((frauds >= min_frauds) & (frauds >= factor * F.col("expected_frauds")))
+    )

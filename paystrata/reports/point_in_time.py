@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.logic import present
 from paystrata.functions.times import each_day
 from paystrata.operators.dedupe import latest
-from paystrata.operators.joins import lookup_as_of
+from paystrata.operators.joins import lookup, lookup_as_of
 from paystrata.plans.account_history import account_snapshots
 from paystrata.plans.cleaning import clean_merchants
 
@@ -45,11 +45,8 @@ def payments_on_inactive_accounts(payments: DataFrame, account_rows: DataFrame)
         .when(F.to_date(_TIME) > F.col("close_date"), "after_close")
         .when(F.col("status_then") == "frozen", "while_frozen")
     )
-    # A state of "unknown" since the dawn of time lets one join serve payments before the first snapshot as well.
-    dawn = lifetimes.select("account_id", F.timestamp_micros(F.lit(-(2**63))).alias("ingested_at"))
-    timeline = states.unionByName(dawn, allowMissingColumns=True).join(lifetimes, "account_id")
     return (
-        lookup_as_of(approved, timeline, "account_id", _TIME, "ingested_at")
+        lookup_as_of(lookup(approved, lifetimes, ["account_id"]), states, "account_id", _TIME, "ingested_at")
         .select("transaction_id", "account_id", _TIME, "amount", reason.alias("reason"))
         .where(present("reason"))
     )

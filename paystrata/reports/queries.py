@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.entities import ACCOUNTS, MERCHANTS
-from paystrata.plans.star import Star
+from paystrata.plans.star import Star, calendar
 from paystrata.reports.customers import risk_profiles
-from paystrata.reports.fraud import dashboard_totals, fraud_by_segment, rate_trend
-from paystrata.reports.merchants import scorecards, top_merchants
+from paystrata.reports.fraud import dashboard_totals, fraud_by_segment, fraud_by_weekday, rate_trend
+from paystrata.reports.merchants import fraud_spikes, scorecards, top_merchants
 from paystrata.reports.point_in_time import daily_census, payments_on_inactive_accounts, with_values_known_then
 from paystrata.sources.raw import RawTables
 from paystrata.sources.warehouse import GOLD, Warehouse
@@ -41,6 +41,11 @@ def fraud_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_by_segment(star.payments(), star.accounts(), star.customers())
 
 
+def fraud_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud by month and weekday, through the date dimension."""
+    return fraud_by_weekday(Star.over(spark, data_dir).payments(), calendar(spark))
+
+
 def fraud_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table behind the dashboard: every subtotal of month, category and channel."""
     totals = dashboard_totals(Star.over(spark, data_dir).fact())
@@ -58,6 +63,11 @@ def top_merchants_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_merchants(star.payments(), star.merchants())
 
 
+def merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a merchant has at least five frauds, and four times what its past month suggests."""
+    return fraud_spikes(Star.over(spark, data_dir).payments())
+
+
 def merchant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's rating, observed declines and fraud, and the fraud rate of its peers."""
     star = Star.over(spark, data_dir)

@@ -56,6 +56,13 @@ FROM payments t LEFT JOIN accounts a USING (account_id) LEFT JOIN customers c ON
 GROUP BY 1, 2, 3
 """
 
+FRAUD_BY_CALENDAR = f"""{WITH_TABLES}
+SELECT year(d)::INT AS year, quarter(d)::INT AS quarter, month(d)::INT AS month, strftime(d, '%b') AS monthname,
+    dayofweek(d)::INT + 1 AS dayofweek, count(*) AS transaction_count, {_MEASURES}
+FROM (SELECT *, CASE WHEN year(timestamp) BETWEEN 2023 AND 2026 THEN timestamp::DATE END AS d FROM payments)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 FRAUD_DASHBOARD_TOTALS = f"""{WITH_TABLES}
 SELECT grouping(transaction_month, merchant_category, channel)::INT AS rolled_up,
     transaction_month, merchant_category, channel,
@@ -94,6 +101,19 @@ SELECT transaction_month, merchant_category,
 FROM exposures QUALIFY exposure_rank <= 10
 """
 
+MERCHANT_FRAUD_SPIKES = f"""{WITH_TABLES},
+weeks AS (
+    SELECT merchant_id, date_trunc('week', timestamp)::DATE AS week_start, count(*) AS transaction_count,
+        count(*) FILTER (is_fraud) AS fraudulent_transactions
+    FROM payments WHERE merchant_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.*, w.transaction_count
+    * ((coalesce(sum(p.fraudulent_transactions), 0) + 1) / (coalesce(sum(p.transaction_count), 0) + 100))
+    AS expected_frauds
+FROM weeks w LEFT JOIN weeks p ON p.merchant_id = w.merchant_id AND w.week_start - p.week_start BETWEEN 1 AND 28
+GROUP BY 1, 2, 3, 4 HAVING w.fraudulent_transactions >= greatest(5, 4 * expected_frauds)
+"""
+
 MERCHANT_SCORECARD = f"""{WITH_TABLES},
 cards AS (
     SELECT m.merchant_id, category, risk_score, count(t.merchant_id) AS transaction_count,

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import holds, present
-from paystrata.functions.money import whole_cents
+from paystrata.functions.money import cent_total, whole_cents
 from paystrata.functions.times import TICK, seconds_between
 from paystrata.operators.joins import lookup
 from paystrata.operators.running import max_before, sum_before
-from paystrata.operators.timeline import Span, with_span_totals
+from paystrata.operators.timeline import Span, with_previous_time, with_span_totals
 
 _TIME = "transaction_timestamp"
 _IN_ORDER = [_TIME, "transaction_id"]
@@ -113,6 +113,32 @@ def find_pass_through(
     )
 
 
+def find_reactivations(
+    payments: DataFrame,
+    silence: timedelta = timedelta(days=14),
+    min_payments: int = 3,
+    within: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """Moments at which an account ends a long silence with a burst of payments, as after a takeover."""
+    instants = (
+        payments.where(present("account_id", _TIME))
+        .groupBy("account_id", _TIME)
+        .agg(F.count("*").alias("payments"), cent_total(F.col("amount")).alias("spent"))
+    )
+    spans = {"burst_count": Span("payments", timedelta(0), within), "burst_amount": Span("spent", timedelta(0), within)}
+    return (
+        with_span_totals(with_previous_time(instants, "account_id", _TIME, "silent_since"), "account_id", _TIME, spans)
+        .where((F.col(_TIME) >= F.col("silent_since") + silence) & (F.col("burst_count") >= min_payments))
+        .select(
+            "account_id",
+            "silent_since",
+            F.col(_TIME).alias("reactivated_at"),
+            "burst_count",
+            F.col("burst_amount").cast("double"),
+        )
+    )
+
+
 def find_common_points(payments: DataFrame, min_victims: int = 3, within: timedelta = timedelta(days=14)) -> DataFrame:
     """Merchants that many accounts used shortly before their first fraud, and that may have been breached."""
     events = payments.where(present("account_id", _TIME))

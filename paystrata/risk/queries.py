@@ -10,7 +10,13 @@ from paystrata.plans.star import Star, with_merchant
 from paystrata.risk.baselines import typical_amounts, with_past_baseline
 from paystrata.risk.eligibility import activity, activity_weights, eligible_accounts
 from paystrata.risk.evaluation import review_queue, signal_lift, threshold_curve
-from paystrata.risk.patterns import find_card_testing, find_common_points, find_double_charges, find_pass_through
+from paystrata.risk.patterns import (
+    find_card_testing,
+    find_common_points,
+    find_double_charges,
+    find_pass_through,
+    find_reactivations,
+)
 from paystrata.risk.scoring import DEFAULT_RULE, SIGNALS, score_payments, with_category_prior
 from paystrata.risk.velocity import velocity_features
 from paystrata.sources.raw import RawTables
@@ -99,6 +105,11 @@ def deposit_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_pass_through(Star.over(spark, data_dir).payments())
 
 
+def dormant_account_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that make three or more payments within a day after at least two weeks of silence."""
+    return find_reactivations(Star.over(spark, data_dir).payments("account_id", "amount", "transaction_timestamp"))
+
+
 def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants that at least three accounts used in the two weeks before their first fraud."""
     return find_common_points(Star.over(spark, data_dir).payments())

@@ -133,6 +133,18 @@ WHERE d.type = 'deposit' AND d.exact >= 500 AND o.type IN ('withdrawal', 'transf
 GROUP BY 1, 2, 3, d.exact HAVING sum(o.exact) * 5 >= d.exact * 4
 """
 
+DORMANT_ACCOUNT_REACTIVATIONS = f"""{_WITH_EVENTS},
+awakenings AS (
+    SELECT account_id, lag(timestamp) OVER (PARTITION BY account_id ORDER BY timestamp) AS silent_since,
+        timestamp AS reactivated_at
+    FROM events QUALIFY timestamp >= silent_since + INTERVAL 14 DAY
+)
+SELECT account_id, silent_since, reactivated_at, count(*) AS burst_count,
+    coalesce(sum(exact), 0)::DOUBLE AS burst_amount
+FROM awakenings JOIN events USING (account_id)
+WHERE timestamp BETWEEN reactivated_at AND reactivated_at + INTERVAL 24 HOUR GROUP BY 1, 2, 3 HAVING count(*) >= 3
+"""
+
 COMMON_POINT_OF_PURCHASE = f"""{_WITH_EVENTS},
 visits AS (SELECT *, min(timestamp) FILTER (is_fraud) OVER (PARTITION BY account_id) AS first_fraud FROM events)
 SELECT merchant_id, count(DISTINCT account_id) AS visitor_count,

@@ -13,6 +13,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Applied only where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # Spares sorting the large side of a join when every partition of the other side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -20,11 +26,16 @@ REQUIRED_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library's results and plans depend on."""
-    for name, value in REQUIRED_SETTINGS.items():
+    for name, value in (REQUIRED_SETTINGS | left_unset(spark, PREFERRED_SETTINGS)).items():
         spark.conf.set(name, value)
     return spark
 
 
+def left_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def local_session(cores: int | str = "*", memory: str = "4g", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured single-machine session, for development and tests."""
     defaults = {

@@ -94,10 +94,7 @@ class Table:
 
         Only those columns are searched across the table. Whole rows are read from the partitions with a match.
         """
-        scope, partition = scope.distinct(), self.partitioning.column
-        hits = lookup(self._scan(), scope, scope.columns, "left_semi", match_nulls=True).select(partition).distinct()
-        found = self.read([value for (value,) in hits.collect()])
-        return lookup(found, scope, scope.columns, "left_semi", match_nulls=True)
+        return _inside(self.read(self._partitions_matching(scope)), scope)
 
     def partitions(self) -> list:
         """The non-null partition values in ascending order, taken from the catalog without reading data."""
@@ -137,35 +134,25 @@ class Table:
     def replace(self, scope: DataFrame, rows: DataFrame, within: Collection | None = None) -> Self:
         """Delete the stored rows that equal a row of `scope` in its columns, null matching null, and add `rows`.
 
-        Both arguments are evaluated twice and must not be derived from this table, so materialize them first.
+        Both arguments are evaluated repeatedly and must not be derived from this table, so materialize them first.
         `within` names the only partitions that can hold a match, which saves searching the others. Repeating the
         call changes nothing as long as `rows` lie in the scope.
         """
         if not self.exists():
             return self.overwrite(rows)
-        scope = scope.distinct()
-        remaining = self._rows_left_per_touched_partition(scope, rows, within)
+        filled = self.partitioning.values_of(rows)
+        thinned = set(self._partitions_matching(scope) if within is None else within) - filled
+        surviving = self.partitioning.values_of(_outside(self.read(thinned), scope)) if thinned else set()
         # An overwrite cannot empty a partition. Doing that first leaves no stale copy behind an interrupted call.
-        for partition in [partition for partition, count in remaining.items() if not count]:
+        for partition in thinned - surviving:
             self._clear(partition)
-        if rewritten := [partition for partition, count in remaining.items() if count]:
-            kept = lookup(self.read(rewritten), scope, scope.columns, "left_anti", match_nulls=True)
-            self.overwrite_partitions(kept.unionByName(rows))
+        if rewritten := filled | surviving:
+            self.overwrite_partitions(_outside(self.read(rewritten), scope).unionByName(rows))
         return self
 
-    def _rows_left_per_touched_partition(self, scope: DataFrame, rows: DataFrame, within: Collection | None) -> dict:
-        partition = self.partitioning.column
-        searched = self._scan() if within is None else self._scan().where(self.partitioning.among(within))
-        stored = lookup(searched, scope.withColumn("_matched", F.lit(True)), scope.columns, match_nulls=True).select(
-            partition, F.col("_matched").isNotNull().alias("changes"), F.col("_matched").isNull().alias("stays")
-        )
-        added = self.partitioning.label(rows).selectExpr(partition, "true AS changes", "true AS stays")
-        census = (
-            stored.unionByName(added)
-            .groupBy(partition)
-            .agg(F.bool_or("changes").alias("touched"), F.count_if("stays").alias("rows_left"))
-        )
-        return dict(census.where("touched").select(partition, "rows_left").collect())
+    def _partitions_matching(self, scope: DataFrame) -> list:
+        found = _inside(self._scan(), scope).select(self.partitioning.column).distinct()
+        return [value for (value,) in found.collect()]
 
     def _clear(self, partition: object) -> None:
         literal = "null" if partition is None else f"'{partition}'"
@@ -195,3 +182,11 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(fields)}) USING parquet {layout} LOCATION '{self.path}'"
         )
+
+
+def _inside(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    return lookup(rows, scope.distinct(), scope.columns, "left_semi", match_nulls=True)
+
+
+def _outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    return lookup(rows, scope.distinct(), scope.columns, "left_anti", match_nulls=True)

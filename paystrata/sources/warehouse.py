@@ -32,8 +32,8 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder, which lasts as long as the application."""
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", new_folder(spark, "warehouse"))
 
-    def database(self, layer: str) -> str:
-        """The database of a layer, created if absent."""
+    def ensure_layer(self, layer: str) -> str:
+        """Create a layer's database if absent, and return its name."""
         layer = _identifier(layer)
         name = f"{self.catalog}_{layer}"
         if not self.spark.catalog.databaseExists(name):
@@ -43,7 +43,7 @@ class Warehouse:
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         """A handle on a table or view, which need not exist yet."""
         layer, name = _identifier(layer), _identifier(name)
-        return Table(self.spark, f"{self.database(layer)}.{name}", self.folder(layer, name), partitioning)
+        return Table(self.spark, f"{self.ensure_layer(layer)}.{name}", self.folder(layer, name), partitioning)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The rows of an unpartitioned table or a view."""

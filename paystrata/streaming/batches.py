@@ -5,40 +5,44 @@ its effect. So a batch first pins, beside the checkpoint, what it worked out fro
 second attempt reuses that, and applying a pinned change twice is harmless.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import files
+from paystrata.session import left_unset
 from paystrata.sources.table import Table
 
+_PINNED = "_pinned"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The `rows` of one micro-batch, with a folder for its working tables that the next batch reuses."""
+    """One attempt at the `rows` of a micro-batch, with a folder of its own for working tables."""
 
     spark: SparkSession
     rows: DataFrame
     number: int
-    folder: str
+    checkpoint: str
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute rows into a working table, also on a second attempt, and return them as stored."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        return self._stored(name, rows)
+        """Compute rows into a working table, and return them as stored."""
+        rows.write.parquet(f"{self._folder(self.attempt)}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self._folder(self.attempt)}/{name}")
 
     def pin(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like `store`, but a second attempt at this batch gets the rows of the first."""
-        marker = f"{self.folder}/{name}/_batch_{self.number}"
-        if not files.exists(self.spark, marker):
-            self.store(name, rows)
-            files.touch(self.spark, marker)
-        return self._stored(name, rows)
+        """Like `store`, but every later attempt at this batch gets the rows of the first."""
+        if markers := files.matches(self.spark, f"{self._folder('*')}/{name}/{_PINNED}"):
+            return self.spark.read.schema(rows.schema).parquet(markers[0].removesuffix(_PINNED))
+        stored = self.store(name, rows)
+        files.touch(self.spark, f"{self._folder(self.attempt)}/{name}/{_PINNED}")
+        return stored
 
     def revise(self, table: Table, keys: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
         """Replace the stored rows `before` by `after`, rewriting only partitions in which they differ.
@@ -52,21 +56,31 @@ class Batch:
         table.replace(changes.select(*keys), added, within=table.partitioning.values_of(changes))
         return changes
 
-    def _stored(self, name: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(f"{self.folder}/{name}")
+    def release(self) -> None:
+        """Remove the working tables that this attempt wrote, once Spark has committed the batch."""
+        file_system, own_folder = files.hadoop_path(self.spark, self._folder(self.attempt))
+        file_system.delete(own_folder, True)
+
+    def _folder(self, attempt: str) -> str:
+        return f"{self.checkpoint}/working/{self.number}-{attempt}"
 
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[Batch], object], output_mode: str = "append") -> None:
     """Resume from the checkpoint, apply every batch that is available and stop."""
-    spark, folder = stream.sparkSession, f"{checkpoint}/working"
-    (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(spark, rows, number, folder)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    applied: list[Batch] = []
+
+    def release_committed() -> None:
+        while applied:
+            applied.pop().release()
+
+    def apply_next(rows: DataFrame, number: int) -> None:
+        release_committed()
+        applied.append(Batch(stream.sparkSession, rows, number, checkpoint))
+        apply(applied[-1])
+
+    writer = stream.writeStream.foreachBatch(apply_next).outputMode(output_mode).trigger(availableNow=True)
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+    release_committed()
 
 
 @contextmanager
@@ -80,9 +94,9 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    unset = left_unset(spark, defaults)
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -1,8 +1,10 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in Python."""
 
+import io
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -42,6 +44,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final form if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def area_under_curve(scored: list[tuple[bool, float]]) -> float:
     """The ROC AUC of (label, score) pairs, with ties counting half."""
     others = sorted(score for label, score in scored if not label)

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from paystrata.cli import QUERY_PACKAGES, named_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -26,4 +27,6 @@ def test_on_ordinary_tables(spark, small_data, name):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), STATEMENTS[name], awkward_data)
+    result = QUERIES[name](spark, awkward_data)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], awkward_data)

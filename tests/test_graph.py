@@ -9,8 +9,9 @@ from paystrata.entities import ACCOUNTS
 from paystrata.graph.communities import ranked_communities
 from paystrata.graph.components import connected_components
 from paystrata.graph.distances import nearest_sources
-from paystrata.graph.fraud_network import dense_core, propagate_risk
+from paystrata.graph.fraud_network import dense_core
 from paystrata.graph.identity import hops_to_sources, repeat_fraud_customers
+from paystrata.graph.propagation import propagate_risk
 from paystrata.scratch import Iterations
 from tests.builders import delivered, frame, payments
 from tests.comparison import assert_rows
@@ -53,7 +54,9 @@ def random_links(count, accounts, merchants):
     """Accounts and merchants share their ids, and some ids are null."""
     chance = random.Random(5)
     ids = [None, "", "x:y", *map(str, range(max(accounts, merchants)))]
-    return [(chance.choice(ids[:accounts]), chance.choice(ids[:merchants]), chance.random() < 0.6) for _ in range(count)]
+    return [
+        (chance.choice(ids[:accounts]), chance.choice(ids[:merchants]), chance.random() < 0.6) for _ in range(count)
+    ]
 
 
 def as_payments(spark, links):
@@ -97,8 +100,9 @@ def test_hops_count_links_between_customers(spark):
     ]
     customers = frame(spark, "customer_id string, email string, phone string", contacts)
     sources = frame(spark, "customer_id string", zip(["s1", "s2", "lone source", "not a customer"]))
-    expected = [("s1", 0, "s1"), ("s2", 0, "s2"), ("near", 1, "s1"), ("far", 2, "s1"), ("lone source", 0, "lone source")]
-    assert_rows(hops_to_sources(customers, sources), [*expected, ("junk", None, None), ("beyond null", None, None)])
+    expected = [("s1", 0, "s1"), ("s2", 0, "s2"), ("near", 1, "s1"), ("far", 2, "s1")]
+    expected += [("lone source", 0, "lone source"), ("junk", None, None), ("beyond null", None, None)]
+    assert_rows(hops_to_sources(customers, sources), expected)
 
 
 def test_frauds_add_up_over_a_customers_accounts(spark):
@@ -119,18 +123,20 @@ def test_dense_core_equals_peeling_by_hand(spark, count):
     assert_rows(dense_core(as_payments(spark, links)), [(*node, degrees[node], full[node]) for node in degrees])
 
 
-def test_risk_propagation_equals_power_iteration(spark):
+@pytest.mark.parametrize("iterations", [0, 3, 20])
+def test_risk_propagation_equals_power_iteration(spark, iterations):
     links = random_links(150, 25, 12)
     arcs = arcs_of(links)
     degrees = Counter(node for node, _ in arcs)
     frauds = Counter(node for node, _ in arcs_of([link for link in links if link[2]]) if node[0] == "account")
     scores = priors = {node: frauds[node] / frauds.total() for node in degrees}
-    for _ in range(20):
+    for _ in range(iterations):
         received = Counter()
         for node, other in arcs:
             received[other] += scores[node] / degrees[node]
         scores = {node: 0.85 * received[node] + 0.15 * priors[node] for node in degrees}
-    assert_rows(propagate_risk(as_payments(spark, links)), [(*node, score) for node, score in scores.items()])
+    found = propagate_risk(as_payments(spark, links), iterations)
+    assert_rows(found, [(*node, score) for node, score in scores.items()])
 
 
 def test_without_fraud_no_risk_spreads(spark):

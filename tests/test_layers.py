@@ -100,7 +100,11 @@ def test_two_changes_on_one_day_leave_a_version_of_no_length(spark, warehouse):
     states = [(NOON, "active"), (at(days=1), "frozen"), (at(days=1, hours=1), "closed"), (at(days=2), None)]
     rows = [{"account_id": "A", "ingested_at": time, "status": status} for time, status in states]
     history = replay_account_snapshots(warehouse, delivered(spark, ACCOUNTS, *rows, {"account_id": None})).read()
-    expected = [("active", DAY, NEXT_DAY, False), ("frozen", NEXT_DAY, NEXT_DAY, False), ("closed", NEXT_DAY, None, True)]
+    expected = [
+        ("active", DAY, NEXT_DAY, False),
+        ("frozen", NEXT_DAY, NEXT_DAY, False),
+        ("closed", NEXT_DAY, None, True),
+    ]
     assert_rows(history.select("status", "effective_start_date", "effective_end_date", "is_current"), expected)
     assert unidentified_table(warehouse).read().count() == 1
 

@@ -91,7 +91,8 @@ def test_roc_auc_equals_a_count_of_pairs(spark):
     rows = [(chance.random() < score / 40, float(score)) for score in chance.choices(range(30), k=300)]
     frauds, others = ([score for label, score in rows if label is wanted] for wanted in (True, False))
     wins = [(one > other) + (one == other) / 2 for one, other in itertools.product(frauds, others)]
-    assert_rows(roc_auc(frame(spark, "is_fraud boolean, score double", [*rows, (None, 9.0)]), "score"), [(np.mean(wins),)])
+    scored = frame(spark, "is_fraud boolean, score double", [*rows, (None, 9.0)])
+    assert_rows(roc_auc(scored, "score"), [(np.mean(wins),)])
     assert area_under_curve(rows) == pytest.approx(np.mean(wins))
 
 
@@ -127,7 +128,8 @@ def test_accounts_lie_nearest_to_their_own_segment(spark, medium_data):
 def test_few_distinct_behaviours_each_get_a_segment(spark, distinct):
     amounts = [1.0] * 200 + [float(number) for number in range(1, distinct + 1)]
     rows = [{"account_id": str(number), "amount": amount, "channel": None} for number, amount in enumerate(amounts)]
-    found = behaviour_segments(payments(spark, *rows, {"amount": 0.0}, {"timestamp": None})).drop("account_id").distinct()
+    ignored = [{"amount": 0.0}, {"timestamp": None}]
+    found = behaviour_segments(payments(spark, *rows, *ignored)).drop("account_id").distinct()
     assert_rows(found.drop("segment"), [(math.log(amount), 0.0, 0.0, 0.0, 0.0) for amount in set(amounts)])
     assert found.select("segment").distinct().count() == distinct
 

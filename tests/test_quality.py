@@ -27,7 +27,8 @@ def test_reports_without_rows_or_rules(spark):
 
 
 def test_each_line_is_accepted_or_quarantined(spark):
-    texts = [",".join(TRANSACTIONS.fields), "", 'T,,,,"1.5","a,b",,,TRUE', "T,,,,x,,x,,x", "T,,,,,,x,,x", "T,,,,,,,,x", "T"]
+    texts = [",".join(TRANSACTIONS.fields), "", 'T,,,,"1.5","a,b",,,TRUE']
+    texts += ["T,,,,x,,x,,x", "T,,,,,,x,,x", "T,,,,,,,,x", "T"]
     lines = [("a.csv", number, text, NOON) for number, text in enumerate(texts, start=5)]
     schema = "source_file string, line_no bigint, line_text string, ingested_at timestamp"
     accepted, rejected = split_lines(frame(spark, schema, lines), TRANSACTIONS)
@@ -45,7 +46,11 @@ def test_only_conflicts_within_the_last_load_are_ties(spark):
         {"transaction_id": "conflicting", "is_fraud": True},
     )
     found = redeliveries(rows).select("transaction_id", "version_count", "changed_columns", "latest_is_tied")
-    expected = [("copied", 1, "", False), ("corrected", 2, "amount,status", False), ("conflicting", 2, "is_fraud", True)]
+    expected = [
+        ("copied", 1, "", False),
+        ("corrected", 2, "amount,status", False),
+        ("conflicting", 2, "is_fraud", True),
+    ]
     assert_rows(found, expected)
 
 

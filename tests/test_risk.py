@@ -27,7 +27,8 @@ def test_all_sixteen_combinations_of_signals(spark):
     ]
     baselines = frame(spark, "account_id string, baseline_cents double", [("A", 70.0)])
     scored = score_payments(payments(spark, *rows), delivered(spark, MERCHANTS, *merchants), baselines)
-    expected = [(*fired, min(0.95, 0.004 * math.prod(itertools.compress((6, 4, 3, 5), fired)))) for fired in combinations]
+    boosts = {fired: math.prod(itertools.compress((6, 4, 3, 5), fired)) for fired in combinations}
+    expected = [(*fired, min(0.95, 0.004 * boost)) for fired, boost in boosts.items()]
     assert_rows(scored.select(*SIGNALS, "score"), expected)
 
 
@@ -41,7 +42,7 @@ def test_double_charges_link_each_to_its_predecessor(spark):
     rows = [{"timestamp": at(seconds=seconds)} for seconds in (0, 0, 120, 240.5)]
     rows += [{"amount": 10.01}, {"merchant_id": "N"}, {"status": "declined"}, {"type": "transfer"}]
     found = find_double_charges(payments(spark, *rows))
-    assert_rows(found.select("transaction_id", "previous_transaction_id", "gap_seconds"), [("1", "0", 0), ("2", "1", 120)])
+    assert_rows(found, [("1", "0", "A", "M", 10.0, 0), ("2", "1", "A", "M", 10.0, 120)])
 
 
 def test_card_testing_needs_an_unbroken_quick_run(spark):
@@ -52,7 +53,8 @@ def test_card_testing_needs_an_unbroken_quick_run(spark):
         for name, (steps, pace) in stories.items()
         for place, step in enumerate(steps)
     ]
-    assert_rows(find_card_testing(payments(spark, *rows)), [("5", "found", at(minutes=37.5), 900.0, 4, at(minutes=7.5))])
+    runs = find_card_testing(payments(spark, *rows))
+    assert_rows(runs, [("5", "found", at(minutes=37.5), 900.0, 4, at(minutes=7.5))])
 
 
 def test_pass_through_counts_strictly_later_outflows_for_a_day(spark):
@@ -81,7 +83,8 @@ def test_simultaneous_payments_do_not_see_each_other(spark):
 
 
 def test_account_sample_draws_eligible_accounts_by_weight(spark, medium_data):
-    weights = {(key, status): weight for key, status, weight in queries.eligible_account_weights(spark, medium_data).collect()}
+    eligible = rows_of(queries.eligible_account_weights(spark, medium_data))
+    weights = {(key, status): weight for key, status, weight in eligible}
     sample = rows_of(queries.sample_accounts_weighted(spark, medium_data))
     assert sorted(row[0] for row in sample) == list(range(1, len(weights) + 1))
     assert {row[1:] for row in sample} <= weights.keys()

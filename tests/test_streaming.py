@@ -1,6 +1,5 @@
 """The streaming jobs give the same tables whatever the order of arrival, and wherever they are interrupted."""
 
-import dataclasses
 from datetime import timedelta
 from functools import partial
 
@@ -155,6 +154,5 @@ def test_the_model_learns_from_earlier_batches_and_unlearns_corrected_labels(spa
 
 
 def test_a_pin_holds_for_its_own_batch_only(spark, warehouse):
-    batch = Batch(spark, spark.range(0), 7, warehouse.folder("working"))
-    assert [batch.pin("rows", spark.range(size)).count() for size in (1, 2)] == [1, 1]
-    assert dataclasses.replace(batch, number=8).pin("rows", spark.range(3)).count() == 3
+    attempts = [Batch(spark, spark.range(size), number, warehouse.root) for size, number in enumerate([1, 1, 11], 1)]
+    assert [batch.pin("rows", batch.rows).count() for batch in attempts] == [1, 1, 3]
