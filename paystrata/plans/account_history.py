@@ -71,4 +71,5 @@ def _merge(history: Table, delivered: DataFrame, run_date: date) -> Table:
 
 
 def _set_aside_unidentified(warehouse: Warehouse, delivered: DataFrame) -> None:
-    unidentified_table(warehouse).upsert(delivered.where(F.col(ACCOUNTS.key).isNull()), ["ingested_at"])
+    unidentified = delivered.where(~present(ACCOUNTS.key))
+    unidentified_table(warehouse).replace(unidentified.select("ingested_at").distinct(), unidentified)

@@ -10,6 +10,7 @@ from paystrata.functions.money import cent_total
 from paystrata.functions.times import TICK, seconds_between
 from paystrata.operators.joins import lookup
 from paystrata.operators.timeline import Span, with_previous_time, with_span_totals
+from paystrata.scratch import materialize
 
 _TIME = "transaction_timestamp"
 _HOUR, _DAY = timedelta(hours=1), timedelta(hours=24)
@@ -27,7 +28,8 @@ def velocity_features(payments: DataFrame) -> DataFrame:
     Gives their number in the last hour and day, that day's amount and declines, the seconds since the last one,
     and whether the merchant is new to the account. Simultaneous payments do not see each other.
     """
-    events = payments.where(present("account_id", _TIME))
+    columns = ("transaction_id", "account_id", "merchant_id", "amount", "status", _TIME)
+    events = materialize(payments.where(present("account_id", _TIME)).select(*columns))
     instants = events.groupBy("account_id", _TIME).agg(
         F.count("*").alias("payments"),
         cent_total(F.col("amount")).alias("spent"),

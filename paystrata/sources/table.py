@@ -94,6 +94,7 @@ class Table:
 
         Only those columns are searched across the table. Whole rows are read from the partitions with a match.
         """
+        scope = scope.distinct()
         return _inside(self.read(self._partitions_matching(scope)), scope)
 
     def partitions(self) -> list:
@@ -123,20 +124,21 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> Self:
         """Replace the partitions that `rows` fall in. The rows may be derived from this table."""
+        self.create_if_absent(dict(rows.dtypes))
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self.spark.catalog.recoverPartitions(self.name)
         return self
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], within: Collection | None = None) -> Self:
-        """Add rows in place of any stored rows with the same keys. See `replace`."""
+        """Add rows with distinct keys, in place of any stored rows with the same keys. See `replace`."""
         return self.replace(rows.select(*keys), rows, within)
 
     def replace(self, scope: DataFrame, rows: DataFrame, within: Collection | None = None) -> Self:
         """Delete the stored rows that equal a row of `scope` in its columns, null matching null, and add `rows`.
 
         Both arguments are evaluated repeatedly and must not be derived from this table, so materialize them first.
-        `within` names the only partitions that can hold a match, which saves searching the others. Repeating the
-        call changes nothing as long as `rows` lie in the scope.
+        The scope should be free of repeats. `within` names the only partitions that can hold a match, which saves
+        searching the others. Repeating the call changes nothing as long as `rows` lie in the scope.
         """
         if not self.exists():
             return self.overwrite(rows)
@@ -185,8 +187,8 @@ class Table:
 
 
 def _inside(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    return lookup(rows, scope.distinct(), scope.columns, "left_semi", match_nulls=True)
+    return lookup(rows, scope, scope.columns, "left_semi", match_nulls=True)
 
 
 def _outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    return lookup(rows, scope.distinct(), scope.columns, "left_anti", match_nulls=True)
+    return lookup(rows, scope, scope.columns, "left_anti", match_nulls=True)

@@ -51,7 +51,7 @@ def maintain_account_history(stream: DataFrame, warehouse: Warehouse, checkpoint
     def apply(batch: Batch) -> None:
         rows = batch.rows.where(present("account_id"))
         set_aside = batch.rows.where(~present("account_id")).withColumn("batch", F.lit(batch.number))
-        unidentified.upsert(set_aside, ["batch"], within=[batch.number])
+        unidentified.overwrite_partitions(set_aside)
         if not (days := log.partitioning.values_of(rows)):
             return
         # Logging a row twice does no harm, as only one row per account and load counts.

@@ -1,7 +1,7 @@
 """Scoring a stream of payments with a fraud model that learns from every label it has received.
 
 The features are yes-or-no signals, so the counts of payments and frauds per combination are all the memory that the
-model needs. Refitting from them is exact, costs nothing, and lets a corrected label withdraw the earlier one.
+model needs. Refitting from them is exact and cheap, and lets a corrected label withdraw the earlier one.
 """
 
 import math
@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.entities import LINEAGE, TRANSACTIONS, ddl
+from paystrata.entities import LINEAGE, TRANSACTIONS
 from paystrata.functions.logic import holds, present
 from paystrata.functions.text import normalized
 from paystrata.models.features import payment_flags
@@ -24,6 +24,7 @@ from paystrata.streaming.batches import Batch, drain
 
 _DELIVERED_FIELDS = TRANSACTIONS.fields | LINEAGE
 _WEIGHT_FIELDS = {"model_version": "bigint", "term": "string", "log_odds": "double"}
+_BY_VERSION = Partitioning.by_number("model_version")
 _BIG_AMOUNT = 250
 
 # Until labels say otherwise, the model is the hand-picked risk rule.
@@ -32,7 +33,7 @@ _PRIOR = {term: math.log(odds) for term, odds in {BASE: DEFAULT_RULE.base_rate,
 
 def weights_table(warehouse: Warehouse) -> Table:
     """The weights of every model version. Version n has learned from the first n batches, and scores the next."""
-    table = warehouse.table(GOLD, "live_model_weights", Partitioning.by_number("model_version div 1000"))
+    table = warehouse.table(GOLD, "live_model_weights", _BY_VERSION)
     return table.create_if_absent(_WEIGHT_FIELDS)
 
 
@@ -81,21 +82,22 @@ def _staged(rows: DataFrame) -> DataFrame:
 
 
 def _probability(warehouse: Warehouse, version: int, signals: list[str]) -> Column:
-    stored = weights_table(warehouse).read().where(F.col("model_version") == version)
-    weights = dict(stored.select("term", "log_odds").collect()) or _PRIOR
+    weights = dict(weights_table(warehouse).read([version]).select("term", "log_odds").collect()) or _PRIOR
     log_odds = sum((F.col(name).cast("int") * weights.get(name, 0.0) for name in signals), weights[BASE])
     return 1 / (1 + F.exp(-log_odds))
 
 
 def _learn(batch: Batch, warehouse: Warehouse, changes: DataFrame, signals: list[str]) -> None:
-    """Record how the batch changed the counts, and fit the next model to the counts of all batches so far."""
-    counted = (
-        changes.where(present("is_fraud"))
-        .groupBy(F.lit(batch.number).cast("long").alias("batch"), *signals)
-        .agg(F.sum("sign").alias("payments"), F.expr("sum(if(is_fraud, sign, 0))").alias("frauds"))
+    """Add the batch's changes to the counts behind the current model, and fit the next model to the result."""
+    evidence = warehouse.table(GOLD, "live_model_evidence", _BY_VERSION)
+    labelled = changes.where(present("is_fraud"))
+    counts = labelled.selectExpr(*signals, "sign AS payments", "int(is_fraud) * sign AS frauds")
+    if evidence.exists():
+        counts = counts.unionByName(evidence.read([batch.number]).drop("model_version"))
+    version = F.lit(batch.number + 1).cast("long").alias("model_version")
+    evidence.overwrite_partitions(
+        counts.groupBy(version, *signals).agg(F.sum("payments").alias("payments"), F.sum("frauds").alias("frauds"))
     )
-    evidence = warehouse.table(GOLD, "live_model_evidence", Partitioning.by_number("batch div 1000"))
-    totals = evidence.upsert(counted, ["batch"]).read().groupBy(*signals)
-    cells = totals.agg(F.sum("payments").alias("payments"), F.sum("frauds").alias("frauds")).collect()
-    fitted = [(batch.number + 1, *weight) for weight in fit_log_odds(sorted(cells), signals, _PRIOR).items()]
-    weights_table(warehouse).upsert(batch.spark.createDataFrame(fitted, ddl(_WEIGHT_FIELDS)), ["model_version"])
+    fitted = fit_log_odds(sorted(evidence.read([batch.number + 1]).collect()), signals, _PRIOR)
+    weights = F.explode(F.map_from_arrays(F.lit(list(fitted)), F.lit(list(fitted.values())))).alias("term", "log_odds")
+    weights_table(warehouse).overwrite_partitions(batch.spark.range(1).select(version, weights))

@@ -56,7 +56,7 @@ def maintain_fraud_summary(stream: DataFrame, warehouse: Warehouse, checkpoint:
         changes = upsert_transactions(batch, transactions)
         payments = STAGED_TRANSACTIONS.apply(transactions.read(transactions.partitioning.values_of(changes)))
         restated = batch.store("summary", fraud_summary(with_merchant(payments, merchants)))
-        summary.replace(changes.select(F.to_date("timestamp").alias("transaction_date")), restated)
+        summary.replace(changes.select(F.to_date("timestamp").alias("transaction_date")).distinct(), restated)
 
     drain(stream, checkpoint, apply)
     return summary
