@@ -1,7 +1,7 @@
 """Forecasting daily transaction counts per merchant category.
 
 The total is forecast first, as it is the least noisy series, and then divided among the categories. Medians keep
-outages and sales days from bending the weekly rhythm or the trend.
+outages and sales days from bending the weekly rhythm or the trend, and every day has an equal say in the shares.
 """
 
 from datetime import date, timedelta
@@ -28,17 +28,18 @@ def forecast_volume(fact: DataFrame, start: date, days: int = 14, training_weeks
         .count()
     )
     past, first = counts.where(day < start), start - timedelta(weeks=training_weeks)
-    recent = past.where(day >= first).select("merchant_category", weekday, "count")
-    by_category = past.groupBy("merchant_category").agg(F.sum(F.when(day >= first, F.col("count"))).alias("own"))
-    by_both = recent.groupBy("merchant_category", "weekday").agg(F.sum("count").alias("own_on_weekday"))
+    totals = past.groupBy("day").agg(F.sum("count").alias("total"))
+    shares = lookup(past, totals, ["day"]).withColumn("share", F.when(day >= first, F.col("count") / F.col("total")))
+    by_category = shares.groupBy("merchant_category").agg(F.sum("share").alias("own"))
+    by_both = shares.groupBy("merchant_category", weekday).agg(F.sum("share").alias("own_on_weekday"))
 
     grid = by_category.select("*", each_day(F.lit(start), F.lit(start + timedelta(days - 1))).alias("day"))
-    grid = lookup(grid.select("*", weekday), _weekly_rhythm(past, first, start), ["weekday"])
+    grid = lookup(grid.select("*", weekday), _weekly_rhythm(totals, first, start), ["weekday"])
     grid = lookup(grid, by_both, ["merchant_category", "weekday"], match_nulls=True)
     grid = lookup(grid, counts, ["merchant_category", "day"], match_nulls=True)
     # A category's share of a weekday is noisy and its overall share is blind to weekdays, so they are averaged.
-    overall_share = or_zero(F.try_divide("own", "all_payments"))
-    weekday_share = F.coalesce(F.try_divide(or_zero("own_on_weekday"), "weekday_payments"), overall_share)
+    overall_share = or_zero(F.try_divide("own", "active_days"))
+    weekday_share = F.coalesce(F.try_divide(or_zero("own_on_weekday"), "active_weekdays"), overall_share)
     total = F.col("typical") * (F.col("level") + F.col("growth") * F.datediff(day, F.lit(start)))
     return grid.select(
         "merchant_category",
@@ -48,16 +49,15 @@ def forecast_volume(fact: DataFrame, start: date, days: int = 14, training_weeks
     )
 
 
-def _weekly_rhythm(past: DataFrame, first: date, start: date) -> DataFrame:
+def _weekly_rhythm(totals: DataFrame, first: date, start: date) -> DataFrame:
     """Per weekday its `typical` total, with the `level` of the trend at `start` and its `growth` per day.
 
     The trend is the line through the medians of the earlier and the later half of the days. These windows hold one
     row per training day.
     """
-    totals = past.groupBy("day").agg(F.sum("count").alias("total"))
-    days = calendar(past.sparkSession, first, start).select(F.col("date_day").alias("day"))
+    days = calendar(totals.sparkSession, first, start).select(F.col("date_day").alias("day"))
     series = (
-        days.where(F.col("day") >= past.agg(F.min("day")).scalar())
+        days.where(F.col("day") >= totals.agg(F.min("day")).scalar())
         .join(totals, "day", "left")
         .select(
             F.weekday("day").alias("weekday"),
@@ -76,9 +76,9 @@ def _weekly_rhythm(past: DataFrame, first: date, start: date) -> DataFrame:
         series.withColumn("typical", F.median("total").over(Window.partitionBy("weekday")))
         .withColumn("ratio", F.try_divide("total", "typical"))
         .withColumn("late", F.col("offset") >= F.avg("offset").over(everything))
-        .withColumns(halves | {"all_payments": F.sum("total").over(everything)})
+        .withColumns(halves | {"active_days": F.count_if(F.col("total") > 0).over(everything)})
         .withColumn("growth", or_zero(F.expr("try_divide(late_ratio - early_ratio, late_offset - early_offset)")))
         .withColumn("level", F.expr("coalesce(late_ratio, 1) - growth * late_offset"))
-        .groupBy("weekday", "typical", "level", "growth", "all_payments")
-        .agg(F.sum("total").alias("weekday_payments"))
+        .groupBy("weekday", "typical", "level", "growth", "active_days")
+        .agg(F.count_if(F.col("total") > 0).alias("active_weekdays"))
     )

@@ -39,6 +39,7 @@ def predict_categories(payments: DataFrame, merchants: DataFrame) -> DataFrame:
         .withColumn("own_total", F.sum("weight").over(whole_merchant))
         .join(declared, "merchant_id", "left")
     )
+    # One row per word of the vocabulary, and so small enough to broadcast.
     taught = profiles.groupBy("trait", "value").pivot("declared_category", list(CATEGORIES)).sum("weight")
     sizes = profiles.groupBy("declared_category").agg(F.count_distinct("merchant_id"), F.sum("weight")).collect()
     sizes = {category: (members, total) for category, members, total in sizes}

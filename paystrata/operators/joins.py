@@ -6,6 +6,8 @@ from operator import eq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.functions.times import month_of
+
 
 def lookup(
     rows: DataFrame,
@@ -39,9 +41,16 @@ def lookup_as_of(events: DataFrame, versions: DataFrame, key: str, event_time: s
 
     `versions` holds at most one row per key and load, so a key's window is bounded by the number of loads. The
     events never pass through a window: they are joined to disjoint validity ranges, which cannot multiply them.
+    The month is part of the join key, so an event meets only one month's versions however long the history is.
     """
-    superseded_at = F.lead(known_at).over(Window.partitionBy(key).orderBy(known_at))
-    ranges = versions.withColumn("_superseded_at", superseded_at)
+    last_month = versions.agg(month_of(F.max(known_at))).scalar()
     time, end = F.col(event_time), F.col("_superseded_at")
+    months = F.sequence(month_of(known_at), F.coalesce(month_of(end), last_month), F.expr("INTERVAL 1 MONTH"))
+    ranges = (
+        versions.withColumn("_superseded_at", F.lead(known_at).over(Window.partitionBy(key).orderBy(known_at)))
+        .withColumn("_month", months)
+        .withColumn("_month", F.explode("_month"))
+    )
     in_range = (F.col(known_at) <= time) & (end.isNull() | (time < end))
-    return lookup(events, ranges, [key], where=in_range).drop("_superseded_at")
+    dated = events.withColumn("_month", F.least(month_of(time), last_month))
+    return lookup(dated, ranges, [key, "_month"], where=in_range).drop("_superseded_at", "_month")

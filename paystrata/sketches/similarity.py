@@ -60,7 +60,7 @@ def _prefixes(visits: DataFrame, threshold: Fraction, min_merchants: int) -> Dat
         lookup(ordered.where("visitors > 1"), sets, ["account_id"], "inner")
         .withColumn("left", F.col("size") - F.col("place") + 1)
         .where(F.col("left") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .select("merchant_id", F.struct("account_id", "size", "left", *_BITMAP_WORDS).alias("entry"))
+        .select("merchant_id", F.struct("size", "account_id", "left", *_BITMAP_WORDS).alias("entry"))
     )
 
 
@@ -77,10 +77,12 @@ def _candidate_pairs(prefixes: DataFrame, threshold: Fraction, tile_size: int) -
     # Each differing bit proves one merchant that is in only one of the sets.
     differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP_WORDS)
     most_overlap = F.least(a["left"], b["left"], F.shiftright(total_size - differing, 1))
+    ids = (a["account_id"], b["account_id"])
+    # The smaller set of a pair needs a larger part of itself in common, so a shorter prefix of it is enough.
+    smaller = tiled.toDF("merchant_id", "tile_a", "tile_b", "a").where(_reaches(a["left"], 2 * a["size"], threshold))
     return (
-        tiled.toDF("merchant_id", "tile_a", "tile_b", "a")
-        .join(tiled.toDF("merchant_id", "tile_b", "tile_a", "b"), ["merchant_id", "tile_a", "tile_b"])
-        .where((a["account_id"] < b["account_id"]) & _reaches(most_overlap, total_size, threshold))
-        .select(a["account_id"].alias("account_a"), b["account_id"].alias("account_b"), total_size.alias("total_size"))
+        smaller.join(tiled.toDF("merchant_id", "tile_b", "tile_a", "b"), ["merchant_id", "tile_a", "tile_b"])
+        .where((a < b) & _reaches(most_overlap, total_size, threshold))
+        .select(F.least(*ids).alias("account_a"), F.greatest(*ids).alias("account_b"), total_size.alias("total_size"))
         .distinct()
     )

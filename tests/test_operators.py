@@ -54,11 +54,13 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 
 
 def test_lookup_as_of_never_looks_ahead(spark):
-    versions = frame(spark, "id string, known int, value string", [("a", 10, "old"), ("a", 20, None), ("a", 30, "new")])
-    events = frame(spark, "id string, time int", [("a", time) for time in (9, 10, 20, 99, None)] + [("b", 99)])
-    found = lookup_as_of(events, versions, "id", "time", "known").select("id", "time", "value")
-    expected = {9: None, 10: "old", 20: None, 99: "new", None: None}
-    assert_rows(found, [("a", *item) for item in expected.items()] + [("b", 99, None)])
+    known = [("a", at(days=10), "old"), ("a", at(days=20), None), ("a", at(days=130), "new"), ("b", at(), "only")]
+    days = {-40: None, 9: None, 10: "old", 20: None, 70: None, 129: None, 130: "new", 999: "new"}
+    expected = [("a", at(days=day), value) for day, value in days.items()]
+    expected += [("a", None, None), ("b", at(days=70), "only"), ("b", at(days=999), "only"), ("c", at(days=99), None)]
+    events = frame(spark, "id string, time timestamp", expected)
+    found = lookup_as_of(events, frame(spark, "id string, known timestamp, value string", known), "id", "time", "known")
+    assert_rows(found.select("id", "time", "value"), expected)
 
 
 def test_running_aggregates_carry_across_chunks(spark):
