@@ -15,12 +15,13 @@ from paystrata.sources.raw import RawTables
 from paystrata.sources.table import Table
 from paystrata.sources.warehouse import GOLD, Warehouse
 from paystrata.streaming.accounts import maintain_account_history
-from paystrata.streaming.bursts import maintain_decline_retries, maintain_velocity_alerts
 from paystrata.streaming.learning import maintain_learning_scores
 from paystrata.streaming.monitors import maintain_file_quality, maintain_risk_alerts
 from paystrata.streaming.replay import replay
+from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import DELIVERED_CHANNEL, maintain_fraud_summary, maintain_transactions
+from paystrata.streaming.velocity import maintain_velocity_alerts
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

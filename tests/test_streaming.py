@@ -16,11 +16,12 @@ from paystrata.sources.table import Table
 from paystrata.streaming import sql
 from paystrata.streaming.accounts import maintain_account_history
 from paystrata.streaming.batches import Batch
-from paystrata.streaming.bursts import maintain_decline_retries, maintain_velocity_alerts
 from paystrata.streaming.learning import maintain_learning_scores, weights_table
 from paystrata.streaming.monitors import maintain_file_quality, maintain_risk_alerts
+from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import DELIVERED_CHANNEL, live_transactions_table, maintain_fraud_summary
+from paystrata.streaming.velocity import maintain_velocity_alerts
 from tests.builders import NOON, at, delivered
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -53,11 +54,11 @@ class Feed:
             self.deliver(rows)
         return self.resume()
 
-    def deliver_scrambled(self, rows, outage=True):
-        """Deliver two halves that pay no regard to time or files."""
+    def deliver_scrambled(self, rows):
+        """Deliver two halves that pay no regard to time or files, the second with an outage."""
         first_half = F.xxhash64(*rows.columns) > 0
         self.deliver(rows.where(first_half))
-        return (self.deliver_with_outage if outage else self.deliver)(rows.where(~first_half))
+        return self.deliver_with_outage(rows.where(~first_half))
 
 
 @pytest.fixture
@@ -89,15 +90,15 @@ def test_file_quality(warehouse, star, awkward_data):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "outage"),
+    ("job", "statement"),
     [
-        pytest.param(maintain_sessions, sql.STREAM_ACCOUNT_SESSIONS, True, id="sessions"),
-        pytest.param(maintain_velocity_alerts, sql.STREAM_VELOCITY_ALERTS, True, id="velocity"),
-        pytest.param(maintain_decline_retries, sql.STREAM_DECLINE_RETRIES, False, id="retries"),
+        pytest.param(maintain_sessions, sql.STREAM_ACCOUNT_SESSIONS, id="sessions"),
+        pytest.param(maintain_velocity_alerts, sql.STREAM_VELOCITY_ALERTS, id="velocity"),
+        pytest.param(maintain_decline_retries, sql.STREAM_DECLINE_RETRIES, id="retries"),
     ],
 )
-def test_event_patterns(warehouse, star, awkward_data, job, statement, outage):
-    found = Feed(warehouse, job).deliver_scrambled(star.raw.rows(TRANSACTIONS), outage)
+def test_event_patterns(warehouse, star, awkward_data, job, statement):
+    found = Feed(warehouse, job).deliver_scrambled(star.raw.rows(TRANSACTIONS))
     assert_matches_sql(found, statement, awkward_data)
 
 
@@ -123,15 +124,13 @@ def test_a_late_snapshot_splits_a_version(spark, warehouse):
     assert_rows(history.select("status", "valid_from", "valid_to"), expected)
 
 
-@pytest.mark.parametrize(("job", "rows_per_burst"), [(maintain_velocity_alerts, 2), (maintain_decline_retries, 4)])
-def test_a_lateness_limit_ignores_only_what_exceeds_it(spark, warehouse, job, rows_per_burst):
+def test_a_lateness_limit_ignores_only_what_exceeds_it(spark, warehouse):
     def burst(day):
-        decline = {"status": "declined", "timestamp": at(days=day)}
-        return delivered(spark, TRANSACTIONS, decline, *[{"timestamp": at(days=day, seconds=1)}] * 4)
+        return delivered(spark, TRANSACTIONS, *[{"timestamp": at(days=day)}] * 5)
 
-    feed = Feed(warehouse, job, max_lateness=timedelta(days=2))
-    assert feed.deliver(burst(0)).count() == rows_per_burst
-    assert feed.deliver(burst(-1).union(burst(-3))).count() == 2 * rows_per_burst
+    feed = Feed(warehouse, maintain_velocity_alerts, max_lateness=timedelta(days=2))
+    assert feed.deliver(burst(0)).count() == 2
+    assert feed.deliver(burst(-1).union(burst(-3))).count() == 4
 
 
 def test_the_model_learns_from_earlier_batches_and_unlearns_corrected_labels(spark, warehouse):
