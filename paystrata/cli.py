@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import os
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -14,6 +15,7 @@ from paystrata.plans.end_to_end import run_all_layers
 from paystrata.plans.gold import run_gold
 from paystrata.plans.silver import run_silver
 from paystrata.plans.star import CALENDAR_END
+from paystrata.session import local_session
 from paystrata.sources.csv_files import Landing, Lineage
 from paystrata.sources.warehouse import Warehouse
 
@@ -34,20 +36,26 @@ def named_queries() -> dict[str, Query]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in the active Spark session, or in a new one."""
+    """Run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName("paystrata").getOrCreate()
-    result = _run(spark, options)
+    result = _run(_session(), options)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _session() -> SparkSession:
+    """The session that `spark-submit` prepared, which announces itself by this variable, or else a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return SparkSession.getActiveSession() or local_session()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "query":
         return named_queries()[options.name](spark, options.data_dir)

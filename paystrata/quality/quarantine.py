@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.entities import LINEAGE, Entity, ddl
-from paystrata.functions.parsing import field_count, is_unreadable, parse
+from paystrata.functions.parsing import field_count, is_blank, is_unreadable, parse
 from paystrata.operators.joins import lookup
 from paystrata.session import run_together
 from paystrata.sources.csv_files import DIALECT
@@ -29,7 +29,7 @@ def split_lines(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]
     # Passing the fields through a generator keeps Spark from parsing the line again for each use of a field.
     checked = (
         lookup(lines, headers, ["source_file", "line_no"], "left_anti")
-        .where(F.col("line_text").rlike(r"[^\x00-\x20]"))
+        .where(~is_blank(F.col("line_text")))
         .select("*", F.inline(F.array(fields)))
         .withColumn("reason", reason)
     )

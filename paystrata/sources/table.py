@@ -16,6 +16,11 @@ from paystrata import files
 from paystrata.entities import ddl
 from paystrata.operators.joins import lookup
 
+# Tells a table from the remains of an interrupted overwrite. A streamed table has Spark's own log for that.
+_MARKER = "_established"
+_ESTABLISHED = f"{{{_MARKER},_spark_metadata}}"
+_DATA_FILES = "{*.parquet,*=*/*.parquet}"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -67,7 +72,7 @@ class Table:
         """Tell whether the table has been written, registering files that an earlier session's catalog knew."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        if not files.any_match(self.spark, f"{self.path}/{{*.parquet,*=*/*.parquet}}"):
+        if not all(files.any_match(self.spark, f"{self.path}/{pattern}") for pattern in (_ESTABLISHED, _DATA_FILES)):
             return False
         self._register(dict(self.spark.read.parquet(self.path).dtypes))
         if self.partitioning is not None:
@@ -78,6 +83,7 @@ class Table:
         """Make sure that a partitioned table can be read, even before its first rows arrive."""
         if not self.exists():
             self._register(fields)
+            files.touch(self.spark, f"{self.path}/{_MARKER}")
         return self
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -107,6 +113,7 @@ class Table:
         """Replace the whole table, creating it if absent."""
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, path=self.path)
+        files.touch(self.spark, f"{self.path}/{_MARKER}")
         return self
 
     def append(self, rows: DataFrame) -> Self:

@@ -55,6 +55,13 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(table):
     assert_rows(table.read(), STORED)
 
 
+def test_the_remains_of_an_interrupted_first_write_are_no_table(spark, warehouse):
+    table = warehouse.table(GOLD, "things", BY_DAY)
+    frame(spark, SCHEMA, STORED[:1]).write.parquet(f"{table.path}/{BY_DAY.column}={MONDAY}")
+    assert not table.exists()
+    assert_rows(table.upsert(frame(spark, SCHEMA, STORED), ["id"]).read(), STORED)
+
+
 def test_overwrite_drops_old_partitions_and_append_keeps_them(spark, warehouse, table):
     table.overwrite(frame(spark, SCHEMA, STORED[:1])).append(frame(spark, SCHEMA, STORED[:2]))
     assert_rows(table.read(), STORED[:1] + STORED[:2])
