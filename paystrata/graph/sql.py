@@ -44,3 +44,60 @@ SELECT * FROM (
     UNION SELECT 'merchant', merchant_id, ring_id FROM members
 ) JOIN rings USING (ring_id)
 """
+
+CUSTOMER_HOPS_TO_FRAUD = f"""{_WITH_CUSTOMER_LINKS},
+sources AS (
+    SELECT customer_id FROM payments JOIN accounts USING (account_id) JOIN people USING (customer_id)
+    WHERE is_fraud GROUP BY 1 HAVING count(*) >= 3
+),
+search(customer_id, hops, nearest_source_id) USING KEY (customer_id) AS (
+    SELECT customer_id, 0, customer_id FROM sources
+    UNION ALL
+    SELECT other, hops + 1, min(nearest_source_id) FROM search JOIN links ON one = customer_id
+    WHERE other NOT IN (SELECT customer_id FROM recurring.search) GROUP BY 1, 2
+)
+SELECT customer_id, hops, nearest_source_id FROM people LEFT JOIN search USING (customer_id)
+"""
+
+_WITH_ARCS = f"""{WITH_TABLES},
+pairs AS (
+    SELECT account_id, merchant_id, count(*) AS weight, count(*) FILTER (is_fraud) AS frauds
+    FROM payments WHERE account_id IS NOT NULL AND merchant_id IS NOT NULL GROUP BY 1, 2
+),
+arcs(node, neighbour, weight, frauds) AS MATERIALIZED (
+    SELECT ['account', account_id], ['merchant', merchant_id], weight, frauds FROM pairs
+    UNION ALL SELECT ['merchant', merchant_id], ['account', account_id], weight, frauds FROM pairs
+)
+"""
+
+FRAUD_DENSE_CORE = f"""{_WITH_ARCS},
+peeling(node, neighbour, settled) AS (
+    SELECT node, neighbour, false FROM arcs WHERE frauds > 0
+    UNION ALL
+    SELECT node, neighbour, bool_and(stays) OVER ()
+    FROM (
+        SELECT *, least(count(*) OVER (PARTITION BY node), count(*) OVER (PARTITION BY neighbour)) >= 3 AS stays
+        FROM peeling WHERE NOT settled
+    )
+    QUALIFY stays
+)
+SELECT node[1] AS node_type, node[2] AS node_id, count(*) FILTER (settled) AS core_degree,
+    count(DISTINCT neighbour) AS full_degree
+FROM peeling GROUP BY 1, 2 HAVING core_degree > 0
+"""
+
+FRAUD_RISK_PROPAGATION = f"""{_WITH_ARCS},
+nodes AS MATERIALIZED (
+    SELECT node, sum(weight) AS degree,
+        coalesce(sum(frauds) FILTER (node[1] = 'account') / (SELECT nullif(sum(frauds), 0) FROM pairs), 0) AS prior
+    FROM arcs GROUP BY 1
+),
+spread(step, node, degree, score) AS (
+    SELECT 0, node, degree, prior FROM nodes
+    UNION ALL
+    SELECT step + 1, n.node, n.degree, 0.85 * sum(score * weight / s.degree) + 0.15 * prior
+    FROM spread s JOIN arcs a ON a.node = s.node JOIN nodes n ON n.node = a.neighbour
+    WHERE step < 20 GROUP BY step, n.node, n.degree, prior
+)
+SELECT node[1] AS node_type, node[2] AS node_id, score FROM spread WHERE step = 20
+"""
