@@ -18,12 +18,12 @@ def lookup(
     match_nulls: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Equi-join `rows` to `other` so that a hot key of `rows` never lands in a single task.
+    """Equi-join `rows` to `other` so that Spark can spread a hot key of `rows` over many tasks.
 
     Spark broadcasts `other` if its size is under the session's threshold. Otherwise both sides are shuffled and
     adaptive execution splits oversized partitions, but only if each side comes straight from its own shuffle.
     That is not so when `other` was just aggregated by the same keys. Joining on a digest of the keys as well
-    guarantees that shape, and gives a later aggregate on the keys its own map-side combine.
+    restores that shape, and gives a later aggregate on the keys its own map-side combine.
 
     `where` is a further condition on the columns of both sides, whose other names must differ.
     """

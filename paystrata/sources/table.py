@@ -9,11 +9,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import files
 from paystrata.entities import ddl
+from paystrata.functions.logic import holds
 from paystrata.operators.joins import lookup
 
 # Tells a table from the remains of an interrupted overwrite. A streamed table has Spark's own log for that.
@@ -101,7 +102,8 @@ class Table:
         Only those columns are searched across the table. Whole rows are read from the partitions with a match.
         """
         scope = scope.distinct()
-        return _inside(self.read(self._partitions_matching(scope)), scope)
+        candidates = self.read(self._search(scope).keys())
+        return lookup(candidates, scope, scope.columns, "left_semi", match_nulls=True)
 
     def partitions(self) -> list:
         """The non-null partition values in ascending order, taken from the catalog without reading data."""
@@ -150,18 +152,29 @@ class Table:
         if not self.exists():
             return self.overwrite(rows)
         filled = self.partitioning.values_of(rows)
-        thinned = set(self._partitions_matching(scope) if within is None else within) - filled
-        surviving = self.partitioning.values_of(_outside(self.read(thinned), scope)) if thinned else set()
+        thinned = self._search(scope, within, skipped=filled)
         # An overwrite cannot empty a partition. Doing that first leaves no stale copy behind an interrupted call.
-        for partition in thinned - surviving:
+        emptied = {partition for partition, keeps_rows in thinned.items() if not keeps_rows}
+        for partition in emptied:
             self._clear(partition)
-        if rewritten := filled | surviving:
-            self.overwrite_partitions(_outside(self.read(rewritten), scope).unionByName(rows))
+        if rewritten := (filled | thinned.keys()) - emptied:
+            kept = lookup(self.read(rewritten), scope, scope.columns, "left_anti", match_nulls=True)
+            self.overwrite_partitions(kept.unionByName(rows))
         return self
 
-    def _partitions_matching(self, scope: DataFrame) -> list:
-        found = _inside(self._scan(), scope).select(self.partitioning.column).distinct()
-        return [value for (value,) in found.collect()]
+    def _search(self, scope: DataFrame, within: Collection | None = None, skipped: Collection = ()) -> dict:
+        """For each partition with rows in the scope, whether it has others too. Reads only the scope's columns."""
+        if within is not None and set(within).issubset(skipped):
+            return {}
+        searched = self._scan().where(~holds(self.partitioning.among(skipped)))
+        if within is not None:
+            searched = searched.where(self.partitioning.among(within))
+        census = (
+            lookup(searched, scope.withColumn("_matched", F.lit(True)), scope.columns, match_nulls=True)
+            .groupBy(self.partitioning.column)
+            .agg(F.count("_matched").alias("matched"), F.count("*").alias("stored"))
+        )
+        return {partition: stored > matched for partition, matched, stored in census.where("matched > 0").collect()}
 
     def _clear(self, partition: object) -> None:
         literal = "null" if partition is None else f"'{partition}'"
@@ -176,7 +189,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partitioning is None:
             return rows.write.format("parquet")
         # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
@@ -191,11 +204,3 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(fields)}) USING parquet {layout} LOCATION '{self.path}'"
         )
-
-
-def _inside(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    return lookup(rows, scope, scope.columns, "left_semi", match_nulls=True)
-
-
-def _outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    return lookup(rows, scope, scope.columns, "left_anti", match_nulls=True)
