@@ -35,9 +35,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, and return them as read from an intermediate table."""
-    return _write_and_read(rows, f"{new_folder(rows.sparkSession, 'stage')}/rows")
+    return _write_and_read(rows, f"{new_folder(rows.sparkSession, 'stage')}/rows", compression)
 
 
 class Iterations:
@@ -64,6 +64,6 @@ class Iterations:
         return stored, observation.get["measure"]
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
