@@ -5,9 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def text_or_empty(column: str = "text") -> Column:
     """A text, with null read as empty."""
@@ -15,8 +12,8 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, unchanged and in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of a text, unchanged and in order. A word is a run of anything but ASCII white space."""
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

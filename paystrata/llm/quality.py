@@ -1,6 +1,7 @@
 """Quality rules: reject documents whose characters or common words are distributed unlike their language's.
 
-Everything here is a DataFrame expression. Texts are only ever scanned; what is shuffled is word counts and histograms.
+Everything here is a DataFrame expression. One scan finds each language's common words, and a second reduces every
+document to a few counts and two histograms. References and verdicts are worked out from those alone.
 """
 
 from dataclasses import dataclass
@@ -8,228 +9,191 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.columns import WORD, array_total, let, spare_name, text_or_empty, with_fields, words_of
+from paystrata.functions.logic import holds
+from paystrata.llm.columns import array_total, let, text_or_empty, with_evaluated, with_fields, words_of
+from paystrata.llm.repetition import duplicate_lines, repeated_words
 from paystrata.operators.joins import lookup
 from paystrata.operators.ranking import top_per_group
 from paystrata.scratch import materialize
 
-# The bins of the character histogram, commonest first: uncased and small letters, white space, capitals, the
-# punctuation of prose, and digits. A last bin takes all other characters.
-CHARACTER_CLASSES = (
-    r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
-    r"[\s\p{Z}]+",
-    r"[\p{Lu}\p{Lt}]+",
-    r"[\p{P}&&[^#*%&@_/\\{}]]+",
-    r"\p{N}+",
-)
+# The bins of the character histogram besides white space and small or uncased letters: capitals, digits, the
+# punctuation of prose, and all other signs.
+_PROSE_MARK = r"[\p{P}&&[^#*%&@_/\\{}]]"
+CHARACTER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", _PROSE_MARK, rf"(?!{_PROSE_MARK})[^\p{{L}}\p{{M}}\p{{N}}]")
 SYMBOLS = r"[#*$%&|<>]"
-REPEAT_WINDOW = 5
+
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
-class QualityRules:
-    """The limits that a document must keep. Distances are Jensen-Shannon distances in bits, from 0 to 1.
+class Divergence:
+    """A limit on a histogram's Jensen-Shannon distance, which runs from 0 to 1.
 
-    A short text's histogram is noisy, so two guards protect it. Below `min_characters` or `min_judged_words` the
-    histogram is not judged at all. Above, the squared limit is widened by the slack divided by the length.
+    A short text's histogram is noisy, so two guards protect it. Below `min_length` it is not judged at all. From there
+    on, the squared limit is widened by `slack` divided by the length, as sampling noise shrinks at that rate.
     """
 
-    min_words: int = 10
-    max_repeat_percent: int = 20
-    max_class_distance: float = 0.2
-    min_characters: int = 100
-    class_slack: float = 30.0
-    max_word_distance: float = 0.25
-    min_judged_words: int = 30
-    word_slack: float = 6.0
+    max_distance: float
+    min_length: int
+    slack: float
 
+    def exceeded(self, distance: Column, length: Column) -> Column:
+        """Whether a histogram of so many items is too far off. An unknown distance never is."""
+        allowed = self.max_distance**2 + F.try_divide(F.lit(self.slack), length)
+        return holds((length >= self.min_length) & (distance**2 > allowed))
 
-def fit_references(
-    docs: DataFrame, common_words: int = 16, min_words: int = 50, min_documents: int = 5, fallbacks: int = 8
-) -> DataFrame:
-    """Learn each language's typical histograms from the `lang` and `text` of all documents.
 
-    A language's common words are those found in most of its documents. Each bin's share is the median over the
-    distinct histograms of its documents of `min_words` or more, so that neither junk nor a mass of copies shifts it.
-    A language with fewer than `min_documents` of those gets no reference.
+@dataclass(frozen=True)
+class QualityRules:
+    """The limits that a document must keep, and how the references are learnt.
 
-    Returns `lang` and the `references` to try for it: its own, or for null those of the `fallbacks` largest languages.
+    A language's `common_words` are those that most of its documents hold. Its reference gives each bin the median
+    share over the distinct histograms of its documents of `reference_min_words` or more, so that neither junk nor
+    a mass of copies shifts it. A language with fewer than `reference_min_documents` of those has no reference.
     """
-    texts = docs.select("lang", text_or_empty().alias("text"))
-    vocabulary = materialize(_commonest_words(texts, common_words))
-    histograms = F.array(
-        _class_counts(F.col("text")), let(words_of(F.col("text")), lambda words: _word_counts(words, F.col("words")))
-    )
-    shares = (
-        with_fields(lookup(texts, vocabulary, ["lang"], "inner", match_nulls=True), F.struct(histograms.alias("both")))
-        .where(array_total(F.col("both")[1]) >= min_words)
-        .select("lang", F.posexplode("both").alias("histogram", "counts"))
-        .distinct()
-        .select("lang", "histogram", array_total(F.col("counts")).alias("total"), F.posexplode("counts"))
-        .groupBy("lang", "histogram", "pos")
-        # Rounding bounds the distinct values that an exact median has to hold.
-        .agg(F.median(F.rint(F.col("col") / F.col("total") * 10_000)).alias("share"), F.count("*").alias("support"))
-    )
-    fitted = (
-        shares.groupBy("lang")
-        .agg(_shares(0).alias("class_shares"), _shares(1).alias("word_shares"), F.min("support").alias("support"))
-        .where(F.col("support") >= min_documents)
-    )
-    own = materialize(
-        lookup(fitted, vocabulary, ["lang"], "inner", match_nulls=True).select(
-            "lang", "support", F.struct("lang", "words", "class_shares", "word_shares").alias("reference")
-        )
-    )
-    largest = own.orderBy(F.desc("support"), "lang").limit(fallbacks).agg(F.collect_list("reference").alias("references"))
-    named = own.where("lang IS NOT NULL").select("lang", F.array("reference").alias("references"))
-    return materialize(named.unionByName(largest, allowMissingColumns=True))
 
+    min_words: int = 10
+    max_repeat_percent: int = 20
+    characters: Divergence = Divergence(max_distance=0.15, min_length=100, slack=20.0)
+    words: Divergence = Divergence(max_distance=0.18, min_length=30, slack=6.0)
+    common_words: int = 16
+    reference_min_words: int = 50
+    reference_min_documents: int = 5
+    guessed_languages: int = 8
+
+
+def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Judge every whole `text` against the references of its `lang`, which are learnt from all documents.
 
-def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add each document's measures and verdict. They replace input columns of the same names.
+    Returns one row per input row, whose other columns are ignored and whose `doc_id` may be null or repeated:
 
     - `n_words`, `word_chars`, `n_symbols`, and `n_dup_lines`: the lines with a word that equal an earlier line.
     - `n_repeat_words`: the words inside five-word windows that the text holds more than once.
     - `base_failed`: too few words or too many repeated ones. So it is for a null or empty text.
-    - `reference_lang`, `class_distance` and `word_distance`: the nearest reference tried, all null if there is none.
     - `kept`: not `base_failed`, and no distance beyond its limit.
-
-    Every row is judged on its own and whole, so repeated rows get equal verdicts and ids may be null.
+    - `reference_lang`: the `lang`, or if that is null, the large language whose common words the text uses most.
+    - `class_distance` and `word_distance`, null for an empty histogram or a language without a reference.
     """
-    joined, tried = _with_references(docs, references)
-    return with_fields(joined, _verdict(F.col(tried), rules)).drop(tried)
+    return _verdicts(docs, rules).drop("content")
 
 
-def keep_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with their columns unchanged."""
-    packed = docs.select("lang", "text", F.struct("*").alias("document"))
-    return judge_quality(packed, references, rules).where("kept").select("document.*")
+def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that `judge_quality` keeps, repeats included, with all their columns unchanged."""
+    rejected = materialize(_verdicts(docs, rules).where("NOT kept").select("doc_id", "content").distinct())
+    packed = docs.select("doc_id", _content().alias("content"), F.struct("*").alias("document"))
+    return lookup(packed, rejected, ["doc_id", "content"], "left_anti", match_nulls=True).select("document.*")
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
     """The distance in bits between a histogram and a distribution over the same bins, or null for an empty one."""
 
     def towards_mean(own: Column, other: Column) -> Column:
-        return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
-
-    def distance(observed: Column, total: Column) -> Column:
-        terms = F.zip_with(observed, shares, lambda n, q: towards_mean(n / total, q) + towards_mean(q, n / total))
-        return F.when(total > 0, F.sqrt(F.greatest(array_total(terms, "double") / 2, F.lit(0.0))))
-
-    return let(counts, lambda observed: let(array_total(observed), lambda total: distance(observed, total)))
+        return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
+
+    terms = F.zip_with(_as_shares(counts), shares, lambda p, q: towards_mean(p, q) + towards_mean(q, p))
+    return F.sqrt(F.abs(array_total(terms, "double")) / 2)
+
+
+def _as_shares(counts: Column) -> Column:
+    return let(array_total(counts, "double"), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+
+
+def _content() -> Column:
+    """Tells apart rows that share an id but not their verdict."""
+    return F.xxhash64(text_or_empty(), "lang")
+
+
+def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    texts = docs.select("doc_id", _content().alias("content"), "lang", text_or_empty().alias("text"))
+    measures = materialize(_measures(texts, _vocabularies(texts, rules)))
+    distances = [jensen_shannon(F.col(f"{of}_counts"), F.col(f"{of}_shares")).alias(f"{of}_distance") for of in ("class", "word")]
+    compared = lookup(measures, _references(measures, rules), ["reference_lang"], match_nulls=True)
+    words = F.col("n_words")
+    base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
+    odd_characters = rules.characters.exceeded(F.col("class_distance"), array_total(F.col("class_counts")))
+    odd_words = rules.words.exceeded(F.col("word_distance"), words)
+    return with_fields(compared, F.struct(*distances)).select(
+        "doc_id",
+        *COUNTS,
+        base_failed.alias("base_failed"),
+        (~(base_failed | odd_characters | odd_words)).alias("kept"),
+        "reference_lang",
+        "class_distance",
+        "word_distance",
+        "content",
+    )
 
 
-def _commonest_words(texts: DataFrame, size: int) -> DataFrame:
+def _vocabularies(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per `lang`, the `candidates` for its documents' common words: its own, or for null the largest languages'."""
     used = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    top = top_per_group(used.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], size, "rank")
-    return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
-
-
-def _shares(histogram: int) -> Column:
-    """Aggregate: one histogram's median shares in bin order, scaled to add up to 1."""
-    bins = F.sort_array(F.collect_list(F.when(F.col("histogram") == histogram, F.struct("pos", "share"))))
-    return let(bins["share"], lambda shares: F.transform(shares, lambda x: F.try_divide(x, array_total(shares, "double"))))
-
-
-def _with_references(docs: DataFrame, references: DataFrame) -> tuple[DataFrame, str]:
-    lang, tried = spare_name(docs, "lang"), spare_name(docs, "references")
-    offered = references.select(F.col("lang").alias(lang), F.col("references").alias(tried))
-    return docs.join(offered, F.col("lang").eqNullSafe(F.col(lang)), "left").drop(lang), tried
-
-
-def _class_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Characters per class. Each class is struck out in turn, so only the first pattern reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, classes[0], ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
+    top = top_per_group(used.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
+    vocabulary = F.struct("lang", F.sort_array(F.collect_list("word")).alias("words"))
+    own = materialize(top.groupBy("lang").agg(vocabulary.alias("vocabulary"), F.sum("count").alias("uses")))
+    largest = own.orderBy(F.desc("uses"), "lang").limit(rules.guessed_languages)
+    guessed = largest.agg(F.collect_list("vocabulary").alias("candidates"))
+    named = own.where("lang IS NOT NULL").select("lang", F.array("vocabulary").alias("candidates"))
+    return materialize(named.unionByName(guessed, allowMissingColumns=True))
+
+
+def _measures(texts: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    text, words, unusual = F.col("text"), F.col("words"), F.col("unusual")
+    rows = with_evaluated(lookup(texts, vocabularies, ["lang"], match_nulls=True), "words", words_of(text))
+    # With plain letters struck out, the costlier patterns read only a small part of most texts.
+    rows = with_evaluated(rows, "unusual", F.regexp_replace(F.concat_ws("", words), "[a-z]+", ""))
+    counted = rows.select(
+        "doc_id",
+        "content",
+        "lang",
+        F.length(text).alias("characters"),
+        F.size(words).alias("n_words"),
+        F.length(F.concat_ws("", words)).alias("word_chars"),
+        F.regexp_count(unusual, F.lit(SYMBOLS)).alias("n_symbols"),
+        duplicate_lines(text).alias("n_dup_lines"),
+        repeated_words(words).alias("n_repeat_words"),
+        F.array(*[F.regexp_count(unusual, F.lit(pattern)) for pattern in CHARACTER_CLASSES]).alias("marked"),
+        F.array_min(F.transform("candidates", lambda vocabulary: _word_histogram(words, vocabulary))).alias("best"),
+    )
+    small_letters = F.col("word_chars") - array_total(F.col("marked"), "int")
+    return counted.select(
+        "doc_id",
+        "content",
+        *[F.col(name).cast("long") for name in COUNTS],
+        F.coalesce("lang", "best.lang").alias("reference_lang"),
+        F.concat("marked", F.array(small_letters, F.col("characters") - F.col("word_chars"))).alias("class_counts"),
+        F.array_append("best.uses", F.col("best.others")).alias("word_counts"),
     )
 
 
-def _word_counts(words: Column, common: Column) -> Column:
-    """Uses of each common word, and then of all other words together."""
-
-    def counts(hits: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-        return let(each, lambda uses: F.array_append(uses, F.size(words) - array_total(uses, "int")))
-
-    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
-    return let(let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit)), counts)
-
-
-def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
-
-
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Each repeated one then covers the words up to the next, five at most."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry.window == F.get(ordered, i - 1).window) | (entry.window == F.get(ordered, i + 1).window)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(starts: Column) -> Column:
-        return array_total(F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(REPEAT_WINDOW))))
-
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda x, i: F.struct(x.alias("window"), i.alias("start"))))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(let(ordered, repeated_starts), covered)).otherwise(0)
-
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *[F.get(words, at + i) for i in range(REPEAT_WINDOW)]))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
-
-
-def _nearest_reference(text: Column, words: Column, references: Column) -> Column:
-    def distances(classes: Column, reference: Column) -> Column:
-        return F.struct(
-            jensen_shannon(_word_counts(words, reference.words), reference.word_shares).alias("word_distance"),
-            jensen_shannon(classes, reference.class_shares).alias("class_distance"),
-            reference.lang.alias("reference_lang"),
-        )
-
-    return let(_class_counts(text), lambda classes: F.array_min(F.transform(references, lambda r: distances(classes, r))))
+def _word_histogram(words: Column, vocabulary: Column) -> Column:
+    """The number of `others` than the language's common words, the language, and the `uses` of each common word."""
 
+    def uses(short: Column) -> Column:
+        return F.transform(vocabulary.words, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
 
-def _verdict(references: Column, rules: QualityRules) -> Column:
-    text = text_or_empty()
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    def histogram(counts: Column) -> Column:
+        others = F.size(words) - array_total(counts, "int")
+        return F.struct(others.alias("others"), vocabulary.lang.alias("lang"), counts.alias("uses"))
 
-    def measure(words: Column) -> Column:
-        values = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            F.regexp_count(text, F.lit(SYMBOLS)),
-            _duplicate_lines(text),
-            _repeated_words(words),
-        )
-        return F.struct(
-            *[value.cast("long").alias(name) for name, value in zip(counts, values)],
-            F.length(text).alias("characters"),
-            _nearest_reference(text, words, references).alias("nearest"),
-        )
+    longest = F.array_max(F.transform(vocabulary.words, lambda word: F.octet_length(word)))
+    short_words = let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
+    return let(let(short_words, uses), histogram)
 
-    def too_far(distance: Column, limit: float, length: Column, least: int, slack: float) -> Column:
-        return F.coalesce((length >= least) & (distance**2 > limit**2 + F.try_divide(F.lit(slack), length)), F.lit(False))
 
-    def decide(doc: Column) -> Column:
-        nearest = doc.nearest
-        base_failed = (doc.n_words < rules.min_words) | (
-            100 * doc.n_repeat_words > rules.max_repeat_percent * doc.n_words
-        )
-        diverges = too_far(
-            nearest.class_distance, rules.max_class_distance, doc.characters, rules.min_characters, rules.class_slack
-        ) | too_far(nearest.word_distance, rules.max_word_distance, doc.n_words, rules.min_judged_words, rules.word_slack)
-        return F.struct(
-            *[doc[name].alias(name) for name in counts],
-            base_failed.alias("base_failed"),
-            (~base_failed & ~diverges).alias("kept"),
-            *[nearest[name].alias(name) for name in ("reference_lang", "class_distance", "word_distance")],
-        )
+def _references(measures: DataFrame, rules: QualityRules) -> DataFrame:
+    def shares_of(histogram: int) -> Column:
+        bins = F.collect_list(F.when(F.col("histogram") == histogram, F.struct("pos", "share")))
+        return _as_shares(F.sort_array(bins)["share"])
 
-    return let(let(words_of(text), measure), decide)
+    return materialize(
+        measures.where(F.col("n_words") >= rules.reference_min_words)
+        .select("reference_lang", F.posexplode(F.array("class_counts", "word_counts")).alias("histogram", "counts"))
+        .distinct()
+        .select("reference_lang", "histogram", F.posexplode(_as_shares(F.col("counts"))))
+        .groupBy("reference_lang", "histogram", "pos")
+        # Rounding bounds the distinct values that an exact median has to hold.
+        .agg(F.median(F.rint(F.col("col") * 10_000)).alias("share"), F.count("*").alias("support"))
+        .groupBy("reference_lang")
+        .agg(shares_of(0).alias("class_shares"), shares_of(1).alias("word_shares"), F.min("support").alias("support"))
+        .where(F.col("support") >= rules.reference_min_documents)
+    )

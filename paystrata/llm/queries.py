@@ -13,7 +13,7 @@ from paystrata.llm.corpus import Corpus
 from paystrata.llm.mixing import rate_documents
 from paystrata.llm.neighbours import build_index
 from paystrata.llm.pii import BASE_RECOGNIZERS, find_personal_data
-from paystrata.llm.quality import fit_references, judge_quality
+from paystrata.llm.quality import judge_quality
 from paystrata.llm.sharding import Ring, write_shards
 from paystrata.llm.simhash import near_duplicate_groups
 from paystrata.llm.substrings import remove_repeated_passages
@@ -23,8 +23,7 @@ from paystrata.scratch import new_folder
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, its distances from its language, and whether it is kept."""
-    docs = Corpus(spark, data_dir).documents().select("doc_id", "lang", "text")
-    return judge_quality(docs, fit_references(docs)).drop("lang", "text")
+    return judge_quality(Corpus(spark, data_dir).documents())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
