@@ -12,7 +12,7 @@ from paystrata.llm.bpe import BytePairCodec, encode_texts
 from paystrata.llm.corpus import Corpus, configure_for_text
 from paystrata.llm.mixing import mix_documents
 from paystrata.llm.pii import redact_personal_data
-from paystrata.llm.quality import fit_references, keep_quality
+from paystrata.llm.quality import keep_quality
 from paystrata.llm.simhash import drop_near_duplicates
 from paystrata.scratch import materialize
 
@@ -20,7 +20,7 @@ from paystrata.scratch import materialize
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or unlike their language. Null and empty texts go too."""
     configure_for_text(spark)
-    return keep_quality(docs, fit_references(docs))
+    return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
