@@ -8,17 +8,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.batches import nest, offsets_of, ranges, slices_by_weight, text_function, unnest
+from paystrata.llm.columns import with_fields
+from paystrata.llm.pretokenizer import character_classes, pretokenize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level tokenizers cut a text into the words that are merged separately.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _NO_MERGE = np.iinfo(np.int32).max
 _TEXT_BYTES = 4 << 20
 # Few enough symbols for the arrays of a merge round to stay in the processor's cache.
@@ -37,6 +35,7 @@ class BytePairCodec:
     token_offsets: np.ndarray
     token_bytes: np.ndarray
     special: dict[str, int]
+    classes: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -65,11 +64,12 @@ class BytePairCodec:
             token_offsets=offsets_of([len(token) for token in tokens]),
             token_bytes=np.frombuffer(b"".join(tokens), np.uint8),
             special=special,
+            classes=character_classes(),
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text. Each distinct word of the batch is merged once."""
-        text_offsets, words = unnest(pa.array(self._split(texts.to_pylist()), pa.list_(pa.string())))
+        text_offsets, words = pretokenize(texts, self.classes, list(self.special))
         coded = words.dictionary_encode()
         codes = coded.indices.to_numpy()
         ids, counts = self._encode_words(coded.dictionary)
@@ -88,20 +88,6 @@ class BytePairCodec:
             texts += [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
         return pa.array(texts, pa.string())
 
-    def _split(self, texts: list[str]) -> list[list[str]]:
-        """Cut texts into words. A special token is a word of its own, and no word reaches across it."""
-        find_words = regex.compile(WORD_PATTERN).findall
-        specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
-        cut = regex.compile(f"({specials or '(?!)'})").split
-
-        def words_of(text: str) -> list[str]:
-            words = []
-            for i, part in enumerate(cut(text)):
-                words += [part] if i % 2 else find_words(part, concurrent=False)
-            return words
-
-        return [words_of(text) for text in texts]
-
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and how many each word has."""
         lengths = pc.binary_length(words).to_numpy().astype(np.int64)
@@ -154,7 +140,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, output: str = "token_ids
     A null or empty text has no tokens. No special token is added, but one spelled out in a text gets its own id.
     Rows are encoded independently and without a shuffle, so ids may be null or repeated.
     """
-    return docs.withColumn(output, text_function(codec.encode, "array<int>", _TEXT_BYTES)("text"))
+    return with_fields(docs, F.struct(text_function(codec.encode, "array<int>", _TEXT_BYTES)("text").alias(output)))
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
