@@ -31,3 +31,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, resolved = hadoop_path(spark, path)
     file_system.createNewFile(resolved)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.exists(resolved)
+
+
+def find_below(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The paths at any depth under a folder whose names match a glob pattern. Hidden subfolders are not searched."""
+    found = []
+    while any_match(spark, f"{folder}/*"):
+        found += matches(spark, f"{folder}/{name_pattern}")
+        folder += "/[^_.]*"
+    return found

@@ -1,6 +1,6 @@
 """Two-valued logic and counts over nullable columns."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -18,6 +18,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def is_one_of(value: Column, choices: Collection) -> Column:
+    """Whether a value is among the choices, in which None stands for null."""
+    listed = value.isin([choice for choice in choices if choice is not None])
+    return listed | value.isNull() if None in choices else listed
+
+
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter is pushed down to the scan."""
     return reduce(and_, [F.col(name).isNotNull() for name in columns])

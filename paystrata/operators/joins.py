@@ -5,6 +5,7 @@ from operator import eq
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from paystrata.functions.times import month_of
 
@@ -29,13 +30,26 @@ def lookup(
     """
     twins = {key: f"_other_{key}" for key in keys}
     equals = F.equal_null if match_nulls else eq
-    conditions = [F.xxhash64(*twins) == F.xxhash64(*twins.values())]
+    # Equal values of different types have different digests.
+    types = common_types(rows, other, keys).values()
+    own, others = (
+        F.xxhash64(*[F.col(name).cast(kind) for name, kind in zip(side, types)]) for side in (keys, twins.values())
+    )
+    conditions = [own == others]
     conditions += [equals(F.col(key), F.col(twin)) for key, twin in twins.items()]
     if where is not None:
         conditions.append(where)
     return rows.join(other.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
+def common_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> dict[str, DataType]:
+    """For each key, the type in which Spark compares its values from two tables."""
+    own, others = ({field.name: field.dataType for field in side.schema} for side in (rows, other))
+    if any(own[key] != others[key] for key in keys):
+        own = {field.name: field.dataType for field in rows.select(*keys).union(other.select(*keys)).schema}
+    return {key: own[key] for key in keys}
+
+
 def lookup_as_of(events: DataFrame, versions: DataFrame, key: str, event_time: str, known_at: str) -> DataFrame:
     """Give each event the last version of its key that was known at or before it, or nulls if there is none.
 

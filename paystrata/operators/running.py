@@ -5,12 +5,12 @@ together, which cuts a large group into consecutive chunks. Each chunk is scanne
 corrected by what the chunks before it carry over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import or_zero
+from paystrata.functions.logic import any_of, or_zero, present
 from paystrata.operators.joins import lookup
 from paystrata.scratch import materialize
 
@@ -19,12 +19,17 @@ Order = Sequence[Column | str]
 
 def sum_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of `value` over the group's earlier rows, 0 for the first. `order` must have no ties."""
-    return _scan(rows, keys, order, value, name, F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
+    return sums_before(rows, keys, order, {name: value})
+
+
+def sums_before(rows: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, Column]) -> DataFrame:
+    """Like `sum_before`, for several named values in one pass."""
+    return _scan(rows, keys, order, values, F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
 
 
 def max_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the greatest `value` of the group's earlier rows, null for the first. `order` must have no ties."""
-    return _scan(rows, keys, order, value, name, F.max, F.greatest)
+    return _scan(rows, keys, order, {name: value}, F.max, F.greatest)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -36,8 +41,7 @@ def _scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    value: Column,
-    name: str,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
@@ -46,15 +50,16 @@ def _scan(
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a chunk can continue an earlier one: at most one row per shuffle partition.
+    carried = {name: f"_carried_{name}" for name in values}
     carries = (
         chunked.groupBy(*keys, "_chunk")
-        .agg(aggregate(value).alias("_subtotal"))
-        .select(*keys, "_chunk", aggregate(F.col("_subtotal")).over(earlier_chunks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
+        .withColumns({subtotal: aggregate(F.col(subtotal)).over(earlier_chunks) for subtotal in carried.values()})
+        .where(any_of(map(present, carried.values())))
     )
-    scanned = chunked.withColumn(name, aggregate(value).over(earlier_rows))
+    scanned = chunked.withColumns({name: aggregate(value).over(earlier_rows) for name, value in values.items()})
     return (
         lookup(scanned, F.broadcast(carries), [*keys, "_chunk"], match_nulls=True)
-        .withColumn(name, combine(F.col("_carried"), F.col(name)))
-        .drop("_chunk", "_carried")
+        .withColumns({name: combine(F.col(carried[name]), F.col(name)) for name in values})
+        .drop("_chunk", *carried.values())
     )

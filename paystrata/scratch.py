@@ -6,6 +6,9 @@ also has a true size and can be read column by column, so the steps after it are
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +16,8 @@ from paystrata.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a local session may do without the setting."""
@@ -27,14 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a fresh folder inside the shared one. It is removed when the application ends."""
+    """Make a fresh folder inside the shared one. It is removed when its `scratch_scope` or the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the folders that `new_folder` made within. Results must have been written elsewhere."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, and return them as read from an intermediate table."""
     return _write_and_read(rows, f"{new_folder(rows.sparkSession, 'stage')}/rows", compression)
@@ -43,14 +65,15 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 class Iterations:
     """Stores the successive states of an iterative job, keeping only the last two on disk."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self._spark = spark
+        self._compression = compression
         self._folder = new_folder(spark, "iterations")
         self._count = 0
 
     def store(self, state: DataFrame) -> DataFrame:
         """Write the next state and return it as read back. The state before the previous one is removed."""
-        stored = _write_and_read(state, f"{self._folder}/{self._count}")
+        stored = _write_and_read(state, f"{self._folder}/{self._count}", self._compression)
         if self._count >= 2:
             file_system, superseded = hadoop_path(self._spark, f"{self._folder}/{self._count - 2}")
             file_system.delete(superseded, True)
