@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.plans.backfill import backfill_from_bronze
 from paystrata.plans.bronze import run_bronze
 from paystrata.plans.end_to_end import run_all_layers
+from paystrata.plans.erasure import erase_customers
 from paystrata.plans.gold import run_gold
+from paystrata.plans.release import failing_keys_table, live_release, release_gold, results_table
 from paystrata.plans.silver import run_silver
 from paystrata.plans.star import CALENDAR_END
 from paystrata.session import local_session
@@ -64,18 +66,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "bronze":
             return run_bronze(warehouse, _landing(options), options.checkpoints)
         case "silver":
-            return run_silver(warehouse, options.run_date)
+            return run_silver(warehouse, options.run_date, options.null_safe)
         case "gold":
             return run_gold(warehouse, options.lookback, options.full_refresh, options.calendar_end)
         case "backfill":
             return backfill_from_bronze(warehouse, options.start, options.end)
+        case "release":
+            if not release_gold(warehouse):
+                raise SystemExit(f"Not published: see {failing_keys_table(warehouse).path}")
+            return results_table(warehouse).read([live_release(warehouse)])
+        case "erase":
+            return erase_customers(warehouse, spark.read.parquet(options.customer_ids))
         case _:
-            landing = _landing(options)
-            return run_all_layers(warehouse, landing, options.checkpoints, options.lookback, options.calendar_end)
+            settings = (options.lookback, options.calendar_end, options.null_safe)
+            return run_all_layers(warehouse, _landing(options), options.checkpoints, *settings)
 
 
 def _landing(options: argparse.Namespace) -> Landing:
-    return Landing(options.landing, Lineage(options.lineage), options.multiline, options.files_per_batch)
+    lineage, paths = Lineage(options.lineage), dict(options.path)
+    return Landing(options.landing, lineage, options.multiline, options.files_per_batch, paths, options.rescue)
 
 
 def _days(text: str) -> timedelta:
@@ -83,7 +92,7 @@ def _days(text: str) -> timedelta:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result, warehouse, landing, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result, warehouse, landing, history, model = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     result.add_argument("--output", help="a new folder for the result as Parquet, instead of showing its first rows")
     warehouse.add_argument("--catalog", required=True, help="the prefix of the layers' databases")
     warehouse.add_argument("--root", required=True, help="the folder of the warehouse's files")
@@ -92,18 +101,24 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--lineage", choices=[kind.value for kind in Lineage], default=Lineage.LOAD_TIME.value)
     landing.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     landing.add_argument("--files-per-batch", type=int, help="load at most this many transaction files at a time")
+    landing.add_argument("--path", nargs=2, action="append", default=[], help="an entity, and its own file or folder")
+    landing.add_argument("--rescue", action="store_true", help="keep each row's file path and unreadable values")
+    history.add_argument("--null-safe", action="store_true", help="also version changes to and from null")
     model.add_argument("--lookback", type=_days, default="0", help="also load rows this many days behind the newest")
     model.add_argument("--calendar-end", type=date.fromisoformat, default=CALENDAR_END, help="where dim_date stops")
 
     parser = argparse.ArgumentParser(prog="paystrata", description=__doc__)
     add = parser.add_subparsers(dest="command", required=True).add_parser
-    add("run", parents=[warehouse, landing, model, result], help="run bronze, silver and gold in order")
+    add("run", parents=[warehouse, landing, history, model, result], help="run bronze, silver and gold in order")
     add("bronze", parents=[warehouse, landing, result], help="load landed CSV files")
-    silver = add("silver", parents=[warehouse, result], help="deduplicate, clean and version")
+    silver = add("silver", parents=[warehouse, history, result], help="deduplicate, clean and version")
     silver.add_argument("--run-date", type=date.fromisoformat, help="the day on which account versions change")
     gold = add("gold", parents=[warehouse, model, result], help="publish the dimensional model")
     gold.add_argument("--full-refresh", action="store_true", help="rebuild the fact from all of silver")
-    backfill = add("backfill", parents=[warehouse, result], help="derive a range of the summary again from bronze")
+    add("release", parents=[warehouse, result], help="rebuild gold out of sight, and publish it if its keys are sound")
+    erase = add("erase", parents=[warehouse, result], help="erase customers' names and contacts from all layers")
+    erase.add_argument("customer_ids", help="a Parquet table with the column customer_id")
+    backfill = add("backfill", parents=[warehouse, result], help="derive a range of days again from bronze")
     backfill.add_argument("start", type=date.fromisoformat, help="the first day")
     backfill.add_argument("end", type=date.fromisoformat, help="the day after the last")
     query = add("query", parents=[result], help="run a named query on a folder of raw tables")

@@ -1,5 +1,6 @@
 """The versioned account table: a new version whenever an account's type or status changes."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ ACCOUNT_VERSIONING = Versioning(ACCOUNTS.key, tracked=("account_type", "status")
 
 # Closed versions lie under the day they ended and current ones in the partition of nulls, so a merge rewrites
 # two partitions however long the history grows.
-_BY_CLOSING_DAY = Partitioning.by_day("if(is_current, null, coalesce(effective_end_date, effective_start_date))")
+_CLOSING_DAY = "if(is_current, null, coalesce(effective_end_date, effective_start_date))"
+_BY_CLOSING_DAY = Partitioning.by_day(_CLOSING_DAY, salt="if(is_current, pmod(xxhash64(*), 64), 0)")
 
 
 def history_table(warehouse: Warehouse) -> Table:
@@ -36,21 +38,24 @@ def account_snapshots(delivered: DataFrame) -> DataFrame:
     return clean_accounts(latest(delivered.where(present(ACCOUNTS.key)), [ACCOUNTS.key, "ingested_at"]))
 
 
-def merge_accounts(warehouse: Warehouse, delivered: DataFrame, run_date: date | None = None) -> Table:
+def merge_accounts(
+    warehouse: Warehouse, delivered: DataFrame, run_date: date | None = None, null_safe: bool = False
+) -> Table:
     """Merge each account's latest delivered row into the history, creating the table if absent.
 
     The run date defaults to the day of the newest load, so a restart after midnight gives the same history.
+    A change to or from null makes a new version only if `null_safe`.
     """
     run_date = run_date or delivered.agg(F.coalesce(F.to_date(F.max("ingested_at")), F.current_date())).first()[0]
     history, _ = run_together(
         warehouse.spark,
-        lambda: _merge(history_table(warehouse), delivered, run_date),
+        lambda: _merge(history_table(warehouse), delivered, run_date, null_safe),
         lambda: _set_aside_unidentified(warehouse, delivered),
     )
     return history
 
 
-def replay_account_snapshots(warehouse: Warehouse, delivered: DataFrame) -> Table:
+def replay_account_snapshots(warehouse: Warehouse, delivered: DataFrame, null_safe: bool = False) -> Table:
     """Merge a series of snapshots into the history in time order, each with its own day as the run date."""
     loaded_at = F.unix_micros("ingested_at")
     snapshots = sorted(delivered.select(loaded_at, F.to_date("ingested_at")).distinct().collect())
@@ -59,17 +64,19 @@ def replay_account_snapshots(warehouse: Warehouse, delivered: DataFrame) -> Tabl
     _set_aside_unidentified(warehouse, delivered)
     history = history_table(warehouse)
     for tick, day in snapshots:
-        _merge(history, delivered.where(F.col("ingested_at") == F.timestamp_micros(F.lit(tick))), day)
+        _merge(history, delivered.where(F.col("ingested_at") == F.timestamp_micros(F.lit(tick))), day, null_safe)
     return history
 
 
-def _merge(history: Table, delivered: DataFrame, run_date: date) -> Table:
+def _merge(history: Table, delivered: DataFrame, run_date: date, null_safe: bool) -> Table:
     incoming = trusted(ACCOUNTS, delivered.where(present(ACCOUNTS.key)))
     if not history.exists():
         return history.overwrite(open_versions(incoming, run_date))
-    return history.overwrite_partitions(ACCOUNT_VERSIONING.merge(history.read([None, run_date]), incoming, run_date))
+    versioning = replace(ACCOUNT_VERSIONING, null_safe=null_safe)
+    return history.overwrite_partitions(versioning.merge(history.read([None, run_date]), incoming, run_date))
 
 
 def _set_aside_unidentified(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """A file's rows replace those that an earlier load of the same file set aside."""
     unidentified = delivered.where(~present(ACCOUNTS.key))
-    unidentified_table(warehouse).replace(unidentified.select("ingested_at").distinct(), unidentified)
+    unidentified_table(warehouse).replace(unidentified.select("source_file").distinct(), unidentified)

@@ -1,4 +1,4 @@
-"""Deriving a range of the published summary again, after late payments and corrections have arrived."""
+"""Deriving a range of the published fact and summary again, after late payments and corrections have arrived."""
 
 from datetime import date
 
@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from paystrata.entities import MERCHANTS, TRANSACTIONS
 from paystrata.functions.times import start_of
+from paystrata.operators.membership import rows_among
+from paystrata.plans.bronze import read_bronze
 from paystrata.plans.cleaning import trusted
+from paystrata.plans.fact import fact_table, high_water_mark
 from paystrata.plans.star import STAGED_TRANSACTIONS, calendar, with_merchant
 from paystrata.plans.summary import fraud_summary, summary_table
 from paystrata.scratch import materialize
 from paystrata.sources.table import Table
-from paystrata.sources.warehouse import BRONZE, Warehouse
+from paystrata.sources.warehouse import Warehouse
 
 
 def backfill_summary(summary: Table, fact: DataFrame, start: date, end: date) -> Table:
@@ -23,11 +26,26 @@ def backfill_summary(summary: Table, fact: DataFrame, start: date, end: date) ->
     return summary.replace(days, materialize(replayed))
 
 
+def backfill_fact(stored: Table, fact: DataFrame, start: date, end: date) -> Table:
+    """Bring up to date every stored row that lies, or now belongs, in the days from `start` up to `end`.
+
+    Rows past the high-water mark are left to the next incremental run, which would otherwise skip those before them.
+    """
+    time, key = F.col("transaction_timestamp"), TRANSACTIONS.key
+    in_range = fact.where((time >= start_of(start)) & (time < start_of(end)))
+    was_in_range = stored.read([day for day in stored.partitions() if start <= day < end])
+    ids = materialize(in_range.select(key).union(was_in_range.select(key)).distinct())
+    loadable = rows_among(fact, ids).where(time.isNull() | (time <= F.lit(high_water_mark(stored))))
+    return stored.replace(ids, materialize(loadable))
+
+
 def backfill_from_bronze(warehouse: Warehouse, start: date, end: date) -> DataFrame:
     """Backfill a warehouse's summary from its bronze tables, and return the whole summary.
 
-    The fact is left as it is, so the next gold run undoes the backfill unless it is a full refresh.
+    The fact is repaired too, so the backfill outlasts the next gold run.
     """
-    transactions, merchants = (trusted(one, warehouse.read(BRONZE, one.name)) for one in (TRANSACTIONS, MERCHANTS))
+    transactions, merchants = (trusted(one, read_bronze(warehouse, one)) for one in (TRANSACTIONS, MERCHANTS))
     fact = with_merchant(STAGED_TRANSACTIONS.apply(transactions), merchants)
+    if fact_table(warehouse).exists():
+        backfill_fact(fact_table(warehouse), fact, start, end)
     return backfill_summary(summary_table(warehouse), fact, start, end).read()

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from paystrata.entities import ACCOUNTS, CUSTOMERS, ENTITIES, MERCHANTS, TRANSACTIONS, Entity
 from paystrata.functions.logic import present
+from paystrata.functions.times import start_of
 from paystrata.operators.stacking import stack_labelled
 from paystrata.plans.account_history import ACCOUNT_VERSIONING, history_table, merge_accounts, replay_account_snapshots
 from paystrata.plans.backfill import backfill_summary
+from paystrata.plans.erasure import CUSTOMER_TABLES, departed_customers, erase_customers, without_erased
 from paystrata.plans.fact import extend_fact, fact_table, past_high_water
 from paystrata.plans.gold import describe_models, run_gold
 from paystrata.plans.silver import publish_trusted, read_silver, run_silver
 from paystrata.plans.star import STAGED_ACCOUNTS, STAGED_CUSTOMERS, STAGED_MERCHANTS, Star, dimension
 from paystrata.plans.summary import fraud_summary, summary_table
+from paystrata.quality.histories import diverging_versions
 from paystrata.session import run_together
 from paystrata.sources.raw import RawTables
 from paystrata.sources.warehouse import BRONZE, GOLD, Warehouse
@@ -138,7 +141,7 @@ def gold_fact_incremental(
     """The fact table as a series of runs leaves it, each adding what lies past the high-water mark."""
     star, fact = Star.over(spark, data_dir), fact_table(Warehouse.scratch(spark))
     for cutoff in cutoffs:
-        extend_fact(fact, star.known_before(cutoff).fact(), lookback)
+        extend_fact(fact, star.known_before(cutoff).recent_fact, lookback)
     return fact.read()
 
 
@@ -176,5 +179,30 @@ def replay_from_bronze(
     return backfill_summary(summary, star.fact(), start, end).read()
 
 
+def account_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the default versioning leaves stale after each snapshot, by ignoring changes of null."""
+    delivered, modes = RawTables(spark, data_dir).rows(ACCOUNTS), {"default": False, "null_safe": True}
+    replays = [partial(replay_account_snapshots, Warehouse.scratch(spark), delivered, mode) for mode in modes.values()]
+    histories = [table.read() for table in run_together(spark, *replays)]
+    return diverging_versions(dict(zip(modes, histories)), delivered)
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str, erased_on: date = date(2024, 4, 1)) -> DataFrame:
+    """The customers of all three layers, after the departed ones were erased and further snapshots were loaded."""
+    star, warehouse = Star.over(spark, data_dir), Warehouse.scratch(spark)
+    delivered, earlier = star.raw.rows(CUSTOMERS), F.col("ingested_at") < start_of(erased_on)
+
+    def load(rows: DataFrame) -> None:
+        bronze = warehouse.table(BRONZE, CUSTOMERS.name).append(without_erased(warehouse, rows))
+        silver = publish_trusted(warehouse, CUSTOMERS, bronze.read())
+        warehouse.publish(GOLD, CUSTOMER_TABLES[GOLD], dimension(STAGED_CUSTOMERS.apply(silver)))
+
+    load(delivered.where(earlier))
+    erase_customers(warehouse, departed_customers(star.accounts()))
+    load(delivered.where(~earlier))
+    stored = {layer: warehouse.read(layer, name).select(*CUSTOMERS.fields) for layer, name in CUSTOMER_TABLES.items()}
+    return stack_labelled(stored, "layer")
+
+
 def _published_silver(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return publish_trusted(Warehouse.scratch(spark), entity, RawTables(spark, data_dir).rows(entity))

@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the silver and gold jobs return, which the tests compare them with."""
 
-from paystrata.sources.sql import WITH_TABLES, fact_rows
+from paystrata.entities import CUSTOMERS
+from paystrata.sources.sql import WITH_TABLES, fact_rows, latest_rows
 
 
 def summary_of(fact: str) -> str:
@@ -168,3 +169,49 @@ REPLAY_FROM_BRONZE = f"""{_WITH_PUBLISHED}
 SELECT * FROM ({summary_of("published")}) WHERE strftime(transaction_date, '%Y-%m') IS DISTINCT FROM '2024-02'
 UNION ALL SELECT * FROM ({summary_of("fact")}) WHERE strftime(transaction_date, '%Y-%m') = '2024-02'
 """
+
+
+def _opening_rows(name: str, differs: str) -> str:
+    return f"""{name} AS (
+        (SELECT * FROM account_snapshots QUALIFY ingested_at = min(ingested_at) OVER (PARTITION BY account_id))
+        UNION ALL
+        (
+            SELECT s.* FROM {name} v
+            JOIN account_snapshots s ON s.account_id = v.account_id AND s.ingested_at > v.ingested_at
+            WHERE s.account_type {differs} v.account_type OR s.status {differs} v.status
+            QUALIFY s.ingested_at = min(s.ingested_at) OVER (PARTITION BY s.account_id)
+        )
+    )"""
+
+
+ACCOUNT_HISTORY_RECONCILIATION = f"""{WITH_TABLES},
+{_opening_rows("plain", "<>")}, {_opening_rows("safe", "IS DISTINCT FROM")},
+grid AS (
+    FROM (SELECT DISTINCT ingested_at AS snapshot_at FROM account_rows), (SELECT DISTINCT account_id FROM account_rows)
+)
+SELECT grid.*, p.account_type AS default_type, p.status AS default_status, p.ingested_at AS default_since,
+    s.account_type AS null_safe_type, s.status AS null_safe_status, s.ingested_at AS null_safe_since
+FROM grid
+ASOF JOIN plain p ON p.account_id = grid.account_id AND snapshot_at >= p.ingested_at
+ASOF JOIN safe s ON s.account_id = grid.account_id AND snapshot_at >= s.ingested_at
+WHERE p.account_type IS DISTINCT FROM s.account_type OR p.status IS DISTINCT FROM s.status
+"""
+
+CUSTOMER_ERASURE_JOB = f"""{WITH_TABLES},
+due AS (
+    SELECT customer_id, true AS gone FROM accounts WHERE account_id IS NOT NULL
+    GROUP BY 1 HAVING count(*) = count(*) FILTER (status = 'closed')
+),
+bronze AS (
+    SELECT * EXCLUDE (gone) REPLACE (
+        if(gone, NULL, first_name) AS first_name, if(gone, NULL, last_name) AS last_name,
+        if(gone, NULL, email) AS email, if(gone, NULL, phone) AS phone
+    ) FROM customer_rows LEFT JOIN due USING (customer_id)
+),
+silver AS (WITH customers AS ({latest_rows(CUSTOMERS, "bronze")}) {_CLEAN_CUSTOMERS})
+SELECT * EXCLUDE (source_file, ingested_at) FROM (
+    SELECT 'bronze' AS layer, * FROM bronze
+    UNION ALL SELECT 'silver', * FROM silver
+    UNION ALL SELECT 'gold', * FROM silver
+)
+"""

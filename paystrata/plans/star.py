@@ -1,7 +1,7 @@
 """The dimensional model: staging projections, dimensions and the enriched transactions behind the fact."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from paystrata.entities import ACCOUNT_HISTORY_FIELDS, ACCOUNTS, CUSTOMERS, LINE
 from paystrata.functions.text import normalized
 from paystrata.operators.dedupe import latest
 from paystrata.operators.joins import lookup
+from paystrata.operators.membership import rows_among
 from paystrata.plans.cleaning import trusted
+from paystrata.scratch import materialize
 from paystrata.sources.raw import RawTables
 
 CALENDAR_START, CALENDAR_END = date(2023, 1, 1), date(2027, 1, 1)
@@ -61,8 +63,13 @@ def dimension(staged: DataFrame) -> DataFrame:
 def calendar(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """The date dimension: one row per day from `start` up to, but not including, `end`. Sunday is weekday 1."""
     days = spark.range((end - start).days, numPartitions=1)
-    parts = [f"{part}(date_day) AS {part}" for part in ("year", "quarter", "month", "monthname", "day", "dayofweek")]
-    return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day")).selectExpr("*", *parts)
+    return with_calendar(days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day")), "date_day")
+
+
+def with_calendar(rows: DataFrame, time: str) -> DataFrame:
+    """Add the attributes of the date dimension for a date or timestamp, in any year."""
+    parts = ("year", "quarter", "month", "monthname", "day", "dayofweek")
+    return rows.selectExpr("*", *[f"{part}({time}) AS {part}" for part in parts])
 
 
 def with_merchant(payments: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -111,3 +118,15 @@ class Star:
     def fact(self, *columns: str) -> DataFrame:
         """The payments with their merchant's attributes. `columns` are those of `payments`."""
         return with_merchant(self.payments(*columns), self.merchants())
+
+    def recent_fact(self, after: datetime | None) -> DataFrame:
+        """The fact rows of the transactions that any delivery dates after a time, or all rows for None.
+
+        Only those are deduplicated, though over all their deliveries, as a correction may move one back in time.
+        """
+        if after is None:
+            return self.fact()
+        delivered = self.raw.rows(TRANSACTIONS)
+        recent = materialize(delivered.where(F.col("timestamp") > F.lit(after)).select(TRANSACTIONS.key).distinct())
+        payments = STAGED_TRANSACTIONS.apply(trusted(TRANSACTIONS, rows_among(delivered, recent)))
+        return with_merchant(payments, self.merchants())

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.entities import LINEAGE, Entity, ddl
-from paystrata.functions.parsing import field_count, is_blank, is_unreadable, parse
+from paystrata.entities import LINEAGE, Entity
+from paystrata.functions.parsing import field_at, field_count, is_blank, is_unreadable, parse, split_fields
 from paystrata.operators.joins import lookup
 from paystrata.session import run_together
-from paystrata.sources.csv_files import DIALECT
 from paystrata.sources.warehouse import BRONZE, Warehouse
 
 
@@ -17,7 +16,6 @@ def split_lines(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]
     A bad line gets the first `reason` that applies: `field_count`, then `bad_<column>` for an unreadable value.
     """
     headers = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    fields = F.from_csv("line_text", ddl(dict.fromkeys(entity.fields, "string")), DIALECT)
     reason = F.coalesce(
         F.when(field_count(F.col("line_text")) != len(entity.fields), "field_count"),
         *[
@@ -30,7 +28,8 @@ def split_lines(lines: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]
     checked = (
         lookup(lines, headers, ["source_file", "line_no"], "left_anti")
         .where(~is_blank(F.col("line_text")))
-        .select("*", F.inline(F.array(fields)))
+        .select("*", F.explode(F.array(split_fields(F.col("line_text")))).alias("fields"))
+        .withColumns({name: field_at(F.col("fields"), index) for index, name in enumerate(entity.fields)})
         .withColumn("reason", reason)
     )
     typed = [parse(F.col(name), data_type).alias(name) for name, data_type in entity.fields.items()]

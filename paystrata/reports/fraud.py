@@ -8,6 +8,7 @@ from paystrata.functions.money import total, total_or_zero
 from paystrata.functions.times import each_day, month_of
 from paystrata.operators.joins import lookup
 from paystrata.scratch import materialize
+from paystrata.plans.star import with_calendar
 
 
 def fraud_exposure() -> Column:
@@ -40,10 +41,10 @@ def fraud_by_segment(payments: DataFrame, accounts: DataFrame, customers: DataFr
     )
 
 
-def fraud_by_weekday(payments: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fraud by the month and weekday of the date dimension. Payments on no day of it count under nulls."""
+def fraud_by_weekday(payments: DataFrame) -> DataFrame:
+    """Fraud by month and weekday, in whatever years the payments lie. Only undated ones count under nulls."""
     return (
-        lookup(payments.withColumn("date_day", F.to_date("transaction_timestamp")), dates, ["date_day"])
+        with_calendar(payments, "transaction_timestamp")
         .groupBy("year", "quarter", "month", "monthname", "dayofweek")
         .agg(F.count("*").alias("transaction_count"), *fraud_measures())
     )

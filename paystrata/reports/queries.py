@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.entities import ACCOUNTS, MERCHANTS
-from paystrata.plans.star import Star, calendar
+from paystrata.plans.star import Star
 from paystrata.reports.customers import risk_profiles
 from paystrata.reports.fraud import dashboard_totals, fraud_by_segment, fraud_by_weekday, rate_trend
 from paystrata.reports.merchants import fraud_spikes, scorecards, top_merchants
@@ -42,8 +42,8 @@ def fraud_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud by month and weekday, through the date dimension."""
-    return fraud_by_weekday(Star.over(spark, data_dir).payments(), calendar(spark))
+    """Fraud by month and weekday, named as in the date dimension."""
+    return fraud_by_weekday(Star.over(spark, data_dir).payments())
 
 
 def fraud_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

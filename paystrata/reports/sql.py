@@ -59,7 +59,7 @@ GROUP BY 1, 2, 3
 FRAUD_BY_CALENDAR = f"""{WITH_TABLES}
 SELECT year(d)::INT AS year, quarter(d)::INT AS quarter, month(d)::INT AS month, strftime(d, '%b') AS monthname,
     dayofweek(d)::INT + 1 AS dayofweek, count(*) AS transaction_count, {_MEASURES}
-FROM (SELECT *, CASE WHEN year(timestamp) BETWEEN 2023 AND 2026 THEN timestamp::DATE END AS d FROM payments)
+FROM (SELECT *, timestamp::DATE AS d FROM payments)
 GROUP BY 1, 2, 3, 4, 5
 """
 

@@ -1,40 +1,50 @@
 """A Parquet table in Spark's catalog, and the ways that jobs write to it.
 
-Plain Parquet has no row-level updates, so a change rewrites the partitions it touches and no others. Spark stages
-the new files and swaps them in when the whole job has succeeded. That swap is not atomic across partitions: give
-each table one writer at a time.
+Plain Parquet has no row-level updates, so a change rewrites the partitions that lose a row, and appends to the others.
+Spark stages the new files and swaps them in when the whole job has succeeded. That swap is not atomic across
+partitions: give each table one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import files
 from paystrata.entities import ddl
-from paystrata.functions.logic import holds
+from paystrata.functions.logic import is_one_of
 from paystrata.operators.joins import lookup
+from paystrata.operators.membership import rows_among
+from paystrata.scratch import scratch_scope
 
-# Tells a table from the remains of an interrupted overwrite. A streamed table has Spark's own log for that.
+# Tells a table from the remains of an interrupted overwrite.
 _MARKER = "_established"
-_ESTABLISHED = f"{{{_MARKER},_spark_metadata}}"
 _DATA_FILES = "{*.parquet,*=*/*.parquet}"
+_PARTITION_COLUMNS = {"partition_day": "date", "partition_month": "date", "partition_number": "bigint"}
+_PARSERS = {"date": date.fromisoformat, "bigint": int}
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A storage-only partition column, computed from each row by a SQL expression."""
+    """A storage-only partition column, computed from each row by a SQL expression.
+
+    Adaptive execution can split a partition's rows only where they come from different tasks. Where one partition
+    holds most rows, a `salt` expression with a bounded number of values deals them to several write tasks.
+    """
 
     column: str
     data_type: str
     expression: str
+    salt: str = "0"
 
     @classmethod
-    def by_day(cls, time: str) -> Self:
+    def by_day(cls, time: str, salt: str = "0") -> Self:
         """One partition per day of a date or timestamp expression, and one for nulls."""
-        return cls("partition_day", "date", f"to_date({time})")
+        return cls("partition_day", "date", f"to_date({time})", salt)
 
     @classmethod
     def by_month(cls, time: str) -> Self:
@@ -52,8 +62,7 @@ class Partitioning:
 
     def among(self, values: Collection) -> Column:
         """A filter for the given partitions that Spark can prune by. None stands for the partition of nulls."""
-        listed = F.col(self.column).isin([value for value in values if value is not None])
-        return listed | F.col(self.column).isNull() if None in values else listed
+        return is_one_of(F.col(self.column), values)
 
     def values_of(self, rows: DataFrame) -> set:
         """The partitions that rows belong in."""
@@ -70,72 +79,96 @@ class Table:
     partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
-        """Tell whether the table has been written, registering files that an earlier session's catalog knew."""
+        """Tell whether the table has been written.
+
+        This registers files that an earlier session's catalog knew, and finishes an overwrite that was interrupted
+        after its rows had been staged.
+        """
         if self.spark.catalog.tableExists(self.name):
             return True
-        if not all(files.any_match(self.spark, f"{self.path}/{pattern}") for pattern in (_ESTABLISHED, _DATA_FILES)):
-            return False
-        self._register(dict(self.spark.read.parquet(self.path).dtypes))
-        if self.partitioning is not None:
-            self.spark.catalog.recoverPartitions(self.name)
-        return True
+        if self._is_complete(self.path):
+            self._register(dict(self.spark.read.parquet(self.path).dtypes))
+            if files.any_match(self.spark, f"{self.path}/*=*"):
+                self.spark.catalog.recoverPartitions(self.name)
+        elif self._is_complete(self._staging):
+            self._write_afresh(self.spark.read.parquet(self._staging))
+        return self.spark.catalog.tableExists(self.name)
 
     def create_if_absent(self, fields: dict[str, str]) -> Self:
-        """Make sure that a partitioned table can be read, even before its first rows arrive."""
+        """Make sure that the table can be read, even before its first rows arrive."""
         if not self.exists():
-            self._register(fields)
+            layout = {self.partitioning.column: self.partitioning.data_type} if self.partitioning else {}
+            self._register(fields | layout)
             files.touch(self.spark, f"{self.path}/{_MARKER}")
         return self
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows without the partition column, optionally those of some partitions only."""
-        stored = self._scan()
-        if self.partitioning is None:
-            return stored
-        if partitions is not None:
-            stored = stored.where(self.partitioning.among(partitions))
-        return stored.drop(self.partitioning.column)
+        return self._scan(partitions).drop(*_PARTITION_COLUMNS)
 
     def matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that equal a row of `scope` in its columns, null matching null.
 
         Only those columns are searched across the table. Whole rows are read from the partitions with a match.
         """
-        scope = scope.distinct()
-        candidates = self.read(self._search(scope).keys())
-        return lookup(candidates, scope, scope.columns, "left_semi", match_nulls=True)
+        return rows_among(self.read(self._count_matches(scope).keys()), scope)
 
     def partitions(self) -> list:
         """The non-null partition values in ascending order, taken from the catalog without reading data."""
-        value = F.substring_index("partition", "=", -1).try_cast(self.partitioning.data_type)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(value).collect()
-        return sorted(value for (value,) in listed if value is not None)
+        return sorted(self._listed() - {None})
 
     def overwrite(self, rows: DataFrame) -> Self:
-        """Replace the whole table, creating it if absent."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.name, path=self.path)
-        files.touch(self.spark, f"{self.path}/{_MARKER}")
+        """Replace the whole table, creating it if absent. The rows may be derived from it.
+
+        If computing them fails, the table stays as it was. Where Spark cannot swap in partitions, the rows are staged
+        beside the table, and that copy is kept until the table has been written from it.
+        """
+        if not self.exists():
+            return self._write_afresh(rows)
+        if self.partitioning is not None and self._scan().dtypes == self.partitioning.label(rows).dtypes:
+            for partition in self._listed() - self._write_partitions(rows, "overwrite"):
+                self._clear(partition)
+            return self
+        rows.write.mode("overwrite").parquet(self._staging)
+        files.touch(self.spark, f"{self._staging}/{_MARKER}")
+        self._write_afresh(self.spark.read.schema(rows.schema).parquet(self._staging))
+        file_system, just_staged = files.hadoop_path(self.spark, self._staging)
+        file_system.delete(just_staged, True)
         return self
 
     def append(self, rows: DataFrame) -> Self:
         """Add rows, creating the table if absent."""
         if not self.exists():
-            return self.overwrite(rows)
-        self._writer(rows).mode("append").saveAsTable(self.name, path=self.path)
+            return self._write_afresh(rows)
+        if self.partitioning is None:
+            rows.write.saveAsTable(self.name, format="parquet", mode="append", path=self.path)
+        else:
+            self._write_partitions(rows, "append")
         return self
 
-    def append_stream(self, stream: DataFrame, checkpoint: str) -> Self:
-        """Append all that a stream has available exactly once, then stop. Nothing else may write to the table."""
-        writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-        writer.toTable(self.name, format="parquet", path=self.path).awaitTermination()
+    def append_stream(self, stream: DataFrame, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> Self:
+        """Append what `prepare` makes of each available batch of a stream exactly once, then stop.
+
+        Every batch has a partition of its own, which a second attempt replaces. Nothing else may write to the table.
+        """
+        by_batch = Table(self.spark, self.name, self.path, Partitioning.by_number("null"))
+
+        def write(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                rows = prepare(batch)
+                by_batch.create_if_absent(dict(rows.dtypes))
+                rows.write.mode("overwrite").parquet(f"{self.path}/{by_batch.partitioning.column}={number}")
+            by_batch._announce([number])
+
+        writer = stream.writeStream.foreachBatch(write).trigger(availableNow=True)
+        writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+        if not self.exists():
+            by_batch.create_if_absent(dict(prepare(self.spark.createDataFrame([], stream.schema).limit(0)).dtypes))
         return self
 
     def overwrite_partitions(self, rows: DataFrame) -> Self:
         """Replace the partitions that `rows` fall in. The rows may be derived from this table."""
-        self.create_if_absent(dict(rows.dtypes))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        self.spark.catalog.recoverPartitions(self.name)
+        self.create_if_absent(dict(rows.dtypes))._write_partitions(rows, "overwrite")
         return self
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], within: Collection | None = None) -> Self:
@@ -151,56 +184,90 @@ class Table:
         """
         if not self.exists():
             return self.overwrite(rows)
-        filled = self.partitioning.values_of(rows)
-        thinned = self._search(scope, within, skipped=filled)
-        # An overwrite cannot empty a partition. Doing that first leaves no stale copy behind an interrupted call.
-        emptied = {partition for partition, keeps_rows in thinned.items() if not keeps_rows}
+        filled, matches = self.partitioning.values_of(rows), self._count_matches(scope, within)
+        sizes = self._count(self._scan(matches.keys() - filled)) if matches.keys() - filled else {}
+        # An overwrite cannot empty a partition. Removing rows first leaves no stale copy behind an interrupted call.
+        emptied = {partition for partition, size in sizes.items() if size == matches[partition]}
         for partition in emptied:
             self._clear(partition)
-        if rewritten := (filled | thinned.keys()) - emptied:
+
+        def bound_for(partitions: Collection) -> DataFrame:
+            return self.partitioning.label(rows).where(self.partitioning.among(partitions)).drop(*_PARTITION_COLUMNS)
+
+        if rewritten := matches.keys() - emptied:
             kept = lookup(self.read(rewritten), scope, scope.columns, "left_anti", match_nulls=True)
-            self.overwrite_partitions(kept.unionByName(rows))
+            self.overwrite_partitions(kept.unionByName(bound_for(rewritten)))
+        if extended := filled - rewritten:
+            self.append(bound_for(extended))
         return self
 
-    def _search(self, scope: DataFrame, within: Collection | None = None, skipped: Collection = ()) -> dict:
-        """For each partition with rows in the scope, whether it has others too. Reads only the scope's columns."""
-        if within is not None and set(within).issubset(skipped):
-            return {}
-        searched = self._scan().where(~holds(self.partitioning.among(skipped)))
-        if within is not None:
-            searched = searched.where(self.partitioning.among(within))
-        census = (
-            lookup(searched, scope.withColumn("_matched", F.lit(True)), scope.columns, match_nulls=True)
-            .groupBy(self.partitioning.column)
-            .agg(F.count("_matched").alias("matched"), F.count("*").alias("stored"))
-        )
-        return {partition: stored > matched for partition, matched, stored in census.where("matched > 0").collect()}
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}.staged"
 
-    def _clear(self, partition: object) -> None:
+    def _is_complete(self, folder: str) -> bool:
+        return all(files.any_match(self.spark, f"{folder}/{pattern}") for pattern in (_MARKER, _DATA_FILES))
+
+    def _count_matches(self, scope: DataFrame, within: Collection | None = None) -> dict:
+        """The number of rows in the scope, for each partition that has any. Reads only the scope's columns."""
+        return {} if within is not None and not within else self._count(rows_among(self._scan(within), scope))
+
+    def _count(self, stored: DataFrame) -> dict:
+        return dict(stored.groupBy(self.partitioning.column).count().collect())
+
+    def _listed(self) -> set:
+        value = F.substring_index("partition", "=", -1).try_cast(self.partitioning.data_type)
+        return {value for (value,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").select(value).collect()}
+
+    def _spec(self, partition: object) -> str:
         literal = "null" if partition is None else f"'{partition}'"
-        spec = f"PARTITION ({self.partitioning.column} = {literal})"
+        return f"PARTITION ({self.partitioning.column} = {literal})"
+
+    def _clear(self, partition: object) -> None:
         nothing = self.spark.createDataFrame([], self.read().schema).limit(0)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT * FROM {{nothing}}", nothing=nothing)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name} {self._spec(partition)} SELECT * FROM {{nothing}}", nothing=nothing
+        )
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._spec(partition)}")
+
+    def _announce(self, partitions: Collection) -> None:
+        """Enter written partitions in the catalog, without listing the folders of all others."""
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, partitions: Collection | None = None) -> DataFrame:
         if not self.exists():
             raise LookupError(f"Table {self.name} has not been written yet")
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        stored = self.spark.table(self.name)
+        return stored if partitions is None else stored.where(self.partitioning.among(partitions))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partitioning is None:
-            return rows.write.format("parquet")
+    def _write_afresh(self, rows: DataFrame) -> Self:
+        writer = rows.write if self.partitioning is None else self._partitioned(rows)
+        writer.saveAsTable(self.name, "parquet", "overwrite", path=self.path, partitionOverwriteMode="static")
+        files.touch(self.spark, f"{self.path}/{_MARKER}")
+        return self
+
+    def _write_partitions(self, rows: DataFrame, mode: str) -> set:
+        """Overwrite or append to the partitions that rows fall in, and return those."""
+        observation = Observation()
+        self._partitioned(rows, observation).save(self.path, "parquet", mode, partitionOverwriteMode="dynamic")
+        parse = _PARSERS[self.partitioning.data_type]
+        written = {None if value is None else parse(value) for value in json.loads(observation.get["written"])}
+        self._announce(written)
+        return written
+
+    def _partitioned(self, rows: DataFrame, observation: Observation | None = None) -> DataFrameWriter:
+        column, salt = self.partitioning.column, F.expr(self.partitioning.salt)
         # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
-        column = self.partitioning.column
-        return self.partitioning.label(rows).hint("rebalance", column).write.format("parquet").partitionBy(column)
+        dealt = self.partitioning.label(rows).withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
+        if observation is not None:
+            dealt = dealt.observe(observation, F.to_json(F.flatten(F.collect_set(F.array(column)))).alias("written"))
+        return dealt.write.partitionBy(column)
 
     def _register(self, fields: dict[str, str]) -> None:
-        layout = ""
-        if self.partitioning is not None:
-            fields = fields | {self.partitioning.column: self.partitioning.data_type}
-            layout = f"PARTITIONED BY ({self.partitioning.column})"
+        declared = {name: data_type for name, data_type in _PARTITION_COLUMNS.items() if name in fields}
+        fields, layout = fields | declared, "".join(f"PARTITIONED BY ({name})" for name in declared)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(fields)}) USING parquet {layout} LOCATION '{self.path}'"
         )

@@ -1,22 +1,31 @@
 """The bronze, silver and gold jobs across several runs."""
 
+from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from paystrata.cli import main
 from paystrata.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
-from paystrata.plans.account_history import history_table, replay_account_snapshots, unidentified_table
-from paystrata.plans.backfill import backfill_summary
+from paystrata.plans.account_history import history_table, merge_accounts, replay_account_snapshots, unidentified_table
+from paystrata.plans.backfill import backfill_fact, backfill_summary
+from paystrata.plans.bronze import run_bronze
+from paystrata.plans.cleaning import clean_transactions
 from paystrata.plans.end_to_end import run_all_layers
+from paystrata.plans.erasure import erase_customers
 from paystrata.plans.fact import extend_fact, fact_table
+from paystrata.plans.release import failing_keys_table, open_release, release_gold
+from paystrata.plans.silver import run_silver, silver_table
 from paystrata.plans.star import calendar, with_merchant
 from paystrata.plans.summary import fraud_summary, summary_table
 from paystrata.quality.layers import daily_control_totals, load_report, run_totals
 from paystrata.quality.profile import EmptyTableError
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.table import Table
-from tests.builders import NOON, at, delivered, land, payments
+from paystrata.sources.warehouse import GOLD, Warehouse
+from tests.builders import NOON, at, delivered, frame, land, payments
 from tests.comparison import assert_rows
 
 DAY, NEXT_DAY = NOON.date(), at(days=1).date()
@@ -65,6 +74,7 @@ def test_commands_carry_state_from_session_to_session(spark, warehouse, landing,
 
     with_late_rows = [(DAY, "retail", "web", 4, 40.0, 1, 10.0, 0.25), second_day]
     assert_rows(command("backfill", str(DAY), str(NEXT_DAY)), with_late_rows)
+    assert_rows(command("gold"), with_late_rows)
     assert_rows(command("gold", "--full-refresh"), with_late_rows)
 
 
@@ -111,17 +121,17 @@ def test_two_changes_on_one_day_leave_a_version_of_no_length(spark, warehouse):
 
 @pytest.mark.parametrize(("lookback", "loaded"), [(0, ["after"]), (1, ["at", "after"]), (2, ["before", "at", "after"])])
 def test_only_rows_strictly_past_the_mark_load(spark, warehouse, lookback, loaded):
-    fact = extend_fact(fact_table(warehouse), fact_rows(spark, {"transaction_id": "moves"}))
+    fact = extend_fact(fact_table(warehouse), lambda _: fact_rows(spark, {"transaction_id": "moves"}))
     times = {"before": at(seconds=-1), "at": NOON, "after": at(seconds=1), "undated": None, "moves": at(days=3)}
     candidates = fact_rows(spark, *[{"transaction_id": name, "timestamp": time} for name, time in times.items()])
-    stored = extend_fact(fact, candidates, timedelta(seconds=lookback)).read()
+    stored = extend_fact(fact, lambda _: candidates, timedelta(seconds=lookback)).read()
     assert_rows(stored.select("transaction_id", "transaction_timestamp"), [(k, times[k]) for k in [*loaded, "moves"]])
 
 
 @pytest.mark.parametrize("first_load", [[], [{"timestamp": None}]])
 def test_a_fact_without_timestamps_takes_everything(spark, warehouse, first_load):
-    fact = extend_fact(fact_table(warehouse), fact_rows(spark, *first_load))
-    stored = extend_fact(fact, fact_rows(spark, {}, {"timestamp": None})).read()
+    fact = extend_fact(fact_table(warehouse), lambda _: fact_rows(spark, *first_load))
+    stored = extend_fact(fact, lambda _: fact_rows(spark, {}, {"timestamp": None})).read()
     assert_rows(stored.select("transaction_id", "transaction_timestamp"), [("0", NOON), ("1", None)])
 
 
@@ -141,6 +151,65 @@ def test_backfill_removes_vanished_groups_and_spares_other_days(spark, warehouse
     assert_rows(stored.select("transaction_date", "transaction_count"), [(NEXT_DAY, 1), (None, 1)])
 
 
+def test_backfill_moves_corrected_rows_and_leaves_the_mark_alone(spark, warehouse):
+    stored = fact_table(warehouse).overwrite(
+        fact_rows(spark, {}, {"timestamp": at(days=-5)}, {"timestamp": at(hours=1)})
+    )
+    times = [at(days=-9), NOON, at(hours=1), at(hours=2), at(days=-1)]
+    backfill_fact(stored, fact_rows(spark, *[{"timestamp": time} for time in times]), DAY, NEXT_DAY)
+    assert_rows(stored.read().select("transaction_id", "transaction_timestamp"), zip("012", times))
+
+
+def test_a_file_loaded_twice_sets_its_rows_aside_once(spark, warehouse):
+    for day, name in enumerate(["a.csv", "a.csv", "b.csv"]):
+        row = {"account_id": None, "source_file": name, "ingested_at": at(days=40 * day)}
+        merge_accounts(warehouse, delivered(spark, ACCOUNTS, row))
+    assert_rows(unidentified_table(warehouse).read().select("source_file"), [("a.csv",), ("b.csv",)])
+
+
+def test_erasure_reaches_every_file_and_outlasts_the_next_load(spark, warehouse, landing):
+    arguments = (warehouse, Landing(str(landing), rescue=True), warehouse.folder("checkpoints"))
+    drop(landing, CUSTOMERS, "all", "C,ann,lee,ann@example.com,1,2023-01-01,low", "D,bo,ng,,,,low")
+    run_all_layers(*arguments)
+    ids = frame(spark, "customer_id string", [("C",), ("C",), (None,)])
+    assert [
+        [row.rows_erased for row in erase_customers(warehouse, ids).collect()] for _ in range(2)
+    ] == [[1] * 3, [0] * 3]
+    run_all_layers(*arguments)
+    stored = [
+        row for path in Path(warehouse.root).rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()
+    ]
+    people = [(row["customer_id"], row["first_name"], row["email"]) for row in stored if "email" in row]
+    assert Counter(people) == {("C", None, None): 3, ("D", "bo", None): 1, ("D", "Bo", None): 2}
+
+
+def test_readers_keep_the_last_release_through_failed_tests_and_writes(spark, warehouse, landing, monkeypatch):
+    def seen(reader=warehouse):
+        return [reader.read(GOLD, name).count() for name in ("fact_transactions", "fct_fraud_summary")]
+
+    run_bronze(warehouse, Landing(str(landing)), warehouse.folder("checkpoints"))
+    run_silver(warehouse)
+    assert release_gold(warehouse) and seen() == [2, 1]
+    repeated = delivered(spark, TRANSACTIONS, {"transaction_id": "T1"}, {"transaction_id": None})
+    silver_table(warehouse, TRANSACTIONS).append(clean_transactions(repeated))
+    assert not release_gold(warehouse) and seen() == [2, 1]
+    assert_rows(
+        failing_keys_table(warehouse).read(), [(2, "fact_transactions", "T1", 2), (2, "fact_transactions", None, 1)]
+    )
+
+    def fail_at_the_last_view(self, layer, name, query, publish=Warehouse.publish_view):
+        if name == "fct_fraud_summary":
+            raise OSError("outage")
+        publish(self, layer, name, query)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Warehouse, "publish_view", fail_at_the_last_view)
+        release_gold(warehouse, keys={})
+    later_session = Warehouse(spark, f"{warehouse.catalog}_later", warehouse.root)
+    open_release(later_session)
+    assert seen() == seen(later_session) == [2, 1]
+
+
 def test_calendar(spark):
     days = calendar(spark)
     assert days.count() == 1461

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from paystrata.scratch import Iterations, materialize, shared_folder
+from paystrata.scratch import Iterations, materialize, scratch_scope, shared_folder
 from paystrata.session import run_together
-from paystrata.sources.table import Partitioning
+from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import GOLD, Warehouse
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -55,6 +55,33 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(table):
     assert_rows(table.read(), STORED)
 
 
+@pytest.mark.parametrize("partitioning", [None, BY_DAY])
+def test_a_failed_overwrite_leaves_the_old_table_readable(spark, warehouse, partitioning):
+    table = warehouse.table(GOLD, "things", partitioning).overwrite(frame(spark, SCHEMA, STORED))
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(
+            table.read().withColumn("value", F.when(F.col("id") == "c", F.raise_error("lost")).otherwise(2))
+        )
+    assert_rows(reopened(warehouse).read(GOLD, "things"), STORED)
+    assert_rows(table.overwrite(table.read().select("day")).read(), [(day,) for _, day, _ in STORED])
+
+
+def test_an_overwrite_that_dies_after_staging_is_finished_by_the_next_reader(spark, warehouse, monkeypatch):
+    table, write = warehouse.table(GOLD, "things").overwrite(spark.range(1)), Table._write_afresh
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(
+            Table, "_write_afresh", lambda self, rows: write(self, rows.where("raise_error('lost' || id) IS NULL"))
+        )
+        table.overwrite(frame(spark, SCHEMA, STORED))
+    assert_rows(reopened(warehouse).read(GOLD, "things"), STORED)
+
+
+def test_new_keys_rewrite_no_stored_file(spark, table):
+    before, added = set(table.read().inputFiles()), [("x", MONDAY, 2), ("y", None, 2)]
+    assert_rows(table.upsert(frame(spark, SCHEMA, added), ["id"]).read(), STORED + added)
+    assert before < set(table.read().inputFiles())
+
+
 def test_the_remains_of_an_interrupted_first_write_are_no_table(spark, warehouse):
     table = warehouse.table(GOLD, "things", BY_DAY)
     frame(spark, SCHEMA, STORED[:1]).write.parquet(f"{table.path}/{BY_DAY.column}={MONDAY}")
@@ -84,6 +111,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(1)))
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
