@@ -25,6 +25,8 @@ def fit_log_odds(cells: Sequence[Row], signals: Sequence[str], prior: Mapping[st
     Each cell has the signals as booleans, and the `payments` and `frauds` with just those signals.
     """
     terms = [BASE, *signals]
+    if unknown := prior.keys() - terms:
+        raise ValueError(f"The prior has unknown terms: {', '.join(sorted(unknown))}")
     design = np.array([[True, *(cell[name] for name in signals)] for cell in cells], float).reshape(-1, len(terms))
     payments, frauds = (np.array([cell[name] for cell in cells], float) for name in ("payments", "frauds"))
     centre = np.array([prior.get(term, 0.0) for term in terms])
@@ -44,8 +46,8 @@ def fit_log_odds(cells: Sequence[Row], signals: Sequence[str], prior: Mapping[st
             step /= 2
         weights = weights - step
         if np.abs(step).max() <= _TOLERANCE:
-            break
-    return dict(zip(terms, weights.tolist()))
+            return dict(zip(terms, weights.tolist()))
+    raise RuntimeError(f"The weights did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def signal_weights(scored: DataFrame) -> DataFrame:

@@ -5,20 +5,19 @@ its effect. So a batch first pins, beside the checkpoint, what it worked out fro
 second attempt reuses that, and applying a pinned change twice is harmless.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import files
-from paystrata.session import left_unset
 from paystrata.sources.table import Table
 
 _PINNED = "_pinned"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class Batch:
         return stored
 
     def revise(self, table: Table, keys: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
-        """Replace the stored rows `before` by `after`, rewriting only partitions in which they differ.
+        """Replace the stored rows `before` by `after`, rewriting only the partitions that lose a row.
 
         Returns the difference, with a `sign` of -1 for each withdrawn row and 1 for each added one.
         """
@@ -56,6 +55,19 @@ class Batch:
         table.replace(changes.select(*keys), added, within=table.partitioning.values_of(changes))
         return changes
 
+    def log_and_read_around(self, log: Table, reach: timedelta) -> DataFrame:
+        """Append the batch to a log that is stored by day, and return the logged days within `reach` of its own.
+
+        A second attempt logs its rows again, so whoever reads the log must not count repeats.
+        """
+        days, margin = log.partitioning.values_of(self.rows), math.ceil(reach / timedelta(days=1))
+        around = {day + timedelta(offset) for day in days for offset in range(-margin, margin + 1)}
+        return log.append(self.rows.distinct()).read(around)
+
+    def stored_rows(self, table: Table, key: str) -> DataFrame:
+        """The rows of a table whose key occurs in the batch."""
+        return table.matching(self.store("keys", self.rows.select(key).distinct()))
+
     def release(self) -> None:
         """Remove the working tables that this attempt wrote, once Spark has committed the batch."""
         file_system, own_folder = files.hadoop_path(self.spark, self._folder(self.attempt))
@@ -65,7 +77,7 @@ class Batch:
         return f"{self.checkpoint}/working/{self.number}-{attempt}"
 
 
-def drain(stream: DataFrame, checkpoint: str, apply: Callable[[Batch], object], output_mode: str = "append") -> None:
+def drain(stream: DataFrame, checkpoint: str, apply: Callable[[Batch], object]) -> None:
     """Resume from the checkpoint, apply every batch that is available and stop."""
     applied: list[Batch] = []
 
@@ -78,27 +90,6 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[Batch], object],
         applied.append(Batch(stream.sparkSession, rows, number, checkpoint))
         apply(applied[-1])
 
-    writer = stream.writeStream.foreachBatch(apply_next).outputMode(output_mode).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(apply_next).trigger(availableNow=True)
     writer.option("checkpointLocation", checkpoint).start().awaitTermination()
     release_committed()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make streams that start here keep their state in RocksDB, one store per core, unless the session says otherwise.
-
-    State that no watermark evicts would outgrow the executors' memory in the default store.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = left_unset(spark, defaults)
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -24,8 +24,9 @@ from paystrata.streaming.batches import Batch, drain
 
 _DELIVERED_FIELDS = TRANSACTIONS.fields | LINEAGE
 _WEIGHT_FIELDS = {"model_version": "bigint", "term": "string", "log_odds": "double"}
+_LEDGER_FIELDS = {"account_id": "string", "frauds": "bigint", "model_version": "bigint"}
 _BY_VERSION = Partitioning.by_number("model_version")
-_BIG_AMOUNT = 250
+_LARGE_AMOUNT = 250
 
 # Until labels say otherwise, the model is the hand-picked risk rule.
 _PRIOR = {term: math.log(odds) for term, odds in {BASE: DEFAULT_RULE.base_rate, **DEFAULT_RULE.factors}.items()}
@@ -47,11 +48,14 @@ def maintain_learning_scores(stream: DataFrame, warehouse: Warehouse, checkpoint
     verdict = dict.fromkeys(signals, "boolean") | {"fraud_probability": "double", "model_version": "bigint"}
     scores = warehouse.table(GOLD, "live_fraud_scores", Partitioning.by_day("timestamp"))
     scores.create_if_absent(_DELIVERED_FIELDS | verdict)
+    # What each batch added to or withdrew from an account's frauds, so that no batch has to read all scores.
+    ledger = warehouse.table(GOLD, "live_account_frauds", _BY_VERSION).create_if_absent(_LEDGER_FIELDS)
 
     def apply(batch: Batch) -> None:
-        stored = scores.matching(batch.rows.select(TRANSACTIONS.key))
+        stored = batch.stored_rows(scores, TRANSACTIONS.key)
         winners = latest(stored.select(*_DELIVERED_FIELDS).unionByName(batch.rows), [TRANSACTIONS.key])
-        defrauded = scores.read().where("is_fraud").select("account_id", F.lit(True).alias("had_fraud")).distinct()
+        entries = ledger.read().where(F.col("model_version") <= batch.number)
+        defrauded = entries.groupBy("account_id").agg((F.sum("frauds") > 0).alias("had_fraud"))
         context = with_merchant(lookup(_staged(winners), defrauded, ["account_id"]), merchants)
         earlier = stored.select(TRANSACTIONS.key, F.struct(*verdict).alias("earlier"))
         judged = (
@@ -62,7 +66,10 @@ def maintain_learning_scores(stream: DataFrame, warehouse: Warehouse, checkpoint
             .withColumn("verdict", F.coalesce("earlier", F.struct(*verdict)))
             .select("delivered.*", "verdict.*")
         )
-        _learn(batch, warehouse, batch.revise(scores, [TRANSACTIONS.key], stored, judged), list(signals))
+        changes = batch.revise(scores, [TRANSACTIONS.key], stored, judged)
+        frauds = changes.where("is_fraud").groupBy("account_id").agg(F.sum("sign").alias("frauds"))
+        ledger.overwrite_partitions(frauds.withColumn("model_version", F.lit(batch.number + 1).cast("long")))
+        _learn(batch, warehouse, changes, list(signals))
 
     drain(stream, checkpoint, apply)
     return scores
@@ -70,7 +77,7 @@ def maintain_learning_scores(stream: DataFrame, warehouse: Warehouse, checkpoint
 
 def _signals() -> dict[str, Column]:
     return payment_flags() | {
-        "big_amount": holds(F.col("amount") >= _BIG_AMOUNT),
+        "large_amount": holds(F.col("amount") >= _LARGE_AMOUNT),
         "account_had_fraud": holds(F.col("had_fraud")),
     }
 
@@ -82,8 +89,9 @@ def _staged(rows: DataFrame) -> DataFrame:
 
 
 def _probability(warehouse: Warehouse, version: int, signals: list[str]) -> Column:
-    weights = dict(weights_table(warehouse).read([version]).select("term", "log_odds").collect()) or _PRIOR
-    log_odds = sum((F.col(name).cast("int") * weights.get(name, 0.0) for name in signals), weights[BASE])
+    weights = dict(weights_table(warehouse).read([version]).select("term", "log_odds").collect())
+    weights = weights or fit_log_odds([], signals, _PRIOR)
+    log_odds = sum((F.col(name).cast("int") * weights[name] for name in signals), weights[BASE])
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -1,6 +1,6 @@
 """The streaming jobs, brought up to date by replaying a folder of raw tables into a scratch warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,12 +17,15 @@ from paystrata.sources.warehouse import GOLD, Warehouse
 from paystrata.streaming.accounts import maintain_account_history
 from paystrata.streaming.learning import maintain_learning_scores
 from paystrata.streaming.monitors import maintain_file_quality, maintain_risk_alerts
-from paystrata.streaming.replay import replay
+from paystrata.streaming.replay import THIRDS, replay
 from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import DELIVERED_CHANNEL, maintain_fraud_summary, maintain_transactions
 from paystrata.streaming.velocity import maintain_velocity_alerts
 
+# The model learns most from its first labels, so it is refreshed early and few payments are scored by the prior.
+_LEARNING_PAUSES = (0.02, 0.1, 0.3, 0.6)
+
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted transaction table, kept current from the raw stream instead of being rebuilt."""
@@ -77,12 +80,16 @@ def stream_fraud_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's fraud probability from the model that was current when it arrived, beside its latest label."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     merchants = publish_trusted(warehouse, MERCHANTS, raw.rows(MERCHANTS))
-    scores = _replayed(raw.rows(TRANSACTIONS), warehouse, partial(maintain_learning_scores, merchants=merchants))
+    job = partial(maintain_learning_scores, merchants=merchants)
+    scores = _replayed(raw.rows(TRANSACTIONS), warehouse, job, _LEARNING_PAUSES)
     return scores.select("transaction_id", "account_id", "model_version", "fraud_probability", "is_fraud")
 
 
 def _replayed(
-    delivered: DataFrame, warehouse: Warehouse, job: Callable[[DataFrame, Warehouse, str], Table]
+    delivered: DataFrame,
+    warehouse: Warehouse,
+    job: Callable[[DataFrame, Warehouse, str], Table],
+    pauses: Sequence[float] = THIRDS,
 ) -> DataFrame:
     checkpoint = warehouse.folder("checkpoints")
-    return replay(delivered, lambda stream: job(stream, warehouse, checkpoint)).read()
+    return replay(delivered, lambda stream: job(stream, warehouse, checkpoint), pauses).read()

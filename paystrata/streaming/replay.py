@@ -1,29 +1,42 @@
 """Reading a stored raw table as a stream, to bring a new streaming job up to date with history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.logic import holds
 from paystrata.scratch import new_folder
 from paystrata.sources.table import Table
 
+THIRDS = (1 / 3, 2 / 3)
+_DRAWS = 1 << 30
 
-def replay(delivered: DataFrame, job: Callable[[DataFrame], Table], instalments: int = 3) -> Table:
-    """Feed every row to a streaming job in order of delivery, in instalments of about equal size.
 
-    The job is started once per instalment and resumes from its checkpoint, as it would on a schedule.
+def replay(delivered: DataFrame, job: Callable[[DataFrame], Table], pauses: Sequence[float] = THIRDS) -> Table:
+    """Feed every row to a streaming job in order of delivery, stopping it once at each share of the rows in `pauses`.
+
+    After each stop the job resumes from its checkpoint, as it would on a schedule.
     """
     spark = delivered.sparkSession
     feed = new_folder(spark, "feed")
     stream = spark.readStream.schema(delivered.schema).parquet(feed)
-    fractions = [number / instalments for number in range(1, instalments + 1)]
-    quantiles = delivered.agg(F.percentile_approx(F.unix_micros("ingested_at"), fractions, 100)).first()[0] or []
-    cuts = [F.timestamp_micros(F.lit(tick)) for tick in sorted(set(quantiles))[:-1]]
-    for after, through in pairwise([None, *cuts, None]):
-        instalment = delivered if after is None else delivered.where(F.col("ingested_at") > after)
-        instalment = instalment if through is None else instalment.where(F.col("ingested_at") <= through)
-        instalment.write.mode("append").parquet(feed)
+    for fed, due in pairwise([F.lit(False), *_first_shares(delivered, pauses), F.lit(True)]):
+        delivered.where(due & ~holds(fed)).write.mode("append").parquet(feed)
         target = job(stream)
     return target
+
+
+def _first_shares(delivered: DataFrame, shares: Sequence[float]) -> list[Column]:
+    """Filters for ascending shares of the earliest rows. The load that a share ends in is divided by a row hash."""
+    time = F.col("ingested_at")
+    ticks = delivered.agg(F.percentile_approx(F.unix_micros(time), list(shares))).first()[0] or []
+    loads = [F.timestamp_micros(F.lit(tick)) for tick in ticks]
+    around = [F.struct(F.count_if(time < load), F.count_if(time == load)) for load in loads]
+    size, *counts = delivered.agg(F.count("*"), *around).first()
+    draw = F.pmod(F.xxhash64(*delivered.columns), F.lit(_DRAWS)) / _DRAWS
+    return [
+        (time <= load) & ((time < load) | (draw < (share * size - earlier) / max(within, 1)))
+        for share, load, (earlier, within) in zip(shares, loads, counts)
+    ]

@@ -1,10 +1,9 @@
 """Matching declines with the approvals that follow them, across batches.
 
 A join of two streams that loses no late row would hold every approval in its state for ever, and could not split a
-hot key. Attempts are logged by event day instead, and a batch joins only the days around its own.
+hot key. Attempts are logged by event day instead, and a batch joins only its own against those around them.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.logic import present
 from paystrata.functions.times import micros
 from paystrata.operators.joins import lookup
+from paystrata.operators.membership import rows_among
 from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import GOLD, SILVER, Warehouse
 from paystrata.streaming.batches import Batch, drain
@@ -21,14 +21,15 @@ _SAME_PAYMENT = ("account_id", "merchant_id", "amount")
 _ATTEMPT = ("transaction_id", *_SAME_PAYMENT, "timestamp", "status")
 
 
-def find_retries(attempts: DataFrame, within: timedelta) -> DataFrame:
+def find_retries(earlier: DataFrame, later: DataFrame, within: timedelta) -> DataFrame:
     """The distinct pairs of a decline and a quick approval with another id but the same account, merchant and amount.
 
+    Declines are taken from the attempts in `earlier`, and approvals from those in `later`.
     Time slots are part of the join key, so a payment that recurs for months meets only its neighbours in time.
     """
     slot = F.floor(F.unix_micros("timestamp") / micros(within))
 
-    def side(status: str, slots_ahead: list[int]) -> DataFrame:
+    def side(attempts: DataFrame, status: str, slots_ahead: list[int]) -> DataFrame:
         return attempts.where(F.col("status") == status).select(
             *_SAME_PAYMENT,
             F.explode(F.array(*[slot + ahead for ahead in slots_ahead])).alias("slot"),
@@ -38,7 +39,7 @@ def find_retries(attempts: DataFrame, within: timedelta) -> DataFrame:
 
     declined_at, approved_at = F.col("declined_at"), F.col("approved_at")
     return (
-        lookup(side("approved", [0]), side("declined", [0, 1]), [*_SAME_PAYMENT, "slot"], "inner")
+        lookup(side(later, "approved", [0]), side(earlier, "declined", [0, 1]), [*_SAME_PAYMENT, "slot"], "inner")
         .where((approved_at > declined_at) & (approved_at <= declined_at + within))
         .where("declined_id != approved_id")
         .select("declined_id", "approved_id", *_SAME_PAYMENT, declined_at, approved_at)
@@ -53,14 +54,12 @@ def maintain_decline_retries(
     attempts = stream.select(*_ATTEMPT).where(present(*_ATTEMPT) & F.col("status").isin("declined", "approved"))
     log = warehouse.table(SILVER, "payment_attempts", Partitioning.by_day("timestamp"))
     retries = warehouse.table(GOLD, "decline_retries", Partitioning.by_month("declined_at"))
-    reach = math.ceil(within / timedelta(days=1))
 
     def apply(batch: Batch) -> None:
-        # Logging an attempt twice does no harm, as pairs are made distinct.
-        log.append(batch.rows.distinct())
-        days = log.partitioning.values_of(batch.rows)
-        around = {day + timedelta(offset) for day in days for offset in range(-reach, reach + 1)}
-        pairs = batch.store("pairs", find_retries(log.read(around), within))
+        new = batch.store("new", batch.rows.distinct())
+        related = rows_among(batch.log_and_read_around(log, within), new.select(*_SAME_PAYMENT).distinct())
+        found = find_retries(new, related, within).union(find_retries(related, new, within))
+        pairs = batch.store("pairs", found.distinct())
         retries.upsert(pairs, pairs.columns, within=retries.partitioning.values_of(pairs))
 
     drain(attempts, checkpoint, apply)

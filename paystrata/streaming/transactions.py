@@ -1,17 +1,18 @@
 """Keeping the trusted transactions and the fraud summary current from the raw stream.
 
-The tables are the only state, so no row is ever too late. A batch searches the stored ids and then reads and
-rewrites just the event days that it changes.
+The tables are the only state, so no row is ever too late. A batch searches the stored ids, rewrites just the event
+days that hold a row it replaces, and appends to all others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.entities import LINEAGE, TRANSACTIONS
+from paystrata.functions.logic import is_one_of
 from paystrata.operators.dedupe import latest
 from paystrata.plans.cleaning import clean_transactions
 from paystrata.plans.star import STAGED_TRANSACTIONS, with_merchant
-from paystrata.plans.summary import fraud_summary, summary_table
+from paystrata.plans.summary import SUMMARY_KEYS, combined_summary, fraud_summary, summary_table
 from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import SILVER, Warehouse
 from paystrata.streaming.batches import Batch, drain
@@ -31,7 +32,7 @@ def live_transactions_table(warehouse: Warehouse) -> Table:
 
 def upsert_transactions(batch: Batch, table: Table) -> DataFrame:
     """Keep the later of each id's stored and arriving rows. Returns the changes, as `Batch.revise` does."""
-    stored = table.matching(batch.rows.select(TRANSACTIONS.key))
+    stored = batch.stored_rows(table, TRANSACTIONS.key)
     as_delivered = stored.withColumn("channel", F.col(DELIVERED_CHANNEL)).select(*_DELIVERED_FIELDS)
     winners = latest(as_delivered.unionByName(batch.rows), [TRANSACTIONS.key])
     cleaned = clean_transactions(winners.withColumn(DELIVERED_CHANNEL, F.col("channel")))
@@ -46,17 +47,27 @@ def maintain_transactions(stream: DataFrame, warehouse: Warehouse, checkpoint: s
 
 
 def maintain_fraud_summary(stream: DataFrame, warehouse: Warehouse, checkpoint: str, merchants: DataFrame) -> Table:
-    """Do the work of `maintain_transactions`, and summarise again each day that a batch changed.
+    """Do the work of `maintain_transactions`, and bring the summary up to date with each batch's changes.
 
-    That includes the day a corrected payment moved away from, so its earlier contribution is withdrawn.
+    New payments are added to their groups' totals. Only a day that lost a row, and so was rewritten anyway, is
+    summarised again, because subtracting cannot undo a huge or infinite amount.
     """
     transactions, summary = live_transactions_table(warehouse), summary_table(warehouse, "live_fraud_summary")
+    by_day = transactions.partitioning
 
     def apply(batch: Batch) -> None:
         changes = upsert_transactions(batch, transactions)
-        payments = STAGED_TRANSACTIONS.apply(transactions.read(transactions.partitioning.values_of(changes)))
-        restated = batch.store("summary", fraud_summary(with_merchant(payments, merchants)))
-        summary.replace(changes.select(F.to_date("timestamp").alias("transaction_date")).distinct(), restated)
+        touched, restated = by_day.values_of(changes), by_day.values_of(changes.where("sign < 0"))
+        added = changes.where(_on_days("timestamp", touched - restated)).drop("sign")
+        payments = STAGED_TRANSACTIONS.apply(transactions.read(restated).unionByName(added))
+        fresh = fraud_summary(with_merchant(payments, merchants))
+        before = summary.create_if_absent(dict(fresh.dtypes)).read().where(_on_days("transaction_date", touched))
+        continued = before.where(_on_days("transaction_date", touched - restated))
+        batch.revise(summary, SUMMARY_KEYS, before, combined_summary(continued.unionByName(fresh)))
 
     drain(stream, checkpoint, apply)
     return summary
+
+
+def _on_days(time: str, days: set) -> Column:
+    return is_one_of(F.to_date(time), days)

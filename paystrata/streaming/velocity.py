@@ -1,4 +1,8 @@
-"""Alerts on bursts of payments, from Spark's own streaming deduplication and sliding windows."""
+"""Alerts on bursts of payments.
+
+Spark's streaming windows would have to keep every event in their state, or else drop late rows. Events are logged by
+day instead, and a batch counts again just the windows that its own events fall in.
+"""
 
 from datetime import timedelta
 
@@ -7,11 +11,13 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.logic import present
 from paystrata.functions.times import micros
+from paystrata.operators.membership import rows_among
 from paystrata.sources.table import Partitioning, Table
-from paystrata.sources.warehouse import GOLD, Warehouse
-from paystrata.streaming.batches import Batch, drain, state_on_disk
+from paystrata.sources.warehouse import GOLD, SILVER, Warehouse
+from paystrata.streaming.batches import Batch, drain
 
 _EVENT = ("transaction_id", "account_id", "timestamp")
+_ALERT = ["account_id", "window_start"]
 
 
 def maintain_velocity_alerts(
@@ -20,31 +26,25 @@ def maintain_velocity_alerts(
     checkpoint: str,
     min_events: int = 5,
     window: timedelta = timedelta(minutes=10),
-    max_lateness: timedelta | None = None,
 ) -> Table:
-    """Keep one alert per account and time window with at least `min_events` payments. Windows overlap by half.
-
-    By default no row is too late, and the state keeps every distinct event. `max_lateness` bounds the state with a
-    watermark, at the price of ignoring rows that come later than that.
-    """
+    """Keep one alert per account and time window with at least `min_events` payments. Windows overlap by half."""
+    log = warehouse.table(SILVER, "velocity_events", Partitioning.by_day("timestamp"))
     alerts = warehouse.table(GOLD, "velocity_alerts", Partitioning.by_month("window_start"))
-    events = stream.select(*_EVENT).where(present(*_EVENT))
-    if max_lateness is not None:
-        events = events.withWatermark("timestamp", _interval(max_lateness))
-    busy_windows = (
-        events.dropDuplicates()
-        .groupBy("account_id", F.window("timestamp", _interval(window), _interval(window / 2)))
-        .agg(F.count("*").alias("event_count"))
-        .where(F.col("event_count") >= min_events)
-        .selectExpr("account_id", "window.start AS window_start", "window.end AS window_end", "event_count")
-    )
 
-    def apply(batch: Batch) -> None:
-        updated = batch.store("updated", batch.rows)
-        alerts.upsert(updated, ["account_id", "window_start"], within=alerts.partitioning.values_of(updated))
+    def windowed(events: DataFrame) -> DataFrame:
+        spread = events.select(*_EVENT, F.window("timestamp", _interval(window), _interval(window / 2)))
+        return spread.selectExpr(*_EVENT, "window.start AS window_start", "window.end AS window_end")
 
-    with state_on_disk(warehouse.spark):
-        drain(busy_windows, checkpoint, apply, output_mode="update")
+    def apply(batch: Batch) -> None:
+        nearby = batch.log_and_read_around(log, window)
+        touched = batch.store("touched", windowed(batch.rows).select(*_ALERT).distinct())
+        counted = rows_among(windowed(nearby), touched).distinct().groupBy(*_ALERT, "window_end").agg(
+            F.count("*").alias("event_count")
+        )
+        busy = batch.store("busy", counted.where(F.col("event_count") >= min_events))
+        alerts.upsert(busy, _ALERT, within=alerts.partitioning.values_of(busy))
+
+    drain(stream.select(*_EVENT).where(present(*_EVENT)), checkpoint, apply)
     return alerts
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs give the same tables whatever the order of arrival, and wherever they are interrupted."""
 
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 
@@ -13,17 +14,18 @@ from paystrata.plans.star import Star
 from paystrata.risk.baselines import cent_baselines
 from paystrata.scratch import materialize
 from paystrata.sources.table import Table
-from paystrata.streaming import sql
+from paystrata.streaming import queries, sql
 from paystrata.streaming.accounts import maintain_account_history
-from paystrata.streaming.batches import Batch
+from paystrata.streaming.batches import Batch, drain
 from paystrata.streaming.learning import maintain_learning_scores, weights_table
 from paystrata.streaming.monitors import maintain_file_quality, maintain_risk_alerts
+from paystrata.streaming.replay import replay
 from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import DELIVERED_CHANNEL, live_transactions_table, maintain_fraud_summary
 from paystrata.streaming.velocity import maintain_velocity_alerts
 from tests.builders import NOON, at, delivered
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import area_under_curve, assert_matches_sql, assert_rows
 
 
 class Feed:
@@ -41,16 +43,17 @@ class Feed:
         return self.job(self.stream, self.warehouse, self.warehouse.folder("checkpoint")).read()
 
     def deliver_with_outage(self, rows):
-        """The job dies right after it first rewrites a table, so Spark runs the whole batch again."""
-        rewrite = Table.overwrite_partitions
+        """The job dies right after it first writes to its result, so Spark runs the whole batch again."""
+        write = Table._write_partitions
 
-        def rewrite_and_fail(table, rewritten):
-            rewrite(table, rewritten)
-            if not table.name.endswith("without_id"):
+        def write_and_fail(table, *arguments):
+            written = write(table, *arguments)
+            if not table.name.endswith(("without_id", "_rows", "_events", "_attempts")):
                 raise OSError("outage")
+            return written
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-            patch.setattr(Table, "overwrite_partitions", rewrite_and_fail)
+            patch.setattr(Table, "_write_partitions", write_and_fail)
             self.deliver(rows)
         return self.resume()
 
@@ -124,13 +127,49 @@ def test_a_late_snapshot_splits_a_version(spark, warehouse):
     assert_rows(history.select("status", "valid_from", "valid_to"), expected)
 
 
-def test_a_lateness_limit_ignores_only_what_exceeds_it(spark, warehouse):
-    def burst(day):
-        return delivered(spark, TRANSACTIONS, *[{"timestamp": at(days=day)}] * 5)
+def test_an_event_completes_its_burst_however_late(spark, warehouse):
+    feed, midnight = Feed(warehouse, maintain_velocity_alerts), at(hours=12)
+    early = [{"timestamp": midnight - timedelta(minutes=1)}] * 4
+    assert feed.deliver(delivered(spark, TRANSACTIONS, *early, {"timestamp": at(days=900)})).isEmpty()
+    alerts = feed.deliver(delivered(spark, TRANSACTIONS, early[0], {"timestamp": midnight}))
+    assert_rows(alerts, [("A", midnight - timedelta(minutes=5), midnight + timedelta(minutes=5), 5)])
 
-    feed = Feed(warehouse, maintain_velocity_alerts, max_lateness=timedelta(days=2))
-    assert feed.deliver(burst(0)).count() == 2
-    assert feed.deliver(burst(-1).union(burst(-3))).count() == 4
+
+def test_a_batch_of_new_ids_rewrites_no_stored_transaction(spark, warehouse):
+    feed = Feed(warehouse, maintain_fraud_summary, merchants=delivered(spark, MERCHANTS))
+    feed.deliver(delivered(spark, TRANSACTIONS, {"amount": 0.1}))
+    before = set(live_transactions_table(warehouse).read().inputFiles())
+    summary = feed.deliver(delivered(spark, TRANSACTIONS, {"transaction_id": "new", "amount": 0.2, "is_fraud": True}))
+    assert before < set(live_transactions_table(warehouse).read().inputFiles())
+    assert_rows(summary, [(NOON.date(), None, "mobile", 2, 0.3, 1, 0.2, 0.5)])
+
+
+@pytest.mark.parametrize("load_days", [[1] * 300, [0] * 60 + [1] * 240])
+def test_a_bulk_load_is_replayed_in_instalments(spark, warehouse, load_days):
+    rows, sizes = delivered(spark, TRANSACTIONS, *[{"ingested_at": at(days=day)} for day in load_days]), []
+    replay(
+        rows,
+        lambda stream: drain(stream, warehouse.folder("checkpoint"), lambda batch: sizes.append(batch.rows.count())),
+    )
+    assert sum(sizes) == 300 and sizes == pytest.approx([100] * 3, abs=25)
+
+
+def test_rows_without_an_account_id_are_set_aside_once(spark, warehouse):
+    Feed(warehouse, maintain_account_history).deliver_with_outage(delivered(spark, ACCOUNTS, {}, {"account_id": None}))
+    assert_rows(warehouse.read("silver", "live_accounts_without_id").select("account_id", "status"), [(None, "active")])
+
+
+def test_the_untrained_model_is_the_risk_rule(spark, warehouse):
+    feed = Feed(warehouse, maintain_learning_scores, merchants=delivered(spark, MERCHANTS))
+    scores = feed.deliver(delivered(spark, TRANSACTIONS, {}, {"amount": 900.0}))
+    assert_rows(scores.select("fraud_probability"), [(0.004 / 1.004,), (0.02 / 1.02,)])
+
+
+def test_the_refreshed_model_soon_replaces_the_prior_and_finds_fraud(spark, medium_data):
+    scores = queries.stream_fraud_model_refresh(spark, medium_data).where("is_fraud IS NOT NULL").collect()
+    versions = Counter(row.model_version for row in scores)
+    assert len(versions) == 5 and versions[0] < 0.03 * len(scores)
+    assert area_under_curve([(row.is_fraud, row.fraud_probability) for row in scores]) > 0.7
 
 
 def test_the_model_learns_from_earlier_batches_and_unlearns_corrected_labels(spark, warehouse):
