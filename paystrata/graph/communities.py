@@ -6,24 +6,31 @@ A whole side can therefore move at once without ever lowering it, and a merchant
 everyone into one community.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.graph.nodes import described, node_totals, node_type, payment_links
 from paystrata.operators.joins import lookup
 from paystrata.operators.running import numbered
+from paystrata.operators.stacking import stack
 from paystrata.scratch import Iterations, materialize
 
+# A change in modularity this small is the rounding error of its sum.
+_ROUNDING = 1e-12
+# The normal quantile of a 95% confidence interval.
+_Z = 1.96
 
-def ranked_communities(payments: DataFrame, max_sweeps: int = 8, min_gain: float = 0.005) -> DataFrame:
+
+def ranked_communities(payments: DataFrame) -> DataFrame:
     """One row per account and merchant, with its community's size, fraud rate and `fraud_rank`.
 
-    A community's payments are those of its accounts. Rank 1 has the highest fraud rate, and among equal rates the
-    most fraud. Sweeps stop when one raises the modularity by less than `min_gain`.
+    A community's payments are those of its accounts. Ranks go by `assured_fraud_rate`, the lower end of the rate's
+    confidence interval, so that a few unlucky payments do not put a tiny community first. Sweeps go on until the
+    modularity stops rising, and every community has both accounts and merchants.
     """
     links = materialize(payment_links(payments))
     nodes = materialize(node_totals(links))
-    members = _assign(links, nodes, max_sweeps, min_gain).join(nodes, "node")
+    members = _assign(links, nodes).join(nodes, "node")
     is_account = node_type("node") == "account"
     communities = (
         members.groupBy("community")
@@ -35,27 +42,41 @@ def ranked_communities(payments: DataFrame, max_sweeps: int = 8, min_gain: float
             F.sum(F.when(is_account, F.col("frauds")).otherwise(0)).alias("fraudulent_transactions"),
         )
         .withColumn("fraud_rate", F.try_divide("fraudulent_transactions", "transaction_count"))
+        .withColumn("assured_fraud_rate", _wilson_lower_bound(F.col("fraud_rate"), F.col("transaction_count")))
     )
-    order = [F.desc("fraud_rate"), F.desc("fraudulent_transactions"), "community_id"]
+    order = [F.desc("assured_fraud_rate"), F.desc("fraudulent_transactions"), "community_id"]
     ranked = numbered(communities, [], order, "fraud_rank")
     return lookup(members, ranked, ["community"]).select(*described(), *ranked.drop("community").columns)
 
 
-def _assign(links: DataFrame, nodes: DataFrame, max_sweeps: int, min_gain: float) -> DataFrame:
+def _wilson_lower_bound(rate: Column, trials: Column) -> Column:
+    """Written as a quotient, which is exactly 0 for a rate of 0."""
+    pull = _Z**2 / (2 * trials)
+    return rate**2 / (rate + pull + F.sqrt(2 * pull * rate * (1 - rate) + pull**2))
+
+
+def _assign(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Return each `node` with its `community`. Every merchant starts as a community of its own."""
     total = links.agg(F.sum("payments")).first()[0] or 1
     states = Iterations(links.sparkSession)
     merchants = nodes.where(node_type("node") == "merchant").selectExpr("node", "degree", "node AS community")
     modularity = 0.0
-    for sweep in range(1, max_sweeps + 1):
+    while True:
         accounts = states.store(_best_moves(links, nodes, "account", "merchant", merchants, total))
         moves = _best_moves(links, nodes, "merchant", "account", accounts, total)
         merchants, reached = states.store_and_measure(moves, F.coalesce(F.sum("surplus") / total, F.lit(0.0)))
-        if reached - modularity < min_gain or sweep == max_sweeps:
+        if reached - modularity < _ROUNDING:
             break
         modularity = reached
         merchants = states.store(_merge_pairs(links, accounts, merchants, total))
-    return accounts.unionByName(merchants).select("node", "community")
+    # On a tie, the last merchant may have left some accounts behind. They follow one of their merchants.
+    served = merchants.select("community").distinct()
+    stranded = lookup(accounts, served, ["community"], "left_anti").select(F.col("node").alias("account"))
+    rehoused = _best_moves(
+        lookup(links, stranded, ["account"], "left_semi"), nodes, "account", "merchant", merchants, total
+    )
+    placed = [lookup(accounts, served, ["community"], "left_semi"), rehoused, merchants]
+    return materialize(stack(placed).select("node", "community"))
 
 
 def _best_moves(

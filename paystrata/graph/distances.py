@@ -1,57 +1,99 @@
-"""Distances to the nearest of many sources, in few iterations even along long chains."""
+"""Distances to the nearest of many sources, in few iterations even along long chains.
+
+A plain breadth-first search needs one iteration per step. Here the leaves are first stripped, which turns most of a
+branching chain into plain stretches, and arcs then jump over those stretches by doubling. Only the junctions that
+remain are searched, and every other node takes its route from the junctions at the ends of its arcs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import lookup
-from paystrata.scratch import Iterations
+from paystrata.scratch import Iterations, materialize, new_folder
 
-# Arcs in a ring without a source or a junction would double for ever. No real path is this long.
-_LONGEST_ARC = 2**50
+_EXTENDED = "struct(route.distance + length AS distance, route.source AS source) AS route"
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node of undirected two-column `edges` that reaches a node in one-column `sources`, find the nearest.
 
     Returns `node`, `distance` in edges and `source`, the least of those at that distance. Edges must be distinct.
-
-    Each node holds one arc per neighbour, through which it learns the best route of the arc's target. A plain
-    breadth-first search would need one iteration per step of a chain. Here an arc also jumps over any target that
-    has just two neighbours and is no source, doubling its length in every iteration until it rests on a junction.
     """
     one, other = edges.columns
-    marked = sources.toDF("node").distinct().withColumn("is_source", F.lit(True))
-    directed = edges.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, first_step)")
-    states = Iterations(edges.sparkSession)
-    arcs, improved = states.store_and_measure(
-        lookup(directed, marked, ["node"]).selectExpr(
-            "node",
-            "is_source IS NOT NULL AS is_source",
-            "if(is_source, struct(0L AS distance, node AS source), null) AS route",
-            "struct(first_step, first_step AS target, node AS last_step, 1L AS length) AS arc",
-        ),
-        F.count("route"),
+    directed = materialize(
+        edges.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, target)", "1L AS length")
     )
-    while improved:
-        arcs, improved = states.store_and_measure(_relax_and_jump(arcs), F.count_if("improved"))
-    return arcs.where("route IS NOT NULL").groupBy("node").agg(F.min("route").alias("route")).select("node", "route.*")
+    starts = sources.toDF("node").distinct().join(directed.select("node").distinct(), "node")
+    leaves = _with_degree(directed, 1, starts)
+    inner = materialize(
+        lookup(lookup(directed, leaves, ["node"], "left_anti"), leaves.toDF("target"), ["target"], "left_anti")
+    )
+    arcs = _jump_to_junctions(inner, starts)
+    junctions = _search(arcs.where("NOT passes_through"), starts)
+    routes = materialize(junctions.unionByName(_best_routes(arcs.where("passes_through"), junctions)))
+    stripped = _best_routes(lookup(directed, leaves, ["node"], "left_semi"), routes)
+    return routes.unionByName(stripped).select("node", "route.*")
 
 
-def _relax_and_jump(arcs: DataFrame) -> DataFrame:
-    targets = arcs.groupBy(F.col("node").alias("target")).agg(
-        F.min("route").alias("target_route"),
-        ((F.count("*") == 2) & ~F.bool_or("is_source")).alias("passes_through"),
-        F.min("arc").alias("one_way"),
-        F.max("arc").alias("other_way"),
-    )
-    arc, known = F.col("arc"), F.col("target_route")
-    route = F.least("route", known.withField("distance", known["distance"] + arc["length"]))
-    onward = F.expr("if(one_way.first_step = arc.last_step, other_way, one_way)")
-    jumped = onward.withField("first_step", arc["first_step"]).withField("length", arc["length"] + onward["length"])
-    return lookup(arcs.withColumn("target", arc["target"]), targets, ["target"]).select(
-        "node",
-        "is_source",
-        route.alias("route"),
-        F.when(F.col("passes_through") & (arc["length"] < _LONGEST_ARC), jumped).otherwise(arc).alias("arc"),
-        (~route.eqNullSafe(F.col("route"))).alias("improved"),
+def _with_degree(arcs: DataFrame, degree: int, starts: DataFrame) -> DataFrame:
+    """The nodes with so many neighbours that are no source."""
+    return arcs.groupBy("node").count().where(F.col("count") == degree).select("node").join(starts, "node", "left_anti")
+
+
+def _offers(arcs: DataFrame, routes: DataFrame) -> DataFrame:
+    known = routes.select(F.col("node").alias("target"), "route")
+    return lookup(arcs.select("node", "target", "length"), known, ["target"], "inner").selectExpr("node", _EXTENDED)
+
+
+def _best_routes(arcs: DataFrame, routes: DataFrame) -> DataFrame:
+    return _offers(arcs, routes).groupBy("node").agg(F.min("route").alias("route"))
+
+
+def _jump_to_junctions(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Extend every arc over the nodes with just two neighbours, doubling its length until it rests on a junction.
+
+    An iteration that brings no arc to rest leaves only rings without a junction, which reach no source.
+    """
+    states, plain = Iterations(arcs.sparkSession), _with_degree(arcs, 2, starts)
+    marked = lookup(arcs, plain.withColumn("passes_through", F.lit(True)), ["node"])
+    marked = lookup(marked, plain.selectExpr("node AS target", "true AS moving"), ["target"]).fillna(False)
+    moving_before = None
+    arcs, moving = states.store_and_measure(
+        marked.selectExpr("*", "target AS first_step", "node AS last_step"), F.count_if("moving")
     )
+    while moving and moving != moving_before:
+        onward = arcs.where("passes_through").select(F.col("node").alias("target"), F.struct("*").alias("next"))
+        jumped = lookup(arcs.where("moving"), onward, ["target"], "inner", where=F.expr("next.first_step != last_step"))
+        ends = {name: F.col("next")[name] for name in ("target", "last_step", "moving")}
+        jumped = jumped.withColumns(ends | {"length": F.expr("length + next.length")}).drop("next")
+        moving_before = moving
+        arcs, moving = states.store_and_measure(arcs.where("NOT moving").unionByName(jumped), F.count_if("moving"))
+    return arcs.where("NOT moving")
+
+
+def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """The best `route` of each junction, by passing on only the routes that have just improved.
+
+    The state holds the arcs and the routes of the junctions that are still open, so it shrinks as the search goes on.
+    A route no longer than the shortest fresh one cannot improve any more: it is set aside, and its arcs are dropped.
+    """
+    spark = arcs.sparkSession
+    states, results = Iterations(spark), new_folder(spark, "routes")
+    arcs = arcs.select("node", "target", "length")
+    routes = starts.selectExpr("node", "struct(0L AS distance, node AS source) AS route", "true AS fresh")
+    shortest_fresh = F.min(F.when(F.col("fresh"), F.col("route.distance")))
+    while True:
+        state, bound = states.store_and_measure(arcs.unionByName(routes, allowMissingColumns=True), shortest_fresh)
+        arcs = state.where("route IS NULL").select(*arcs.columns)
+        routes = state.where("route IS NOT NULL").select(*routes.columns)
+        is_final = F.lit(True) if bound is None else F.col("route.distance") <= bound
+        settled = routes.where(is_final).drop("fresh")
+        settled.write.mode("append").parquet(results)
+        if bound is None:
+            return spark.read.schema(settled.schema).parquet(results)
+        arcs = lookup(arcs, settled.select("node"), ["node"], "left_anti")
+        offered = _offers(arcs, routes.where("fresh")).withColumn("fresh", F.lit(True))
+        candidates = routes.where(~is_final).withColumn("fresh", F.lit(False)).unionByName(offered)
+        routes = candidates.groupBy("node").agg(
+            F.min(F.struct("route", "fresh")).alias("best")
+        ).select("node", "best.*")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.logic import or_zero
 from paystrata.graph.components import connected_components
 from paystrata.graph.nodes import by_node, described, node_id, node_totals, node_type, payment_links
 from paystrata.operators.joins import lookup
+from paystrata.operators.membership import rows_among
 from paystrata.scratch import Iterations, materialize
 
 
@@ -34,19 +36,21 @@ def fraud_rings(payments: DataFrame, min_frauds: int = 2, min_accounts: int = 2)
 def dense_core(payments: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest part of the fraud network in which every node has at least `min_degree` neighbours.
 
-    Nodes with fewer are peeled off, accounts and merchants in turn, until none is left to peel.
+    Nodes with fewer are peeled off until none is left to peel. An iteration follows only the links of the nodes that
+    it peels and stores only the survivors' degrees. The links are rewritten each time the survivors have halved.
     """
-    links = materialize(payment_links(payments.where("is_fraud")).select("account", "merchant"))
-    states = Iterations(payments.sparkSession)
-    core, size, size_before = links, links.count(), None
-    while size and size != size_before:
-        for side in ("account", "merchant"):
-            core = lookup(core, core.groupBy(side).count().where(F.col("count") < min_degree), [side], "left_anti")
-        size_before = size
-        core, size = states.store_and_measure(core, F.count("*"))
-
-    def degrees(network: DataFrame, name: str) -> DataFrame:
-        return by_node(network).groupBy("node").agg(F.count("*").alias(name))
-
-    both = degrees(core, "core_degree").join(degrees(links, "full_degree"), "node")
-    return both.select(*described(), "core_degree", "full_degree")
+    arcs = materialize(by_node(payment_links(payments.where("is_fraud"))).select("node", "neighbour"))
+    states, is_loose = Iterations(payments.sparkSession), F.col("core_degree") < min_degree
+    nodes = arcs.groupBy("node").agg(F.count("*").alias("core_degree"), F.count("*").alias("full_degree"))
+    nodes, loose = states.store_and_measure(nodes, F.count_if(is_loose))
+    remaining = linked = nodes.count()
+    while loose:
+        if 2 * remaining <= linked:
+            arcs, linked = materialize(lookup(arcs, nodes, ["node"], "left_semi")), remaining
+        cut = rows_among(arcs, nodes.where(is_loose).select("node"))
+        losses = cut.groupBy(F.col("neighbour").alias("node")).count()
+        survivors = nodes.where(~is_loose).join(losses, "node", "left")
+        lowered = survivors.withColumn("core_degree", F.col("core_degree") - or_zero("count")).drop("count")
+        remaining -= loose
+        nodes, loose = states.store_and_measure(lowered, F.count_if(is_loose))
+    return nodes.select(*described(), "core_degree", "full_degree")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -12,6 +13,7 @@ from paystrata.graph.distances import nearest_sources
 from paystrata.graph.fraud_network import dense_core
 from paystrata.graph.identity import hops_to_sources, repeat_fraud_customers
 from paystrata.graph.propagation import propagate_risk
+from paystrata.graph.queries import payment_communities
 from paystrata.scratch import Iterations
 from tests.builders import delivered, frame, payments
 from tests.comparison import assert_rows
@@ -19,10 +21,16 @@ from tests.comparison import assert_rows
 
 @pytest.fixture
 def stored_states(monkeypatch):
-    """A list that grows by one with every iteration."""
-    states, store = [], Iterations.store
-    monkeypatch.setattr(Iterations, "store", lambda self, state: states.append(None) or store(self, state))
-    return states
+    """The number of rows that each iteration stores."""
+    sizes, store = [], Iterations.store
+
+    def store_and_count(self, state):
+        stored = store(self, state)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Iterations, "store", store_and_count)
+    return sizes
 
 
 def mixed_graph():
@@ -87,6 +95,30 @@ def test_nearest_sources_along_long_chains_take_few_iterations(spark, stored_sta
     assert len(stored_states) < 20
 
 
+def test_a_branching_chain_takes_few_iterations(spark, stored_states):
+    edges = [(n, n + 1) for n in range(100)] + [(n, 1000 + n) for n in range(1, 100, 2)]
+    found = nearest_sources(frame(spark, "one int, other int", edges), frame(spark, "id int", [(0,)]))
+    assert_rows(found, [(node, *route) for node, route in search(edges, [0]).items()])
+    assert len(stored_states) < 12
+
+
+def test_a_search_through_junctions_stores_less_and_less(spark, stored_states):
+    ladder = [(n, n + 2) for n in range(14)] + [(n, n + 1) for n in range(0, 16, 2)]
+    found = nearest_sources(frame(spark, "one int, other int", ladder), frame(spark, "id int", [(0,)]))
+    assert_rows(found, [(node, *route) for node, route in search(ladder, [0]).items()])
+    assert all(later < earlier for earlier, later in pairwise(stored_states[-7:]))
+
+
+def test_a_deep_peel_stores_less_and_less(spark, stored_states):
+    band = [(f"a{n}", f"m{n + step}", True) for n in range(8) for step in range(3)]
+    core = [(f"x{a}", f"y{m}", True) for a in range(3) for m in range(3)]
+    assert_rows(
+        dense_core(as_payments(spark, band + core)).select("node_id"),
+        [(f"{side}{n}",) for side in "xy" for n in range(3)],
+    )
+    assert len(stored_states) > 4 and all(later < earlier for earlier, later in pairwise(stored_states))
+
+
 def test_hops_count_links_between_customers(spark):
     contacts = [
         ("s2", "x@", "1"),
@@ -156,3 +188,16 @@ def test_planted_communities_are_found_despite_a_merchant_that_everyone_uses(spa
     assert len(members) == 3 * 28
     found = {(row.node_id.rstrip("0123456789"), row.fraud_rank, row.transaction_count) for row in members}
     assert found == {("north", 1, 320), ("south", 2, 320), ("east", 3, 320)}
+
+
+def test_a_single_unlucky_payment_does_not_rank_first(spark):
+    links = [("tiny", "stall", True)] + [("busy", "shop", number < 20) for number in range(50)]
+    ranks = ranked_communities(as_payments(spark, links)).where("node_type = 'account'")
+    assert_rows(ranks.select("node_id", "fraud_rate", "fraud_rank"), [("busy", 0.4, 1), ("tiny", 1.0, 2)])
+
+
+def test_every_community_has_accounts_and_merchants(spark, small_data):
+    members = payment_communities(spark, small_data).collect()
+    assert len({(row.node_type, row.node_id) for row in members}) == len(members)
+    assert all(row.community_accounts and row.community_merchants for row in members)
+    assert len({row.community_id for row in members}) == max(row.fraud_rank for row in members) > 1
