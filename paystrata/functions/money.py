@@ -1,5 +1,7 @@
 """Arithmetic on amounts that gives the same answer whatever the order of the rows."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,12 @@ _LARGEST_EXACT_AMOUNT = 2**53 / 100
 
 
 def cent_rounded(amount: Column) -> Column:
-    """An amount as an exact decimal with two places, halves away from zero. Null unless finite."""
-    return amount.try_cast("decimal(38,2)")
+    """An amount as an exact decimal with two places, halves away from zero. Null unless finite.
+
+    A finite amount that no decimal can hold fails the job, as leaving it out would falsify a total.
+    """
+    overflow = F.raise_error(F.concat(F.lit("Amount too large to hold in cents: "), amount.cast("string")))
+    return F.coalesce(amount.try_cast("decimal(38,2)"), F.when(F.abs(amount) < math.inf, overflow))
 
 
 def whole_cents(amount: Column) -> Column:

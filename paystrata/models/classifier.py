@@ -54,21 +54,22 @@ class FraudModel:
         log_odds = effects + self.fitted.stages[-1].intercept
         return features.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
 
-    def explain(self, features: DataFrame, min_probability: float = 0.1, reasons: int = 3) -> DataFrame:
-        """For each payment with a high probability, the features that raised it most, one row per reason.
+    def explain(self, features: DataFrame, min_probability: float = 0.1) -> DataFrame:
+        """For each payment with a high probability, one row per feature and one for the `intercept`, strongest first.
 
+        A payment's contributions add up to its log odds.
         `odds_factor` is how many times the feature multiplies the odds of an otherwise equal payment without it.
         """
+        terms = [(name, F.col(name), weight) for name, weight in self.weights.items()]
         effects = [
-            F.struct((F.col(name) * weight).alias("effect"), F.lit(name).alias("feature"), F.col(name).alias("value"))
-            for name, weight in self.weights.items()
+            F.struct((value * weight).alias("effect"), F.lit(name).alias("feature"), value.alias("value"))
+            for name, value, weight in [*terms, ("intercept", F.lit(1.0), self.fitted.stages[-1].intercept)]
         ]
-        strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, reasons)
+        strongest = F.sort_array(F.array(*effects), asc=False)
         return (
             self.score(features)
             .where(F.col("fraud_probability") >= min_probability)
             .select("transaction_id", "fraud_probability", F.posexplode(strongest).alias("place", "reason"))
-            .where("reason.effect > 0")
             .selectExpr(
                 "transaction_id",
                 "fraud_probability",

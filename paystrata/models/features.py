@@ -1,5 +1,7 @@
 """Features for the fraud models. Each is 0 for an unremarkable payment and never null."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,11 @@ from paystrata.risk.scoring import DEFAULT_RULE
 IDENTIFYING = ("transaction_id", "transaction_timestamp", "is_fraud")
 
 _TINY_AMOUNT = 5
-_LARGEST_LOG_AMOUNT = 25.0
 
 
 def log_amount(amount: Column) -> Column:
-    """The logarithm of one plus an amount's size, kept finite. Null stays null."""
-    return F.when(amount.isNotNull(), F.least(F.log1p(F.abs(amount)), F.lit(_LARGEST_LOG_AMOUNT)))
+    """The logarithm of one plus an amount's size. Null unless the amount is finite."""
+    return F.when(F.abs(amount) < math.inf, F.log1p(F.abs(amount)))
 
 
 def payment_flags() -> dict[str, Column]:

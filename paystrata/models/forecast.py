@@ -1,25 +1,28 @@
 """Forecasting daily transaction counts per merchant category.
 
 The total is forecast first, as it is the least noisy series, and then divided among the categories. Medians keep
-outages and sales days from bending the weekly rhythm or the trend, and every day has an equal say in the shares.
+outages and sales days from bending the weekly rhythm or the trend. Every earlier day is learned from, with a
+say that depends on its age and not on its volume.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import or_zero, present
 from paystrata.functions.times import each_day
 from paystrata.operators.joins import lookup
-from paystrata.plans.star import calendar
 from paystrata.scratch import materialize
 
+# The weight of the newest day. Weighted medians take whole numbers, and no day's is less than 1.
+_FULL_WEIGHT = 1 << 24
 
-def forecast_volume(fact: DataFrame, start: date, days: int = 14, training_weeks: int = 8) -> DataFrame:
+
+def forecast_volume(fact: DataFrame, start: date, days: int = 14, half_life_days: float = 28) -> DataFrame:
     """The `forecast_count` and `actual_count` per day from `start`, for each category seen before it.
 
-    Only the weeks before `start` are learned from.
+    All days before `start` are learned from, and a day's weight halves with every `half_life_days` of age.
     """
     day, weekday = F.col("day"), F.weekday("day").alias("weekday")
     counts = materialize(
@@ -27,14 +30,15 @@ def forecast_volume(fact: DataFrame, start: date, days: int = 14, training_weeks
         .groupBy("merchant_category", F.to_date("transaction_timestamp").alias("day"))
         .count()
     )
-    past, first = counts.where(day < start), start - timedelta(weeks=training_weeks)
+    past = counts.where(day < start)
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(2, F.datediff(day, F.lit(start)) / half_life_days)), F.lit(1))
     totals = past.groupBy("day").agg(F.sum("count").alias("total"))
-    shares = lookup(past, totals, ["day"]).withColumn("share", F.when(day >= first, F.col("count") / F.col("total")))
+    shares = lookup(past, totals, ["day"]).withColumn("share", weight * (F.col("count") / F.col("total")))
     by_category = shares.groupBy("merchant_category").agg(F.sum("share").alias("own"))
     by_both = shares.groupBy("merchant_category", weekday).agg(F.sum("share").alias("own_on_weekday"))
 
     grid = by_category.select("*", each_day(F.lit(start), F.lit(start + timedelta(days - 1))).alias("day"))
-    grid = lookup(grid.select("*", weekday), _weekly_rhythm(totals, first, start), ["weekday"])
+    grid = lookup(grid.select("*", weekday), _weekly_rhythm(totals, start, weight), ["weekday"])
     grid = lookup(grid, by_both, ["merchant_category", "weekday"], match_nulls=True)
     grid = lookup(grid, counts, ["merchant_category", "day"], match_nulls=True)
     # A category's share of a weekday is noisy and its overall share is blind to weekdays, so they are averaged.
@@ -49,36 +53,41 @@ def forecast_volume(fact: DataFrame, start: date, days: int = 14, training_weeks
     )
 
 
-def _weekly_rhythm(totals: DataFrame, first: date, start: date) -> DataFrame:
+def _weekly_rhythm(totals: DataFrame, start: date, weight: Column) -> DataFrame:
     """Per weekday its `typical` total, with the `level` of the trend at `start` and its `growth` per day.
 
-    The trend is the line through the medians of the earlier and the later half of the days. These windows hold one
-    row per training day.
+    The trend is the line through the weighted medians of the earlier and the later half of the weight. These windows
+    hold one row per training day.
     """
-    days = calendar(totals.sparkSession, first, start).select(F.col("date_day").alias("day"))
     series = (
-        days.where(F.col("day") >= totals.agg(F.min("day")).scalar())
+        totals.agg(F.min("day").alias("first"))
+        .select(each_day("first", F.lit(start - timedelta(1))).alias("day"))
         .join(totals, "day", "left")
         .select(
             F.weekday("day").alias("weekday"),
             F.datediff("day", F.lit(start)).alias("offset"),
             or_zero("total").alias("total"),
+            weight.alias("weight"),
         )
     )
-    everything = Window.partitionBy()
-    late = F.col("late")
+
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("weight"))
+
+    everything, late = Window.partitionBy(), F.col("late")
+    active = F.sum(F.when(F.col("total") > 0, F.col("weight")))
     halves = {
-        f"{half}_{name}": F.median(F.when(side, F.col(name))).over(everything)
+        f"{half}_{name}": median(F.when(side, F.col(name))).over(everything)
         for half, side in (("early", ~late), ("late", late))
         for name in ("offset", "ratio")
     }
     return (
-        series.withColumn("typical", F.median("total").over(Window.partitionBy("weekday")))
+        series.withColumn("typical", median(F.col("total")).over(Window.partitionBy("weekday")))
         .withColumn("ratio", F.try_divide("total", "typical"))
-        .withColumn("late", F.col("offset") >= F.avg("offset").over(everything))
-        .withColumns(halves | {"active_days": F.count_if(F.col("total") > 0).over(everything)})
+        .withColumn("late", F.col("offset") >= median(F.col("offset")).over(everything))
+        .withColumns(halves | {"active_days": active.over(everything)})
         .withColumn("growth", or_zero(F.expr("try_divide(late_ratio - early_ratio, late_offset - early_offset)")))
         .withColumn("level", F.expr("coalesce(late_ratio, 1) - growth * late_offset"))
         .groupBy("weekday", "typical", "level", "growth", "active_days")
-        .agg(F.count_if(F.col("total") > 0).alias("active_weekdays"))
+        .agg(active.alias("active_weekdays"))
     )

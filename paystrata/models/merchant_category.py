@@ -12,15 +12,16 @@ from paystrata.models.traits import CATEGORIES, amount_band, channel, hour, kind
 from paystrata.operators.joins import lookup
 from paystrata.scratch import materialize
 
-# A merchant teaches as much as this many payments at most, so that one giant cannot define its category.
-_MAX_INFLUENCE = 100
-
 # Weights are whole numbers of these units per payment, which makes subtracting them exact.
 _UNITS_PER_PAYMENT = 1000
 
 
-def predict_categories(payments: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The `declared_category`, if it is a known one, and `predicted_category` of every merchant with a payment."""
+def predict_categories(payments: DataFrame, merchants: DataFrame, max_influence: float = 100) -> DataFrame:
+    """The `declared_category`, if it is a known one, and `predicted_category` of every merchant with a payment.
+
+    All payments shape their merchant's profile. In the fit, a profile counts as `max_influence` payments at most, so
+    that one giant cannot define its category: 1 weighs all merchants alike, and infinity all payments.
+    """
     traits = (channel(), kind(), hour(), amount_band())
     vocabulary = sum(trait.size for trait in traits)
     declared = merchants.where(F.col("category").isin(*CATEGORIES)).selectExpr(
@@ -29,7 +30,7 @@ def predict_categories(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     observed = F.posexplode(F.array(*[trait.value for trait in traits])).alias("trait", "value")
     # A merchant has at most one row per word of the vocabulary.
     whole_merchant = Window.partitionBy("merchant_id")
-    influence = F.least(F.lit(1.0), _MAX_INFLUENCE * len(traits) / F.sum("count").over(whole_merchant))
+    influence = F.least(F.lit(1.0), max_influence * len(traits) / F.sum("count").over(whole_merchant))
     profiles = materialize(
         payments.where(present("merchant_id"))
         .select("merchant_id", observed)

@@ -34,10 +34,12 @@ def fraud_classifier(spark: SparkSession, data_dir: str, training_end: date = TR
     return warehouse.publish(GOLD, "fraud_probabilities", scores)
 
 
-def fraud_score_explanations(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
-    """The three features that did most to raise each high probability of the fraud classifier."""
+def fraud_score_explanations(
+    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END, min_probability: float = 0.1
+) -> DataFrame:
+    """What every feature contributed to each high probability of the fraud classifier, strongest first."""
     model, later = _train(Star.over(spark, data_dir), training_end)
-    return model.explain(later)
+    return model.explain(later, min_probability)
 
 
 def fit_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +63,10 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str, start: date = FORE
     return forecast_volume(Star.over(spark, data_dir).fact("merchant_id", "transaction_timestamp"), start)
 
 
-def merchant_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_category_model(spark: SparkSession, data_dir: str, max_influence: float = 100) -> DataFrame:
     """Each merchant's declared category beside the one that its payments suggest."""
     star = Star.over(spark, data_dir)
-    return predict_categories(star.payments(), star.merchants())
+    return predict_categories(star.payments(), star.merchants(), max_influence)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

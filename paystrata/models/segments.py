@@ -12,6 +12,7 @@ from paystrata.risk.scoring import DEFAULT_RULE
 from paystrata.scratch import materialize
 
 _MAX_RESTARTS = 10
+_MAX_ITERATIONS = 200
 
 
 def account_behaviour(payments: DataFrame) -> DataFrame:
@@ -50,11 +51,12 @@ def _standardized(features: DataFrame) -> list[Column]:
 
 
 def _cluster(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Cluster distinct weighted points, starting afresh in the rare case that a segment ends up empty."""
+    """Cluster distinct weighted points, starting afresh in the rare case that a search stalls or empties a segment."""
     attainable = min(segments, points.count())
-    search = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments, maxIter=200, tol=1e-3)
+    search = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments, tol=1e-3)
     for restart in range(_MAX_RESTARTS):
-        model = search.setSeed(seed + restart).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
-            break
-    return model
+        model = search.setParams(seed=seed + restart, maxIter=_MAX_ITERATIONS).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == attainable and model.summary.numIter < _MAX_ITERATIONS:
+            return model
+    raise RuntimeError(f"K-means did not converge on {attainable} segments in {_MAX_RESTARTS} starts")

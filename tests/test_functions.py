@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.functions.money import total, whole_cents
+from paystrata.functions.money import cent_rounded, total, whole_cents
 from paystrata.functions.parsing import field_count, parse
 from paystrata.functions.text import digits_only, flag_unexpected, normalized, proper_name
 from paystrata.functions.times import seconds_between
+from paystrata.models.features import log_amount
 from tests.builders import NOON, at, frame
 from tests.comparison import assert_rows, rows_of
 
@@ -69,3 +70,10 @@ def test_totals_are_exact_and_lose_no_amount(spark):
 def test_seconds_are_floored(spark):
     rows = frame(spark, "a timestamp, b timestamp", [(NOON, at(seconds=offset)) for offset in (1.9, 0, -0.1, -1)])
     assert_rows(rows.select(seconds_between("a", "b")), [(1,), (0,), (-1,), (-1,)])
+
+
+def test_no_finite_amount_is_clipped_or_left_out(spark):
+    assert_maps(spark, "double", F.round(log_amount(F.col("x"))), {-1e300: 691.0, math.inf: None, None: None})
+    assert_maps(spark, "double", cent_rounded(F.col("x")), {math.inf: None, None: None})
+    with pytest.raises(Exception, match="too large"):
+        assert_maps(spark, "double", cent_rounded(F.col("x")), {1e36: None})

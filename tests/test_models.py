@@ -74,9 +74,17 @@ def test_explanations_name_the_features_that_raise_the_odds(spark):
     model = FraudModel.train(features)
     reasons = model.explain(features).distinct()
     expected = [("0", 1, "strong"), ("1", 1, "weak"), ("2", 1, "strong"), ("2", 2, "weak")]
-    assert_rows(reasons.select("transaction_id", "reason_rank", "feature"), expected)
+    assert_rows(reasons.where("odds_factor > 1").select("transaction_id", "reason_rank", "feature"), expected)
     odds = {key: p / (1 - p) for key, p in rows_of(model.score(features).select("transaction_id", "fraud_probability"))}
-    assert reasons.where("transaction_id = '0'").first().odds_factor == pytest.approx(odds["0"] / odds["3"])
+    strongest = reasons.where("transaction_id = '0' AND reason_rank = 1").first()
+    assert strongest.odds_factor == pytest.approx(odds["0"] / odds["3"])
+
+
+def test_explanations_add_up_to_each_high_score(spark, small_data):
+    reasons = queries.fraud_score_explanations(spark, small_data, min_probability=0.03)
+    totals = rows_of(reasons.groupBy("transaction_id", "fraud_probability").sum("log_odds_contribution"))
+    assert 0.03 <= min(chance for _, chance, _ in totals) < 0.1
+    assert all(log_odds == pytest.approx(math.log(chance / (1 - chance))) for _, chance, log_odds in totals)
 
 
 @pytest.mark.parametrize("labels", [[None], [False] * 20, [True] * 20])
@@ -149,16 +157,35 @@ def test_forecast_follows_the_week_and_ignores_a_spike_and_the_future(spark):
         return 9 if day.weekday() == 5 else 3
 
     counts = {day: usual(at(days=day).date()) for day in range(-56, 0)} | {-10: 300, -20: 0, 0: 77}
-    rows = [(None, at(days=day)) for day, count in counts.items() for _ in range(count)] + [("gone", at(days=-99))]
+    rows = [(None, at(days=day)) for day, count in counts.items() for _ in range(count)]
     fact = frame(spark, "merchant_category string, transaction_timestamp timestamp", rows)
     days = [NOON.date() + timedelta(day) for day in range(7)]
     expected = [(None, day, 77 if day == days[0] else 0, float(usual(day))) for day in days]
-    assert_rows(forecast_volume(fact, days[0], days=7), expected + [("gone", day, 0, 0.0) for day in days])
+    assert_rows(forecast_volume(fact, days[0], days=7), expected)
+
+
+def test_forecast_learns_from_every_day_and_most_from_recent_ones(spark):
+    rows = [("old" if day < -70 else "new", at(days=day)) for day in range(-140, 0)] * 10 + [("stray", at(days=-9000))]
+    fact = frame(spark, "merchant_category string, transaction_timestamp timestamp", rows)
+    forecast = {row[0]: row[3] for row in rows_of(forecast_volume(fact, NOON.date(), days=1))}
+    assert 0 < forecast["stray"] < forecast["old"] < forecast["new"] and sum(forecast.values()) == pytest.approx(10)
+
+
+def test_an_unfinished_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("paystrata.models.signal_weights._MAX_NEWTON_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_log_odds([Row(payments=100, frauds=1)], [], prior={})
+    with pytest.raises(ValueError, match="misspelt"):
+        fit_log_odds([], ["signal"], prior={"misspelt": 1.0})
+    monkeypatch.setattr("paystrata.models.segments._MAX_RESTARTS", 1)
+    monkeypatch.setattr("paystrata.models.segments._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        behaviour_segments(payments(spark, *[{"account_id": str(n), "amount": n + 1.0} for n in range(50)]))
 
 
 def test_categories_are_predicted_without_the_merchants_own(spark, medium_data):
     star = Star.over(spark, medium_data)
-    verdicts = {row[0]: row[1:] for row in rows_of(predict_categories(star.payments(), star.merchants()))}
+    verdicts = {row[0]: row[1:] for row in rows_of(queries.merchant_category_model(spark, medium_data))}
     declared = [verdict for verdict in verdicts.values() if verdict[0]]
     assert np.mean([one == other for one, other in declared]) > 0.6
     assert all(predicted for _, predicted in verdicts.values())
