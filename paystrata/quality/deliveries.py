@@ -71,27 +71,28 @@ def lateness(delivered: DataFrame) -> DataFrame:
 
 
 def label_changes(delivered: DataFrame) -> DataFrame:
-    """How many fraud labels were added and withdrawn, by whole days between a payment's first and last delivery.
+    """How many fraud labels were added and withdrawn, by whole days from a payment's first delivery to the change.
 
-    It shows how long labels take to settle, and so how old a payment should be before a model trains on it. A load
-    counts as calling a payment fraudulent if any of its rows for that payment does.
+    `payments_settled` counts those whose label last changed on that day, or on day 0 if it never did. Together they
+    show how old a payment should be before a model trains on it. A load calls a payment fraudulent if any of its rows
+    for that payment does, and a redelivery with the same label changes nothing.
     """
-    tick, fraudulent = F.unix_micros("ingested_at"), holds(F.col("is_fraud")).alias("fraudulent")
-    at_first, at_last = F.col("at_first"), F.col("at_last")
+    life = Window.partitionBy(TRANSACTIONS.key).orderBy("ingested_at")
+    fraudulent, before = F.col("fraudulent"), F.col("before")
+    age = F.timestamp_diff("DAY", F.min("ingested_at").over(life), "ingested_at")
     return (
         delivered.where(present(TRANSACTIONS.key))
-        .groupBy(TRANSACTIONS.key)
+        .groupBy(TRANSACTIONS.key, "ingested_at")
+        .agg(F.bool_or(holds(F.col("is_fraud"))).alias("fraudulent"))
+        .withColumns({"before": F.lag(fraudulent).over(life), "days_after_delivery": age})
+        .where(~fraudulent.eqNullSafe(before))
+        .withColumn("is_final", F.isnull(F.lead(fraudulent).over(life)))
+        .groupBy("days_after_delivery")
         .agg(
-            F.timestamp_diff("DAY", F.min("ingested_at"), F.max("ingested_at")).alias("days_to_settle"),
-            F.max(F.struct(-tick, fraudulent))["fraudulent"].alias("at_first"),
-            F.max(F.struct(tick, fraudulent))["fraudulent"].alias("at_last"),
-        )
-        .groupBy("days_to_settle")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_if(at_last).alias("fraudulent_transactions"),
-            F.count_if(at_last & ~at_first).alias("labels_added"),
-            F.count_if(at_first & ~at_last).alias("labels_withdrawn"),
+            F.count_if(fraudulent & ~before).alias("labels_added"),
+            F.count_if(before & ~fraudulent).alias("labels_withdrawn"),
+            F.count_if("is_final").alias("payments_settled"),
+            F.count_if(F.col("is_final") & fraudulent).alias("settled_as_fraud"),
         )
     )
 

@@ -159,14 +159,16 @@ loads AS (
     SELECT transaction_id, ingested_at, count(*) FILTER (is_fraud) > 0 AS fraudulent
     FROM transaction_rows WHERE transaction_id IS NOT NULL GROUP BY 1, 2
 ),
-lives AS (
-    SELECT (epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) // 86400000000 AS days_to_settle,
-        arg_min(fraudulent, ingested_at) AS at_first, arg_max(fraudulent, ingested_at) AS at_last
-    FROM loads GROUP BY transaction_id
+changes AS (
+    SELECT *, lag(fraudulent) OVER life AS earlier,
+        (epoch_us(ingested_at) - epoch_us(min(ingested_at) OVER life)) // 86400000000 AS days_after_delivery
+    FROM loads WINDOW life AS (PARTITION BY transaction_id ORDER BY ingested_at)
+    QUALIFY fraudulent IS DISTINCT FROM earlier
 )
-SELECT days_to_settle, count(*) AS transaction_count, count(*) FILTER (at_last) AS fraudulent_transactions,
-    count(*) FILTER (at_last > at_first) AS labels_added, count(*) FILTER (at_last < at_first) AS labels_withdrawn
-FROM lives GROUP BY 1
+SELECT days_after_delivery, count(*) FILTER (fraudulent > earlier) AS labels_added,
+    count(*) FILTER (fraudulent < earlier) AS labels_withdrawn, count(*) FILTER (is_final) AS payments_settled,
+    count(*) FILTER (is_final AND fraudulent) AS settled_as_fraud
+FROM (SELECT *, ingested_at = max(ingested_at) OVER (PARTITION BY transaction_id) AS is_final FROM changes) GROUP BY 1
 """
 
 DAILY_VOLUME_ALERTS = f"""{WITH_TABLES},

@@ -1,9 +1,11 @@
 """Quality rules and audits on rows worked out by hand. The corrupted lines here are made up for the tests."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
-from paystrata.quality.deliveries import redeliveries, volume_alerts
+from paystrata.quality.deliveries import label_changes, redeliveries, volume_alerts
 from paystrata.quality.quarantine import split_lines
 from paystrata.quality.rules import failing_rows, rule_report
 from tests.builders import NOON, at, delivered, frame, payments
@@ -28,12 +30,12 @@ def test_reports_without_rows_or_rules(spark):
 
 def test_each_line_is_accepted_or_quarantined(spark):
     texts = [",".join(TRANSACTIONS.fields), "", 'T,,,,"1.5","a,b",,,TRUE']
-    texts += ["T,,,,x,,x,,x", "T,,,,,,x,,x", "T,,,,,,,,x", "T"]
+    texts += ["T,,,,x,,x,,x", "T,,,,,,x,,x", "T,,,,,,,,x", "T", "," * 21_000]
     lines = [("a.csv", number, text, NOON) for number, text in enumerate(texts, start=5)]
     schema = "source_file string, line_no bigint, line_text string, ingested_at timestamp"
     accepted, rejected = split_lines(frame(spark, schema, lines), TRANSACTIONS)
     assert_rows(accepted.select("line_no", "amount", "channel", "is_fraud"), [(7, 1.5, "a,b", True)])
-    reasons = [(8, "bad_amount"), (9, "bad_timestamp"), (10, "bad_is_fraud"), (11, "field_count")]
+    reasons = [(8, "bad_amount"), (9, "bad_timestamp"), (10, "bad_is_fraud"), (11, "field_count"), (12, "field_count")]
     assert_rows(rejected.select("line_no", "reason"), reasons)
 
 
@@ -59,3 +61,21 @@ def test_volume_alerts_need_more_than_a_factor_of_two(spark):
     rows = [{"timestamp": at(days=day)} for day, count in enumerate(counts) for _ in range(count)]
     alerts = volume_alerts(payments(spark, *rows)).where("expected_count = 4").select("transaction_count", "alert")
     assert_rows(alerts, [(0, "missing"), (1, "low"), (2, None), (8, None), (9, "high")])
+
+
+def test_each_change_of_label_is_dated_and_a_redelivery_is_none(spark):
+    lives = {
+        "resent": {0: False, 2: True, 30: True}, "flipped": {0: None, 3: True, 5: False}, "steady": {0: True, 9: True}
+    }
+    rows = [
+        {"transaction_id": name, "is_fraud": label, "ingested_at": at(days=day)}
+        for name, life in lives.items()
+        for day, label in life.items()
+    ]
+    expected = [(0, 0, 0, 1, 1), (2, 1, 0, 1, 1), (3, 1, 0, 0, 0), (5, 0, 1, 1, 0)]
+    assert_rows(label_changes(delivered(spark, TRANSACTIONS, *rows)), expected)
+
+
+def test_a_stored_report_tells_when_it_was_made(spark, warehouse):
+    stored = warehouse.publish("silver", "quality_report", rule_report(spark.range(1), {"any": "true"}))
+    assert abs(stored.first().generated_at - datetime.now()) < timedelta(minutes=5)
