@@ -12,16 +12,52 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.logic import any_of
 from paystrata.operators.joins import lookup
+from paystrata.scratch import materialize
 
 _BANDS_PER_DOUBLING = 8
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Return the keys, `value_count` and the median of the non-null values: the mean of the middle two if even."""
-    middle = {"_lower": F.expr("(value_count + 1) div 2"), "_upper": F.expr("value_count div 2 + 1")}
-    return _values_at_ranks(rows, keys, value, middle).select(
-        *keys, "value_count", (F.col("_lower") / 2 + F.col("_upper") / 2).alias(name)
+    return _halfway(_values_at_ranks(rows, keys, value, _middle_ranks()), name)
+
+
+def exact_median_before(rows: DataFrame, key: str, period: str, value: Column, name: str) -> DataFrame:
+    """Like `exact_median`, for each period of a key over the values of all its earlier periods. Neither is null.
+
+    A key's counts per band and period are few however many rows it has. They are added up to find each period's middle
+    bands, and only those bands' distinct values are fetched for it.
+    """
+    values = materialize(rows.groupBy(key, period, value.alias("_value")).count().withColumn("_band", _band("_value")))
+    cells, start = F.col("_cells"), F.expr("struct(0L AS reached, double(null) AS band)")
+
+    def count(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("long"), lambda total, cell: total + cell["count"])
+
+    def band_at(rank: Column) -> Column:
+        def advance(so_far: Column, cell: Column) -> Column:
+            further = F.struct((so_far.reached + cell["count"]).alias("reached"), cell["_band"].alias("band"))
+            return F.when(so_far.reached < rank, further).otherwise(so_far)
+
+        return F.aggregate(cells, start, advance)["band"]
+
+    wanted_bands = (
+        values.groupBy(key, "_band", period)
+        .agg(F.sum("count").alias("count"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("_band", period, "count"))).alias("_cells"))
+        .withColumn(period, F.explode(F.array_distinct(cells[period])))
+        .withColumn("_cells", F.filter(cells, lambda cell: cell["_band"].isNotNull() & (cell[period] < F.col(period))))
+        .withColumn("value_count", count(cells))
+        .withColumn("_band", F.explode(F.array_distinct(F.array(*map(band_at, _middle_ranks().values())))))
+        .withColumn("_below", count(F.filter(cells, lambda cell: cell["_band"] < F.col("_band"))))
+        .drop("_cells")
     )
+    is_earlier = F.col("_seen_in") < F.col(period)
+    fetched = lookup(
+        values.withColumnRenamed(period, "_seen_in"), wanted_bands, [key, "_band"], "inner", where=is_earlier
+    )
+    return _halfway(_pick(fetched, [key, period], F.sum("count"), _middle_ranks()), name)
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: Column, percents: Mapping[str, int]) -> DataFrame:
@@ -30,6 +66,14 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: Column, perce
     return _values_at_ranks(rows, keys, value, ranks)
 
 
+def _middle_ranks() -> dict[str, Column]:
+    return {"_lower": F.expr("(value_count + 1) div 2"), "_upper": F.expr("value_count div 2 + 1")}
+
+
+def _halfway(middles: DataFrame, name: str) -> DataFrame:
+    return middles.withColumn(name, F.col("_lower") / 2 + F.col("_upper") / 2).drop("_lower", "_upper")
+
+
 def _band(value: str) -> Column:
     """A number that never decreases as the value grows, and takes a bounded set of values."""
     return F.signum(value) * F.rint(F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
@@ -50,12 +94,16 @@ def _values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks:
         .where(any_of(rank.between(below + 1, below + rows_here) for rank in ranks.values()))
         .drop("count", "_digest")
     )
-    reached = below + F.sum(rows_here).over(Window.partitionBy(*keys, "_band").orderBy("_value"))
+    return _pick(lookup(values, wanted_bands, [*keys, "_band"], "inner", match_nulls=True), keys, F.count("*"), ranks)
+
+
+def _pick(fetched: DataFrame, keys: Sequence[str], uses: Column, ranks: Mapping[str, Column]) -> DataFrame:
+    """Sort the distinct values of the wanted bands, each counted by the aggregate `uses`, and pick the ranks."""
+    reached = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy("_value"))
     picks = [F.min(F.when(F.col("_reached") >= rank, F.col("_value"))).alias(name) for name, rank in ranks.items()]
     return (
-        lookup(values, wanted_bands, [*keys, "_band"], "inner", match_nulls=True)
-        .groupBy(*keys, "value_count", "_band", "_below", "_value")
-        .count()
+        fetched.groupBy(*keys, "value_count", "_band", "_below", "_value")
+        .agg(uses.alias("count"))
         .repartition(*keys)
         .withColumn("_reached", reached)
         .groupBy(*keys, "value_count")

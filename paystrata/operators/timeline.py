@@ -1,6 +1,6 @@
 """What happened to a key shortly before or after each of its events.
 
-Both operators work on instants: one row per key and distinct time. Windows are cut into blocks of time, so a task
+This works on instants: one row per key and distinct time. Windows are cut into blocks of time, so a task
 sees at most a few blocks' worth of one key's instants, however busy that key is.
 """
 
@@ -23,18 +23,21 @@ class Span(NamedTuple):
     end: timedelta
 
 
-def with_span_totals(instants: DataFrame, key: str, time: str, spans: Mapping[str, Span]) -> DataFrame:
-    """Add one sum per named span, 0 where the span is empty.
+def with_span_totals(
+    instants: DataFrame, key: str, time: str, spans: Mapping[str, Span], previous: str | None = None
+) -> DataFrame:
+    """Add one sum per named span, 0 where the span is empty, and optionally the time of the `previous` instant.
 
     Blocks are as long as the furthest reach, and each instant is lent to the neighbouring block that looks at it.
     A sum is the difference of two running totals, as a sliding frame would add up the whole span for every row.
+    The previous instant may lie any number of blocks back, so each block is also lent the last time before it.
     """
     reach_back = max(-micros(span.start) for span in spans.values())
     reach_ahead = max(micros(span.end) for span in spans.values())
     shifts = [0] + [shift for shift, reach in ((1, reach_back), (-1, reach_ahead)) if reach > 0]
     length = max(reach_back, reach_ahead, 1)
     tick = F.col("_tick")
-    block_start = tick - F.pmod(tick, F.lit(length)) + F.col("_shift").cast("long") * length
+    own_block = tick - F.pmod(tick, F.lit(length))
     block = Window.partitionBy(key, "_block").orderBy("_tick")
 
     def total_through(column: str, offset: int) -> Column:
@@ -44,26 +47,13 @@ def with_span_totals(instants: DataFrame, key: str, time: str, spans: Mapping[st
         name: total_through(span.column, micros(span.end)) - total_through(span.column, micros(span.start) - 1)
         for name, span in spans.items()
     }
-    return (
-        instants.select("*", F.unix_micros(time).alias("_tick"), F.explode(F.lit(shifts)).alias("_shift"))
-        .withColumn("_block", block_start)
-        .withColumns(totals)
-        .where(F.col("_shift") == 0)
-        .drop("_tick", "_shift", "_block")
-    )
-
-
-def with_previous_time(instants: DataFrame, key: str, time: str, name: str) -> DataFrame:
-    """Add the time of the key's previous instant, however long ago, or null for its first. Keys are not null."""
-    dated = instants.withColumn("_day", F.to_date(time))
-    earlier_days = (
-        dated.groupBy(key, "_day")
-        .agg(F.max(time).alias("_last"))
-        .select(key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_before_day"))
-    )
-    same_day = F.lag(time).over(Window.partitionBy(key, "_day").orderBy(time))
-    return (
-        dated.join(earlier_days, [key, "_day"])
-        .withColumn(name, F.coalesce(same_day, "_before_day"))
-        .drop("_day", "_before_day")
-    )
+    ticked = instants.withColumn("_tick", F.unix_micros(time))
+    blocks = ticked.withColumn("_shift", F.explode(F.lit(shifts)))
+    blocks = blocks.withColumn("_block", own_block + F.col("_shift").cast("long") * length)
+    if previous is not None:
+        last_before = F.lag("_tick").over(Window.partitionBy(key).orderBy("_block"))
+        lent = ticked.groupBy(key, own_block.alias("_block")).agg(F.max(tick).alias("_tick"))
+        lent = lent.withColumn("_tick", last_before).where(tick.isNotNull())
+        blocks = blocks.unionByName(lent, allowMissingColumns=True)
+        totals[previous] = F.timestamp_micros(F.lag(tick).over(block))
+    return blocks.withColumns(totals).where(F.col("_shift") == 0).drop("_tick", "_shift", "_block")

@@ -10,7 +10,7 @@ from paystrata.functions.money import cent_total, whole_cents
 from paystrata.functions.times import TICK, seconds_between
 from paystrata.operators.joins import lookup
 from paystrata.operators.running import max_before, sum_before
-from paystrata.operators.timeline import Span, with_previous_time, with_span_totals
+from paystrata.operators.timeline import Span, with_span_totals
 
 _TIME = "transaction_timestamp"
 _IN_ORDER = [_TIME, "transaction_id"]
@@ -127,7 +127,7 @@ def find_reactivations(
     )
     spans = {"burst_count": Span("payments", timedelta(0), within), "burst_amount": Span("spent", timedelta(0), within)}
     return (
-        with_span_totals(with_previous_time(instants, "account_id", _TIME, "silent_since"), "account_id", _TIME, spans)
+        with_span_totals(instants, "account_id", _TIME, spans, previous="silent_since")
         .where((F.col(_TIME) >= F.col("silent_since") + silence) & (F.col("burst_count") >= min_payments))
         .select(
             "account_id",

@@ -10,6 +10,7 @@ from paystrata.plans.star import Star, with_merchant
 from paystrata.risk.baselines import typical_amounts, with_past_baseline
 from paystrata.risk.eligibility import activity, activity_weights, eligible_accounts
 from paystrata.risk.evaluation import review_queue, signal_lift, threshold_curve
+from paystrata.risk.known_fraud import known_fraud
 from paystrata.risk.patterns import (
     find_card_testing,
     find_common_points,
@@ -90,6 +91,11 @@ def account_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity_features(Star.over(spark, data_dir).payments())
 
 
+def known_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments and frauds each payment's account and merchant were known to have when it happened."""
+    return known_fraud(Star.over(spark, data_dir).raw.rows(TRANSACTIONS))
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases charged again under another id within two minutes."""
     return find_double_charges(Star.over(spark, data_dir).payments())

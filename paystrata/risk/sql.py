@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the risk jobs return, which the tests compare them with."""
 
-from paystrata.sources.sql import WITH_TABLES, cents
+from paystrata.entities import TRANSACTIONS
+from paystrata.sources.sql import WITH_TABLES, cents, latest_rows
 
 IN_CENTS = f"({cents('amount')} * 100)::DOUBLE"
 
@@ -153,3 +154,24 @@ SELECT merchant_id, count(DISTINCT account_id) AS visitor_count,
     victim_count / visitor_count AS victim_share
 FROM visits WHERE merchant_id IS NOT NULL GROUP BY 1 HAVING victim_count >= 3
 """
+
+
+def _known(party: str) -> str:
+    others = f"""
+        FROM versions v WHERE v.{party}_id = p.{party}_id AND v.transaction_id <> p.transaction_id
+            AND v.ingested_at <= p.timestamp AND p.timestamp < v.superseded_at
+    """
+    return f"""
+        (SELECT count(*) {others}) AS {party}_known_transactions,
+        (SELECT count(*) {others} AND v.is_fraud) AS {party}_known_frauds
+    """
+
+
+KNOWN_FRAUD_HISTORY = f"""{WITH_TABLES},
+versions AS (
+    SELECT *, lead(ingested_at, 1, 'infinity') OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS superseded_at
+    FROM ({latest_rows(TRANSACTIONS, "transaction_rows", per_snapshot=True)})
+)
+SELECT transaction_id, account_id, merchant_id, {_known("account")}, {_known("merchant")}
+FROM payments p WHERE transaction_id IS NOT NULL AND timestamp IS NOT NULL
+"""

@@ -9,7 +9,7 @@ from paystrata.functions.logic import holds, present
 from paystrata.functions.money import cent_total
 from paystrata.functions.times import TICK, seconds_between
 from paystrata.operators.joins import lookup
-from paystrata.operators.timeline import Span, with_previous_time, with_span_totals
+from paystrata.operators.timeline import Span, with_span_totals
 from paystrata.scratch import materialize
 
 _TIME = "transaction_timestamp"
@@ -35,8 +35,7 @@ def velocity_features(payments: DataFrame) -> DataFrame:
         cent_total(F.col("amount")).alias("spent"),
         F.count_if(F.col("status") == "declined").alias("declines"),
     )
-    linked = with_previous_time(instants, "account_id", _TIME, "previous")
-    activity = with_span_totals(linked, "account_id", _TIME, _SPANS)
+    activity = with_span_totals(instants, "account_id", _TIME, _SPANS, previous="previous")
     first_visits = events.groupBy("account_id", "merchant_id").agg(F.min(_TIME).alias("first_visit"))
     visits = lookup(events, first_visits, ["account_id", "merchant_id"])
     return lookup(visits, activity, ["account_id", _TIME]).select(

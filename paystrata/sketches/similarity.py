@@ -4,6 +4,9 @@ Candidates come from prefix filtering (Xiao et al., WWW 2008): with merchants or
 similar sets must share one of their first few. Popular merchants come last, so they bring in no candidates. A
 small bitmap of each set (Sandes et al., 2017) then rules out nearly all false candidates inside the join, and
 the rest are counted exactly. Neither filter can lose a pair, and no account's set is ever gathered in one row.
+
+Accounts with equal sets are searched as one. Where even a prefix merchant is crowded, small sets must also share a
+second merchant to become candidates.
 """
 
 from fractions import Fraction
@@ -21,6 +24,9 @@ _BITMAP_WORDS = [f"bits{index}" for index in range(4)]
 # The accounts that share one prefix merchant are compared in tiles of about this many, by different tasks.
 _TILE_SIZE = 2000
 
+# A set's keys of two merchants grow with the square of its size, so sets beyond this one keep to single merchants.
+_SMALL_SET = 64
+
 
 def similar_accounts(
     payments: DataFrame, threshold: Fraction = Fraction(7, 10), min_merchants: int = 8, tile_size: int = _TILE_SIZE
@@ -28,7 +34,29 @@ def similar_accounts(
     """Every pair of accounts, each with enough merchants, whose Jaccard `similarity` is at least `threshold`."""
     parties = ("account_id", "merchant_id")
     visits = materialize(payments.select(*parties).where(present(*parties)).distinct())
-    candidates = _candidate_pairs(_prefixes(visits, threshold, min_merchants), threshold, tile_size)
+    members = _equal_sets(visits, min_merchants)
+    leaders = members.where("account_id = leader")
+    pairs = _similar_sets(materialize(lookup(visits, leaders, ["account_id"], "left_semi")), threshold, tile_size)
+    within = members.where("account_id != leader").selectExpr("leader", "leader", "size", "1D").distinct()
+    pairs = pairs.union(within)
+    for side in ("a", "b"):
+        pairs = pairs.join(members.selectExpr(f"leader AS account_{side}", f"account_id AS {side}"), f"account_{side}")
+    return pairs.where("account_a != account_b OR a < b").selectExpr(
+        "least(a, b) AS account_a", "greatest(a, b) AS account_b", "shared_merchants", "similarity"
+    )
+
+
+def _equal_sets(visits: DataFrame, min_merchants: int) -> DataFrame:
+    """Each account with enough merchants, their number as `size`, and as `leader` the least account with that set."""
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "merchant_id")) for half in range(2)])
+    sets = visits.groupBy("account_id").agg(F.count("*").alias("size"), digest.alias("digest"))
+    sets = sets.where(F.col("size") >= min_merchants)
+    leaders = sets.groupBy("digest").agg(F.min("account_id").alias("leader"))
+    return materialize(lookup(sets, leaders, ["digest"]).drop("digest"))
+
+
+def _similar_sets(visits: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    candidates = _candidate_pairs(_keys(_prefixes(visits, threshold), threshold, tile_size), threshold, tile_size)
     of_first = lookup(visits.withColumnRenamed("account_id", "account_a"), candidates, ["account_a"], "inner")
     shared, union = F.col("shared_merchants"), F.col("total_size") - F.col("shared_merchants")
     return (
@@ -45,29 +73,52 @@ def _reaches(overlap: Column, total_size: Column, threshold: Fraction) -> Column
     return overlap * threshold.denominator >= (total_size - overlap) * threshold.numerator
 
 
-def _prefixes(visits: DataFrame, threshold: Fraction, min_merchants: int) -> DataFrame:
-    """Each account's rarest merchants, with its `size`, its bitmap and how many merchants are `left` from there."""
+def _prefixes(visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each account's prefix and the merchant after it, with its `size`, bitmap and how many are `left` from there."""
     bit = f"pmod(xxhash64(merchant_id), {64 * len(_BITMAP_WORDS)})"
     bitmap = [
         F.expr(f"bit_xor(if({bit} div 64 = {index}, shiftleft(1L, int({bit} % 64)), 0L))").alias(word)
         for index, word in enumerate(_BITMAP_WORDS)
     ]
-    sets = visits.groupBy("account_id").agg(F.count("*").alias("size"), *bitmap).where(F.col("size") >= min_merchants)
+    sets = visits.groupBy("account_id").agg(F.count("*").alias("size"), *bitmap)
     popularity = visits.groupBy("merchant_id").agg(F.count("*").alias("visitors"))
     rated = lookup(visits, popularity, ["merchant_id"])
     ordered = numbered(rated, ["account_id"], ["visitors", "merchant_id"], "place")
     return materialize(
         lookup(ordered.where("visitors > 1"), sets, ["account_id"], "inner")
         .withColumn("left", F.col("size") - F.col("place") + 1)
-        .where(F.col("left") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .where((F.col("left") + 1) * threshold.denominator >= F.col("size") * threshold.numerator)
         .select("merchant_id", F.struct("size", "account_id", "left", *_BITMAP_WORDS).alias("entry"))
     )
 
 
-def _candidate_pairs(prefixes: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
-    crowds = prefixes.groupBy("merchant_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiled = lookup(prefixes, crowds, ["merchant_id"]).select(
-        "merchant_id",
+def _keys(prefixes: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """The `key`s under which entries meet: a prefix merchant, or a crowded one together with a later merchant.
+
+    Two sets' second common merchant lies at most one place beyond their prefixes. Sets whose partners may be too
+    large for such keys, or so small that one merchant is enough, keep the single key too.
+    """
+    size, (numerator, denominator) = F.col("entry.size"), threshold.as_integer_ratio()
+    firsts = prefixes.where(F.col("entry.left") * denominator >= size * numerator)
+    firsts = lookup(firsts, firsts.groupBy("merchant_id").agg((F.count("*") > crowd).alias("crowded")), ["merchant_id"])
+    singles = firsts.where(~F.col("crowded") | (size > _SMALL_SET) | (size * numerator <= denominator))
+    may_meet_small = size * numerator <= _SMALL_SET * denominator
+    seconds = prefixes.where(may_meet_small).selectExpr(
+        "entry.account_id", "entry.left AS later", "merchant_id AS second"
+    )
+    crowded = firsts.where(F.col("crowded") & may_meet_small)
+    doubles = crowded.select("*", "entry.account_id").join(seconds, "account_id")
+    return materialize(
+        singles.select(F.xxhash64("merchant_id").alias("key"), "entry").union(
+            doubles.where("later < entry.left").select(F.xxhash64("merchant_id", "second"), "entry")
+        )
+    )
+
+
+def _candidate_pairs(keyed: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    crowds = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = lookup(keyed, crowds, ["key"]).select(
+        "key",
         F.pmod(F.xxhash64("entry.account_id"), "tiles").alias("own_tile"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("any_tile"),
         "entry",
@@ -79,9 +130,9 @@ def _candidate_pairs(prefixes: DataFrame, threshold: Fraction, tile_size: int) -
     most_overlap = F.least(a["left"], b["left"], F.shiftright(total_size - differing, 1))
     ids = (a["account_id"], b["account_id"])
     # The smaller set of a pair needs a larger part of itself in common, so a shorter prefix of it is enough.
-    smaller = tiled.toDF("merchant_id", "tile_a", "tile_b", "a").where(_reaches(a["left"], 2 * a["size"], threshold))
+    smaller = tiled.toDF("key", "tile_a", "tile_b", "a").where(_reaches(a["left"], 2 * a["size"], threshold))
     return (
-        smaller.join(tiled.toDF("merchant_id", "tile_b", "tile_a", "b"), ["merchant_id", "tile_a", "tile_b"])
+        smaller.join(tiled.toDF("key", "tile_b", "tile_a", "b"), ["key", "tile_a", "tile_b"])
         .where((a < b) & _reaches(most_overlap, total_size, threshold))
         .select(F.least(*ids).alias("account_a"), F.greatest(*ids).alias("account_b"), total_size.alias("total_size"))
         .distinct()

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from paystrata.functions.times import TICK
 from paystrata.operators.dedupe import latest
 from paystrata.operators.joins import lookup, lookup_as_of
-from paystrata.operators.quantiles import exact_median, exact_percentiles
+from paystrata.operators.membership import rows_among
+from paystrata.operators.quantiles import exact_median, exact_median_before, exact_percentiles
 from paystrata.operators.running import max_before, numbered, sum_before
 from paystrata.operators.sampling import sample_uniform, sample_weighted
-from paystrata.operators.timeline import Span, with_previous_time, with_span_totals
+from paystrata.operators.timeline import Span, with_span_totals
 from paystrata.operators.versioning import Versioning, open_versions
 from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
@@ -108,8 +109,9 @@ def test_timeline_looks_across_block_boundaries(spark):
         totals = [sum(v for k, t, v in data if k == key and s.start <= t - time <= s.end) for s in spans.values()]
         return key, time, value, max((t for k, t, _ in data if k == key and t < time), default=None), *totals
 
-    instants = with_previous_time(frame(spark, "key string, time timestamp, value int", data), "key", "time", "before")
-    assert_rows(with_span_totals(instants, "key", "time", spans), [expected(*row) for row in data])
+    instants = frame(spark, "key string, time timestamp, value int", data)
+    found = with_span_totals(instants, "key", "time", spans, previous="before")
+    assert_rows(found.select(*instants.columns, "before", *spans), [expected(*row) for row in data])
 
 
 def test_weighted_sample_is_exact_in_size_fair_and_repeatable(spark):
@@ -150,3 +152,27 @@ def test_versioning_tracks_changes_and_is_idempotent(spark, null_safe):
     merged = versioning.merge(open_versions(first, JANUARY), incoming, FEBRUARY)
     assert_rows(merged, expected)
     assert_rows(versioning.merge(merged, incoming, date(2024, 3, 1)), expected)
+
+
+def test_keys_of_different_types_match_as_in_a_plain_join(spark):
+    rows, other = frame(spark, "key int", [(1,), (2,)]), frame(spark, "key bigint, name string", [(1, "one")])
+    assert_rows(lookup(rows, other, ["key"]), [(1, "one"), (2, None)])
+
+
+def test_a_bloom_filter_loses_no_row(spark):
+    rows = spark.range(5000).selectExpr("nullif(int(id), 7) AS key")
+    keys = frame(spark, "key bigint", [(None,), (-1,), *zip(range(0, 5000, 50))])
+    assert_rows(rows_among(rows, keys, few=0), [(None,), *zip(range(0, 5000, 50))])
+
+
+def test_medians_of_earlier_periods(spark):
+    chance = random.Random(3)
+    values = [None, 0.0, -2.5, 10.0, 10.1, 10.2, 900.0]
+    data = [(chance.choice("abc"), chance.randrange(12), chance.choice(values)) for _ in range(120)]
+    past = {row[:2]: [v for k, p, v in data if k == row[0] and p < row[1] and v is not None] for row in data}
+    found = exact_median_before(
+        frame(spark, "key string, period int, value double", data), "key", "period", F.col("value"), "median"
+    )
+    assert_rows(
+        found, [(*group, len(earlier), statistics.median(earlier)) for group, earlier in past.items() if earlier]
+    )

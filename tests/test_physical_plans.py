@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.entities import TRANSACTIONS
+from paystrata.entities import MERCHANTS, TRANSACTIONS
 from paystrata.operators.joins import lookup
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.fact import fact_table
+from paystrata.plans.gold import enriched_since
 from paystrata.plans.queries import LAST_PUBLICATION
+from paystrata.plans.silver import publish_trusted
 from paystrata.plans.star import Star
 from paystrata.quality.rules import RAW_TABLE_RULES, rule_report
-from paystrata.risk.queries import fraud_risk_score
-from tests.builders import NOON, payments, settings
+from paystrata.risk.queries import account_velocity_features, fraud_risk_score
+from tests.builders import NOON, at, delivered, payments, settings
 from tests.comparison import plan_of
 
 
@@ -61,3 +63,17 @@ def test_all_rules_share_one_scan(spark, small_data):
 def test_reading_some_days_prunes_the_others(spark, warehouse):
     fact = fact_table(warehouse).overwrite(payments(spark, {}))
     assert re.search(r"PartitionFilters: \[.*partition_day", plan_of(fact.read([NOON.date(), None])))
+
+
+def test_an_incremental_gold_run_reads_only_the_last_days_of_silver(spark, warehouse):
+    publish_trusted(warehouse, TRANSACTIONS, delivered(spark, TRANSACTIONS, {}, {"timestamp": at(days=-1)}))
+    publish_trusted(warehouse, MERCHANTS, delivered(spark, MERCHANTS))
+    recent = enriched_since(warehouse, NOON)
+    assert recent.count() == 1 and re.search(r"PartitionFilters: \[.*partition_day", plan_of(recent))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_velocity_features_keep_to_their_shuffles(spark, small_data):
+    assert len(
+        re.findall(r"^\(\d+\) Exchange", plan_of(account_velocity_features(spark, small_data)), re.MULTILINE)
+    ) <= 9

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
+from paystrata.sketches import queries
 from paystrata.sketches.similarity import similar_accounts
 from paystrata.sketches.summaries import (
     active_accounts,
@@ -17,8 +18,9 @@ from paystrata.sketches.summaries import (
     daily_account_sketches,
     heavy_merchants,
 )
+from paystrata.sources.sql import WITH_TABLES
 from tests.builders import NOON, at, delivered, frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -86,6 +88,7 @@ def test_similar_accounts_equal_a_comparison_of_all_pairs(spark):
     chance = random.Random(9)
     sets = {f"a{number}": {0, *chance.sample(range(16), chance.randrange(5, 14))} for number in range(120)}
     sets |= {"big": set(range(1000)), "just": set(range(700)), "short": set(range(301, 1000)), "": sets["a1"]}
+    sets |= {f"border{size}": set(range(2000, 2000 + size)) for size in range(58, 100, 2)}
     rows = [(name, str(merchant)) for name, merchants in sets.items() for merchant in merchants]
     visits = frame(spark, "account_id string, merchant_id string", [*rows, *rows[:50], (None, "1"), ("a1", None)])
     expected = [
@@ -95,3 +98,26 @@ def test_similar_accounts_equal_a_comparison_of_all_pairs(spark):
     ]
     assert ("big", "just", 700, 0.7) in expected
     assert_rows(similar_accounts(visits, tile_size=10), expected)
+
+
+def test_estimates_over_the_stored_tables_are_near_exact_answers(spark, small_data):
+    def exact(statement):
+        return {row[:-1]: row[-1] for row in rows_of(run_sql(f"{WITH_TABLES} {statement} GROUP BY ALL", small_data))}
+
+    amounts = exact("SELECT account_id, list(amount) FROM payments WHERE account_id NOTNULL AND amount NOTNULL")
+    for *key, _, baseline in rows_of(queries.approx_account_baseline(spark, small_data)):
+        assert_rank(amounts.pop(tuple(key)), baseline, 0.5, 0.01)
+    amounts |= exact("SELECT merchant_category, channel, list(amount) FROM fact WHERE amount NOTNULL")
+    for *key, _, _, ninetieth, _ in rows_of(queries.approx_amount_quantiles(spark, small_data)):
+        assert_rank(amounts.pop(tuple(key)), ninetieth, 0.9, 0.01)
+    assert not amounts
+
+    active = exact(
+        "SELECT lower(trim(channel, ' ')), timestamp::DATE, count(DISTINCT account_id) FROM transaction_rows"
+    )
+    estimated = {row[:2]: row[2] for row in rows_of(queries.approx_active_accounts(spark, small_data))}
+    assert estimated == pytest.approx({key: count for key, count in active.items() if key[1] and count}, rel=0.05)
+
+    traffic = exact("SELECT date_trunc('month', timestamp)::DATE, merchant_id, count(*) FROM transaction_rows")
+    heavy = rows_of(queries.approx_heavy_merchants(spark, small_data))
+    assert heavy and all(abs(estimate - traffic[month, name]) <= total / 1000 for month, name, total, estimate in heavy)
