@@ -14,7 +14,7 @@ from paystrata.llm.mixing import mix_documents
 from paystrata.llm.pii import redact_personal_data
 from paystrata.llm.quality import keep_quality
 from paystrata.llm.simhash import drop_near_duplicates
-from paystrata.scratch import materialize
+from paystrata.scratch import Iterations, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder. Each result is stored as Parquet and read back by the next."""
-    docs = Corpus(spark, sf_dir).documents()
+    docs, results = Corpus(spark, sf_dir).documents(), Iterations(spark, compression="zstd")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), compression="zstd")
+        with scratch_scope(spark):
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
