@@ -120,7 +120,9 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 
 
 def _alphabet() -> np.ndarray:
-    symbols = np.array([_OTHER_LETTERS + point % 4 if chr(point).isalpha() else _GAP for point in range(1 << 16)], np.uint8)
+    symbols = np.array(
+        [_OTHER_LETTERS + point % 4 if chr(point).isalpha() else _GAP for point in range(1 << 16)], np.uint8
+    )
     symbols[list(string.ascii_lowercase.encode())] = range(1, _DIGIT)
     symbols[list(string.digits.encode())] = _DIGIT
     return symbols
@@ -167,7 +169,9 @@ def _lattice(points: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.nd
     stretched = repeated[places - 1] | repeated.take(places + 1, mode="clip")
     spacing = spacer[places] & in_word[places]
     as_written = SYMBOL_IN_WORD_COST * ((lookalikes[:, 0] > 0) & enclosed) + SPACER_KEPT_COST * spacing
-    dropped = np.select([spacing, repeated[places] & stretched, repeated[places]], [0, STRETCHING_COST, DOUBLING_COST], np.inf)
+    dropped = np.select(
+        [spacing, repeated[places] & stretched, repeated[places]], [0, STRETCHING_COST, DOUBLING_COST], np.inf
+    )
     readings = np.column_stack([points[places], np.full(len(places), _NOTHING, np.int32), lookalikes])
     costs = np.column_stack([as_written, dropped, np.where(lookalikes > 0, LOOKALIKE_COST, np.inf)])
     return places, readings, costs.astype(np.float32)

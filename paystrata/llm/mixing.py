@@ -27,7 +27,7 @@ _DRAWS = 1 << 53
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression on a text's hashed byte pairs. Without domains it has no model, and no text belongs anywhere."""
+    """Softmax regression on a text's hashed byte pairs. Without domains it has no model."""
 
     domains: tuple[str, ...]
     model: Softmax | None
@@ -98,7 +98,9 @@ def fit_mixture(
     if it lacks them all, documents keep the rate 1. Every step is one pass over the distinct posteriors of all
     documents. Descent ends once all targets are met within `tolerance` of the total, or the gradient vanishes.
     """
-    if min(weights.values(), default=0) < 0 or min(max_rate, tolerance, 1 if total_tokens is None else total_tokens) <= 0:
+    if min(weights.values(), default=0) < 0 or min(
+        max_rate, tolerance, 1 if total_tokens is None else total_tokens
+    ) <= 0:
         raise ValueError("Weights must not be negative; total_tokens, max_rate and tolerance must be positive")
     mixture = Mixture(classifier, max_rate)
     described = docs.select(_rated(mixture).alias("document")).select("document.*")
@@ -127,7 +129,9 @@ def rate_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
     """
     rated = with_fields(docs, _rated(mixture))
     domains = F.lit(list(mixture.classifier.domains)).cast("array<string>")
-    return rated.withColumns({"posteriors": F.map_from_arrays(domains, "posteriors"), "copies": _copies(F.col("rate"), seed)})
+    return rated.withColumns(
+        {"posteriors": F.map_from_arrays(domains, "posteriors"), "copies": _copies(F.col("rate"), seed)}
+    )
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

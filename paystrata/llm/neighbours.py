@@ -69,7 +69,9 @@ class NeighbourIndex:
 
         def tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
             block = F.pmod(F.xxhash64("vec_id", "embedding"), own_blocks).alias(own)
-            return rows.select("*", block, F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other)).groupBy(*_TILE)
+            return rows.select(
+                "*", block, F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other)
+            ).groupBy(*_TILE)
 
         def rank_tile(rows: pa.Table, asking: pa.Table) -> pa.Table:
             return _nearest(rows, asking, width, k)
@@ -114,7 +116,9 @@ def build_index(
 
 
 def _probes_needed(index: NeighbourIndex, trials: DataFrame, k: int, recall: float) -> int:
-    routes = trials.select(F.col("vec_id").alias("query_id"), _most_probable(index.router, index.probes).alias("routes"))
+    routes = trials.select(
+        F.col("vec_id").alias("query_id"), _most_probable(index.router, index.probes).alias("routes")
+    )
     # Both broadcasts are bounded by the number of trial queries.
     truth = index.search_exactly(trials, k).join(F.broadcast(routes), "query_id")
     depth = F.array_position("routes", F.col("partition"))

@@ -87,7 +87,9 @@ def _bucket_entries(members: DataFrame, level: list[Chain], fan_out: int) -> Dat
     return entered.withColumn("key", F.col("fingerprint").bitwiseAND(F.get(masks, "chain")))
 
 
-def _search_buckets(batches: Iterator[pa.RecordBatch], level: list[Chain], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _search_buckets(
+    batches: Iterator[pa.RecordBatch], level: list[Chain], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     prefixes = np.array([chain.prefixes for chain in level], np.uint64)
     for batch in batches:
         for part in slices_by_weight(np.diff(unnest(batch["members"])[0]), _MEMBERS_AT_ONCE):

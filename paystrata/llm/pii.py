@@ -140,7 +140,7 @@ RECOGNIZERS = BASE_RECOGNIZERS + (
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add `spans`, replacing any such column: `kind`, `start`, `end` and `score`, ordered by kind as listed, then start.
+    """Add `spans`, replacing any such column: `kind`, `start`, `end` and `score`, by kind as listed and then start.
 
     Positions count code points from 0, and the end is excluded. One recognizer's matches are the leftmost that do
     not overlap, and one that fails its check is not tried again in part. A span that is not certain needs a score
@@ -213,7 +213,9 @@ def _matches(text: Column, recognizer: Recognizer) -> Column:
         def span(end: Column, i: Column) -> Column:
             match = F.get(matches, i)
             around = F.concat_ws(
-                " ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARACTERS)), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARACTERS))
+                " ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARACTERS)), F.left(
+                    F.get(gaps, i + 1), F.lit(CONTEXT_CHARACTERS)
+                )
             )
             found = F.struct(
                 (end - F.length(match)).alias("start"),
@@ -230,7 +232,9 @@ def _matches(text: Column, recognizer: Recognizer) -> Column:
 
     return let(
         F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
-        lambda matches: F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda g: locate(matches, g))),
+        lambda matches: F.when(
+            F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda g: locate(matches, g))
+        ),
     )
 
 

@@ -59,7 +59,9 @@ def format_preferences(
     A null text is empty and a null role is the template's `missing_role`. Null is an id like any other. Turns are
     ordered by number, null first, then by role and text. Repeated rows count once, and other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", template, turns_per_row).union(_turns(rejected, "rejected", template, turns_per_row))
+    turns = _turns(chosen, "chosen", template, turns_per_row).union(
+        _turns(rejected, "rejected", template, turns_per_row)
+    )
     long_ones = materialize(turns.where("part > 0").select("conv_id").distinct())
     forks = materialize(
         _parts(lookup(turns, long_ones, ["conv_id"], "left_semi", match_nulls=True))
@@ -69,7 +71,9 @@ def format_preferences(
     )
     parts = lookup(_parts(turns), forks, ["conv_id"], match_nulls=True)
     alike = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.array_position(F.array_append(alike, False), False) - 1)
+    shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(
+        F.array_position(F.array_append(alike, False), False) - 1
+    )
     prefix = F.col("prompt_turns")
     rests = {side: F.slice(side, prefix + 1, F.size(side) - prefix) for side in SIDES}
     formatted = with_fields(parts, F.struct(shared.cast("int").alias("prompt_turns"))).select(
@@ -86,7 +90,9 @@ def format_preferences(
 def _turns(rows: DataFrame, side: str, template: ChatTemplate, turns_per_row: int) -> DataFrame:
     said = F.struct(F.coalesce("role", F.lit(template.missing_role)).alias("role"), text_or_empty().alias("text"))
     part = F.greatest(F.expr(f"turn div {turns_per_row}"), F.lit(0))
-    return rows.select("conv_id", part.alias("part"), F.lit(side).alias("side"), F.struct("turn", said.alias("said")).alias("entry"))
+    return rows.select(
+        "conv_id", part.alias("part"), F.lit(side).alias("side"), F.struct("turn", said.alias("said")).alias("entry")
+    )
 
 
 def _parts(turns: DataFrame) -> DataFrame:

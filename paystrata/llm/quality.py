@@ -106,7 +106,9 @@ def _content() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select("doc_id", _content().alias("content"), "lang", text_or_empty().alias("text"))
     measures = materialize(_measures(texts, _vocabularies(texts, rules)))
-    distances = [jensen_shannon(F.col(f"{of}_counts"), F.col(f"{of}_shares")).alias(f"{of}_distance") for of in ("class", "word")]
+    distances = [
+        jensen_shannon(F.col(f"{of}_counts"), F.col(f"{of}_shares")).alias(f"{of}_distance") for of in ("class", "word")
+    ]
     compared = lookup(measures, _references(measures, rules), ["reference_lang"], match_nulls=True)
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
@@ -127,7 +129,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def _vocabularies(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Per `lang`, the `candidates` for its documents' common words: its own, or for null the largest languages'."""
     used = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    top = top_per_group(used.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
+    top = top_per_group(
+        used.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], rules.common_words, "rank"
+    )
     vocabulary = F.struct("lang", F.sort_array(F.collect_list("word")).alias("words"))
     own = materialize(top.groupBy("lang").agg(vocabulary.alias("vocabulary"), F.sum("count").alias("uses")))
     largest = own.orderBy(F.desc("uses"), "lang").limit(rules.guessed_languages)

@@ -36,7 +36,9 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain posteriors, the rate that brings the domains to their weights, and the copies drawn."""
     corpus = Corpus(spark, data_dir)
     docs = corpus.documents()
-    posteriors = [F.coalesce(F.col("posteriors")[name], F.lit(0.0)).alias(f"p_{name}") for name in recipe.DOMAIN_WEIGHTS]
+    posteriors = [
+        F.coalesce(F.col("posteriors")[name], F.lit(0.0)).alias(f"p_{name}") for name in recipe.DOMAIN_WEIGHTS
+    ]
     rated = rate_documents(docs, recipe.training_mixture(docs, corpus.labels()))
     return rated.select("doc_id", "source", "n_tokens", "rate", "copies", *posteriors)
 
@@ -96,7 +98,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     The `law` names what is balanced. With bounded loads a key alone does not decide a shard, so none is foretold
     as `grown_shard` for a larger ring.
     """
-    stored = write_shards(Corpus(spark, data_dir).documents(), Ring(shards=8), f"{new_folder(spark, 'shards')}/documents")
+    stored = write_shards(
+        Corpus(spark, data_dir).documents(), Ring(shards=8), f"{new_folder(spark, 'shards')}/documents"
+    )
     return stored.select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),

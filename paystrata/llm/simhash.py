@@ -37,9 +37,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     is returned as often as it occurs. A row without an id links nothing, and its component is null.
     """
     printed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(printed.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    distinct = materialize(
+        printed.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    )
     components = connected_components(hamming_links(distinct, max_distance))
-    labels = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("least"))
+    labels = distinct.join(components, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("least")
+    )
     return lookup(printed, labels, ["fingerprint"]).select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("least")).alias("component_id")
     )

@@ -75,7 +75,9 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(fields, ["restored", "score", "predicted"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000
+) -> ToxicityModel:
     """Learn the character model from all texts, and the rest from at most `max_examples` rows of `labels`.
 
     `labels` has `doc_id` and `toxic`. Only 0 and 1 are labels, and copies of a text count once. The lexicon keeps the
@@ -106,7 +108,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A score depends on the whole `text` and on no other column, so ids may be null and repeated rows score alike.
     A null text, or one without letters, scores 0. No shuffle is needed.
     """
-    return with_fields(docs, text_function(model.score, "struct<restored: string, score: double, predicted: int>")("text"))
+    return with_fields(
+        docs, text_function(model.score, "struct<restored: string, score: double, predicted: int>")("text")
+    )
 
 
 def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
@@ -123,7 +127,9 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         .limit(max_terms)
         .toArrow()
     )
-    return Lexicon(table["term"].combine_chunks(), table["toxic"].to_numpy(), table["clean"].to_numpy(), toxic_total, clean_total)
+    return Lexicon(
+        table["term"].combine_chunks(), table["toxic"].to_numpy(), table["clean"].to_numpy(), toxic_total, clean_total
+    )
 
 
 def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
