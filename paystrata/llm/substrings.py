@@ -5,7 +5,7 @@ and only around those found in two documents does it go on to windows of twice t
 
 Below the full length, a candidate window is represented by just one of its shorter windows: the one with the least
 fingerprint. Equal windows choose alike, so nothing is missed, and neighbours mostly share their choice, so the first
-level shuffles one row for about twenty words. Full windows are compared by fingerprints of 128 bits.
+level shuffles one row for about twenty words. Full windows are compared by fingerprints of 96 bits.
 """
 
 from functools import partial
@@ -41,6 +41,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     The search starts at `window` halved `doublings` times, which changes its cost but not its result.
     """
     texts = _keyed(docs)
+    unnamed = docs.where("doc_id IS NULL").select("doc_id", "text")
     copies, windows = _search(texts, window, doublings)
     doomed = _shared(windows).where("doc_id > earliest").select(*_ROW, "first", "count")
     whole = copies.where("doc_id > earliest").select(*_ROW, F.lit(0).alias("first"), "count")
@@ -48,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
         partial(_cut, window=window),
         "struct<n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>, text: string>",
     )
-    marked = _with_runs(texts, doomed.unionByName(whole), "left")
+    marked = _with_runs(texts, doomed.unionByName(whole), "left").unionByName(unnamed, allowMissingColumns=True)
     return marked.select("doc_id", cut("text", "runs").alias("result")).select("doc_id", "result.*")
 
 
@@ -66,7 +67,9 @@ def longest_shared_windows(docs: DataFrame, window: int = 50, doublings: int = 2
     survivors, length = materialize(_shared(windows).select(*_ROW, *_WINDOW, starts)), window
     while not survivors.isEmpty():
         reached.append(survivors.select("doc_id", F.lit(length).cast("long").alias("length")))
-        second_halves = survivors.select(*_ROW, (F.col("start") - length).alias("start"), F.struct(*_WINDOW).alias("next"))
+        second_halves = survivors.select(
+            *_ROW, (F.col("start") - length).alias("start"), F.struct(*_WINDOW).alias("next")
+        )
         doubled = survivors.join(second_halves, [*_ROW, "start"]).select(
             *_ROW, "start", *[F.xxhash64(name, f"next.{name}").alias(name) for name in _WINDOW]
         )
@@ -75,7 +78,9 @@ def longest_shared_windows(docs: DataFrame, window: int = 50, doublings: int = 2
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
+    """The rows with an id. Every join starts from this very plan, or Spark could not reuse its shuffle."""
+    text = text_or_empty()
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.hash(text).alias("text_hash"), text.alias("text"))
 
 
 def _search(texts: DataFrame, window: int, doublings: int) -> tuple[DataFrame, DataFrame]:
@@ -88,8 +93,7 @@ def _search(texts: DataFrame, window: int, doublings: int) -> tuple[DataFrame, D
         raise ValueError("window must be positive and doublings must not be negative")
     shortest, *longer = sorted({-(-window // 2**halvings) for halvings in range(doublings + 1)})
     sketches = materialize(
-        texts.where("doc_id IS NOT NULL")
-        .select(*_ROW, F.unhex(F.md5("text")).alias("digest"), _windows(shortest, window).alias("windows"))
+        texts.select(*_ROW, F.unhex(F.md5("text")).alias("digest"), _windows(shortest, window).alias("windows"))
         .withColumn("count", F.expr("try_element_at(windows, -1).first + try_element_at(windows, -1).count"))
     ).where("count > 0")
     copies = materialize(_shared(sketches.drop("windows"), ["digest"]).drop("digest"))
@@ -109,13 +113,15 @@ def _shared(rows: DataFrame, keys: list[str] = _WINDOW) -> DataFrame:
 
 def _with_runs(texts: DataFrame, windows: DataFrame, how: str) -> DataFrame:
     """Give texts the `runs` of their windows: never more than they have words."""
-    runs = windows.groupBy(*_ROW).agg(F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("count")).alias("runs"))
+    runs = windows.groupBy(*_ROW).agg(
+        F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("count")).alias("runs")
+    )
     return lookup(texts, runs, _ROW, how, match_nulls=True)
 
 
 def _windows(length: int, window: int, *runs: str) -> Column:
     choose = partial(_representatives, length=length, window=window)
-    return text_function(choose, f"array<struct<fingerprint: long, check: long, {_RUN}>>")("text", *runs)
+    return text_function(choose, f"array<struct<fingerprint: long, check: int, {_RUN}>>")("text", *runs)
 
 
 def _representatives(texts: pa.Array, runs: pa.Array | None = None, *, length: int, window: int) -> pa.Array:
@@ -136,7 +142,12 @@ def _representatives(texts: pa.Array, runs: pa.Array | None = None, *, length: i
     cuts = np.flatnonzero(opens_run)
     heads, offsets = cuts[:-1], np.searchsorted(cuts, bounds)
     firsts = starts[heads] - words.offsets[owners_of(offsets)]
-    fields = [least[heads].view(np.int64), checks[heads].view(np.int64), firsts.astype(np.int32), np.diff(cuts).astype(np.int32)]
+    fields = [
+        least[heads].view(np.int64),
+        checks[heads].astype(np.int32),
+        firsts.astype(np.int32),
+        np.diff(cuts).astype(np.int32),
+    ]
     return nest(offsets, pa.StructArray.from_arrays(fields, [*_WINDOW, "first", "count"]))
 
 
