@@ -23,7 +23,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 HEAVIEST_WORDS = 4
 _FEATURES = HEAVIEST_WORDS + 1
 # A term's weight is its log odds ratio less this many standard errors, so that rare accidents weigh nothing.
-_CAUTION = 2.0
+_CAUTION = 1.5
 
 
 @dataclass(frozen=True)
