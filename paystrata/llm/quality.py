@@ -47,9 +47,10 @@ class Divergence:
 class QualityRules:
     """The limits that a document must keep, and how the references are learnt.
 
-    A language's `common_words` are those that most of its documents hold. Its reference gives each bin the median
-    share over the distinct histograms of its documents of `reference_min_words` or more, so that neither junk nor
-    a mass of copies shifts it. A language with fewer than `reference_min_documents` of those has no reference.
+    A language's `common_words` are the short ones, like articles and prepositions, that most of its documents hold.
+    Its reference gives each bin the median share over the distinct histograms of its documents of
+    `reference_min_words` or more, so that neither junk nor a mass of copies shifts it. A language with fewer than
+    `reference_min_documents` of those has no reference.
     """
 
     min_words: int = 10
@@ -57,6 +58,7 @@ class QualityRules:
     characters: Divergence = Divergence(max_distance=0.15, min_length=100, slack=20.0)
     words: Divergence = Divergence(max_distance=0.18, min_length=30, slack=6.0)
     common_words: int = 16
+    short_word_length: int = 5
     reference_min_words: int = 50
     reference_min_documents: int = 5
     guessed_languages: int = 8
@@ -105,7 +107,7 @@ def _content() -> Column:
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select("doc_id", _content().alias("content"), "lang", text_or_empty().alias("text"))
-    measures = materialize(_measures(texts, _vocabularies(texts, rules)))
+    measures = materialize(_measures(texts, _vocabularies(texts, rules), rules))
     distances = [
         jensen_shannon(F.col(f"{of}_counts"), F.col(f"{of}_shares")).alias(f"{of}_distance") for of in ("class", "word")
     ]
@@ -126,9 +128,13 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _short_words(rules: QualityRules) -> Column:
+    return F.regexp_extract_all("text", F.lit(rf"(?<!\S)\S{{1,{rules.short_word_length}}}+(?!\S)"), 0)
+
+
 def _vocabularies(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Per `lang`, the `candidates` for its documents' common words: its own, or for null the largest languages'."""
-    used = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+    used = texts.select("lang", F.explode(F.array_distinct(_short_words(rules))).alias("word"))
     top = top_per_group(
         used.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], rules.common_words, "rank"
     )
@@ -140,7 +146,7 @@ def _vocabularies(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return materialize(named.unionByName(guessed, allowMissingColumns=True))
 
 
-def _measures(texts: DataFrame, vocabularies: DataFrame) -> DataFrame:
+def _measures(texts: DataFrame, vocabularies: DataFrame, rules: QualityRules) -> DataFrame:
     text, words, unusual = F.col("text"), F.col("words"), F.col("unusual")
     rows = with_evaluated(lookup(texts, vocabularies, ["lang"], match_nulls=True), "words", words_of(text))
     # With plain letters struck out, the costlier patterns read only a small part of most texts.
@@ -156,7 +162,7 @@ def _measures(texts: DataFrame, vocabularies: DataFrame) -> DataFrame:
         duplicate_lines(text).alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
         F.array(*[F.regexp_count(unusual, F.lit(pattern)) for pattern in CHARACTER_CLASSES]).alias("marked"),
-        F.array_min(F.transform("candidates", lambda vocabulary: _word_histogram(words, vocabulary))).alias("best"),
+        let(_short_words(rules), lambda short: _best_histogram(short, F.size(words))).alias("best"),
     )
     small_letters = F.col("word_chars") - array_total(F.col("marked"), "int")
     return counted.select(
@@ -169,19 +175,17 @@ def _measures(texts: DataFrame, vocabularies: DataFrame) -> DataFrame:
     )
 
 
-def _word_histogram(words: Column, vocabulary: Column) -> Column:
-    """The number of `others` than the language's common words, the language, and the `uses` of each common word."""
+def _best_histogram(short: Column, size: Column) -> Column:
+    """For the candidate `lang` that leaves the fewest `others` among a text's words, the `uses` of each common one."""
 
-    def uses(short: Column) -> Column:
-        return F.transform(vocabulary.words, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+    def histogram(vocabulary: Column) -> Column:
+        def labelled(uses: Column) -> Column:
+            others = size - array_total(uses, "int")
+            return F.struct(others.alias("others"), vocabulary.lang.alias("lang"), uses.alias("uses"))
 
-    def histogram(counts: Column) -> Column:
-        others = F.size(words) - array_total(counts, "int")
-        return F.struct(others.alias("others"), vocabulary.lang.alias("lang"), counts.alias("uses"))
+        return let(F.transform(vocabulary.words, lambda w: F.size(short) - F.size(F.array_remove(short, w))), labelled)
 
-    longest = F.array_max(F.transform(vocabulary.words, lambda word: F.octet_length(word)))
-    short_words = let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
-    return let(let(short_words, uses), histogram)
+    return F.array_min(F.transform("candidates", histogram))
 
 
 def _references(measures: DataFrame, rules: QualityRules) -> DataFrame:
