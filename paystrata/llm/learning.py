@@ -54,18 +54,19 @@ def fit_softmax(features: np.ndarray, targets: np.ndarray, penalty: float, steps
 
     The features are whitened first, which bounds the curvature and so fixes a safe step size for any input.
     """
-    centre = features.mean(axis=0, dtype=np.float64)
+    centre = features.mean(axis=0)
     centred = features - centre
     variances, axes = np.linalg.eigh(centred.T @ centred / len(features))
     whitening = axes / np.sqrt(np.abs(variances) + (0.01 * variances.max() or 1.0))
-    inputs = np.column_stack([centred @ whitening, np.ones(len(features))]).astype(np.float32)
+    inputs = np.ones((len(features), len(centre) + 1), np.float32)
+    inputs[:, :-1] = centred @ whitening
     targets = targets.astype(np.float32)
     weights = ahead = np.zeros((inputs.shape[1], targets.shape[1]), np.float32)
     for step in range(steps):
         gradient = inputs.T @ (_normalised(inputs @ ahead) - targets) / len(inputs) + penalty * ahead
         weights, previous = ahead - gradient / (0.5 + penalty), weights
         ahead = weights + step / (step + 3) * (weights - previous)
-    slopes = whitening @ weights[:-1]
+    slopes = whitening.astype(np.float64) @ weights[:-1]
     return Softmax(slopes, weights[-1] - centre @ slopes)
 
 
