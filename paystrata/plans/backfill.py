@@ -36,7 +36,7 @@ def backfill_fact(stored: Table, fact: DataFrame, start: date, end: date) -> Tab
     was_in_range = stored.read([day for day in stored.partitions() if start <= day < end])
     ids = materialize(in_range.select(key).union(was_in_range.select(key)).distinct())
     loadable = rows_among(fact, ids).where(time.isNull() | (time <= F.lit(high_water_mark(stored))))
-    return stored.replace(ids, materialize(loadable))
+    return stored.replace(ids, materialize(loadable), at_once=True)
 
 
 def backfill_from_bronze(warehouse: Warehouse, start: date, end: date) -> DataFrame:

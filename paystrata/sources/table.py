@@ -175,12 +175,17 @@ class Table:
         """Add rows with distinct keys, in place of any stored rows with the same keys. See `replace`."""
         return self.replace(rows.select(*keys), rows, within)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, within: Collection | None = None) -> Self:
+    def replace(
+        self, scope: DataFrame, rows: DataFrame, within: Collection | None = None, at_once: bool = False
+    ) -> Self:
         """Delete the stored rows that equal a row of `scope` in its columns, null matching null, and add `rows`.
 
         Both arguments are evaluated repeatedly and must not be derived from this table, so materialize them first.
         The scope should be free of repeats. `within` names the only partitions that can hold a match, which saves
         searching the others. Repeating the call changes nothing as long as `rows` lie in the scope.
+
+        Partitions that lose no row are appended to in a second write. `at_once` rewrites them in the first instead,
+        for callers that could not work out the same change again after a failure between the two.
         """
         if not self.exists():
             return self.overwrite(rows)
@@ -194,7 +199,7 @@ class Table:
         def bound_for(partitions: Collection) -> DataFrame:
             return self.partitioning.label(rows).where(self.partitioning.among(partitions)).drop(*_PARTITION_COLUMNS)
 
-        if rewritten := matches.keys() - emptied:
+        if rewritten := (matches.keys() - emptied) | (filled if at_once else set()):
             kept = lookup(self.read(rewritten), scope, scope.columns, "left_anti", match_nulls=True)
             self.overwrite_partitions(kept.unionByName(bound_for(rewritten)))
         if extended := filled - rewritten:
