@@ -24,13 +24,19 @@ class Span(NamedTuple):
 
 
 def with_span_totals(
-    instants: DataFrame, key: str, time: str, spans: Mapping[str, Span], previous: str | None = None
+    instants: DataFrame,
+    key: str,
+    time: str,
+    spans: Mapping[str, Span],
+    previous: str | None = None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Add one sum per named span, 0 where the span is empty, and optionally the time of the `previous` instant.
 
     Blocks are as long as the furthest reach, and each instant is lent to the neighbouring block that looks at it.
     A sum is the difference of two running totals, as a sliding frame would add up the whole span for every row.
-    The previous instant may lie any number of blocks back, so each block is also lent the last time before it.
+    The previous instant may lie any number of blocks back, so each block is also lent the last time before it. Those
+    times are taken from `events`, if the rows behind the instants are at hand, which spares aggregating them twice.
     """
     reach_back = max(-micros(span.start) for span in spans.values())
     reach_ahead = max(micros(span.end) for span in spans.values())
@@ -52,7 +58,8 @@ def with_span_totals(
     blocks = blocks.withColumn("_block", own_block + F.col("_shift").cast("long") * length)
     if previous is not None:
         last_before = F.lag("_tick").over(Window.partitionBy(key).orderBy("_block"))
-        lent = ticked.groupBy(key, own_block.alias("_block")).agg(F.max(tick).alias("_tick"))
+        times = ticked if events is None else events.withColumn("_tick", F.unix_micros(time))
+        lent = times.groupBy(key, own_block.alias("_block")).agg(F.max(tick).alias("_tick"))
         lent = lent.withColumn("_tick", last_before).where(tick.isNotNull())
         blocks = blocks.unionByName(lent, allowMissingColumns=True)
         totals[previous] = F.timestamp_micros(F.lag(tick).over(block))

@@ -35,7 +35,7 @@ def velocity_features(payments: DataFrame) -> DataFrame:
         cent_total(F.col("amount")).alias("spent"),
         F.count_if(F.col("status") == "declined").alias("declines"),
     )
-    activity = with_span_totals(instants, "account_id", _TIME, _SPANS, previous="previous")
+    activity = with_span_totals(instants, "account_id", _TIME, _SPANS, previous="previous", events=events)
     first_visits = events.groupBy("account_id", "merchant_id").agg(F.min(_TIME).alias("first_visit"))
     visits = lookup(events, first_visits, ["account_id", "merchant_id"])
     return lookup(visits, activity, ["account_id", _TIME]).select(

@@ -74,6 +74,5 @@ def test_an_incremental_gold_run_reads_only_the_last_days_of_silver(spark, wareh
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_velocity_features_keep_to_their_shuffles(spark, small_data):
-    assert len(
-        re.findall(r"^\(\d+\) Exchange", plan_of(account_velocity_features(spark, small_data)), re.MULTILINE)
-    ) <= 9
+    plan = plan_of(account_velocity_features(spark, small_data))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 9
