@@ -1,17 +1,17 @@
 """Finding a batch's keys in a far larger table, without shuffling that table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import or_zero
 from paystrata.operators.joins import common_types, lookup
 
-# Below this many keys, Spark's own broadcast is the better filter.
-FEW_KEYS = 200_000
+# Below about this many keys Spark broadcasts them, which is the better filter.
+FEW_KEYS = 1_000_000
 
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
-# The filter never exceeds 32 MB. Beyond some twelve million keys it lets more rows through to the exact join.
+# The filter never exceeds 32 MB. Beyond some twelve million keys it lets more rows through.
 _MOST_WORDS = 1 << 22
 
 
@@ -22,14 +22,19 @@ def rows_among(rows: DataFrame, keys: DataFrame, few: int = FEW_KEYS) -> DataFra
     shuffled grows with the keys and not with the table.
     """
     size = keys.count()
-    if size >= few:
-        digest = F.xxhash64(*[F.col(name).cast(kind) for name, kind in common_types(rows, keys, keys.columns).items()])
-        rows = rows.where(_might_hold(keys, digest, min(size // _KEYS_PER_WORD + 1, _MOST_WORDS)))
-    return lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
+    candidates = rows if size < few else _bloom_filtered(rows, keys, size)
+    return lookup(candidates, keys, keys.columns, "left_semi", match_nulls=True)
 
 
-def _might_hold(keys: DataFrame, digest: Column, words: int) -> Column:
+def rows_possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `rows_among`, and all rows of a few other keys, without any join. `keys` may hold repeats."""
+    return _bloom_filtered(rows, keys, keys.count())
+
+
+def _bloom_filtered(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """A blocked Bloom filter: all bits of a key lie in one 64-bit word, so a test is a single look-up."""
+    digest = F.xxhash64(*[F.col(name).cast(kind) for name, kind in common_types(rows, keys, keys.columns).items()])
+    words = min(size // _KEYS_PER_WORD + 1, _MOST_WORDS)
     place = F.pmod(F.xxhash64(digest), F.lit(words))
     mask = F.lit(0).cast("long")
     for part in range(_BITS_PER_KEY):
@@ -38,4 +43,4 @@ def _might_hold(keys: DataFrame, digest: Column, words: int) -> Column:
     marked = keys.groupBy(place.alias("id")).agg(F.bit_or(mask).alias("word"))
     every_word = keys.sparkSession.range(words).join(marked, "id", "left")
     bitmap = every_word.agg(F.sort_array(F.collect_list(F.struct("id", or_zero("word").alias("word"))))["word"])
-    return F.get(bitmap.scalar(), place.cast("int")).bitwiseAND(mask) == mask
+    return rows.where(F.get(bitmap.scalar(), place.cast("int")).bitwiseAND(mask) == mask)

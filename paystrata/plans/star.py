@@ -11,9 +11,8 @@ from paystrata.entities import ACCOUNT_HISTORY_FIELDS, ACCOUNTS, CUSTOMERS, LINE
 from paystrata.functions.text import normalized
 from paystrata.operators.dedupe import latest
 from paystrata.operators.joins import lookup
-from paystrata.operators.membership import rows_among
+from paystrata.operators.membership import rows_possibly_among
 from paystrata.plans.cleaning import trusted
-from paystrata.scratch import materialize
 from paystrata.sources.raw import RawTables
 
 CALENDAR_START, CALENDAR_END = date(2023, 1, 1), date(2027, 1, 1)
@@ -120,13 +119,14 @@ class Star:
         return with_merchant(self.payments(*columns), self.merchants())
 
     def recent_fact(self, after: datetime | None) -> DataFrame:
-        """The fact rows of the transactions that any delivery dates after a time, or all rows for None.
+        """The fact rows after a time, or all rows for None.
 
-        Only those are deduplicated, though over all their deliveries, as a correction may move one back in time.
+        Only transactions that some delivery dates after it are deduplicated, though over all their deliveries, as a
+        correction may move one back in time.
         """
         if after is None:
             return self.fact()
-        delivered = self.raw.rows(TRANSACTIONS)
-        recent = materialize(delivered.where(F.col("timestamp") > F.lit(after)).select(TRANSACTIONS.key).distinct())
-        payments = STAGED_TRANSACTIONS.apply(trusted(TRANSACTIONS, rows_among(delivered, recent)))
-        return with_merchant(payments, self.merchants())
+        delivered, is_recent = self.raw.rows(TRANSACTIONS), F.col("timestamp") > F.lit(after)
+        recent = delivered.where(is_recent).select(TRANSACTIONS.key)
+        chosen = trusted(TRANSACTIONS, rows_possibly_among(delivered, recent)).where(is_recent)
+        return with_merchant(STAGED_TRANSACTIONS.apply(chosen), self.merchants())
