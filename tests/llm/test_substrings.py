@@ -1,13 +1,14 @@
 """Passage removal against a dictionary of all windows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.substrings import longest_shared_windows, remove_repeated_passages
-from tests.comparison import assert_rows, plan_of
+from tests.comparison import assert_rows
 from tests.llm.texts import digest, documents, prose, words
 
 
@@ -28,7 +29,9 @@ def test_stored_documents_with_one_shuffle_of_the_texts(spark, medium_data, stor
     expected = list(brute_force([(row["doc_id"], row["text"]) for row in stored_documents], 50))
     assert any(0 < removed < total for _, total, removed, _ in expected)
     assert_rows(result, [(*row[:3], digest(row[3])) for row in expected])
-    assert "ReusedExchange" in plan_of(result)
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#.*isnotnull\(doc_id", final_plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", final_plan)) == 2
 
 
 @pytest.mark.parametrize("window, doublings", [(9, 2), (12, 3), (1, 0)])
