@@ -49,7 +49,7 @@ def release_gold(warehouse: Warehouse, keys: Mapping[str, str] = TESTED_KEYS) ->
     entry = warehouse.spark.range(1, numPartitions=1).select(F.lit(attempt).alias("attempt_no"))
     attempts.append(entry)
     publish_views(warehouse)
-    build_gold(warehouse, _candidate(warehouse, attempt))
+    build_gold(warehouse, warehouse.release(attempt))
     if not _passes(warehouse, attempt, keys):
         return False
     open_release(warehouse, pending=attempt)
@@ -67,7 +67,7 @@ def open_release(warehouse: Warehouse, pending: int | None = None) -> None:
     selects: dict[str, list[str]] = {}
     for attempt in filter(None, [live_release(warehouse), pending]):
         guard = f" WHERE {attempt} = (SELECT max(attempt_no) FROM {releases.name})" if pending else ""
-        for name, table in gold_tables(_candidate(warehouse, attempt)).items():
+        for name, table in gold_tables(warehouse.release(attempt)).items():
             columns = ", ".join(f"`{column}`" for column in table.read().columns)
             selects.setdefault(name, []).append(f"SELECT {columns} FROM {table.name}{guard}")
     for name, alternatives in selects.items():
@@ -78,14 +78,10 @@ def _last(numbers: Table) -> int | None:
     return numbers.read().agg(F.max("attempt_no")).first()[0] if numbers.exists() else None
 
 
-def _candidate(warehouse: Warehouse, attempt: int) -> Warehouse:
-    return Warehouse(warehouse.spark, f"{warehouse.catalog}_release{attempt}", f"{warehouse.root}/releases/{attempt}")
-
-
 def _passes(warehouse: Warehouse, attempt: int, keys: Mapping[str, str]) -> bool:
     if not keys:
         return True
-    built = {name: _candidate(warehouse, attempt).read(GOLD, name) for name in keys}
+    built = {name: warehouse.release(attempt).read(GOLD, name) for name in keys}
 
     def store(table: Table, per_model: dict[str, DataFrame]) -> DataFrame:
         rows = stack_labelled(per_model, "model_name").select(F.lit(attempt).alias("attempt_no"), "*")

@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.files import qualified
+from paystrata.files import matches, qualified
 from paystrata.scratch import new_folder
 from paystrata.session import configure
 from paystrata.sources.table import Partitioning, Table
@@ -32,6 +32,15 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder, which lasts as long as the application."""
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", new_folder(spark, "warehouse"))
 
+    def release(self, attempt: int) -> "Warehouse":
+        """The warehouse in which an attempt at a tested release builds its gold tables."""
+        return Warehouse(self.spark, f"{self.catalog}_release{attempt}", f"{self.root}/releases/{attempt}")
+
+    def releases(self) -> list["Warehouse"]:
+        """The warehouses of all such attempts so far, published or not."""
+        folders = matches(self.spark, self.folder("releases", "[0-9]*"))
+        return [self.release(int(folder.rpartition("/")[2])) for folder in folders]
+
     def ensure_layer(self, layer: str) -> str:
         """Create a layer's database if absent, and return its name."""
         layer = _identifier(layer)

@@ -209,6 +209,11 @@ def test_readers_keep_the_last_release_through_failed_tests_and_writes(spark, wa
     open_release(later_session)
     assert seen() == seen(later_session) == [2, 1]
 
+    erased = erase_customers(warehouse, frame(spark, "customer_id string", [("C",)]))
+    assert_rows(erased.drop("table_name"), [("bronze", 1), ("silver", 1), ("gold", 3)])
+    open_release(warehouse)
+    assert_rows(warehouse.read(GOLD, "dim_customers").select("customer_id", "first_name"), [("C", None)])
+
 
 def test_calendar(spark):
     days = calendar(spark)

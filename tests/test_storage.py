@@ -70,7 +70,7 @@ def test_an_overwrite_that_dies_after_staging_is_finished_by_the_next_reader(spa
     table, write = warehouse.table(GOLD, "things").overwrite(spark.range(1)), Table._write_afresh
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
         patch.setattr(
-            Table, "_write_afresh", lambda self, rows: write(self, rows.where("raise_error('lost' || id) IS NULL"))
+            Table, "_write_afresh", lambda self, rows: write(self, rows.where("raise_error('lost' || value) IS NULL"))
         )
         table.overwrite(frame(spark, SCHEMA, STORED))
     assert_rows(reopened(warehouse).read(GOLD, "things"), STORED)
