@@ -12,7 +12,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.batches import offsets_of
@@ -75,18 +75,19 @@ class Ring:
 def assign_shards(docs: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
     """Add each row's `shard` and its `slot` there, gapless from 0. They replace input columns of the same names.
 
-    Null is a key like any other. Rows with equal keys are ordered by their `text`, and overflow like all rows, so a
-    hot key fills neither one shard nor one task. The result does not depend on the order or partitioning of the input.
+    No column but the `key` is needed, and null is a key like any other. Rows with equal keys are ordered by a hash of
+    all their columns, and overflow like all rows, so a hot key fills neither one shard nor one task. The result does
+    not depend on the order or partitioning of the input.
     """
-    position, tie, number = (spare_name(docs, stem) for stem in ("position", "tie", "number"))
-    order = [position, F.xxhash64("text"), tie]
+    position, content, tie, number = (spare_name(docs, stem) for stem in ("position", "content", "tie", "number"))
+    order = {position: F.xxhash64(key), content: _row_hash(docs), tie: F.monotonically_increasing_id()}
     # Range boundaries come from a sample, so the numbered rows are stored before they are used twice.
     on_ring = materialize(
-        docs.withColumns({position: F.xxhash64(key), tie: F.monotonically_increasing_id()})
+        docs.withColumns(order)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(number, F.monotonically_increasing_id())
-        .drop(tie),
+        .drop(content, tie),
         compression="zstd",
     )
     nodes = ring.nodes()[0]
@@ -120,3 +121,9 @@ def write_shards(docs: DataFrame, ring: Ring, path: str, key: str = "doc_id") ->
     assigned = assign_shards(docs, ring, key)
     assigned.write.parquet(path, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes no maps, so rows that hold one are hashed as text."""
+    row = F.struct("*")
+    return F.xxhash64(row.cast("string") if "map<" in rows.schema.simpleString() else row)

@@ -67,6 +67,17 @@ def test_a_hot_key_and_odd_rows_are_written_whole(spark, tmp_path, as_on_a_clust
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 8
 
 
+@pytest.mark.parametrize("payload", ["array(id, 1)", "map('en', id)"])
+def test_rows_without_text_are_placed_alike_in_any_order(spark, payload):
+    rows = spark.range(60).selectExpr("id % 3 AS doc_id", f"{payload} AS payload")
+    one, other = (
+        assign_shards(dealt, Ring(4)).selectExpr("string(payload)", "shard", "slot").collect()
+        for dealt in (rows, rows.repartition(5))
+    )
+    assert sorted(one) == sorted(other)
+    assert_balanced_and_gapless(one, 4)
+
+
 def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     assert_balanced_and_gapless(assign_shards(numbered(spark, 3), Ring(8)).collect(), 8)
     assert write_shards(documents(spark, []), Ring(8), str(tmp_path / "none")).isEmpty()
