@@ -76,14 +76,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - `reference_lang`: the `lang`, or if that is null, the large language whose common words the text uses most.
     - `class_distance` and `word_distance`, null for an empty histogram or a language without a reference.
     """
-    return _verdicts(docs, rules).drop("content")
+    return _verdicts(docs, F.col("doc_id"), rules).withColumnRenamed("carried", "doc_id")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, repeats included, with all their columns unchanged."""
-    rejected = materialize(_verdicts(docs, rules).where("NOT kept").select("doc_id", "content").distinct())
-    packed = docs.select("doc_id", _content().alias("content"), F.struct("*").alias("document"))
-    return lookup(packed, rejected, ["doc_id", "content"], "left_anti", match_nulls=True).select("document.*")
+    """The rows that `judge_quality` keeps, repeats included, with all their columns unchanged.
+
+    Each row is stored beside its measures, so no text is shuffled to meet its verdict.
+    """
+    return _verdicts(docs, F.struct("*"), rules).where("kept").select("carried.*")
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -100,14 +101,10 @@ def _as_shares(counts: Column) -> Column:
     return let(array_total(counts, "double"), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
-def _content() -> Column:
-    """Tells apart rows that share an id but not their verdict."""
-    return F.xxhash64(text_or_empty(), "lang")
-
-
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = docs.select("doc_id", _content().alias("content"), "lang", text_or_empty().alias("text"))
-    measures = materialize(_measures(texts, _vocabularies(texts, rules), rules))
+def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """Each row's measures and verdict, after whatever is `carried` along from it."""
+    texts = docs.select(carried.alias("carried"), "lang", text_or_empty().alias("text"))
+    measures = materialize(_measures(texts, _vocabularies(texts, rules), rules), compression="zstd")
     distances = [
         jensen_shannon(F.col(f"{of}_counts"), F.col(f"{of}_shares")).alias(f"{of}_distance") for of in ("class", "word")
     ]
@@ -117,14 +114,13 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     odd_characters = rules.characters.exceeded(F.col("class_distance"), array_total(F.col("class_counts")))
     odd_words = rules.words.exceeded(F.col("word_distance"), words)
     return with_fields(compared, F.struct(*distances)).select(
-        "doc_id",
+        "carried",
         *COUNTS,
         base_failed.alias("base_failed"),
         (~(base_failed | odd_characters | odd_words)).alias("kept"),
         "reference_lang",
         "class_distance",
         "word_distance",
-        "content",
     )
 
 
@@ -152,8 +148,7 @@ def _measures(texts: DataFrame, vocabularies: DataFrame, rules: QualityRules) ->
     # With plain letters struck out, the costlier patterns read only a small part of most texts.
     rows = with_evaluated(rows, "unusual", F.regexp_replace(F.concat_ws("", words), "[a-z]+", ""))
     counted = rows.select(
-        "doc_id",
-        "content",
+        "carried",
         "lang",
         F.length(text).alias("characters"),
         F.size(words).alias("n_words"),
@@ -166,8 +161,7 @@ def _measures(texts: DataFrame, vocabularies: DataFrame, rules: QualityRules) ->
     )
     small_letters = F.col("word_chars") - array_total(F.col("marked"), "int")
     return counted.select(
-        "doc_id",
-        "content",
+        "carried",
         *[F.col(name).cast("long") for name in COUNTS],
         F.coalesce("lang", "best.lang").alias("reference_lang"),
         F.concat("marked", F.array(small_letters, F.col("characters") - F.col("word_chars"))).alias("class_counts"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.quality import COUNTS, jensen_shannon, judge_quality, keep_quality
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.texts import documents, prose, words
 
 CLEAN = [(i, prose(i, 200, lang), lang) for i, lang in enumerate(["en", "de"] * 20)]
@@ -76,11 +76,15 @@ def test_each_histogram_and_each_guard_decides_a_case(spark):
 
 def test_filter_keeps_columns_and_tells_apart_rows_of_one_id(spark):
     rows = [*CLEAN, CLEAN[0], (0, None), (None, "short"), (None, prose(77, 100))]
-    docs = documents(spark, rows).withColumns({"content": F.lit(1), "document": F.lit(2), "a.b": F.lit(3)})
+    docs = documents(spark, rows).withColumns({name: F.lit(1) for name in ("content", "carried", "kept", "a.b")})
     kept = keep_quality(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text", "content"), [(*row[:2], 1) for row in [*CLEAN, CLEAN[0], rows[-1]]])
 
 
+def test_filter_shuffles_no_text(spark):
+    assert "hashpartitioning" not in plan_of(keep_quality(documents(spark, CLEAN)))
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
