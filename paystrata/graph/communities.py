@@ -13,7 +13,7 @@ from paystrata.graph.nodes import described, node_totals, node_type, payment_lin
 from paystrata.operators.joins import lookup
 from paystrata.operators.running import numbered
 from paystrata.operators.stacking import stack
-from paystrata.scratch import Iterations, materialize
+from paystrata.scratch import Iterations, materialize, scratch_scope
 
 # A change in modularity this small is the rounding error of its sum.
 _ROUNDING = 1e-12
@@ -68,7 +68,8 @@ def _assign(links: DataFrame, nodes: DataFrame) -> DataFrame:
         if reached - modularity < _ROUNDING:
             break
         modularity = reached
-        merchants = states.store(_merge_pairs(links, accounts, merchants, total))
+        with scratch_scope(links.sparkSession):
+            merchants = states.store(_merge(links, accounts, merchants, total))
     # On a tie, the last merchant may have left some accounts behind. They follow one of their merchants.
     served = merchants.select("community").distinct()
     stranded = lookup(accounts, served, ["community"], "left_anti").select(F.col("node").alias("account"))
@@ -99,11 +100,28 @@ def _best_moves(
     )
 
 
-def _merge_pairs(links: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
-    """Relabel the merchants so that communities merge where each is the other's most rewarding partner.
+def _merge(links: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
+    """Relabel the merchants so that whole communities join larger ones, which single moves cannot bring about.
 
-    Single moves cannot unite two halves of one true community. The pairs are disjoint, so all their gains add up.
+    A community that stays takes in many bidders at once, so the sweeps do not grow with their number. Newcomers also
+    meet each other, which costs at most their payments expected by chance. The best bidder is always admitted, and
+    any other if its gain covers that cost against all its rivals, so the modularity can only rise.
     """
+    bids = materialize(_bids(links, accounts, merchants, total))
+    bids = lookup(bids, bids.selectExpr("community AS partner"), ["partner"], "left_anti")
+    rivals = bids.groupBy("partner").agg(
+        F.sum("paid").alias("all_paid"),
+        F.sum("taken").alias("all_taken"),
+        F.max(F.struct("gain", "community"))["community"].alias("best_bidder"),
+    )
+    crowding = f"(paid * (all_taken - taken) + taken * (all_paid - paid)) / {total}"
+    admitted = lookup(bids, rivals, ["partner"]).where(f"community = best_bidder OR gain > {crowding}")
+    relabelled = lookup(merchants, admitted, ["community"])
+    return relabelled.select("node", "degree", F.coalesce("partner", "community").alias("community"))
+
+
+def _bids(links: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
+    """Each `community` whose most rewarding `partner` is larger, with the `gain` and its payments made and taken."""
     labelled = lookup(links, accounts.selectExpr("node AS account", "community AS payer"), ["account"])
     labelled = lookup(labelled, merchants.selectExpr("node AS merchant", "community AS payee"), ["merchant"])
     between = (
@@ -120,14 +138,11 @@ def _merge_pairs(links: DataFrame, accounts: DataFrame, merchants: DataFrame, to
     )
     between = lookup(between, volumes, ["community"])
     between = lookup(between, volumes.toDF("partner", "partner_paid", "partner_taken"), ["partner"])
-    mergers = (
-        between.withColumn("gain", F.expr(f"payments - (paid * partner_taken + partner_paid * taken) / {total}"))
-        .where("gain > 0")
-        .groupBy("community")
-        .agg(F.max(F.struct("gain", "partner"))["partner"].alias("partner"))
-        .groupBy(F.greatest("community", "partner").alias("community"), F.least("community", "partner").alias("into"))
-        .count()
-        .where("count = 2")
+    gain = F.expr(f"payments - (paid * partner_taken + partner_paid * taken) / {total}").alias("gain")
+    is_smaller = F.expr("(paid + taken, community) < (partner_paid + partner_taken, partner)").alias("is_smaller")
+    return (
+        between.groupBy("community", "paid", "taken")
+        .agg(F.max(F.struct(gain, "partner", is_smaller)).alias("best"))
+        .where("best.gain > 0 AND best.is_smaller")
+        .select("community", "paid", "taken", "best.gain", "best.partner")
     )
-    relabelled = lookup(merchants, mergers, ["community"])
-    return relabelled.select("node", "degree", F.coalesce("into", "community").alias("community"))

@@ -190,6 +190,15 @@ def test_planted_communities_are_found_despite_a_merchant_that_everyone_uses(spa
     assert found == {("north", 1, 320), ("south", 2, 320), ("east", 3, 320)}
 
 
+def test_a_hub_takes_in_its_satellites_at_once(spark, stored_states):
+    links = [("far", "away", False)] * 20_000 + [("hub", "mall", False)] * 200
+    for number in range(30):
+        links += [(f"owner{number}", shop, False) for shop in [f"kiosk{number}"] * 3 + ["mall"]]
+    members = ranked_communities(as_payments(spark, links))
+    assert_rows(members.select("community_accounts", "community_merchants").distinct(), [(1, 1), (31, 31)])
+    assert len(stored_states) <= 8
+
+
 def test_a_single_unlucky_payment_does_not_rank_first(spark):
     links = [("tiny", "stall", True)] + [("busy", "shop", number < 20) for number in range(50)]
     ranks = ranked_communities(as_payments(spark, links)).where("node_type = 'account'")
