@@ -24,6 +24,7 @@ from paystrata.scratch import materialize
 
 _TILE = ["partition", "row_block", "query_block"]
 _QUERIES_AT_ONCE = 256
+_EXAMPLES_PER_PARTITION = 10
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,8 @@ class NeighbourIndex:
 
         def tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
             block = F.pmod(F.xxhash64("vec_id", "embedding"), own_blocks).alias(own)
-            return rows.select(
-                "*", block, F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other)
-            ).groupBy(*_TILE)
+            opposite = F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other)
+            return rows.select("*", block, opposite).groupBy(*_TILE)
 
         def rank_tile(rows: pa.Table, asking: pa.Table) -> pa.Table:
             return _nearest(rows, asking, width, k)
@@ -97,17 +97,17 @@ def build_index(
 ) -> NeighbourIndex:
     """Learn partitions from at most `sample_size` vectors, and index every vector.
 
-    `partitions` defaults to the square root of the sample's size. How many a query must visit depends on the data, so
-    it is measured: `trial_queries` vectors are searched by brute force, and the index takes the fewest probes that
-    would have found `target_recall` of their `k` nearest.
+    `partitions` defaults to `partition_count`. How many a query must visit depends on the data, so it is measured:
+    `trial_queries` vectors are searched by brute force, and the index takes the fewest probes that would have found
+    `target_recall` of their `k` nearest.
     """
     finite = _finite(vectors)
     commonest = finite.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = commonest.width if commonest else 1
+    width, rows = commonest or (1, 0)
     usable = finite.where(F.size("embedding") == width)
     drawn = bounded_sample(usable, ["vec_id", "embedding"], sample_size).toArrow()
     sample = as_matrix(drawn["embedding"], width).astype(np.float64) if len(drawn) else np.ones((1, width))
-    parts = min(partitions or math.isqrt(len(sample)), len(sample))
+    parts = min(partitions or partition_count(rows, len(sample), block_rows), len(sample))
     router = learn_router(sample, parts)
     filed = materialize(usable.distinct().withColumn("partition", _most_probable(router, 1)[0]))
     index = NeighbourIndex(filed, router, _sizes(filed, parts), parts, block_rows)
@@ -115,6 +115,14 @@ def build_index(
     return replace(index, probes=_probes_needed(index, trials, k, target_recall))
 
 
+def partition_count(rows: int, examples: int, block_rows: int) -> int:
+    """One partition per block of rows, as far as the sample has ten `examples` to learn each from.
+
+    A small table still gets the square root of the sample's size.
+    """
+    return max(math.isqrt(examples), min(rows // block_rows, examples // _EXAMPLES_PER_PARTITION))
+
+
 def _probes_needed(index: NeighbourIndex, trials: DataFrame, k: int, recall: float) -> int:
     routes = trials.select(
         F.col("vec_id").alias("query_id"), _most_probable(index.router, index.probes).alias("routes")

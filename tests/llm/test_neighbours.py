@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import queries
-from paystrata.llm.neighbours import build_index
+from paystrata.llm.neighbours import build_index, partition_count
 from paystrata.llm.partitioning import balanced_partition, neighbour_graph
 from tests.comparison import assert_rows
 
@@ -48,6 +48,16 @@ def test_partitioning_cuts_fewer_links_and_stays_balanced():
     assert 90 <= np.bincount(labels).min() and np.bincount(labels).max() <= 111
 
 
+def test_partitions_grow_with_the_table_as_far_as_the_sample_allows():
+    assert [partition_count(rows, 10_000, 1000) for rows in (10_000, 400_000, 10**9)] == [100, 400, 1000]
+
+
+def test_many_small_partitions_keep_the_recall(spark):
+    rows = table(spark, list(enumerate(clustered(3000).tolist())))
+    index = build_index(rows, sample_size=900, block_rows=40, trial_queries=80)
+    assert len(index.sizes) == 75 and index.recall(rows.where("vec_id % 50 = 3")) >= 0.9
+
+
 def test_clusters_need_few_probes_and_rows_outside_the_sample_are_found(spark):
     vectors = dict(enumerate(clustered(3000).tolist()))
     rows = table(spark, list(vectors.items()))
