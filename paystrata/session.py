@@ -45,6 +45,11 @@ def local_session(cores: int | str = "*", memory: str = "4g", settings: dict[str
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One machine lists its own folders faster than it can start a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Iterative and incremental jobs repeat their plans. With one class loader and room, each is compiled once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("paystrata")
     return configure(builder.config(map=defaults | (settings or {})).getOrCreate())
