@@ -98,10 +98,10 @@ def fit_mixture(
     if it lacks them all, documents keep the rate 1. Every step is one pass over the distinct posteriors of all
     documents. Descent ends once all targets are met within `tolerance` of the total, or the gradient vanishes.
     """
-    if min(weights.values(), default=0) < 0 or min(
-        max_rate, tolerance, 1 if total_tokens is None else total_tokens
-    ) <= 0:
-        raise ValueError("Weights must not be negative; total_tokens, max_rate and tolerance must be positive")
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("Weights must not be negative")
+    if any(value is not None and value <= 0 for value in (total_tokens, max_rate, tolerance)):
+        raise ValueError("total_tokens, max_rate and tolerance must be positive")
     mixture = Mixture(classifier, max_rate)
     described = docs.select(_rated(mixture).alias("document")).select("document.*")
     cells = materialize(described.groupBy("posteriors").agg(F.sum("n_tokens").alias("tokens")))

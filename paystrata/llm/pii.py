@@ -211,12 +211,8 @@ def _matches(text: Column, recognizer: Recognizer) -> Column:
 
     def locate(matches: Column, gaps: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            match = F.get(matches, i)
-            around = F.concat_ws(
-                " ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARACTERS)), F.left(
-                    F.get(gaps, i + 1), F.lit(CONTEXT_CHARACTERS)
-                )
-            )
+            match, width = F.get(matches, i), F.lit(CONTEXT_CHARACTERS)
+            around = F.concat_ws(" ", F.right(F.get(gaps, i), width), F.left(F.get(gaps, i + 1), width))
             found = F.struct(
                 (end - F.length(match)).alias("start"),
                 (-F.length(match)).alias("shortness"),
