@@ -1,6 +1,6 @@
 """Formatting preference data: what two conversations share becomes the prompt, and the rest two masked completions.
 
-Everything here is a DataFrame expression, and the turns are shuffled once.
+Everything here is a DataFrame expression. The turns of all but oversized conversations are shuffled once.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.columns import let, running, text_or_empty, with_fields
 from paystrata.operators.joins import lookup
+from paystrata.operators.running import numbered
 from paystrata.scratch import materialize
 
 SIDES = ("chosen", "rejected")
@@ -53,23 +54,16 @@ def format_preferences(
       `end`: the texts of the trained role with their closing markers.
     - `trainable` tells whether both masks hold something. It is false for equal conversations and for a missing side.
 
-    A conversation gives one row, with `part` 0. Only turns numbered `turns_per_row` or more go on in further parts,
-    whose strings continue those before; both sides must number such turns alike. So no task gathers an endless one.
+    A conversation gives one row, with `part` 0. One with more than `turns_per_row` turns on a side goes on in further
+    parts, whose strings continue those before. Parts are cut by count, so no task gathers more than that, whatever
+    numbers the turns have and however many rows share an id.
 
     A null text is empty and a null role is the template's `missing_role`. Null is an id like any other. Turns are
     ordered by number, null first, then by role and text. Repeated rows count once, and other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", template, turns_per_row).union(
-        _turns(rejected, "rejected", template, turns_per_row)
-    )
-    long_ones = materialize(turns.where("part > 0").select("conv_id").distinct())
-    forks = materialize(
-        _parts(lookup(turns, long_ones, ["conv_id"], "left_semi", match_nulls=True))
-        .where("chosen != rejected")
-        .groupBy("conv_id")
-        .agg(F.min("part").alias("fork"))
-    )
-    parts = lookup(_parts(turns), forks, ["conv_id"], match_nulls=True)
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be positive")
+    parts = _parts(_turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template)), turns_per_row)
     alike = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(
         F.array_position(F.array_append(alike, False), False) - 1
@@ -87,17 +81,26 @@ def format_preferences(
     return formatted.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _turns(rows: DataFrame, side: str, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     said = F.struct(F.coalesce("role", F.lit(template.missing_role)).alias("role"), text_or_empty().alias("text"))
-    part = F.greatest(F.expr(f"turn div {turns_per_row}"), F.lit(0))
-    return rows.select(
-        "conv_id", part.alias("part"), F.lit(side).alias("side"), F.struct("turn", said.alias("said")).alias("entry")
-    )
+    return rows.select("conv_id", F.lit(side).alias("side"), F.struct("turn", said.alias("said")).alias("entry"))
+
+
+def _parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Both sides of each `part`, and for a conversation of several the `fork`: the first part in which they differ."""
+    sizes = turns.groupBy("conv_id").agg(F.greatest(*[F.count_if(F.col("side") == side) for side in SIDES]).alias("n"))
+    oversized = materialize(sizes.where(F.col("n") > turns_per_row).select("conv_id"))
+    short, long = (lookup(turns, oversized, ["conv_id"], how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    placed = numbered(long.distinct(), ["conv_id", "side"], ["entry"], "place")
+    cut = materialize(_gathered(placed, F.expr(f"(place - 1) div {turns_per_row}")))
+    forks = cut.where("chosen != rejected").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    whole = _gathered(short, F.lit(0).cast("long"))
+    return lookup(cut, forks, ["conv_id"], match_nulls=True).unionByName(whole, allowMissingColumns=True)
 
 
-def _parts(turns: DataFrame) -> DataFrame:
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
     ordered = [F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("entry"))))["said"] for side in SIDES]
-    return turns.groupBy("conv_id", "part").agg(*[turns.alias(side) for turns, side in zip(ordered, SIDES)])
+    return turns.groupBy("conv_id", part.alias("part")).agg(*[said.alias(side) for said, side in zip(ordered, SIDES)])
 
 
 def _render(turns: Column, template: ChatTemplate) -> Column:

@@ -60,6 +60,25 @@ def test_parts_add_up_to_the_whole(spark):
         assert [text for part in own for text in trained(part, "chosen")] == trained(whole, "chosen")
 
 
+def test_turn_numbers_only_give_the_order(spark):
+    chosen = [(1, 10_000, "user", "hi"), (1, 20_000, "assistant", "yes")]
+    rejected = [(1, -1, "user", "hi"), (1, 7, "assistant", "no")]
+    [row] = format_preferences(*[spark.createDataFrame(rows, SCHEMA) for rows in (chosen, rejected)]).collect()
+    assert (row.part, row.prompt, row.rejected) == (0, render([("user", "hi")]), render([("assistant", "no")]))
+
+
+def test_a_crowd_of_rows_without_id_or_number_is_cut_into_parts(spark):
+    said = [("assistant", f"{number:04}") for number in range(450)]
+    sides = [
+        spark.createDataFrame([(None, None, *turn) for turn in side * 2], SCHEMA)
+        for side in (said, said[:230] + said[240:])
+    ]
+    parts = sorted(format_preferences(*sides, turns_per_row=100).collect(), key=lambda row: row.part)
+    assert [part.prompt_turns for part in parts] == [100, 100, 30, 0, 0]
+    assert [len(part.chosen_mask) for part in parts] == [0, 0, 70, 100, 50]
+    assert "".join(part.rejected for part in parts) == render(said[240:])
+
+
 def test_odd_rows(spark):
     long = "x" * 500_000
     chosen = [
