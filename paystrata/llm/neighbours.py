@@ -3,6 +3,7 @@
 A classifier, learnt from a bounded sample, files every vector under one partition and sends each query to its most
 probable ones. There the query is ranked against the original vectors in double precision. Partitions and the queries
 sent to them are both cut into blocks, so no task holds more than one block of each, however many vectors are alike.
+A crowd of exact copies is indexed in full, but searched only as far as its ids can win a tie.
 
 Vectors come as `vec_id` and `embedding`. Those without an id take no part, nor do those that are null, empty or zero,
 hold a null or non-finite component, or have another length than most of the indexed ones.
@@ -19,17 +20,20 @@ from pyspark.sql import functions as F
 from paystrata.llm.batches import as_matrix, matrix_rows
 from paystrata.llm.learning import Softmax, bounded_sample
 from paystrata.llm.partitioning import learn_router
+from paystrata.operators.joins import lookup
 from paystrata.operators.ranking import top_per_group
 from paystrata.scratch import materialize
 
 _TILE = ["partition", "row_block", "query_block"]
 _QUERIES_AT_ONCE = 256
 _EXAMPLES_PER_PARTITION = 10
+# Fewer copies of a vector than this are cheaper to search than to set apart. No result depends on it.
+_CROWD = 64
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All usable vectors with their `partition`, the partitions' sizes, and how many of them a query visits."""
+    """All usable vectors with their `partition` and whether `in_crowd`, and how many partitions a query visits."""
 
     vectors: DataFrame
     router: Softmax
@@ -43,16 +47,19 @@ class NeighbourIndex:
         A query never finds the vector with its own id. Ties go to the smaller id. If the index holds fewer than `k`
         others, all are returned. Repeated rows count once, and an id with several vectors counts by its nearest.
         """
-        enough = int(np.searchsorted(np.cumsum(np.sort(self.sizes)), k + 1)) + 1
+        contenders = self._contenders(k)
+        sizes = _sizes(contenders, len(self.sizes))
+        enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
         routes = _most_probable(self.router, max(self.probes, enough))
         routed = materialize(self._usable(queries).withColumn("routes", routes))
         visits = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
-        return self._rank(self.vectors, self.sizes, visits, k)
+        return self._rank(contenders, sizes, visits, k)
 
     def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Like `search`, but against every vector, block by block."""
-        everything, visits = (rows.withColumn("partition", F.lit(0)) for rows in (self.vectors, self._usable(queries)))
-        return self._rank(everything, self.sizes.sum(keepdims=True), visits, k)
+        sides = self._contenders(k), self._usable(queries)
+        everything, visits = (rows.withColumn("partition", F.lit(0)) for rows in sides)
+        return self._rank(everything, _sizes(everything, 1), visits, k)
 
     def recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of the queries' true `k` nearest that `search` finds, or 1 if they have none."""
@@ -61,6 +68,11 @@ class NeighbourIndex:
         hits, wanted = compared.agg(F.count("found"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
+    def _contenders(self, k: int) -> DataFrame:
+        """The vectors that a query can find. Of equal ones, only the `k` least ids besides its own can be nearest."""
+        leading = top_per_group(self.vectors.where("in_crowd"), ["embedding"], ["vec_id"], k + 1, "copy")
+        return self.vectors.where("NOT in_crowd").unionByName(materialize(leading.drop("copy"))).drop("in_crowd")
+
     def _usable(self, queries: DataFrame) -> DataFrame:
         return _finite(queries).where(F.size("embedding") == len(self.router.weights))
 
@@ -109,7 +121,7 @@ def build_index(
     sample = as_matrix(drawn["embedding"], width).astype(np.float64) if len(drawn) else np.ones((1, width))
     parts = min(partitions or partition_count(rows, len(sample), block_rows), len(sample))
     router = learn_router(sample, parts)
-    filed = materialize(usable.distinct().withColumn("partition", _most_probable(router, 1)[0]))
+    filed = materialize(_marking_crowds(usable).distinct().withColumn("partition", _most_probable(router, 1)[0]))
     index = NeighbourIndex(filed, router, _sizes(filed, parts), parts, block_rows)
     trials = materialize(bounded_sample(filed.drop("partition"), ["vec_id", "embedding"], trial_queries, seed=1))
     return replace(index, probes=_probes_needed(index, trials, k, target_recall))
@@ -138,6 +150,13 @@ def _finite(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
+def _marking_crowds(vectors: DataFrame) -> DataFrame:
+    """Add `in_crowd`: whether a vector has many exact copies. They are counted by a hash, which keeps rows narrow."""
+    hashed = vectors.withColumn("digest", F.xxhash64("embedding"))
+    crowds = materialize(hashed.groupBy("digest").count().where(F.col("count") >= _CROWD))
+    return lookup(hashed, crowds, ["digest"]).select(*vectors.columns, F.col("count").isNotNull().alias("in_crowd"))
+
+
 def _sizes(rows: DataFrame, parts: int) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
     return np.array([counts.get(partition, 0) for partition in range(parts)])

@@ -73,6 +73,15 @@ def test_ties_among_many_copies_far_from_the_origin_go_to_the_smaller_id(spark):
     assert_rows(build_index(rows, block_rows=64).search(rows.where("vec_id < 4")), brute_force(vectors, range(4)))
 
 
+def test_a_crowd_of_copies_is_all_indexed_but_only_its_least_ids_are_searched(spark):
+    vectors = dict(enumerate(clustered(900).tolist())) | dict.fromkeys(range(0, 900, 3), [0.5] * 16)
+    rows = table(spark, list(vectors.items()))
+    index = build_index(rows, block_rows=200, trial_queries=20)
+    assert index.sizes.sum() == 900 and index._contenders(k=25).count() == 600 + 26
+    found = index.search_exactly(rows.where("vec_id % 75 < 2"), k=25)
+    assert_rows(found, brute_force(vectors, [i for i in vectors if i % 75 < 2], k=25))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {i: [float(i), 1.0] for i in range(6)}
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
