@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import lookup
-from paystrata.scratch import Iterations, materialize, new_folder
+from paystrata.operators.membership import rows_among
+from paystrata.scratch import Iterations, materialize, new_folder, scratch_scope
 
 _EXTENDED = "struct(route.distance + length AS distance, route.source AS source) AS route"
 
@@ -40,13 +41,10 @@ def _with_degree(arcs: DataFrame, degree: int, starts: DataFrame) -> DataFrame:
     return arcs.groupBy("node").count().where(F.col("count") == degree).select("node").join(starts, "node", "left_anti")
 
 
-def _offers(arcs: DataFrame, routes: DataFrame) -> DataFrame:
-    known = routes.select(F.col("node").alias("target"), "route")
-    return lookup(arcs.select("node", "target", "length"), known, ["target"], "inner").selectExpr("node", _EXTENDED)
-
-
 def _best_routes(arcs: DataFrame, routes: DataFrame) -> DataFrame:
-    return _offers(arcs, routes).groupBy("node").agg(F.min("route").alias("route"))
+    known = routes.select(F.col("node").alias("target"), "route")
+    offers = lookup(arcs.select("node", "target", "length"), known, ["target"], "inner").selectExpr("node", _EXTENDED)
+    return offers.groupBy("node").agg(F.min("route").alias("route"))
 
 
 def _jump_to_junctions(arcs: DataFrame, starts: DataFrame) -> DataFrame:
@@ -74,26 +72,31 @@ def _jump_to_junctions(arcs: DataFrame, starts: DataFrame) -> DataFrame:
 def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:
     """The best `route` of each junction, by passing on only the routes that have just improved.
 
-    The state holds the arcs and the routes of the junctions that are still open, so it shrinks as the search goes on.
-    A route no longer than the shortest fresh one cannot improve any more: it is set aside, and its arcs are dropped.
+    A route no longer than the shortest fresh one cannot improve any more, and is set aside. So the state is only the
+    frontier. Arcs and settled junctions are filtered by it in their scans, and a part of the graph that the search
+    has left or never reaches is neither shuffled nor written again.
     """
     spark = arcs.sparkSession
     states, results = Iterations(spark), new_folder(spark, "routes")
-    arcs = arcs.select("node", "target", "length")
-    routes = starts.selectExpr("node", "struct(0L AS distance, node AS source) AS route", "true AS fresh")
+    arcs = materialize(arcs.select("node", "target", "length"))
+    frontier = starts.selectExpr("node", "struct(0L AS distance, node AS source) AS route", "true AS fresh")
     shortest_fresh = F.min(F.when(F.col("fresh"), F.col("route.distance")))
+    frontier, bound = states.store_and_measure(frontier, shortest_fresh)
     while True:
-        state, bound = states.store_and_measure(arcs.unionByName(routes, allowMissingColumns=True), shortest_fresh)
-        arcs = state.where("route IS NULL").select(*arcs.columns)
-        routes = state.where("route IS NOT NULL").select(*routes.columns)
         is_final = F.lit(True) if bound is None else F.col("route.distance") <= bound
-        settled = routes.where(is_final).drop("fresh")
-        settled.write.mode("append").parquet(results)
+        final = frontier.where(is_final).drop("fresh")
+        final.write.mode("append").parquet(results)
+        settled = spark.read.schema(final.schema).parquet(results)
         if bound is None:
-            return spark.read.schema(settled.schema).parquet(results)
-        arcs = lookup(arcs, settled.select("node"), ["node"], "left_anti")
-        offered = _offers(arcs, routes.where("fresh")).withColumn("fresh", F.lit(True))
-        candidates = routes.where(~is_final).withColumn("fresh", F.lit(False)).unionByName(offered)
-        routes = candidates.groupBy("node").agg(
-            F.min(F.struct("route", "fresh")).alias("best")
-        ).select("node", "best.*")
+            return settled
+        with scratch_scope(spark):
+            offered = _open_offers(arcs, frontier.where("fresh"), settled).withColumn("fresh", F.lit(True))
+            candidates = frontier.where(~is_final).withColumn("fresh", F.lit(False)).unionByName(offered)
+            best = candidates.groupBy("node").agg(F.min(F.struct("route", "fresh")).alias("best"))
+            frontier, bound = states.store_and_measure(best.select("node", "best.*"), shortest_fresh)
+
+
+def _open_offers(arcs: DataFrame, routes: DataFrame, settled: DataFrame) -> DataFrame:
+    """The best extension of `routes` to each of their neighbours that is not yet settled."""
+    offered = materialize(_best_routes(rows_among(arcs, routes.selectExpr("node AS target")), routes))
+    return offered.join(rows_among(settled.select("node"), offered.select("node")), "node", "left_anti")

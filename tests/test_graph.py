@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -102,11 +102,12 @@ def test_a_branching_chain_takes_few_iterations(spark, stored_states):
     assert len(stored_states) < 12
 
 
-def test_a_search_through_junctions_stores_less_and_less(spark, stored_states):
+def test_a_search_through_junctions_stores_only_its_frontier(spark, stored_states):
     ladder = [(n, n + 2) for n in range(14)] + [(n, n + 1) for n in range(0, 16, 2)]
-    found = nearest_sources(frame(spark, "one int, other int", ladder), frame(spark, "id int", [(0,)]))
-    assert_rows(found, [(node, *route) for node, route in search(ladder, [0]).items()])
-    assert all(later < earlier for earlier, later in pairwise(stored_states[-7:]))
+    edges = ladder + list(combinations(range(100, 110), 2))
+    found = nearest_sources(frame(spark, "one int, other int", edges), frame(spark, "id int", [(0,)]))
+    assert_rows(found, [(node, *route) for node, route in search(edges, [0]).items()])
+    assert len(stored_states) > 7 and max(stored_states[-7:]) <= 3
 
 
 def test_a_deep_peel_stores_less_and_less(spark, stored_states):
