@@ -4,8 +4,12 @@ Modularity is the share of payments that stay within a community, less the share
 merchants' communities, each account's best choice is independent of the other accounts', and vice versa.
 A whole side can therefore move at once without ever lowering it, and a merchant that everyone uses does not pull
 everyone into one community.
+
+The sweeps work on node numbers and packed lists of neighbours, and no table of nodes passes through one machine.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from paystrata.scratch import Iterations, materialize, scratch_scope
 _ROUNDING = 1e-12
 # The normal quantile of a 95% confidence interval.
 _Z = 1.96
+# A node with more payments than this has its links dealt to several rows and tasks.
+_PAYMENTS_PER_PART = 4096
 
 
 def ranked_communities(payments: DataFrame) -> DataFrame:
@@ -29,8 +35,8 @@ def ranked_communities(payments: DataFrame) -> DataFrame:
     modularity stops rising, and every community has both accounts and merchants.
     """
     links = materialize(payment_links(payments))
-    nodes = materialize(node_totals(links))
-    members = _assign(links, nodes).join(nodes, "node")
+    nodes = materialize(numbered(materialize(node_totals(links)), [], ["node"], "number"))
+    members = _attach(nodes, _assign(links, nodes).withColumnRenamed("node", "number"), ["number"], "inner")
     is_account = node_type("node") == "account"
     communities = (
         members.groupBy("community")
@@ -46,7 +52,7 @@ def ranked_communities(payments: DataFrame) -> DataFrame:
     )
     order = [F.desc("assured_fraud_rate"), F.desc("fraudulent_transactions"), "community_id"]
     ranked = numbered(communities, [], order, "fraud_rank")
-    return lookup(members, ranked, ["community"]).select(*described(), *ranked.drop("community").columns)
+    return _attach(members, ranked, ["community"]).select(*described(), *ranked.drop("community").columns)
 
 
 def _wilson_lower_bound(rate: Column, trials: Column) -> Column:
@@ -55,79 +61,105 @@ def _wilson_lower_bound(rate: Column, trials: Column) -> Column:
     return rate**2 / (rate + pull + F.sqrt(2 * pull * rate * (1 - rate) + pull**2))
 
 
+def _attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` that never broadcasts. Stored labels compress so well that Spark would collect them every sweep."""
+    return lookup(rows, other.hint("merge"), keys, how)
+
+
+def _neighbour_lists(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of the accounts and those of the merchants: per `node`, lists of its neighbours' numbers and counts."""
+    for side in ("account", "merchant"):
+        ends = nodes.selectExpr(f"node AS {side}", "number", f"degree AS {side}_degree")
+        links = _attach(links, ends, [side]).drop(side, "frauds").withColumnRenamed("number", side)
+    links = materialize(links)
+
+    def packed(own: str, other: str) -> DataFrame:
+        link = F.struct(F.col(other).alias("neighbour"), "payments", F.col(f"{other}_degree").alias("degree"))
+        part = F.pmod(F.xxhash64(other), F.ceil(F.col(f"{own}_degree") / _PAYMENTS_PER_PART))
+        lists = links.groupBy(F.col(own).alias("node"), part).agg(F.sort_array(F.collect_list(link)).alias("links"))
+        return materialize(lists.select("node", "links.neighbour", "links.payments", "links.degree"))
+
+    return packed("account", "merchant"), packed("merchant", "account")
+
+
+def _sent_along(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per link: the `node` at its far end, that node's `degree`, the `payments` and the near end's labels."""
+    links = F.inline(F.arrays_zip("neighbour", "payments", "degree")).alias("node", "payments", "degree")
+    return _attach(lists, labels, ["node"]).select(links, *labels.drop("node").columns)
+
+
 def _assign(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Return each `node` with its `community`. Every merchant starts as a community of its own."""
+    """Return the number of each `node` with its `community`. Every merchant starts as a community of its own."""
     total = links.agg(F.sum("payments")).first()[0] or 1
+    of_accounts, of_merchants = _neighbour_lists(links, nodes)
     states = Iterations(links.sparkSession)
-    merchants = nodes.where(node_type("node") == "merchant").selectExpr("node", "degree", "node AS community")
+    merchants = nodes.where(node_type("node") == "merchant")
+    merchants = merchants.selectExpr("number AS node", "degree", "number AS community")
     modularity = 0.0
     while True:
-        accounts = states.store(_best_moves(links, nodes, "account", "merchant", merchants, total))
-        moves = _best_moves(links, nodes, "merchant", "account", accounts, total)
+        accounts = states.store(_best_moves(of_merchants, merchants, total))
+        moves = _best_moves(of_accounts, accounts, total)
         merchants, reached = states.store_and_measure(moves, F.coalesce(F.sum("surplus") / total, F.lit(0.0)))
         if reached - modularity < _ROUNDING:
             break
         modularity = reached
         with scratch_scope(links.sparkSession):
-            merchants = states.store(_merge(links, accounts, merchants, total))
+            merchants = states.store(_merge(of_accounts, accounts, merchants, total))
     # On a tie, the last merchant may have left some accounts behind. They follow one of their merchants.
     served = merchants.select("community").distinct()
-    stranded = lookup(accounts, served, ["community"], "left_anti").select(F.col("node").alias("account"))
-    rehoused = _best_moves(
-        lookup(links, stranded, ["account"], "left_semi"), nodes, "account", "merchant", merchants, total
-    )
-    placed = [lookup(accounts, served, ["community"], "left_semi"), rehoused, merchants]
+    placed = [_attach(accounts, served, ["community"], "left_semi"), merchants]
+    stranded = _attach(accounts, served, ["community"], "left_anti").select("node")
+    if not stranded.isEmpty():
+        placed.append(_attach(_best_moves(of_merchants, merchants, total), stranded, ["node"], "left_semi"))
     return materialize(stack(placed).select("node", "community"))
 
 
-def _best_moves(
-    links: DataFrame, nodes: DataFrame, moving: str, fixed: str, placed: DataFrame, total: int
-) -> DataFrame:
-    """Put each node of one side where its payments exceed chance by the greatest `surplus`."""
+def _best_moves(lists: DataFrame, placed: DataFrame, total: int) -> DataFrame:
+    """Put each neighbour of the `placed` side where its payments exceed chance by the greatest `surplus`."""
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offers = lookup(placed, volumes, ["community"]).select(F.col("node").alias(fixed), "community", "volume")
-    ties = (
-        lookup(links, offers, [fixed])
-        .groupBy(F.col(moving).alias("node"), "community", "volume")
-        .agg(F.sum("payments").alias("payments"))
-    )
+    offers = _attach(placed, volumes, ["community"]).select("node", "community", "volume")
     surplus = (F.col("payments") - F.col("degree") * (F.col("volume") / total)).alias("surplus")
+    ties, is_hub = _sent_along(lists, offers), F.col("degree") > _PAYMENTS_PER_PART
+    # An ordinary node is settled after one shuffle. A hub's links are first added up where they lie.
+    summed = [
+        some.groupBy("node", "degree", "community", "volume").agg(F.sum("payments").alias("payments"))
+        for some in (ties.where(~is_hub).repartition("node"), ties.where(is_hub))
+    ]
     return (
-        lookup(ties, nodes, ["node"])
+        stack(summed)
         .groupBy("node", "degree")
         .agg(F.max(F.struct(surplus, "community")).alias("best"))
         .select("node", "degree", "best.*")
     )
 
 
-def _merge(links: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
+def _merge(lists: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
     """Relabel the merchants so that whole communities join larger ones, which single moves cannot bring about.
 
     A community that stays takes in many bidders at once, so the sweeps do not grow with their number. Newcomers also
     meet each other, which costs at most their payments expected by chance. The best bidder is always admitted, and
     any other if its gain covers that cost against all its rivals, so the modularity can only rise.
     """
-    bids = materialize(_bids(links, accounts, merchants, total))
-    bids = lookup(bids, bids.selectExpr("community AS partner"), ["partner"], "left_anti")
+    bids = materialize(_bids(lists, accounts, merchants, total))
+    bids = _attach(bids, bids.selectExpr("community AS partner"), ["partner"], "left_anti")
     rivals = bids.groupBy("partner").agg(
         F.sum("paid").alias("all_paid"),
         F.sum("taken").alias("all_taken"),
         F.max(F.struct("gain", "community"))["community"].alias("best_bidder"),
     )
     crowding = f"(paid * (all_taken - taken) + taken * (all_paid - paid)) / {total}"
-    admitted = lookup(bids, rivals, ["partner"]).where(f"community = best_bidder OR gain > {crowding}")
-    relabelled = lookup(merchants, admitted, ["community"])
+    admitted = _attach(bids, rivals, ["partner"]).where(f"community = best_bidder OR gain > {crowding}")
+    relabelled = _attach(merchants, admitted, ["community"])
     return relabelled.select("node", "degree", F.coalesce("partner", "community").alias("community"))
 
 
-def _bids(links: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
+def _bids(lists: DataFrame, accounts: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
     """Each `community` whose most rewarding `partner` is larger, with the `gain` and its payments made and taken."""
-    labelled = lookup(links, accounts.selectExpr("node AS account", "community AS payer"), ["account"])
-    labelled = lookup(labelled, merchants.selectExpr("node AS merchant", "community AS payee"), ["merchant"])
+    labelled = _sent_along(lists, accounts.selectExpr("node", "community AS payer"))
+    labelled = _attach(labelled, merchants.selectExpr("node", "community AS payee"), ["node"])
     between = (
         labelled.where("payer != payee")
-        .selectExpr("stack(2, payer, payee, payee, payer) AS (community, partner)", "payments")
-        .groupBy("community", "partner")
+        .groupBy(F.least("payer", "payee").alias("community"), F.greatest("payer", "payee").alias("partner"))
         .agg(F.sum("payments").alias("payments"))
     )
     volumes = (
@@ -136,13 +168,20 @@ def _bids(links: DataFrame, accounts: DataFrame, merchants: DataFrame, total: in
         .groupBy("community")
         .agg(F.sum("paid").alias("paid"), F.sum("taken").alias("taken"))
     )
-    between = lookup(between, volumes, ["community"])
-    between = lookup(between, volumes.toDF("partner", "partner_paid", "partner_taken"), ["partner"])
+    between = _attach(between, volumes, ["community"])
+    between = _attach(between, volumes.toDF("partner", "partner_paid", "partner_taken"), ["partner"])
     gain = F.expr(f"payments - (paid * partner_taken + partner_paid * taken) / {total}").alias("gain")
     is_smaller = F.expr("(paid + taken, community) < (partner_paid + partner_taken, partner)").alias("is_smaller")
+    either_way = (
+        "stack(2, community, paid, taken, partner, is_smaller, partner, partner_paid, partner_taken, community, "
+        "NOT is_smaller) AS (community, paid, taken, partner, is_smaller)"
+    )
     return (
-        between.groupBy("community", "paid", "taken")
-        .agg(F.max(F.struct(gain, "partner", is_smaller)).alias("best"))
-        .where("best.gain > 0 AND best.is_smaller")
+        between.select("*", gain, is_smaller)
+        .where("gain > 0")
+        .selectExpr("gain", either_way)
+        .groupBy("community", "paid", "taken")
+        .agg(F.max(F.struct("gain", "partner", "is_smaller")).alias("best"))
+        .where("best.is_smaller")
         .select("community", "paid", "taken", "best.gain", "best.partner")
     )

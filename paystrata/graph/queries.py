@@ -37,4 +37,4 @@ def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's and merchant's community, ranked by fraud rate."""
-    return ranked_communities(Star.over(spark, data_dir).payments())
+    return ranked_communities(Star.over(spark, data_dir).sifted().payments())

@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from paystrata.functions.logic import or_zero
 from paystrata.functions.times import month_of
 
+_MOST_BROADCAST_BYTES = 256 << 20
+_MOST_BROADCAST_SHARE_OF_HEAP = 0.1
+
 
 def lookup(
     rows: DataFrame,
@@ -42,6 +46,25 @@ def lookup(
     return rows.join(other.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table of plain columns is small enough to copy to every executor, if the session allows that.
+
+    Spark's own threshold is cautious because it goes by estimates. Measuring pays where the other side is far larger.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    size = rows.agg(or_zero(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns)))))).first()[0]
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return size <= min(_MOST_BROADCAST_BYTES, heap * _MOST_BROADCAST_SHARE_OF_HEAP)
+
+
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcasting if `fits_broadcast` says so."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def common_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> dict[str, DataType]:
     """For each key, the type in which Spark compares its values from two tables."""
     own, others = ({field.name: field.dataType for field in side.schema} for side in (rows, other))

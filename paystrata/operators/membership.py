@@ -1,10 +1,13 @@
 """Finding a batch's keys in a far larger table, without shuffling that table."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import or_zero
 from paystrata.operators.joins import common_types, lookup
+from paystrata.scratch import materialize
 
 # Below about this many keys Spark broadcasts them, which is the better filter.
 FEW_KEYS = 1_000_000
@@ -13,34 +16,77 @@ _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
 # The filter never exceeds 32 MB. Beyond some twelve million keys it lets more rows through.
 _MOST_WORDS = 1 << 22
+_WORDS_PER_PAGE = 1 << 12
 
 
-def rows_among(rows: DataFrame, keys: DataFrame, few: int = FEW_KEYS) -> DataFrame:
+def rows_among(rows: DataFrame, keys: DataFrame, few: int = FEW_KEYS, many: float = math.inf) -> DataFrame:
     """The rows that equal a row of `keys` in its columns, null matching null. `keys` is read more than once.
 
-    Many keys are first packed into a Bloom filter, which drops nearly all other rows during the scan. What is then
-    shuffled grows with the keys and not with the table.
+    From `few` keys on they are first packed into a Bloom filter, which drops nearly all other rows during the scan.
+    What is then shuffled grows with the keys and not with the table. From `many` on, that is not worth its cost.
     """
-    size = keys.count()
-    candidates = rows if size < few else _bloom_filtered(rows, keys, size)
-    return lookup(candidates, keys, keys.columns, "left_semi", match_nulls=True)
+    if few <= (size := keys.count()) < many:
+        digest = _digest(rows, keys)
+        rows = rows.where(_is_marked(_bitmap(keys.select(digest), size), digest, size))
+    return lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
 
 
 def rows_possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `rows_among`, and all rows of a few other keys, without any join. `keys` may hold repeats."""
-    return _bloom_filtered(rows, keys, keys.count())
+    return rows.where(possibly_among(rows, keys))
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame) -> Column:
+    """The condition of `rows_possibly_among`, which is never null. `keys` is read twice now, and not again."""
+    digest = _digest(rows, keys)
+    return _stored_filter(keys.select(digest), digest)
+
+
+def possibly_repeated(rows: DataFrame, keys: Sequence[str], times: int = 2) -> Column:
+    """True for all rows of each key that occurs at least `times` times and of a few other keys, else false.
+
+    The rows are read once now, and only the digests of their keys are shuffled.
+    """
+    digest = F.xxhash64(*keys)
+    repeated = rows.groupBy(digest.alias("digest")).count().where(F.col("count") >= times)
+    return _stored_filter(materialize(repeated.select("digest")), digest)
+
+
+def _digest(rows: DataFrame, keys: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(name).cast(kind) for name, kind in common_types(rows, keys, keys.columns).items()])
 
 
-def _bloom_filtered(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+def _stored_filter(digests: DataFrame, digest: Column) -> Column:
+    size = digests.count()
+    return _is_marked(materialize(_bitmap(digests, size)), digest, size) if size else F.lit(False)
+
+
+def _words(size: int) -> int:
+    return min(size // _KEYS_PER_WORD + 1, _MOST_WORDS)
+
+
+def _place_and_mask(digest: Column, size: int) -> tuple[Column, Column]:
     """A blocked Bloom filter: all bits of a key lie in one 64-bit word, so a test is a single look-up."""
-    digest = F.xxhash64(*[F.col(name).cast(kind) for name, kind in common_types(rows, keys, keys.columns).items()])
-    words = min(size // _KEYS_PER_WORD + 1, _MOST_WORDS)
-    place = F.pmod(F.xxhash64(digest), F.lit(words))
     mask = F.lit(0).cast("long")
     for part in range(_BITS_PER_KEY):
         bit = F.shiftrightunsigned(digest, 6 * part).bitwiseAND(63).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    marked = keys.groupBy(place.alias("id")).agg(F.bit_or(mask).alias("word"))
-    every_word = keys.sparkSession.range(words).join(marked, "id", "left")
-    bitmap = every_word.agg(F.sort_array(F.collect_list(F.struct("id", or_zero("word").alias("word"))))["word"])
-    return rows.where(F.get(bitmap.scalar(), place.cast("int")).bitwiseAND(mask) == mask)
+    return F.pmod(F.xxhash64(digest), F.lit(_words(size))), mask
+
+
+def _bitmap(digests: DataFrame, size: int) -> DataFrame:
+    """One row with the words of the filter. They are sorted page by page, so the last task only strings pages up."""
+    marks = digests.toDF("digest").select(*_place_and_mask(F.col("digest"), size)).toDF("id", "word")
+    return (
+        marks.union(digests.sparkSession.range(_words(size)).selectExpr("id", "0L"))
+        .groupBy("id")
+        .agg(F.bit_or("word").alias("word"))
+        .groupBy(F.expr(f"id div {_WORDS_PER_PAGE}").alias("page"))
+        .agg(F.expr("sort_array(collect_list(struct(id, word))).word AS words"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(page, words))).words) AS words"))
+    )
+
+
+def _is_marked(bitmap: DataFrame, digest: Column, size: int) -> Column:
+    place, mask = _place_and_mask(digest, size)
+    return F.get(bitmap.scalar(), place.cast("int")).bitwiseAND(mask) == mask

@@ -50,6 +50,6 @@ _CLEANERS = {
 }
 
 
-def trusted(entity: Entity, delivered: DataFrame) -> DataFrame:
+def trusted(entity: Entity, delivered: DataFrame, sift: bool = False) -> DataFrame:
     """Each id's latest delivered row, cleaned. The row is chosen first, so cleaning never changes the choice."""
-    return _CLEANERS[entity.name](latest(delivered, [entity.key]))
+    return _CLEANERS[entity.name](latest(delivered, [entity.key], sift=sift))

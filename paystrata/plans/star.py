@@ -1,6 +1,6 @@
 """The dimensional model: staging projections, dimensions and the enriched transactions behind the fact."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Self
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.entities import ACCOUNT_HISTORY_FIELDS, ACCOUNTS, CUSTOMERS, LINEAGE, MERCHANTS, TRANSACTIONS, Entity
 from paystrata.functions.text import normalized
 from paystrata.operators.dedupe import latest
-from paystrata.operators.joins import lookup
+from paystrata.operators.joins import broadcast_if_fits, lookup
 from paystrata.operators.membership import rows_possibly_among
 from paystrata.plans.cleaning import trusted
 from paystrata.sources.raw import RawTables
@@ -71,9 +71,14 @@ def with_calendar(rows: DataFrame, time: str) -> DataFrame:
     return rows.selectExpr("*", *[f"{part}({time}) AS {part}" for part in parts])
 
 
+def merchant_attributes(merchants: DataFrame) -> DataFrame:
+    """The columns of the merchants that `with_merchant` needs."""
+    return merchants.select(MERCHANTS.key, *MERCHANT_ATTRIBUTES)
+
+
 def with_merchant(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add each payment's merchant category, risk score and foreign flag, null for an unknown merchant."""
-    attributes = merchants.select(MERCHANTS.key, *MERCHANT_ATTRIBUTES).withColumnsRenamed(MERCHANT_ATTRIBUTES)
+    attributes = merchant_attributes(merchants).withColumnsRenamed(MERCHANT_ATTRIBUTES)
     return lookup(payments, attributes, [MERCHANTS.key])
 
 
@@ -85,6 +90,7 @@ class Star:
     """
 
     raw: RawTables
+    sift: bool = False
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -93,7 +99,11 @@ class Star:
 
     def known_before(self, cutoff: date | None) -> Self:
         """The model as it stood before a day's loads, or as it stands now for None."""
-        return type(self)(self.raw.delivered_before(cutoff))
+        return replace(self, raw=self.raw.delivered_before(cutoff))
+
+    def sifted(self) -> Self:
+        """The same model, running a few narrow jobs up front so that only redelivered payments are shuffled."""
+        return replace(self, sift=True)
 
     def customers(self) -> DataFrame:
         """The latest cleaned row per customer."""
@@ -111,12 +121,13 @@ class Star:
         """The latest delivery of each transaction, staged. Naming columns spares reading those after them."""
         sources = {STAGED_TRANSACTIONS.renamed.get(name, name): name for name in TRANSACTIONS.fields}
         wanted = {name: sources[name] for name in columns or sources}
-        chosen = latest(self.raw.rows(TRANSACTIONS), [TRANSACTIONS.key], columns=list(wanted.values())).toDF(*wanted)
+        chosen = latest(self.raw.rows(TRANSACTIONS), [TRANSACTIONS.key], columns=list(wanted.values()), sift=self.sift)
+        chosen = chosen.toDF(*wanted)
         return chosen.withColumn("channel", normalized("channel")) if "channel" in wanted else chosen
 
     def fact(self, *columns: str) -> DataFrame:
         """The payments with their merchant's attributes. `columns` are those of `payments`."""
-        return with_merchant(self.payments(*columns), self.merchants())
+        return self._enriched(self.payments(*columns))
 
     def recent_fact(self, after: datetime | None) -> DataFrame:
         """The fact rows after a time, or all rows for None.
@@ -128,5 +139,9 @@ class Star:
             return self.fact()
         delivered, is_recent = self.raw.rows(TRANSACTIONS), F.col("timestamp") > F.lit(after)
         recent = delivered.where(is_recent).select(TRANSACTIONS.key)
-        chosen = trusted(TRANSACTIONS, rows_possibly_among(delivered, recent)).where(is_recent)
-        return with_merchant(STAGED_TRANSACTIONS.apply(chosen), self.merchants())
+        chosen = trusted(TRANSACTIONS, rows_possibly_among(delivered, recent), self.sift).where(is_recent)
+        return self._enriched(STAGED_TRANSACTIONS.apply(chosen))
+
+    def _enriched(self, payments: DataFrame) -> DataFrame:
+        merchants = merchant_attributes(self.merchants())
+        return with_merchant(payments, broadcast_if_fits(merchants) if self.sift else merchants)
