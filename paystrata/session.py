@@ -22,6 +22,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Payments are written several times on their way through the layers, and this codec packs them tighter.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 

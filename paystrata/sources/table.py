@@ -7,7 +7,7 @@ partitions: give each table one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -18,8 +18,8 @@ from paystrata import files
 from paystrata.entities import ddl
 from paystrata.functions.logic import is_one_of
 from paystrata.operators.joins import lookup
-from paystrata.operators.membership import rows_among
-from paystrata.scratch import scratch_scope
+from paystrata.operators.membership import possibly_among, rows_among
+from paystrata.scratch import materialize, scratch_scope
 
 # Tells a table from the remains of an interrupted overwrite.
 _MARKER = "_established"
@@ -27,6 +27,13 @@ _DATA_FILES = "{*.parquet,*=*/*.parquet}"
 _PARTITION_COLUMNS = {"partition_day": "date", "partition_month": "date", "partition_number": "bigint"}
 _PARSERS = {"date": date.fromisoformat, "bigint": int}
 
+# Fewer rows than this are shuffled sooner than sorted out beforehand.
+_FEW_ROWS = 20_000
+# Partitions are compacted when they are rewritten with more small files than this each.
+_MOST_SMALL_FILES = 6
+# A Bloom filter of the wanted keys pays when the table has this many rows for each.
+_ROWS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -71,12 +78,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table `name` whose files lie under `path`."""
+    """A catalog table `name` whose files lie under `path`. For `gather`, see `ungathered`."""
 
     spark: SparkSession
     name: str
     path: str
     partitioning: Partitioning | None = None
+    gather: bool = True
+
+    def ungathered(self) -> Self:
+        """A handle that writes without a shuffle, for rows that come straight from files partitioned the same way."""
+        return replace(self, gather=False)
 
     def exists(self) -> bool:
         """Tell whether the table has been written.
@@ -111,7 +123,11 @@ class Table:
 
         Only those columns are searched across the table. Whole rows are read from the partitions with a match.
         """
-        return rows_among(self.read(self._count_matches(scope).keys()), scope)
+        found, matches = self._find(scope)
+        stored = self.read(matches.keys())
+        if matches and stored.count() >= _FEW_ROWS:
+            stored = stored.where(possibly_among(stored, found))
+        return lookup(stored, found.distinct(), scope.columns, "left_semi", match_nulls=True)
 
     def partitions(self) -> list:
         """The non-null partition values in ascending order, taken from the catalog without reading data."""
@@ -189,7 +205,11 @@ class Table:
         """
         if not self.exists():
             return self.overwrite(rows)
-        filled, matches = self.partitioning.values_of(rows), self._count_matches(scope, within)
+        with scratch_scope(self.spark):
+            return self._replace_found(*self._find(scope, within), rows, at_once)
+
+    def _replace_found(self, found: DataFrame, matches: dict, rows: DataFrame, at_once: bool) -> Self:
+        filled = self.partitioning.values_of(rows)
         sizes = self._count(self._scan(matches.keys() - filled)) if matches.keys() - filled else {}
         # An overwrite cannot empty a partition. Removing rows first leaves no stale copy behind an interrupted call.
         emptied = {partition for partition, size in sizes.items() if size == matches[partition]}
@@ -200,8 +220,7 @@ class Table:
             return self.partitioning.label(rows).where(self.partitioning.among(partitions)).drop(*_PARTITION_COLUMNS)
 
         if rewritten := (matches.keys() - emptied) | (filled if at_once else set()):
-            kept = lookup(self.read(rewritten), scope, scope.columns, "left_anti", match_nulls=True)
-            self.overwrite_partitions(kept.unionByName(bound_for(rewritten)))
+            self._rewrite(rewritten, found, bound_for(rewritten))
         if extended := filled - rewritten:
             self.append(bound_for(extended))
         return self
@@ -213,9 +232,23 @@ class Table:
     def _is_complete(self, folder: str) -> bool:
         return all(files.any_match(self.spark, f"{folder}/{pattern}") for pattern in (_MARKER, _DATA_FILES))
 
-    def _count_matches(self, scope: DataFrame, within: Collection | None = None) -> dict:
-        """The number of rows in the scope, for each partition that has any. Reads only the scope's columns."""
-        return {} if within is not None and not within else self._count(rows_among(self._scan(within), scope))
+    def _find(self, scope: DataFrame, within: Collection | None = None) -> tuple[DataFrame, dict]:
+        """The scope's columns of the stored rows in it, and their number for each partition that has any."""
+        stored = self._scan(within).select(*scope.columns, self.partitioning.column)
+        if not (size := stored.count()):
+            return scope.limit(0), {}
+        found = materialize(rows_among(stored, scope, many=size / _ROWS_PER_KEY))
+        return found.select(*scope.columns), self._count(found)
+
+    def _rewrite(self, partitions: Collection, unwanted: DataFrame, added: DataFrame) -> None:
+        """Rewrite partitions. Rows that surely stay are copied from file to file, unless the files need compacting."""
+        stored, copied = self.read(partitions), None
+        size = stored.count()
+        if size >= _FEW_ROWS and len(stored.inputFiles()) <= _MOST_SMALL_FILES * len(partitions) + size // _FEW_ROWS:
+            doubtful = possibly_among(stored, unwanted)
+            stored, copied = stored.where(doubtful), stored.where(~doubtful)
+        kept = lookup(stored, unwanted.distinct(), unwanted.columns, "left_anti", match_nulls=True)
+        self._write_partitions(kept.unionByName(added), "overwrite", copied)
 
     def _count(self, stored: DataFrame) -> dict:
         return dict(stored.groupBy(self.partitioning.column).count().collect())
@@ -253,19 +286,25 @@ class Table:
         files.touch(self.spark, f"{self.path}/{_MARKER}")
         return self
 
-    def _write_partitions(self, rows: DataFrame, mode: str) -> set:
-        """Overwrite or append to the partitions that rows fall in, and return those."""
+    def _write_partitions(self, rows: DataFrame, mode: str, copied: DataFrame | None = None) -> set:
+        """Overwrite or append to the partitions that rows fall in, and return those. `copied` needs no shuffle."""
         observation = Observation()
-        self._partitioned(rows, observation).save(self.path, "parquet", mode, partitionOverwriteMode="dynamic")
+        self._partitioned(rows, observation, copied).save(self.path, "parquet", mode, partitionOverwriteMode="dynamic")
         parse = _PARSERS[self.partitioning.data_type]
         written = {None if value is None else parse(value) for value in json.loads(observation.get["written"])}
         self._announce(written)
         return written
 
-    def _partitioned(self, rows: DataFrame, observation: Observation | None = None) -> DataFrameWriter:
+    def _partitioned(
+        self, rows: DataFrame, observation: Observation | None = None, copied: DataFrame | None = None
+    ) -> DataFrameWriter:
         column, salt = self.partitioning.column, F.expr(self.partitioning.salt)
-        # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
-        dealt = self.partitioning.label(rows).withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
+        dealt = self.partitioning.label(rows)
+        if self.gather:
+            # Rebalancing gathers each partition into few files, and still splits a busy one over many tasks.
+            dealt = dealt.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
+        if copied is not None:
+            dealt = dealt.unionByName(self.partitioning.label(copied))
         if observation is not None:
             dealt = dealt.observe(observation, F.to_json(F.flatten(F.collect_set(F.array(column)))).alias("written"))
         return dealt.write.partitionBy(column)

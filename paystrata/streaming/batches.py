@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import files
+from paystrata.operators.membership import possibly_among
+from paystrata.scratch import scratch_scope
 from paystrata.sources.table import Table
 
 _PINNED = "_pinned"
@@ -37,42 +39,60 @@ class Batch:
 
     def pin(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `store`, but every later attempt at this batch gets the rows of the first."""
-        if markers := files.matches(self.spark, f"{self._folder('*')}/{name}/{_PINNED}"):
+        if markers := self._pins(name):
             return self.spark.read.schema(rows.schema).parquet(markers[0].removesuffix(_PINNED))
         stored = self.store(name, rows)
         files.touch(self.spark, f"{self._folder(self.attempt)}/{name}/{_PINNED}")
         return stored
 
-    def revise(self, table: Table, keys: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
+    def revise(
+        self, table: Table, keys: Sequence[str], before: DataFrame, after: DataFrame, new: DataFrame | None = None
+    ) -> DataFrame:
         """Replace the stored rows `before` by `after`, rewriting only the partitions that lose a row.
 
+        `new` are further rows, whose keys are known not to be stored. They are added without being compared.
         Returns the difference, with a `sign` of -1 for each withdrawn row and 1 for each added one.
         """
         signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         difference = signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-        changes = self.pin(table.name, difference)
+        difference = difference.withColumn("_new", F.lit(False))
+        if new is not None:
+            difference = difference.unionByName(new.withColumns({"sign": F.lit(1), "_new": F.lit(True)}))
+        resumed = bool(self._pins(table.name))
+        pinned = self.pin(table.name, difference)
+        # Only an earlier attempt can have stored the new rows.
+        scope, changes = pinned if resumed else pinned.where("NOT _new"), pinned.drop("_new")
         added = changes.where("sign > 0").drop("sign")
-        table.replace(changes.select(*keys), added, within=table.partitioning.values_of(changes))
+        table.replace(scope.select(*keys), added, within=table.partitioning.values_of(scope))
         return changes
 
     def log_and_read_around(self, log: Table, reach: timedelta) -> DataFrame:
         """Append the batch to a log that is stored by day, and return the logged days within `reach` of its own.
 
-        A second attempt logs its rows again, so whoever reads the log must not count repeats.
+        Repeats are logged too, as are a second attempt's rows, so whoever reads the log must not count them.
         """
         days, margin = log.partitioning.values_of(self.rows), math.ceil(reach / timedelta(days=1))
         around = {day + timedelta(offset) for day in days for offset in range(-margin, margin + 1)}
-        return log.append(self.rows.distinct()).read(around)
+        return log.append(self.rows).read(around)
 
-    def stored_rows(self, table: Table, key: str) -> DataFrame:
-        """The rows of a table whose key occurs in the batch."""
-        return table.matching(self.store("keys", self.rows.select(key).distinct()))
+    def set_against(self, table: Table, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Return the table's rows whose key occurs in the batch, the batch's rows that may have a rival, and the rest.
+
+        Each of the rest has a key that is neither stored nor repeated. Only keys are shuffled to tell them apart.
+        """
+        keys = self.store("keys", self.rows.groupBy(key).count())
+        stored = self.store("stored", table.matching(keys.select(key)))
+        contested = possibly_among(self.rows, keys.where("count > 1").select(key).union(stored.select(key)))
+        return stored, self.rows.where(contested), self.rows.where(~contested)
 
     def release(self) -> None:
         """Remove the working tables that this attempt wrote, once Spark has committed the batch."""
         file_system, own_folder = files.hadoop_path(self.spark, self._folder(self.attempt))
         file_system.delete(own_folder, True)
 
+    def _pins(self, name: str) -> list[str]:
+        return files.matches(self.spark, f"{self._folder('*')}/{name}/{_PINNED}")
+
     def _folder(self, attempt: str) -> str:
         return f"{self.checkpoint}/working/{self.number}-{attempt}"
 
@@ -88,7 +108,8 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[Batch], object])
     def apply_next(rows: DataFrame, number: int) -> None:
         release_committed()
         applied.append(Batch(stream.sparkSession, rows, number, checkpoint))
-        apply(applied[-1])
+        with scratch_scope(stream.sparkSession):
+            apply(applied[-1])
 
     writer = stream.writeStream.foreachBatch(apply_next).trigger(availableNow=True)
     writer.option("checkpointLocation", checkpoint).start().awaitTermination()

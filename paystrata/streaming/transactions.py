@@ -32,11 +32,11 @@ def live_transactions_table(warehouse: Warehouse) -> Table:
 
 def upsert_transactions(batch: Batch, table: Table) -> DataFrame:
     """Keep the later of each id's stored and arriving rows. Returns the changes, as `Batch.revise` does."""
-    stored = batch.stored_rows(table, TRANSACTIONS.key)
+    stored, contested, new = batch.set_against(table, TRANSACTIONS.key)
     as_delivered = stored.withColumn("channel", F.col(DELIVERED_CHANNEL)).select(*_DELIVERED_FIELDS)
-    winners = latest(as_delivered.unionByName(batch.rows), [TRANSACTIONS.key])
-    cleaned = clean_transactions(winners.withColumn(DELIVERED_CHANNEL, F.col("channel")))
-    return batch.revise(table, [TRANSACTIONS.key], stored, cleaned)
+    winners = latest(as_delivered.unionByName(contested), [TRANSACTIONS.key])
+    cleaned = [clean_transactions(rows.withColumn(DELIVERED_CHANNEL, F.col("channel"))) for rows in (winners, new)]
+    return batch.revise(table, [TRANSACTIONS.key], stored, *cleaned)
 
 
 def maintain_transactions(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> Table:

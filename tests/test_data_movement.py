@@ -10,8 +10,11 @@ from paystrata.graph.communities import ranked_communities
 from paystrata.operators.dedupe import latest
 from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.ranking import top_per_group
+from paystrata.plans.fact import fact_table
+from paystrata.streaming.learning import maintain_learning_scores
 from tests.builders import at, delivered, payments
 from tests.comparison import assert_rows, plan_of, rows_of
+from tests.test_streaming import Feed
 
 # One payment a day, each loaded the day after, and a correction of the first.
 DELIVERIES = [{"timestamp": at(days=day), "ingested_at": at(days=day + 1)} for day in range(100)]
@@ -84,3 +87,20 @@ def test_a_filter_of_several_pages_misses_no_repeated_key(spark):
     rows = spark.range(80_000).union(spark.range(40_000))
     passed = rows.where(possibly_repeated(rows, ["id"]))
     assert passed.where("id < 40000").count() == 80_000 and passed.where("id >= 40000").count() < 400
+
+
+def test_live_scoring_sorts_only_redelivered_payments(spark, warehouse, sorted_deliveries):
+    feed = Feed(warehouse, maintain_learning_scores, merchants=delivered(spark, MERCHANTS))
+    scores = feed.deliver_with_outage(delivered(spark, TRANSACTIONS, *DELIVERIES))
+    assert_rows(scores.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
+    assert sorted_deliveries[0] < 10
+
+
+def test_a_rewrite_that_copies_rows_loses_and_doubles_none(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("paystrata.sources.table._FEW_ROWS", 1)
+    fact = fact_table(warehouse).overwrite(payments(spark, *[{}] * 50, {"transaction_id": None}))
+    changed = payments(spark, {"amount": 1.0, "timestamp": None}, {"transaction_id": None, "amount": 2.0})
+    expected = [("0", 1.0), (None, 2.0), *[(str(number), 10.0) for number in range(1, 50)]]
+    for _ in range(2):
+        assert_rows(fact.upsert(changed, [TRANSACTIONS.key]).read().select(TRANSACTIONS.key, "amount"), expected)
+    assert_rows(fact.matching(changed.select(TRANSACTIONS.key)), rows_of(changed))
