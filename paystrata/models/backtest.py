@@ -29,6 +29,7 @@ def backtest(star: Star, warehouse: Warehouse) -> DataFrame:
     Every test score goes to the gold table `fraud_backtest_scores`. A month is left out unless its training set and
     its test set each hold both labels.
     """
+    star = star.sifted()
     labelled = star.payments().where(present("is_fraud", "transaction_timestamp"))
     tested = materialize(labelled)
     by_month = tested.groupBy(month_of("transaction_timestamp").alias("month"))
@@ -46,7 +47,8 @@ def backtest(star: Star, warehouse: Warehouse) -> DataFrame:
 
 def _score_month(star: Star, tested: DataFrame, month: date) -> DataFrame | None:
     known, before_month = star.known_before(month), F.col("transaction_timestamp") < start_of(month)
-    history = materialize(known.payments().where(before_month))
+    # Ids are the bulkiest column, and training has no use for them.
+    history = materialize(known.payments().where(before_month).withColumn("transaction_id", F.lit("")))
     train_rows, train_frauds = history.agg(F.count("is_fraud"), F.count_if("is_fraud")).first()
     if not 0 < train_frauds < train_rows:
         return None

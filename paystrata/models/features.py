@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.logic import holds, present, share_where
 from paystrata.functions.times import month_of
-from paystrata.operators.joins import lookup, lookup_as_of
+from paystrata.operators.joins import lookup
 from paystrata.plans.star import with_merchant
 from paystrata.risk.baselines import cent_baselines, with_baseline
 from paystrata.risk.scoring import DEFAULT_RULE
@@ -17,6 +17,9 @@ IDENTIFYING = ("transaction_id", "transaction_timestamp", "is_fraud")
 
 _TINY_AMOUNT = 5
 
+# Those of `payment_flags` that need the merchant's attributes.
+_MERCHANT_FLAGS = ("risky_merchant", "cross_border_web")
+
 
 def log_amount(amount: Column) -> Column:
     """The logarithm of one plus an amount's size. Null unless the amount is finite."""
@@ -52,8 +55,17 @@ def fraud_features(
     All that is learned about accounts and merchants comes from `history`. Its labels count only from the month
     after their payment, so no payment's features hold its own label, even if it is part of the history.
     """
-    rows = with_baseline(payments, cent_baselines(history))
-    flags = payment_flags() | DEFAULT_RULE.signals()
+    labelled = history.where(present("is_fraud", "transaction_timestamp"))
+    base_rate = labelled.agg(share_where(F.col("is_fraud"))).first()[0] or 0.0
+    # The payments are shuffled once per party, so their flags travel as one number instead of the texts behind them.
+    own = payment_flags()
+    bits = {name: flag.cast("int") * (1 << bit) for bit, (name, flag) in enumerate(own.items())}
+    rows = payments.withColumn("flags", sum(bit for name, bit in bits.items() if name not in _MERCHANT_FLAGS))
+    rows = _with_fraud_record(with_merchant(rows, merchants), labelled, "merchant", base_rate)
+    rows = rows.withColumn("flags", F.col("flags") + sum(bits[name] for name in _MERCHANT_FLAGS))
+    rows = _with_fraud_record(with_baseline(rows, cent_baselines(history, sift=True)), labelled, "account", base_rate)
+    flags = {name: F.getbit("flags", F.lit(bit)) for bit, name in enumerate(own)}
+    flags |= {name: signal for name, signal in DEFAULT_RULE.signals().items() if name not in own}
     if holders is not None:
         rows = lookup(rows, holders, ["account_id"])
         flags |= {
@@ -61,27 +73,27 @@ def fraud_features(
             "medium_risk_customer": holds(F.col("risk_segment") == "medium"),
             "high_risk_customer": holds(F.col("risk_segment") == "high"),
         }
-    labelled = history.where(present("is_fraud", "transaction_timestamp"))
-    base_rate = labelled.agg(share_where(F.col("is_fraud"))).first()[0] or 0.0
-    for party in ("account", "merchant"):
-        record = _fraud_record(labelled, f"{party}_id", base_rate, f"{party}_fraud_record")
-        rows = lookup_as_of(rows, record, f"{party}_id", "transaction_timestamp", "known_at").drop("known_at")
     measures = {
         "amount_against_baseline": log_amount(F.col("amount")) - log_amount(F.col("baseline_cents") / 100),
         "account_fraud_record": F.col("account_fraud_record"),
         "merchant_fraud_record": F.col("merchant_fraud_record"),
     }
     features = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in (flags | measures).items()]
-    return with_merchant(rows, merchants).select(*IDENTIFYING, *features)
+    return rows.select(*IDENTIFYING, *features)
 
 
-def _fraud_record(labelled: DataFrame, key: str, base_rate: float, name: str) -> DataFrame:
-    """Per key and month's end, the log of its frauds so far over those expected, each plus one."""
+def _with_fraud_record(rows: DataFrame, labelled: DataFrame, party: str, base_rate: float) -> DataFrame:
+    """Add the log of the party's frauds over those expected, each plus one, up to the end of the month before."""
+    key = f"{party}_id"
     known_at = F.add_months(month_of("transaction_timestamp"), 1).cast("timestamp").alias("known_at")
     so_far = Window.partitionBy(key).orderBy("known_at")
     record = F.log1p(F.sum("frauds").over(so_far)) - F.log1p(F.sum("payments").over(so_far) * base_rate)
-    return (
+    records = (
         labelled.groupBy(key, known_at)
         .agg(F.count("*").alias("payments"), F.count_if("is_fraud").alias("frauds"))
-        .select(key, "known_at", record.alias(name))
+        .withColumn("record", record)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("known_at", "record")), asc=False).alias("records"))
     )
+    known = F.filter("records", lambda month: month["known_at"] <= F.col("transaction_timestamp"))
+    return lookup(rows, records, [key]).withColumn(f"{party}_fraud_record", F.get(known, 0)["record"]).drop("records")

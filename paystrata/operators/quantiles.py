@@ -6,20 +6,28 @@ values are sorted. A band is 9% wide, so around 50.00 it holds some 450 amounts,
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.logic import any_of
 from paystrata.operators.joins import lookup
+from paystrata.operators.skew import by_key_size
 from paystrata.scratch import materialize
 
 _BANDS_PER_DOUBLING = 8
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Return the keys, `value_count` and the median of the non-null values: the mean of the middle two if even."""
-    return _halfway(_values_at_ranks(rows, keys, value, _middle_ranks()), name)
+def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str, sift: bool = False) -> DataFrame:
+    """Return the keys, `value_count` and the median of the non-null values: the mean of the middle two if even.
+
+    `sift` counts the keys at once and uses bands for the hot ones only. It suits rows that are cheap to read again.
+    """
+    gathered, banded = (
+        partial(pick, keys=keys, value=value, ranks=_middle_ranks()) for pick in (_gathered_at_ranks, _values_at_ranks)
+    )
+    return _halfway(by_key_size(rows, keys, gathered, banded) if sift else banded(rows), name)
 
 
 def exact_median_before(rows: DataFrame, key: str, period: str, value: Column, name: str) -> DataFrame:
@@ -79,6 +87,14 @@ def _band(value: str) -> Column:
     return F.signum(value) * F.rint(F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
 
 
+def _gathered_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Column]) -> DataFrame:
+    """Like `_values_at_ranks` in a single shuffle, for keys whose values fit in one row."""
+    values = F.sort_array(F.collect_list(value)).alias("_values")
+    gathered = rows.where(value.isNotNull()).groupBy(*keys).agg(values)
+    picks = {name: F.element_at("_values", rank.cast("int")) for name, rank in ranks.items()}
+    return gathered.withColumn("value_count", F.size("_values").cast("long")).withColumns(picks).drop("_values")
+
+
 def _values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Column]) -> DataFrame:
     """Pick each key's values at the given ranks, which count from 1 and are expressions of `value_count`."""
     values = rows.where(value.isNotNull()).select(*keys, value.alias("_value")).withColumn("_band", _band("_value"))

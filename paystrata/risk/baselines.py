@@ -16,11 +16,11 @@ def typical_amounts(payments: DataFrame) -> DataFrame:
     return medians.withColumnRenamed("value_count", "amount_count")
 
 
-def cent_baselines(payments: DataFrame) -> DataFrame:
+def cent_baselines(payments: DataFrame, sift: bool = False) -> DataFrame:
     """Each account's `baseline_cents`: the median of its amounts in whole cents, which compares exactly."""
     cents = whole_cents(F.col("amount"))
     identified = payments.where(present("account_id"))
-    return exact_median(identified, ["account_id"], cents, "baseline_cents").drop("value_count")
+    return exact_median(identified, ["account_id"], cents, "baseline_cents", sift).drop("value_count")
 
 
 def with_baseline(payments: DataFrame, baselines: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
 """Jobs sort, shuffle and hold no more rows than they must. All ids and amounts are made up for the tests."""
 
 import re
+import statistics
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from paystrata.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from paystrata.graph.communities import ranked_communities
+from paystrata.models.features import fraud_features
 from paystrata.operators.dedupe import latest
 from paystrata.operators.membership import possibly_repeated
+from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.fact import fact_table
 from paystrata.streaming.learning import maintain_learning_scores
-from tests.builders import at, delivered, payments
+from tests.builders import at, delivered, frame, payments
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
 
@@ -104,3 +108,19 @@ def test_a_rewrite_that_copies_rows_loses_and_doubles_none(spark, warehouse, mon
     for _ in range(2):
         assert_rows(fact.upsert(changed, [TRANSACTIONS.key]).read().select(TRANSACTIONS.key, "amount"), expected)
     assert_rows(fact.matching(changed.select(TRANSACTIONS.key)), rows_of(changed))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_features_shuffle_the_payments_once_per_party(spark):
+    rows = payments(spark, *DELIVERIES)
+    plan = plan_of(fraud_features(rows, rows, delivered(spark, MERCHANTS, {})))
+    assert sum(TRANSACTIONS.key in columns for columns in inputs_of("Exchange", plan)) == 2
+
+
+def test_sifted_medians_are_exact_for_hot_and_ordinary_keys(spark, monkeypatch):
+    monkeypatch.setattr("paystrata.operators.skew.MOST_ROWS_PER_KEY", 10)
+    groups = {"hot": [float(number**2) for number in range(40)], "odd": [9.0, -1.0, 2.0], None: [1.0, 4.0]}
+    data = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = frame(spark, "key string, value double", [*data, ("no values", None)])
+    medians = exact_median(rows, ["key"], F.col("value"), "median", sift=True)
+    assert_rows(medians, [(key, len(values), statistics.median(values)) for key, values in groups.items()])
