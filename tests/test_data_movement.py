@@ -15,6 +15,7 @@ from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.fact import fact_table
+from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.streaming.learning import maintain_learning_scores
 from tests.builders import at, delivered, frame, payments
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -124,3 +125,9 @@ def test_sifted_medians_are_exact_for_hot_and_ordinary_keys(spark, monkeypatch):
     rows = frame(spark, "key string, value double", [*data, ("no values", None)])
     medians = exact_median(rows, ["key"], F.col("value"), "median", sift=True)
     assert_rows(medians, [(key, len(values), statistics.median(values)) for key, values in groups.items()])
+
+
+def test_a_large_export_is_cut_into_files_of_bounded_length(spark, tmp_path):
+    export_csv(spark.range(200_001, numPartitions=1), str(tmp_path))
+    per_file = read_export(spark, str(tmp_path), {"id": "bigint"}).groupBy("_metadata.file_name").count()
+    assert_rows(per_file.select("count"), [(200_000,), (1,)])
