@@ -16,8 +16,10 @@ from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.fact import fact_table
 from paystrata.sources.csv_export import export_csv, read_export
+from paystrata.sources.csv_files import Landing
+from paystrata.sources.csv_records import scan_lines
 from paystrata.streaming.learning import maintain_learning_scores
-from tests.builders import at, delivered, frame, payments
+from tests.builders import at, delivered, frame, land, payments
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
 
@@ -131,3 +133,12 @@ def test_a_large_export_is_cut_into_files_of_bounded_length(spark, tmp_path):
     export_csv(spark.range(200_001, numPartitions=1), str(tmp_path))
     per_file = read_export(spark, str(tmp_path), {"id": "bigint"}).groupBy("_metadata.file_name").count()
     assert_rows(per_file.select("count"), [(200_000,), (1,)])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_dropping_headers_neither_sorts_nor_shuffles_the_records(spark, tmp_path, written_plans):
+    land(tmp_path, "drop.csv", "transaction_id", "a", "b")
+    rows = Landing(str(tmp_path)).by_position(scan_lines(spark.read, str(tmp_path)), TRANSACTIONS)
+    assert not inputs_of("Exchange", plan_of(rows))
+    assert not any(inputs_of("Sort", plan) for plan in written_plans.values())
+    assert_rows(rows.select(TRANSACTIONS.key), [("a",), ("b",)])
