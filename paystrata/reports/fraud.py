@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import or_zero, present, share_where
+from paystrata.functions.logic import any_of, or_zero, present, share_where
 from paystrata.functions.money import total, total_or_zero
 from paystrata.functions.times import each_day, month_of
 from paystrata.operators.joins import lookup
@@ -65,13 +65,14 @@ def dashboard_totals(fact: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in ("transaction_count", "fraudulent_transactions")],
         *[total(F.col(name)).alias(name) for name in ("transaction_volume", "fraud_exposure")],
     )
-    presences = monthly.select(*dimensions, "account_id").distinct()
-    accounts = presences.cube(*dimensions).agg(level, F.count_distinct("account_id").alias("account_count"))
+    firsts = _first_presences(monthly, dimensions)
+    per_level = F.array(*[F.sum(name) for name in firsts.drop(*dimensions).columns])
+    accounts = firsts.cube(*dimensions).agg(level, per_level.alias("accounts"))
     return lookup(measures, accounts, ["rolled_up", *dimensions], match_nulls=True).selectExpr(
         "rolled_up",
         *dimensions,
         "transaction_count",
-        "account_count",
+        "coalesce(accounts[rolled_up], 0) AS account_count",
         "transaction_volume",
         "fraudulent_transactions",
         "fraud_exposure",
@@ -79,6 +80,25 @@ def dashboard_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def _first_presences(payments: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Per cell of three dimensions and per level of their cube, the accounts first met in that cell of a subtotal.
+
+    Unlike distinct counts these add up, so no account is copied to eight levels. Every subset of the dimensions leads
+    one of their three rotations, in whose order an account's cells of one subtotal lie side by side.
+    """
+    is_first = {}
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        in_order = Window.partitionBy("account_id").orderBy(*order)
+        changed = [~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("account_id", *order)]
+        for kept in range(len(order) + 1):
+            level = sum(4 >> dimensions.index(name) for name in order[kept:])
+            is_first.setdefault(f"level_{level}", any_of(changed[: kept + 1]))
+    presences = payments.where(present("account_id")).select(*dimensions, "account_id").distinct()
+    counts = [F.count_if(name).alias(name) for name in sorted(is_first)]
+    return presences.withColumns(is_first).groupBy(*dimensions).agg(*counts)
+
+
 def rate_trend(fact: DataFrame) -> DataFrame:
     """Per category and calendar day: the seven-day fraud rate, that of a week earlier and the month's exposure so far.
 

@@ -48,7 +48,7 @@ def fraud_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table behind the dashboard: every subtotal of month, category and channel."""
-    totals = dashboard_totals(Star.over(spark, data_dir).fact())
+    totals = dashboard_totals(Star.over(spark, data_dir).sifted().fact())
     return Warehouse.scratch(spark).publish(GOLD, "fraud_dashboard_totals", totals)
 
 

@@ -24,6 +24,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Payments are written several times on their way through the layers, and this codec packs them tighter.
     "spark.sql.parquet.compression.codec": "zstd",
+    # Payments take ten to twenty times their stored or shuffled size in memory. Larger tasks would spill to sort them.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 

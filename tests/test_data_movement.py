@@ -15,6 +15,8 @@ from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.fact import fact_table
+from paystrata.plans.star import with_merchant
+from paystrata.reports.fraud import dashboard_totals
 from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
@@ -142,3 +144,12 @@ def test_dropping_headers_neither_sorts_nor_shuffles_the_records(spark, tmp_path
     assert not inputs_of("Exchange", plan_of(rows))
     assert not any(inputs_of("Sort", plan) for plan in written_plans.values())
     assert_rows(rows.select(TRANSACTIONS.key), [("a",), ("b",)])
+
+
+def test_the_dashboard_copies_no_account_to_its_eight_levels(spark):
+    rows = payments(spark, {}, {"channel": None}, {"timestamp": None}, {"account_id": None, "channel": "web"})
+    totals = dashboard_totals(with_merchant(rows, delivered(spark, MERCHANTS)))
+    copied = inputs_of("Expand", plan_of(totals))
+    assert copied and not any("account_id" in columns for columns in copied)
+    expected = [(6, "mobile", 1), (6, None, 1), (6, "web", 0), (7, None, 1)]
+    assert_rows(totals.where("rolled_up >= 6").select("rolled_up", "channel", "account_count"), expected)
