@@ -21,6 +21,7 @@ from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
 from paystrata.streaming.learning import maintain_learning_scores
+from paystrata.streaming.transactions import maintain_transactions
 from tests.builders import at, delivered, frame, land, payments
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
@@ -153,3 +154,9 @@ def test_the_dashboard_copies_no_account_to_its_eight_levels(spark):
     assert copied and not any("account_id" in columns for columns in copied)
     expected = [(6, "mobile", 1), (6, None, 1), (6, "web", 0), (7, None, 1)]
     assert_rows(totals.where("rolled_up >= 6").select("rolled_up", "channel", "account_count"), expected)
+
+
+def test_a_streamed_upsert_sorts_only_redelivered_payments(spark, warehouse, sorted_deliveries):
+    stored = Feed(warehouse, maintain_transactions).deliver(delivered(spark, TRANSACTIONS, *DELIVERIES))
+    assert_rows(stored.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
+    assert max(sorted_deliveries) < 10
