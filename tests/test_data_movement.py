@@ -14,7 +14,10 @@ from paystrata.operators.dedupe import latest
 from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
+from paystrata.plans.account_history import merge_accounts
 from paystrata.plans.fact import fact_table
+from paystrata.plans.gold import run_gold
+from paystrata.plans.silver import publish_trusted
 from paystrata.plans.star import with_merchant
 from paystrata.reports.fraud import dashboard_totals
 from paystrata.sources.csv_export import export_csv, read_export
@@ -22,7 +25,7 @@ from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
 from paystrata.streaming.learning import maintain_learning_scores
 from paystrata.streaming.transactions import maintain_transactions
-from tests.builders import at, delivered, frame, land, payments
+from tests.builders import at, delivered, frame, land, payments, settings
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
 
@@ -160,3 +163,20 @@ def test_a_streamed_upsert_sorts_only_redelivered_payments(spark, warehouse, sor
     stored = Feed(warehouse, maintain_transactions).deliver(delivered(spark, TRANSACTIONS, *DELIVERIES))
     assert_rows(stored.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
     assert max(sorted_deliveries) < 10
+
+
+@pytest.fixture
+def silver(spark, warehouse):
+    """A warehouse with all four silver tables."""
+    merge_accounts(warehouse, delivered(spark, ACCOUNTS, {}))
+    publish_trusted(warehouse, CUSTOMERS, delivered(spark, CUSTOMERS, {}))
+    publish_trusted(warehouse, MERCHANTS, delivered(spark, MERCHANTS, {"merchant_id": "M"}))
+    publish_trusted(warehouse, TRANSACTIONS, delivered(spark, TRANSACTIONS, {}, {"merchant_id": None}))
+    return warehouse
+
+
+def test_a_full_build_of_the_fact_shuffles_no_payment(spark, silver, written_plans):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        run_gold(silver)
+    assert not inputs_of("Exchange", written_plans[fact_table(silver).name])
+    assert_rows(fact_table(silver).read().select("merchant_category"), [("retail",), (None,)])
