@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from paystrata.entities import LINEAGE, TRANSACTIONS
 from paystrata.functions.logic import is_one_of
 from paystrata.operators.dedupe import latest
+from paystrata.operators.joins import broadcast_if_fits
 from paystrata.plans.cleaning import clean_transactions
-from paystrata.plans.star import STAGED_TRANSACTIONS, with_merchant
+from paystrata.plans.star import STAGED_TRANSACTIONS, merchant_attributes, with_merchant
 from paystrata.plans.summary import SUMMARY_KEYS, combined_summary, fraud_summary, summary_table
 from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import SILVER, Warehouse
@@ -53,14 +54,14 @@ def maintain_fraud_summary(stream: DataFrame, warehouse: Warehouse, checkpoint:
     summarised again, because subtracting cannot undo a huge or infinite amount.
     """
     transactions, summary = live_transactions_table(warehouse), summary_table(warehouse, "live_fraud_summary")
-    by_day = transactions.partitioning
+    by_day, attributes = transactions.partitioning, broadcast_if_fits(merchant_attributes(merchants))
 
     def apply(batch: Batch) -> None:
         changes = upsert_transactions(batch, transactions)
         touched, restated = by_day.values_of(changes), by_day.values_of(changes.where("sign < 0"))
         added = changes.where(_on_days("timestamp", touched - restated)).drop("sign")
         payments = STAGED_TRANSACTIONS.apply(transactions.read(restated).unionByName(added))
-        fresh = fraud_summary(with_merchant(payments, merchants))
+        fresh = fraud_summary(with_merchant(payments, attributes))
         before = summary.create_if_absent(dict(fresh.dtypes)).read().where(_on_days("transaction_date", touched))
         continued = before.where(_on_days("transaction_date", touched - restated))
         batch.revise(summary, SUMMARY_KEYS, before, combined_summary(continued.unionByName(fresh)))

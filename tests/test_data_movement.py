@@ -24,7 +24,7 @@ from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
 from paystrata.streaming.learning import maintain_learning_scores
-from paystrata.streaming.transactions import maintain_transactions
+from paystrata.streaming.transactions import maintain_fraud_summary, maintain_transactions
 from tests.builders import at, delivered, frame, land, payments, settings
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
@@ -180,3 +180,10 @@ def test_a_full_build_of_the_fact_shuffles_no_payment(spark, silver, written_pla
         run_gold(silver)
     assert not inputs_of("Exchange", written_plans[fact_table(silver).name])
     assert_rows(fact_table(silver).read().select("merchant_category"), [("retail",), (None,)])
+
+
+def test_the_live_summary_sorts_only_redelivered_payments(spark, warehouse, sorted_deliveries):
+    feed = Feed(warehouse, maintain_fraud_summary, merchants=delivered(spark, MERCHANTS, {"merchant_id": "M"}))
+    summary = feed.deliver(delivered(spark, TRANSACTIONS, *DELIVERIES)).groupBy("merchant_category")
+    assert_rows(summary.sum("transaction_count", "fraudulent_transactions"), [("retail", 100, 1)])
+    assert max(sorted_deliveries) < 10
