@@ -6,12 +6,13 @@ the stored sessions are the state: a late event, however old, extends or unites
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import present
+from paystrata.functions.logic import holds, present
 from paystrata.functions.times import micros
 from paystrata.operators.joins import lookup
+from paystrata.operators.membership import possibly_among
 from paystrata.session import run_together
 from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import GOLD, SILVER, Warehouse
@@ -24,6 +25,7 @@ _SESSION_FIELDS = {
     "session_end": "timestamp",
     "event_count": "bigint",
 }
+_SESSION_KEY = ("account_id", "session_start")
 
 
 def maintain_sessions(
@@ -44,12 +46,13 @@ def maintain_sessions(
         )
         recent = sessions.read([day for day in sessions.partitions() if min(days) - day <= gap + timedelta(days=1)])
         in_reach = F.expr("session_end >= earliest AND session_start <= latest")
-        nearby = lookup(recent, reach, ["account_id"], "left_semi", where=in_reach)
-        united = _unite(nearby.unionByName(_stretches(fresh, gap)), gap)
+        nearby = batch.store("nearby", lookup(recent, reach, ["account_id"], "left_semi", where=in_reach))
+        united = batch.store("united", _unite(nearby.unionByName(_stretches(fresh, gap)), gap))
+        known = possibly_among(united, nearby.select(*_SESSION_KEY))
         # Logging an event twice does no harm, as the log is only ever asked whether it holds one.
         run_together(
             batch.spark,
-            lambda: batch.revise(sessions, ["account_id", "session_start"], nearby, united),
+            lambda: batch.revise(sessions, _SESSION_KEY, nearby, united.where(known), united.where(~known)),
             lambda: seen.append(fresh),
         )
 
@@ -59,27 +62,27 @@ def maintain_sessions(
 
 def _stretches(events: DataFrame, gap: timedelta) -> DataFrame:
     """Events within one slot as long as the gap always share a session, so each slot becomes a single row."""
-    pieces = events.select("account_id", "timestamp", "timestamp", F.lit(1)).toDF(*_SESSION_FIELDS)
-    return _combine(pieces, F.floor(F.unix_micros("session_start") / micros(gap)))
+    slots = events.groupBy("account_id", F.floor(F.unix_micros("timestamp") / micros(gap)).alias("slot"))
+    return slots.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).drop("slot").toDF(*_SESSION_FIELDS)
 
 
 def _unite(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join pieces that overlap or lie within the gap. An account has at most two pieces per slot of time."""
-    in_order = Window.partitionBy("account_id").orderBy("session_start")
-    end_so_far = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = pieces.withColumn("after_pause", F.col("session_start") > end_so_far + gap).withColumn(
-        "pauses", F.count_if("after_pause").over(in_order)
-    )
-    return _combine(numbered, F.col("pauses"))
-
+    """Join pieces that overlap or lie within the gap. An account has at most two pieces per slot of time.
 
-def _combine(pieces: DataFrame, group: Column) -> DataFrame:
-    return (
-        pieces.groupBy("account_id", group)
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
-        )
-        .select(*_SESSION_FIELDS)
-    )
+    Each session is read off the running totals at its last piece, so a task sorts once and keeps no table of groups.
+    """
+    in_order = Window.partitionBy("account_id").orderBy("session_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "first_start": F.min("session_start").over(so_far),
+        "next_start": F.lead("session_start").over(in_order),
+        "reached": F.max("session_end").over(so_far),
+        "events": F.sum("event_count").over(so_far),
+    }
+    last_pieces = pieces.withColumns(running).where(~holds(F.col("next_start") <= F.col("reached") + gap))
+    return last_pieces.select(
+        "account_id",
+        F.coalesce(F.lag("next_start").over(in_order), "first_start"),
+        "reached",
+        F.col("events") - F.lag("events", default=0).over(in_order),
+    ).toDF(*_SESSION_FIELDS)

@@ -24,6 +24,7 @@ from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
 from paystrata.streaming.learning import maintain_learning_scores
+from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import maintain_fraud_summary, maintain_transactions
 from tests.builders import at, delivered, frame, land, payments, settings
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -187,3 +188,10 @@ def test_the_live_summary_sorts_only_redelivered_payments(spark, warehouse, sort
     summary = feed.deliver(delivered(spark, TRANSACTIONS, *DELIVERIES)).groupBy("merchant_category")
     assert_rows(summary.sum("transaction_count", "fraudulent_transactions"), [("retail", 100, 1)])
     assert max(sorted_deliveries) < 10
+
+
+def test_sessions_are_united_without_a_table_of_groups(spark, warehouse, written_plans):
+    events = delivered(spark, TRANSACTIONS, *[{"timestamp": at(minutes=minute)} for minute in (0, 30, 50, 81)])
+    sessions = Feed(warehouse, maintain_sessions).deliver(events)
+    assert_rows(sessions, [("A", at(), at(minutes=50), 3), ("A", at(minutes=81), at(minutes=81), 1)])
+    assert not any("partial_sum(event_count" in plan for plan in written_plans.values())
