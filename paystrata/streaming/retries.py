@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.logic import present
 from paystrata.functions.times import micros
 from paystrata.operators.joins import lookup
-from paystrata.operators.membership import rows_among
+from paystrata.operators.membership import possibly_among, rows_among
 from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import GOLD, SILVER, Warehouse
 from paystrata.streaming.batches import Batch, drain
@@ -56,8 +56,12 @@ def maintain_decline_retries(
     retries = warehouse.table(GOLD, "decline_retries", Partitioning.by_month("declined_at"))
 
     def apply(batch: Batch) -> None:
-        new = batch.store("new", batch.rows.distinct())
-        related = rows_among(batch.log_and_read_around(log, within), new.select(*_SAME_PAYMENT).distinct())
+        nearby = batch.log_and_read_around(log, within)
+        # Only a payment that was declined at some time can be in a pair, so the others are never shuffled.
+        once_declined = possibly_among(nearby, nearby.where("status = 'declined'").select(*_SAME_PAYMENT))
+        new = batch.store("new", batch.rows.where(once_declined).distinct())
+        related = rows_among(nearby.where(once_declined), new.select(*_SAME_PAYMENT).distinct())
+        related = batch.store("related", related.distinct())
         found = find_retries(new, related, within).union(find_retries(related, new, within))
         pairs = batch.store("pairs", found.distinct())
         retries.upsert(pairs, pairs.columns, within=retries.partitioning.values_of(pairs))

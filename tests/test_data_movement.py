@@ -23,7 +23,9 @@ from paystrata.reports.fraud import dashboard_totals
 from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
+from paystrata.streaming.batches import Batch
 from paystrata.streaming.learning import maintain_learning_scores
+from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import maintain_fraud_summary, maintain_transactions
 from tests.builders import at, delivered, frame, land, payments, settings
@@ -195,3 +197,25 @@ def test_sessions_are_united_without_a_table_of_groups(spark, warehouse, written
     sessions = Feed(warehouse, maintain_sessions).deliver(events)
     assert_rows(sessions, [("A", at(), at(minutes=50), 3), ("A", at(minutes=81), at(minutes=81), 1)])
     assert not any("partial_sum(event_count" in plan for plan in written_plans.values())
+
+
+@pytest.fixture
+def working_tables(monkeypatch):
+    """The number of rows in each working table of a stream's batches."""
+    sizes, store = [], Batch.store
+
+    def store_and_count(batch, name, rows):
+        stored = store(batch, name, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Batch, "store", store_and_count)
+    return sizes
+
+
+def test_retries_are_sought_only_among_payments_once_declined(spark, warehouse, working_tables):
+    attempts = [{"amount": float(amount)} for amount in range(100)]
+    attempts.append({"status": "declined", "timestamp": at(minutes=-1)})
+    pairs = Feed(warehouse, maintain_decline_retries).deliver(delivered(spark, TRANSACTIONS, *attempts))
+    assert_rows(pairs.select("declined_id", "approved_id"), [("100", "10")])
+    assert max(working_tables) < 10
