@@ -77,7 +77,9 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train(star: Star, training_end: date) -> tuple[FraudModel, DataFrame]:
     """Return the model of the payments before a day, and the features of those from that day on."""
     in_training = F.col("transaction_timestamp") < start_of(training_end)
-    payments = materialize(star.payments().where(present("transaction_timestamp")))
+    dated = star.sifted().payments().where(present("transaction_timestamp"))
+    # Ids are the bulkiest column, and training has no use for them.
+    payments = materialize(dated.withColumn("transaction_id", F.when(~in_training, F.col("transaction_id"))))
     holders = account_holders(star.accounts(), star.customers())
     features = materialize(fraud_features(payments, payments.where(in_training), star.merchants(), holders))
     return FraudModel.train(features.where(in_training)), features.where(~in_training)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from paystrata.graph.communities import ranked_communities
 from paystrata.models.features import fraud_features
+from paystrata.models.queries import fraud_classifier
 from paystrata.operators.dedupe import latest
 from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.quantiles import exact_median
@@ -219,3 +220,8 @@ def test_retries_are_sought_only_among_payments_once_declined(spark, warehouse,
     pairs = Feed(warehouse, maintain_decline_retries).deliver(delivered(spark, TRANSACTIONS, *attempts))
     assert_rows(pairs.select("declined_id", "approved_id"), [("100", "10")])
     assert max(working_tables) < 10
+
+
+def test_the_classifier_sorts_only_redelivered_payments(spark, tables, sorted_deliveries):
+    assert_rows(fraud_classifier(spark, tables).select("transaction_id"), [(str(day),) for day in range(82, 100)])
+    assert max(sorted_deliveries) < 10
