@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from paystrata.graph.communities import ranked_communities
 from paystrata.models.features import fraud_features
-from paystrata.models.queries import fraud_classifier
+from paystrata.models.queries import fraud_classifier, fraud_score_explanations
 from paystrata.operators.dedupe import latest
 from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.quantiles import exact_median
@@ -225,3 +225,9 @@ def test_retries_are_sought_only_among_payments_once_declined(spark, warehouse,
 def test_the_classifier_sorts_only_redelivered_payments(spark, tables, sorted_deliveries):
     assert_rows(fraud_classifier(spark, tables).select("transaction_id"), [(str(day),) for day in range(82, 100)])
     assert max(sorted_deliveries) < 10
+
+
+def test_explanations_sort_only_redelivered_payments_and_keep_their_ids(spark, tables, sorted_deliveries):
+    reasons = fraud_score_explanations(spark, tables, min_probability=0).where("reason_rank = 1")
+    assert_rows(reasons.select("transaction_id"), [(str(day),) for day in range(82, 100)])
+    assert max(sorted_deliveries) < 10
