@@ -18,7 +18,7 @@ from paystrata.operators.ranking import top_per_group
 from paystrata.plans.account_history import merge_accounts
 from paystrata.plans.fact import fact_table
 from paystrata.plans.gold import run_gold
-from paystrata.plans.queries import fact_lookback_merge
+from paystrata.plans.queries import fact_lookback_merge, gold_fact_incremental
 from paystrata.plans.silver import publish_trusted
 from paystrata.plans.star import with_merchant
 from paystrata.reports.fraud import dashboard_totals
@@ -238,3 +238,9 @@ def test_a_lookback_sorts_only_redelivered_payments(spark, tables, sorted_delive
     fact = fact_lookback_merge(spark, tables)
     assert_rows(fact.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
     assert max(sorted_deliveries) < 10
+
+
+def test_increments_sort_only_redelivered_payments(spark, tables, sorted_deliveries):
+    fact = gold_fact_incremental(spark, tables)
+    assert_rows(fact.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
+    assert max(sorted_deliveries) < 10
