@@ -88,7 +88,7 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its account's activity in the hour and the day before it."""
-    return velocity_features(Star.over(spark, data_dir).payments())
+    return velocity_features(Star.over(spark, data_dir).sifted().payments())
 
 
 def known_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.logic import holds, present
-from paystrata.functions.money import cent_total
-from paystrata.functions.times import TICK, seconds_between
+from paystrata.functions.logic import holds, or_zero, present
+from paystrata.functions.money import cent_rounded, cent_total
+from paystrata.functions.times import TICK, micros, seconds_between
 from paystrata.operators.joins import lookup
+from paystrata.operators.skew import by_key_size
 from paystrata.operators.timeline import Span, with_span_totals
 from paystrata.scratch import materialize
 
@@ -30,6 +31,34 @@ def velocity_features(payments: DataFrame) -> DataFrame:
     """
     columns = ("transaction_id", "account_id", "merchant_id", "amount", "status", _TIME)
     events = materialize(payments.where(present("account_id", _TIME)).select(*columns))
+    return by_key_size(events, ["account_id"], _account_by_account, _day_by_day)
+
+
+def _account_by_account(events: DataFrame) -> DataFrame:
+    """The features from a single shuffle, which takes each account into one task."""
+    in_order = Window.partitionBy("account_id").orderBy("tick")
+
+    def through(aggregate: Column, offset: timedelta) -> Column:
+        return aggregate.over(in_order.rangeBetween(Window.unboundedPreceding, micros(offset)))
+
+    def total(span: Span) -> Column:
+        upper, lower = (or_zero(through(F.sum(span.column), offset)) for offset in (span.end, span.start - TICK))
+        return upper - lower
+
+    measures = {
+        "tick": F.unix_micros(_TIME),
+        "payments": F.lit(1),
+        "spent": cent_rounded(F.col("amount")),
+        "declines": (F.col("status") == "declined").cast("int"),
+    }
+    activity = {name: total(span) for name, span in _SPANS.items()} | {"previous": through(F.max(_TIME), -TICK)}
+    first_visit = F.when(present("merchant_id"), F.min(_TIME).over(Window.partitionBy("account_id", "merchant_id")))
+    measured = events.repartition("account_id").withColumns(measures)
+    return _features(measured.withColumns(activity).withColumn("first_visit", first_visit))
+
+
+def _day_by_day(events: DataFrame) -> DataFrame:
+    """The features of accounts of any size, whose payments are spread over many tasks."""
     instants = events.groupBy("account_id", _TIME).agg(
         F.count("*").alias("payments"),
         cent_total(F.col("amount")).alias("spent"),
@@ -38,7 +67,11 @@ def velocity_features(payments: DataFrame) -> DataFrame:
     activity = with_span_totals(instants, "account_id", _TIME, _SPANS, previous="previous", events=events)
     first_visits = events.groupBy("account_id", "merchant_id").agg(F.min(_TIME).alias("first_visit"))
     visits = lookup(events, first_visits, ["account_id", "merchant_id"])
-    return lookup(visits, activity, ["account_id", _TIME]).select(
+    return _features(lookup(visits, activity, ["account_id", _TIME]))
+
+
+def _features(activity: DataFrame) -> DataFrame:
+    return activity.select(
         "transaction_id",
         "account_id",
         "count_1h",

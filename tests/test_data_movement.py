@@ -22,6 +22,8 @@ from paystrata.plans.queries import fact_lookback_merge, gold_fact_incremental
 from paystrata.plans.silver import publish_trusted
 from paystrata.plans.star import with_merchant
 from paystrata.reports.fraud import dashboard_totals
+from paystrata.risk.queries import account_velocity_features
+from paystrata.risk.sql import ACCOUNT_VELOCITY_FEATURES
 from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
@@ -31,7 +33,7 @@ from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import maintain_fraud_summary, maintain_transactions
 from tests.builders import at, delivered, frame, land, payments, settings
-from tests.comparison import assert_rows, plan_of, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
 
 # One payment a day, each loaded the day after, and a correction of the first.
@@ -244,3 +246,12 @@ def test_increments_sort_only_redelivered_payments(spark, tables, sorted_deliver
     fact = gold_fact_incremental(spark, tables)
     assert_rows(fact.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
     assert max(sorted_deliveries) < 10
+
+
+def test_the_velocity_of_ordinary_accounts_takes_one_shuffle(spark, tables):
+    assert len(inputs_of("Exchange", plan_of(account_velocity_features(spark, tables)))) == 1
+
+
+def test_the_velocity_of_hot_accounts_is_the_same(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("paystrata.operators.skew.MOST_ROWS_PER_KEY", 10)
+    assert_matches_sql(account_velocity_features(spark, awkward_data), ACCOUNT_VELOCITY_FEATURES, awkward_data)
