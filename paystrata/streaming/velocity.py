@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.logic import present
 from paystrata.functions.times import micros
-from paystrata.operators.membership import rows_among
+from paystrata.operators.membership import possibly_repeated, rows_among, rows_possibly_among
 from paystrata.sources.table import Partitioning, Table
 from paystrata.sources.warehouse import GOLD, SILVER, Warehouse
 from paystrata.streaming.batches import Batch, drain
@@ -36,9 +36,12 @@ def maintain_velocity_alerts(
         return spread.selectExpr(*_EVENT, "window.start AS window_start", "window.end AS window_end")
 
     def apply(batch: Batch) -> None:
-        nearby = batch.log_and_read_around(log, window)
-        touched = batch.store("touched", windowed(batch.rows).select(*_ALERT).distinct())
-        counted = rows_among(windowed(nearby), touched).distinct().groupBy(*_ALERT, "window_end").agg(
+        accounts = batch.store("accounts", batch.rows.select("account_id").distinct())
+        nearby = windowed(rows_possibly_among(batch.log_and_read_around(log, window), accounts))
+        # A count with repeats is cheap and never too low, so only the windows that pass it are counted exactly.
+        crowded = possibly_repeated(nearby, _ALERT, min_events)
+        touched = batch.store("touched", windowed(batch.rows).where(crowded).select(*_ALERT).distinct())
+        counted = rows_among(nearby.where(crowded), touched).distinct().groupBy(*_ALERT, "window_end").agg(
             F.count("*").alias("event_count")
         )
         busy = batch.store("busy", counted.where(F.col("event_count") >= min_events))

@@ -32,6 +32,7 @@ from paystrata.streaming.learning import maintain_learning_scores
 from paystrata.streaming.retries import maintain_decline_retries
 from paystrata.streaming.sessions import maintain_sessions
 from paystrata.streaming.transactions import maintain_fraud_summary, maintain_transactions
+from paystrata.streaming.velocity import maintain_velocity_alerts
 from tests.builders import at, delivered, frame, land, payments, settings
 from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.test_streaming import Feed
@@ -255,3 +256,13 @@ def test_the_velocity_of_ordinary_accounts_takes_one_shuffle(spark, tables):
 def test_the_velocity_of_hot_accounts_is_the_same(spark, awkward_data, monkeypatch):
     monkeypatch.setattr("paystrata.operators.skew.MOST_ROWS_PER_KEY", 10)
     assert_matches_sql(account_velocity_features(spark, awkward_data), ACCOUNT_VELOCITY_FEATURES, awkward_data)
+
+
+def test_only_crowded_windows_are_counted_exactly(spark, warehouse, working_tables):
+    repeats = [{"transaction_id": "again", "timestamp": at(hours=1)}] * 5
+    quiet = [{"timestamp": at(hours=hour)} for hour in range(2, 40)]
+    alerts = Feed(warehouse, maintain_velocity_alerts).deliver(
+        delivered(spark, TRANSACTIONS, *[{}] * 5, *repeats, *quiet)
+    )
+    assert_rows(alerts.select("window_start", "event_count"), [(at(minutes=-5), 5), (at(), 5)])
+    assert max(working_tables) < 10
