@@ -1,17 +1,20 @@
 """What was known about a payment's account and merchant when it happened, going by the rows delivered by then.
 
 Each version of a payment adds to its parties' counts when it is loaded, and withdraws that when it is superseded.
-Running totals of these changes answer all payments in one sort, in which even a giant merchant spans many tasks.
+Running totals of these changes answer all payments in one sort per party, in which a giant one spans many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.entities import TRANSACTIONS
 from paystrata.functions.logic import holds, or_zero, present
 from paystrata.operators.dedupe import latest
+from paystrata.operators.membership import possibly_repeated
 from paystrata.operators.running import sums_before
-from paystrata.operators.stacking import stack_labelled
+from paystrata.operators.skew import by_key_size
 from paystrata.scratch import materialize
 
 _PARTIES = ("account", "merchant")
@@ -24,61 +27,59 @@ def known_fraud(delivered: DataFrame) -> DataFrame:
     A correction counts from its own load on, a redelivery counts once, and a payment never counts itself.
     """
     versions = materialize(_versions(delivered))
-    events = stack_labelled({party: _events(versions, f"{party}_id") for party in _PARTIES}, "party")
-    # Changes have no transaction id, so they sort before the payments of the same instant.
-    totals = sums_before(events, ["party", "id"], ["time", TRANSACTIONS.key], {f"known_{n}": F.col(n) for n in _COUNTS})
-
-    def of(party: str, value: str) -> Column:
-        return F.max(F.when((F.col("party") == party) & present("id"), F.expr(value)))
-
-    return (
-        totals.where(present(TRANSACTIONS.key))
-        .groupBy(TRANSACTIONS.key)
-        .agg(
-            *[of(party, "id").alias(f"{party}_id") for party in _PARTIES],
-            *[
-                or_zero(of(party, f"known_{n} - own_{n}")).alias(f"{party}_known_{n}")
-                for party in _PARTIES
-                for n in _COUNTS
-            ],
-        )
+    own = {}
+    for party in _PARTIES:
+        counted = holds(F.col(f"known_then.{party}_id") == F.col(f"version.{party}_id"))
+        own[f"{party}_known_transactions"] = -counted.cast("long")
+        own[f"{party}_known_frauds"] = -(counted & F.col("known_then.is_fraud")).cast("long")
+    # Each count starts from minus what the payment adds to it itself.
+    payments = versions.where("superseded_at IS NULL AND final_time IS NOT NULL").select(
+        TRANSACTIONS.key,
+        *[f"version.{party}_id" for party in _PARTIES],
+        F.col("final_time").alias("time"),
+        *[count.alias(name) for name, count in own.items()],
     )
+    payments = materialize(_add_known(payments, versions, "account"))
+    return _add_known(payments, versions, "merchant").drop("time")
 
 
 def _versions(delivered: DataFrame) -> DataFrame:
     """One row per payment and load, with when it is `superseded_at` and the version `known_then` at the final time."""
-    loads = latest(delivered.where(present(TRANSACTIONS.key)), [TRANSACTIONS.key, "ingested_at"])
+    identified = delivered.where(present(TRANSACTIONS.key))
+    redelivered = possibly_repeated(identified, [TRANSACTIONS.key])
+    loads = latest(identified.where(redelivered), [TRANSACTIONS.key, "ingested_at"])
     life = Window.partitionBy(TRANSACTIONS.key).orderBy("ingested_at")
     whole_life = life.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     version = F.struct("account_id", "merchant_id", holds(F.col("is_fraud")).alias("is_fraud"))
-    return loads.select(
-        TRANSACTIONS.key,
-        "ingested_at",
-        version.alias("version"),
+    load = [TRANSACTIONS.key, "ingested_at", version.alias("version")]
+    if_known = F.expr("if(ingested_at <= final_time, version, null)")
+    several = loads.select(
+        *load,
         F.lead("ingested_at").over(life).alias("superseded_at"),
         F.last("timestamp").over(whole_life).alias("final_time"),
-    ).withColumn("known_then", F.last(F.expr("if(ingested_at <= final_time, version, null)"), True).over(life))
+    ).withColumn("known_then", F.last(if_known, True).over(life))
+    single = identified.where(~redelivered).select(*load, F.col("timestamp").alias("final_time"))
+    return several.unionByName(single.withColumn("known_then", if_known), allowMissingColumns=True)
 
 
-def _events(versions: DataFrame, party: str) -> DataFrame:
-    """The net change of each party's counts per load, and each payment with what it adds to them itself."""
-    party_id = F.col("version")[party]
+def _add_known(payments: DataFrame, versions: DataFrame, party: str) -> DataFrame:
+    """Add to each payment's counts for a party the net changes of all loads up to its `time`."""
+    key = f"{party}_id"
     changes = (
-        versions.select(
-            party_id.alias("id"),
-            "version.is_fraud",
-            F.expr("stack(2, ingested_at, 1, superseded_at, -1) AS (time, sign)"),
-        )
-        .where(present("id", "time"))
-        .groupBy("id", "time")
+        versions.selectExpr("version.*", "stack(2, ingested_at, 1, superseded_at, -1) AS (time, sign)")
+        .where(present(key, "time"))
+        .groupBy(key, "time")
         .agg(F.sum("sign").alias("transactions"), F.sum(F.col("sign") * F.col("is_fraud").cast("int")).alias("frauds"))
     )
-    counted = holds(F.col("known_then")[party] == party_id)
-    payments = versions.where("superseded_at IS NULL AND final_time IS NOT NULL").select(
-        party_id.alias("id"),
-        F.col("final_time").alias("time"),
-        TRANSACTIONS.key,
-        counted.cast("int").alias("own_transactions"),
-        (counted & F.col("known_then.is_fraud")).cast("int").alias("own_frauds"),
+    # Changes have no transaction id, so they sort before the payments of the same instant.
+    order, values = ["time", TRANSACTIONS.key], {f"known_{name}": F.col(name) for name in _COUNTS}
+    earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = by_key_size(
+        payments.unionByName(changes, allowMissingColumns=True),
+        [key],
+        lambda rows: rows.withColumns({name: or_zero(F.sum(value).over(earlier)) for name, value in values.items()}),
+        partial(sums_before, keys=[key], order=order, values=values),
+        counted=versions.select(f"version.{key}"),
     )
-    return changes.unionByName(payments, allowMissingColumns=True)
+    counts = {f"{party}_{name}": F.col(f"{party}_{name}") + F.col(name) for name in values}
+    return totals.where(present(TRANSACTIONS.key)).withColumns(counts).select(*payments.columns)

@@ -22,8 +22,8 @@ from paystrata.plans.queries import fact_lookback_merge, gold_fact_incremental
 from paystrata.plans.silver import publish_trusted
 from paystrata.plans.star import with_merchant
 from paystrata.reports.fraud import dashboard_totals
-from paystrata.risk.queries import account_velocity_features
-from paystrata.risk.sql import ACCOUNT_VELOCITY_FEATURES
+from paystrata.risk.queries import account_velocity_features, known_fraud_history
+from paystrata.risk.sql import ACCOUNT_VELOCITY_FEATURES, KNOWN_FRAUD_HISTORY
 from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
@@ -266,3 +266,14 @@ def test_only_crowded_windows_are_counted_exactly(spark, warehouse, working_tabl
     )
     assert_rows(alerts.select("window_start", "event_count"), [(at(minutes=-5), 5), (at(), 5)])
     assert max(working_tables) < 10
+
+
+def test_known_fraud_sorts_only_redelivered_payments_by_id(spark, tables, sorted_deliveries):
+    known = known_fraud_history(spark, tables).select("account_known_transactions", "merchant_known_frauds")
+    assert_rows(known, [(day, int(day >= 3)) for day in range(100)])
+    assert max(sorted_deliveries) < 10
+
+
+def test_the_known_fraud_of_hot_parties_is_the_same(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("paystrata.operators.skew.MOST_ROWS_PER_KEY", 10)
+    assert_matches_sql(known_fraud_history(spark, awkward_data), KNOWN_FRAUD_HISTORY, awkward_data)
