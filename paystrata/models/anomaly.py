@@ -40,21 +40,21 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     payments = materialize(fact.select(*ids, log_amount(F.col("amount")).alias("size"), *coded))
     overall = payments.agg(_profile(sizes)).first()[0]
 
-    judged, surprises = payments, {}
+    # Each profile is reduced to its surprises before the next join, so it is never shuffled with every payment.
+    judged = payments.withColumn("greatest", F.lit(None))
     for party, habits in _HABITS.items():
         key, profile = f"{party}_id", _profile({name: sizes[name] for name in habits}).alias(party)
         judged = lookup(judged, payments.where(present(key)).groupBy(key).agg(profile), [key])
-        surprises[party] = {"amount": _amount_surprise(F.col(party), overall)} | {
-            name: _trait_surprise(F.col(party), overall, name) for name in habits
+        surprises = {f"amount_for_{party}": _amount_surprise(F.col(party), overall)} | {
+            f"{name}_for_{party}": _trait_surprise(F.col(party), overall, name) for name in habits
         }
-    named = {f"{name}_for_{party}": value for party, own in surprises.items() for name, value in own.items()}
-    totals = {party: sum(F.col(f"{name}_for_{party}") for name in own) for party, own in surprises.items()}
-    greatest = F.greatest(*[F.struct(F.col(name).alias("surprise"), F.lit(name).alias("reason")) for name in named])
-    return judged.withColumns(named).select(
-        *ids,
-        *[total.alias(f"{party}_surprise") for party, total in totals.items()],
-        sum(totals.values()).alias("anomaly_score"),
-        greatest["reason"].alias("main_reason"),
+        reasons = [F.struct(F.col(name).alias("surprise"), F.lit(name).alias("reason")) for name in surprises]
+        judged = judged.withColumns(surprises).withColumns(
+            {f"{party}_surprise": sum(map(F.col, surprises)), "greatest": F.greatest("greatest", *reasons)}
+        )
+    totals = [F.col(f"{party}_surprise") for party in _HABITS]
+    return judged.select(
+        *ids, *totals, sum(totals).alias("anomaly_score"), F.col("greatest.reason").alias("main_reason")
     )
 
 

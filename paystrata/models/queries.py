@@ -71,7 +71,7 @@ def merchant_category_model(spark: SparkSession, data_dir: str, max_influence: f
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is for its account and merchant, without using labels."""
-    return anomaly_scores(Star.over(spark, data_dir).fact())
+    return anomaly_scores(Star.over(spark, data_dir).sifted().fact())
 
 
 def _train(star: Star, training_end: date) -> tuple[FraudModel, DataFrame]:

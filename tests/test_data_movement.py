@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paystrata.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from paystrata.graph.communities import ranked_communities
+from paystrata.models.anomaly import anomaly_scores
 from paystrata.models.features import fraud_features
 from paystrata.models.queries import fraud_classifier, fraud_score_explanations
 from paystrata.operators.dedupe import latest
@@ -277,3 +278,10 @@ def test_known_fraud_sorts_only_redelivered_payments_by_id(spark, tables, sorted
 def test_the_known_fraud_of_hot_parties_is_the_same(spark, awkward_data, monkeypatch):
     monkeypatch.setattr("paystrata.operators.skew.MOST_ROWS_PER_KEY", 10)
     assert_matches_sql(known_fraud_history(spark, awkward_data), KNOWN_FRAUD_HISTORY, awkward_data)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_no_profile_is_shuffled_along_with_the_payments(spark):
+    scores = anomaly_scores(with_merchant(payments(spark, {}, {}), delivered(spark, MERCHANTS)))
+    shuffled = [columns for columns in inputs_of("Exchange", plan_of(scores)) if TRANSACTIONS.key in columns]
+    assert shuffled and not any(columns & {"account", "merchant"} for columns in shuffled)
