@@ -18,7 +18,7 @@ from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.account_history import merge_accounts
 from paystrata.plans.fact import fact_table
-from paystrata.plans.gold import run_gold
+from paystrata.plans.gold import ENRICHED_VIEW, publish_views, run_gold
 from paystrata.plans.queries import fact_lookback_merge, gold_fact_incremental
 from paystrata.plans.silver import publish_trusted
 from paystrata.plans.star import with_merchant
@@ -28,6 +28,7 @@ from paystrata.risk.sql import ACCOUNT_VELOCITY_FEATURES, KNOWN_FRAUD_HISTORY
 from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
+from paystrata.sources.warehouse import SILVER
 from paystrata.streaming.batches import Batch
 from paystrata.streaming.learning import maintain_learning_scores
 from paystrata.streaming.retries import maintain_decline_retries
@@ -285,3 +286,10 @@ def test_no_profile_is_shuffled_along_with_the_payments(spark):
     scores = anomaly_scores(with_merchant(payments(spark, {}, {}), delivered(spark, MERCHANTS)))
     shuffled = [columns for columns in inputs_of("Exchange", plan_of(scores)) if TRANSACTIONS.key in columns]
     assert shuffled and not any(columns & {"account", "merchant"} for columns in shuffled)
+
+
+def test_the_enriched_view_never_broadcasts_its_copies_of_the_merchants(silver):
+    publish_views(silver)
+    enriched = silver.read(SILVER, ENRICHED_VIEW)
+    assert "BroadcastExchange" not in plan_of(enriched) and len(enriched.columns) == 12
+    assert_rows(enriched.select("merchant_category"), [("retail",), (None,)])
