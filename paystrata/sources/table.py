@@ -202,6 +202,8 @@ class Table:
 
         Partitions that lose no row are appended to in a second write. `at_once` rewrites them in the first instead,
         for callers that could not work out the same change again after a failure between the two.
+
+        Added rows are shuffled only for the partitions that would otherwise get many small files.
         """
         if not self.exists():
             return self.overwrite(rows)
@@ -209,22 +211,34 @@ class Table:
             return self._replace_found(*self._find(scope, within), rows, at_once)
 
     def _replace_found(self, found: DataFrame, matches: dict, rows: DataFrame, at_once: bool) -> Self:
-        filled = self.partitioning.values_of(rows)
+        filled, together = self._destinations(rows)
         sizes = self._count(self._scan(matches.keys() - filled)) if matches.keys() - filled else {}
         # An overwrite cannot empty a partition. Removing rows first leaves no stale copy behind an interrupted call.
         emptied = {partition for partition, size in sizes.items() if size == matches[partition]}
         for partition in emptied:
             self._clear(partition)
-
-        def bound_for(partitions: Collection) -> DataFrame:
-            return self.partitioning.label(rows).where(self.partitioning.among(partitions)).drop(*_PARTITION_COLUMNS)
-
         if rewritten := (matches.keys() - emptied) | (filled if at_once else set()):
-            self._rewrite(rewritten, found, bound_for(rewritten))
+            self._rewrite(rewritten, found, self._bound_for(rows, rewritten))
         if extended := filled - rewritten:
-            self.append(bound_for(extended))
+            scattered, copied = self._divide(rows, extended, together)
+            self._write_partitions(scattered, "append", copied)
         return self
 
+    def _destinations(self, rows: DataFrame) -> tuple[set, set]:
+        """The partitions that rows belong in, and those that get few small files even if written without a shuffle."""
+        placed = rows.select(F.expr(self.partitioning.expression).alias("value"), F.spark_partition_id().alias("task"))
+        spread = placed.groupBy("value", "task").count().groupBy("value").agg(F.sum("count"), F.count("*")).collect()
+        together = {value for value, size, tasks in spread if tasks <= _MOST_SMALL_FILES + size // _FEW_ROWS}
+        return {value for value, _, _ in spread}, together if sum(size for _, size, _ in spread) >= _FEW_ROWS else set()
+
+    def _divide(self, rows: DataFrame, partitions: set, together: set) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of some partitions: those that a shuffle must gather, and any that already lie `together`."""
+        copied = self._bound_for(rows, partitions & together) if partitions & together else None
+        return self._bound_for(rows, partitions - together), copied
+
+    def _bound_for(self, rows: DataFrame, partitions: Collection) -> DataFrame:
+        return self.partitioning.label(rows).where(self.partitioning.among(partitions)).drop(*_PARTITION_COLUMNS)
+
     @property
     def _staging(self) -> str:
         return f"{self.path}.staged"

@@ -28,6 +28,7 @@ from paystrata.risk.sql import ACCOUNT_VELOCITY_FEATURES, KNOWN_FRAUD_HISTORY
 from paystrata.sources.csv_export import export_csv, read_export
 from paystrata.sources.csv_files import Landing
 from paystrata.sources.csv_records import scan_lines
+from paystrata.sources.table import Table
 from paystrata.sources.warehouse import SILVER
 from paystrata.streaming.batches import Batch
 from paystrata.streaming.learning import maintain_learning_scores
@@ -293,3 +294,31 @@ def test_the_enriched_view_never_broadcasts_its_copies_of_the_merchants(silver):
     enriched = silver.read(SILVER, ENRICHED_VIEW)
     assert "BroadcastExchange" not in plan_of(enriched) and len(enriched.columns) == 12
     assert_rows(enriched.select("merchant_category"), [("retail",), (None,)])
+
+
+@pytest.fixture
+def gathered_rows(monkeypatch):
+    """The number of rows that each partitioned write shuffles, where twenty rows count as many."""
+    sizes, partitioned = [], Table._partitioned
+
+    def count_and_partition(table, rows, *arguments, **options):
+        sizes.append(rows.count())
+        return partitioned(table, rows, *arguments, **options)
+
+    monkeypatch.setattr("paystrata.sources.table._FEW_ROWS", 20)
+    monkeypatch.setattr(Table, "_partitioned", count_and_partition)
+    return sizes
+
+
+def test_a_streamed_upsert_shuffles_no_day_that_arrives_together(spark, warehouse, gathered_rows):
+    stored = Feed(warehouse, maintain_transactions).deliver_with_outage(delivered(spark, TRANSACTIONS, *DELIVERIES))
+    assert_rows(stored.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
+    assert gathered_rows[0] == 0
+
+
+def test_an_upsert_gathers_only_the_days_that_are_scattered(spark, warehouse, gathered_rows):
+    undated = payments(spark, *[{"transaction_id": f"undated{number}", "timestamp": None} for number in range(30)])
+    rows = payments(spark, *[{}] * 30).repartition(30, TRANSACTIONS.key).union(undated.coalesce(1))
+    fact = fact_table(warehouse).create_if_absent(dict(rows.dtypes)).upsert(rows, [TRANSACTIONS.key])
+    assert_rows(fact.read(), rows_of(rows))
+    assert gathered_rows == [30] and len(fact.read().inputFiles()) == 2
