@@ -1,6 +1,7 @@
 """Features for the fraud models. Each is 0 for an unremarkable payment and never null."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,23 +49,32 @@ def account_holders(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def fraud_features(
-    payments: DataFrame, history: DataFrame, merchants: DataFrame, holders: DataFrame | None = None
+    payments: DataFrame,
+    history: DataFrame,
+    merchants: DataFrame,
+    holders: DataFrame | None = None,
+    identifying: Sequence[str] = IDENTIFYING,
 ) -> DataFrame:
-    """Return the identifying columns of each payment, and its features as doubles.
+    """Return the `identifying` columns of each payment, and its features as doubles.
 
     All that is learned about accounts and merchants comes from `history`. Its labels count only from the month
     after their payment, so no payment's features hold its own label, even if it is part of the history.
+    The timestamp is shuffled only if it is one of the `identifying` columns.
     """
-    labelled = history.where(present("is_fraud", "transaction_timestamp"))
+    month = month_of("transaction_timestamp")
+    labelled = history.where(present("is_fraud", "transaction_timestamp")).withColumn("month", month)
     base_rate = labelled.agg(share_where(F.col("is_fraud"))).first()[0] or 0.0
     # The payments are shuffled once per party, so their flags travel as one number instead of the texts behind them.
     own = payment_flags()
     bits = {name: flag.cast("int") * (1 << bit) for bit, (name, flag) in enumerate(own.items())}
+    flags = {name: F.getbit("flags", F.lit(bit)) for bit, name in enumerate(own)}
     rows = payments.withColumn("flags", sum(bit for name, bit in bits.items() if name not in _MERCHANT_FLAGS))
-    rows = _with_fraud_record(with_merchant(rows, merchants), labelled, "merchant", base_rate)
+    rows = with_merchant(rows.withColumn("month", month), merchants)
+    rows = _with_fraud_record(rows, labelled, "merchant", base_rate)
+    # The merchant's flags ask of the channel only whether it is the web, so the channel need not travel either.
+    rows = rows.withColumn("channel", F.when(flags["web_channel"] == 1, "web"))
     rows = rows.withColumn("flags", F.col("flags") + sum(bits[name] for name in _MERCHANT_FLAGS))
     rows = _with_fraud_record(with_baseline(rows, cent_baselines(history, sift=True)), labelled, "account", base_rate)
-    flags = {name: F.getbit("flags", F.lit(bit)) for bit, name in enumerate(own)}
     flags |= {name: signal for name, signal in DEFAULT_RULE.signals().items() if name not in own}
     if holders is not None:
         rows = lookup(rows, holders, ["account_id"])
@@ -79,21 +89,20 @@ def fraud_features(
         "merchant_fraud_record": F.col("merchant_fraud_record"),
     }
     features = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in (flags | measures).items()]
-    return rows.select(*IDENTIFYING, *features)
+    return rows.select(*identifying, *features)
 
 
 def _with_fraud_record(rows: DataFrame, labelled: DataFrame, party: str, base_rate: float) -> DataFrame:
     """Add the log of the party's frauds over those expected, each plus one, up to the end of the month before."""
     key = f"{party}_id"
-    known_at = F.add_months(month_of("transaction_timestamp"), 1).cast("timestamp").alias("known_at")
-    so_far = Window.partitionBy(key).orderBy("known_at")
+    so_far = Window.partitionBy(key).orderBy("month")
     record = F.log1p(F.sum("frauds").over(so_far)) - F.log1p(F.sum("payments").over(so_far) * base_rate)
     records = (
-        labelled.groupBy(key, known_at)
+        labelled.groupBy(key, "month")
         .agg(F.count("*").alias("payments"), F.count_if("is_fraud").alias("frauds"))
         .withColumn("record", record)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("known_at", "record")), asc=False).alias("records"))
+        .agg(F.sort_array(F.collect_list(F.struct("month", "record")), asc=False).alias("records"))
     )
-    known = F.filter("records", lambda month: month["known_at"] <= F.col("transaction_timestamp"))
+    known = F.filter("records", lambda entry: entry["month"] < F.col("month"))
     return lookup(rows, records, [key]).withColumn(f"{party}_fraud_record", F.get(known, 0)["record"]).drop("records")

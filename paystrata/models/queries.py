@@ -78,8 +78,12 @@ def _train(star: Star, training_end: date) -> tuple[FraudModel, DataFrame]:
     """Return the model of the payments before a day, and the features of those from that day on."""
     in_training = F.col("transaction_timestamp") < start_of(training_end)
     dated = star.sifted().payments().where(present("transaction_timestamp"))
-    # Ids are the bulkiest column, and training has no use for them.
-    payments = materialize(dated.withColumn("transaction_id", F.when(~in_training, F.col("transaction_id"))))
+    # Ids and times are the bulkiest columns. Training has no use for ids, and no feature looks closer than the hour.
+    hourly = dated.withColumn("transaction_timestamp", F.date_trunc("hour", "transaction_timestamp"))
+    payments = materialize(hourly.withColumn("transaction_id", F.when(~in_training, F.col("transaction_id"))))
     holders = account_holders(star.accounts(), star.customers())
-    features = materialize(fraud_features(payments, payments.where(in_training), star.merchants(), holders))
-    return FraudModel.train(features.where(in_training)), features.where(~in_training)
+    marked = payments.withColumn("training", in_training)
+    identifying = ("transaction_id", "is_fraud", "training")
+    features = materialize(fraud_features(marked, payments.where(in_training), star.merchants(), holders, identifying))
+    earlier, later = (features.where(side).drop("training") for side in ("training", "NOT training"))
+    return FraudModel.train(earlier), later

@@ -322,3 +322,11 @@ def test_an_upsert_gathers_only_the_days_that_are_scattered(spark, warehouse, ga
     fact = fact_table(warehouse).create_if_absent(dict(rows.dtypes)).upsert(rows, [TRANSACTIONS.key])
     assert_rows(fact.read(), rows_of(rows))
     assert gathered_rows == [30] and len(fact.read().inputFiles()) == 2
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_explanations_shuffle_neither_times_nor_channels_by_party(spark, tables, written_plans):
+    reasons = fraud_score_explanations(spark, tables, min_probability=0).where("reason_rank = 1")
+    assert_rows(reasons.select("transaction_id"), [(str(day),) for day in range(82, 100)])
+    by_party = [row for plan in written_plans.values() for row in inputs_of("Exchange", plan) if "flags" in row]
+    assert len(by_party) == 2 and not any(row & {"transaction_timestamp", "channel"} for row in by_party)
