@@ -2,6 +2,8 @@
 
 import re
 import statistics
+from datetime import UTC
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +15,7 @@ from paystrata.models.anomaly import anomaly_scores
 from paystrata.models.features import fraud_features
 from paystrata.models.queries import fraud_classifier, fraud_score_explanations
 from paystrata.operators.dedupe import latest
-from paystrata.operators.membership import possibly_repeated
+from paystrata.operators.membership import possibly_repeated, rows_possibly_among
 from paystrata.operators.quantiles import exact_median
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.account_history import merge_accounts
@@ -21,7 +23,7 @@ from paystrata.plans.fact import fact_table
 from paystrata.plans.gold import ENRICHED_VIEW, publish_views, run_gold
 from paystrata.plans.queries import fact_lookback_merge, gold_fact_incremental
 from paystrata.plans.silver import publish_trusted
-from paystrata.plans.star import with_merchant
+from paystrata.plans.star import Star, with_merchant
 from paystrata.reports.fraud import dashboard_totals
 from paystrata.risk.queries import account_velocity_features, known_fraud_history
 from paystrata.risk.sql import ACCOUNT_VELOCITY_FEATURES, KNOWN_FRAUD_HISTORY
@@ -330,3 +332,18 @@ def test_explanations_shuffle_neither_times_nor_channels_by_party(spark, tables,
     assert_rows(reasons.select("transaction_id"), [(str(day),) for day in range(82, 100)])
     by_party = [row for plan in written_plans.values() for row in inputs_of("Exchange", plan) if "flags" in row]
     assert len(by_party) == 2 and not any(row & {"transaction_timestamp", "channel"} for row in by_party)
+
+
+def test_no_run_of_the_incremental_fact_shuffles_days_that_lie_together(spark, tables, gathered_rows):
+    fact = gold_fact_incremental(spark, tables)
+    assert_rows(fact.select("transaction_id", "is_fraud"), [(str(day), day == 0) for day in range(100)])
+    assert gathered_rows == [0, 0, 0]
+
+
+@pytest.mark.parametrize(("first_day", "filters"), [(10, 0), (90, 1)])
+def test_only_a_small_increment_builds_a_filter_of_its_ids(spark, tables, monkeypatch, first_day, filters):
+    narrow = Mock(wraps=rows_possibly_among)
+    monkeypatch.setattr("paystrata.plans.star.rows_possibly_among", narrow)
+    recent = Star.over(spark, tables).sifted().recent_fact(at(days=first_day - 1).replace(tzinfo=UTC))
+    assert_rows(recent.select("transaction_id"), [(str(day),) for day in range(first_day, 100)])
+    assert narrow.call_count == filters
